@@ -1,0 +1,148 @@
+"""Reachability and connected components over edge tables with text nodes."""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from itertools import batched, count, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mainstreet.operators.skew import salted_join
+from mainstreet.runtime import materialize
+
+# A graph is searched inside one task only if its starts times its edges stay under this.
+MAX_SEARCH_STEPS = 1_000_000
+# Components are contracted by joins until no more edges than this are left.
+MAX_REMAINING_EDGES = 200_000
+
+_ROWS_PER_BATCH = 10_000
+_MAX_UNION_WIDTH = 8
+
+
+def reachable(edges: DataFrame, starts: DataFrame, max_steps: int = MAX_SEARCH_STEPS) -> DataFrame:
+    """``start``, ``node`` and the fewest ``hops`` between them, over many separate graphs.
+
+    ``edges`` are (graph, source, target) and ``starts`` are distinct (graph, node). Graphs are
+    measured first. The small ones are searched to any depth after one shuffle; the large ones
+    are searched by joins, one hop at a time, so that no task holds one of them.
+    """
+    edges, starts = edges.toDF("graph", "node", "target"), starts.toDF("graph", "node")
+    rows = edges.unionByName(starts, allowMissingColumns=True)
+    steps = F.count("*") * F.greatest(F.count_if(F.col("target").isNull()), F.lit(1)).cast("double")
+    sizes = rows.groupBy("graph").agg(steps.alias("steps"))
+    large = materialize(sizes.where(F.col("steps") > max_steps).select("graph"))
+    reached = materialize(
+        rows.join(large, "graph", "left_anti")
+        .repartition("graph")
+        .sortWithinPartitions("graph")
+        .mapInArrow(_search_small_graphs, "start string, node string, hops int")
+    )
+    if large.isEmpty():
+        return reached
+    return reached.union(
+        _search_by_joins(*(side.join(large, "graph", "left_semi") for side in (edges, starts)))
+    )
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+
+
+def _search_small_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    graphs = groupby(_tuples(batches), itemgetter(0))
+    reached = (row for _, rows in graphs for row in _breadth_first(rows))
+    schema = pa.schema({"start": pa.string(), "node": pa.string(), "hops": pa.int32()})
+    for chunk in batched(reached, _ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
+
+
+def _breadth_first(rows: Iterator[tuple]) -> Iterator[tuple[str, str, int]]:
+    targets, starts = defaultdict(list), []
+    for _, node, target in rows:
+        if target is None:
+            starts.append(node)
+        else:
+            targets[node].append(target)
+    for start in starts:
+        seen, frontier, hops = set(), {start}, 0
+        while frontier:
+            yield from ((start, node, hops) for node in frontier)
+            seen |= frontier
+            frontier = {target for node in frontier for target in targets[node]} - seen
+            hops += 1
+
+
+def _search_by_joins(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    edges = materialize(edges)
+    frontier = materialize(starts.select("graph", F.col("node").alias("start"), "node"))
+    levels = []
+    for hops in count():
+        levels.append(frontier.select("start", "node", F.lit(hops).alias("hops")))
+        seen = reduce(DataFrame.union, levels)
+        if frontier.isEmpty():
+            return seen
+        if len(levels) == _MAX_UNION_WIDTH:
+            seen = materialize(seen)
+            levels = [seen]
+        frontier = materialize(
+            salted_join(frontier, edges, ["graph", "node"], salt_by=["start"])
+            .select("graph", "start", F.col("target").alias("node"))
+            .distinct()
+            .join(seen, ["start", "node"], "left_anti")
+        )
+
+
+def components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataFrame:
+    """``node`` and ``component``, an arbitrary member of it, for each node with a neighbour.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the one of
+    itself and its neighbours with the smallest hash, which shrinks any graph by a constant
+    factor per pass, long chains included. The last few edges are settled in one task.
+    """
+    edges = materialize(_simple(edges))
+    merges = []
+    while edges.count() > max_remaining:
+        both_ways = edges.union(edges.select("other", "node"))
+        lots = (F.struct(F.xxhash64(F.lit(len(merges)), n), F.col(n).alias("n")) for n in edges.columns)
+        merged = materialize(
+            both_ways.groupBy("node").agg(F.min(F.least(*lots))["n"].alias("component"))
+        )
+        one_end = salted_join(edges, merged, ["node"], salt_by=["other"])
+        other_ends = merged.toDF("other", "other_component")
+        both_ends = salted_join(one_end, other_ends, ["other"], salt_by=["node"])
+        edges = materialize(_simple(both_ends.select("component", "other_component")))
+        merges.append(merged)
+
+    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, component string"))
+    for merged in reversed(merges):
+        later = labels.toDF("component", "final")
+        traced = salted_join(merged, later, ["component"], "left", salt_by=["node"])
+        labels = materialize(
+            traced.select("node", F.coalesce("final", "component").alias("component"))
+        )
+    return labels
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each edge once, in one direction, without loops."""
+    ends = edges.columns
+    directed = edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+    return directed.where(F.col("node") != F.col("other")).distinct()
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for node, other in _tuples(batches):
+        parents[root(other)] = root(node)
+    for nodes in batched(list(parents), _ROWS_PER_BATCH):
+        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
