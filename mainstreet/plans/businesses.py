@@ -9,6 +9,16 @@ from mainstreet.runtime import materialize, output_folder
 from mainstreet.sources.city_files import write_csv
 from mainstreet.sources.tables import load, save
 
+__all__ = [
+    "business_clusters",
+    "business_master",
+    "similar_business_names",
+    "duplicate_match_scores",
+    "website_chains",
+    "contact_list",
+    "email_refresh_changes",
+]
+
 
 def business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the profiles that chains of shared phones, or shared names and addresses, connect."""

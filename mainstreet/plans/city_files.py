@@ -14,6 +14,14 @@ from mainstreet.sources import city_files, dimensions
 from mainstreet.sources.files import list_files, unpack
 from mainstreet.sources.tables import load, save
 
+__all__ = [
+    "city_file_inventory",
+    "city_file_scan",
+    "city_file_layouts",
+    "backup_reconcile",
+    "city_file_export",
+]
+
 
 def city_file_inventory(
     spark: SparkSession, data_dir: str, *, harvest_folder: str | None = None

@@ -6,6 +6,17 @@ from mainstreet.operators import sightings, sketches
 from mainstreet.runtime import output_folder
 from mainstreet.sources.tables import load, save, save_partitions
 
+__all__ = [
+    "first_sightings",
+    "pending_profiles",
+    "search_yield",
+    "industry_overlap",
+    "redundant_city_pairs",
+    "approx_profile_reach",
+    "approx_fetch_time_quantiles",
+    "approx_visited_filter",
+]
+
 
 def first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile once per state, at the first card that showed it in visiting order."""

@@ -10,6 +10,23 @@ from mainstreet.runtime import output_folder
 from mainstreet.sources import dimensions
 from mainstreet.sources.tables import load, save
 
+__all__ = [
+    "city_links",
+    "category_links",
+    "profile_links",
+    "profile_fields",
+    "profile_records",
+    "profile_field_census",
+    "website_body_text",
+    "website_links",
+    "contact_links",
+    "page_emails",
+    "harvest_emails",
+    "site_email_crawl",
+    "shared_emails",
+    "zip_dimension",
+]
+
 
 def city_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city links of the directory's home pages in page order, split into state and city."""

@@ -19,6 +19,16 @@ from mainstreet.sources.city_files import write_csv
 from mainstreet.sources.harvest_folder import HarvestFolder
 from mainstreet.sources.tables import load, save
 
+__all__ = [
+    "directory_harvest",
+    "targeted_harvest",
+    "harvest_resume",
+    "fetch_frontier",
+    "keyword_sample_harvest",
+    "category_sample_harvest",
+    "category_full_harvest",
+]
+
 
 def directory_harvest(
     spark: SparkSession,

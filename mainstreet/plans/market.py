@@ -12,6 +12,16 @@ from mainstreet.runtime import materialize, output_folder
 from mainstreet.sources import dimensions
 from mainstreet.sources.tables import load, save
 
+__all__ = [
+    "county_industry_rollup",
+    "top_cities_per_state",
+    "category_counts",
+    "category_associations",
+    "industry_keyword_match",
+    "industry_classifier",
+    "business_segments",
+]
+
 
 def county_industry_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's businesses by state, county and industry, with exact subtotals."""

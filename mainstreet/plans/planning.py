@@ -14,6 +14,15 @@ from mainstreet.sources.files import unpack
 from mainstreet.sources.tables import load, save
 from mainstreet.sources.workbooks import read_keyword_workbooks
 
+__all__ = [
+    "workbook_scan",
+    "search_plan",
+    "keyword_fill",
+    "state_keyword_lists",
+    "keyword_search_plan",
+    "keyword_sheet_audit",
+]
+
 
 def workbook_scan(
     spark: SparkSession, data_dir: str, *, output: str | None = None, workbooks: str | None = None

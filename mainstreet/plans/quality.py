@@ -6,6 +6,20 @@ from mainstreet.operators import cleanup, opening_hours, quality, sketches
 from mainstreet.operators.ordering import Ordered
 from mainstreet.sources.tables import load
 
+__all__ = [
+    "zip_audit",
+    "missing_zip_count",
+    "cleanup_funnel",
+    "address_counts",
+    "duplicate_rows",
+    "address_variants",
+    "address_parts",
+    "opening_hours_schedule",
+    "field_completeness",
+    "state_row_index",
+    "approx_heavy_contacts",
+]
+
 
 def zip_audit(spark: SparkSession, data_dir: str, *, prefix: str = "9") -> DataFrame:
     """The usable listings whose ZIP is missing, a ZIP+4, or does not start with ``prefix``."""

@@ -19,6 +19,16 @@ from mainstreet.sources.harvest_folder import HarvestFolder
 from mainstreet.sources.tables import load, save, save_partitions
 from mainstreet.sources.workbooks import MAX_SHEET_ROWS, StateWorkbooks
 
+__all__ = [
+    "state_report",
+    "state_report_zip5",
+    "listing_rejects",
+    "state_workbook_export",
+    "state_cleanup_report",
+    "state_cleanup_keep_extras",
+    "harvest_to_report",
+]
+
 # The advert columns that each state's full-width workbook leaves out.
 ADVERT_COLUMNS = {"nj": ("teaser",), "ny": ("teaser", "bullets-container"), "tx": ("teaser",)}
 

@@ -22,6 +22,17 @@ from mainstreet.streaming import cards, fetches, listings
 from mainstreet.streaming.live import LiveTable, watch
 from mainstreet.streaming.replay import in_batches
 
+__all__ = [
+    "stream_first_sightings",
+    "stream_search_sessions",
+    "stream_card_fetch_match",
+    "stream_profile_records",
+    "stream_website_emails",
+    "stream_fetch_health",
+    "stream_shared_addresses",
+    "stream_city_files",
+]
+
 BATCHES = 3
 
 # The column that gives each table's order of arrival.

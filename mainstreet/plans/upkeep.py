@@ -14,6 +14,14 @@ from mainstreet.sources import dimensions
 from mainstreet.sources.tables import load, save
 from mainstreet.streaming.replay import in_batches
 
+__all__ = [
+    "page_store_upsert",
+    "listing_upsert",
+    "listing_history",
+    "zip_dimension_merge",
+    "report_incremental_refresh",
+]
+
 
 def page_store_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3
