@@ -16,7 +16,8 @@ _EMAIL_START = r"(?:\G|(?<![a-zA-Z0-9._%+-]))"
 
 def zip_code(address: Column | str) -> Column:
     """The ZIP or ZIP+4 that ends an address (one line feed may follow), else null."""
-    return F.regexp_substr(address, F.lit(ZIP_PATTERN + r"(?=\n?\z)"))
+    ending = F.right(address, F.lit(len("12345-6789\n")))
+    return F.regexp_substr(ending, F.lit(ZIP_PATTERN + r"(?=\n?\z)"))
 
 
 def address_key(address: Column | str) -> Column:

@@ -16,7 +16,7 @@ from mainstreet.functions.contacts import address_key, phone_key
 from mainstreet.functions.text import categories, jaccard, null_if_empty, trigrams
 from mainstreet.operators.businesses import HARVEST_ORDER
 from mainstreet.operators.cleanup import usable
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import last_per_key, salted_join
 from mainstreet.runtime import materialize
 
@@ -57,7 +57,7 @@ def compared_pairs(listings: DataFrame) -> DataFrame:
         "categories": jaccard("a.categories", "b.categories"),
     }
     return (
-        Ordered(lined_up, ["address_key", "line_up"], ["sort_key", "a.name", "a.profile_url"])
+        ordered(lined_up, ["address_key", "line_up"], ["sort_key", "a.name", "a.profile_url"])
         .lag(F.col("a"), "b")
         .where(F.col("b").isNotNull())
         .select(

@@ -8,7 +8,7 @@ from mainstreet.functions.contacts import email_list_text, lower_case_emails_in,
 from mainstreet.functions.urls import host
 from mainstreet.operators.cleanup import usable
 from mainstreet.operators.graphs import components
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.operators.pages import current_pages
 from mainstreet.operators.skew import last_per_key, salted_join
 from mainstreet.runtime import materialize
@@ -43,13 +43,13 @@ def history(listings: DataFrame) -> DataFrame:
     identity = F.struct(*IDENTITY)
     rows = usable(listings).select(*PROFILE_KEY, *HARVEST_ORDER, *IDENTITY)
     changes = materialize(
-        Ordered(rows, PROFILE_KEY, HARVEST_ORDER)
+        ordered(rows, PROFILE_KEY, HARVEST_ORDER)
         .lag(identity, "previous")
         .where(~identity.eqNullSafe(F.col("previous")))
         .drop("previous")
     )
     return (
-        Ordered(changes, PROFILE_KEY, HARVEST_ORDER)
+        ordered(changes, PROFILE_KEY, HARVEST_ORDER)
         .number_and_lead("version", F.col("harvested_at"), "valid_to")
         .select(
             *PROFILE_KEY,

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.functions.contacts import zip_code
-from mainstreet.operators.ordering import Ordered, nulls_last
+from mainstreet.operators.ordering import nulls_last, ordered
+from mainstreet.runtime import computed_once
 
 ZIP_LENGTH = 5
 
@@ -29,7 +30,7 @@ def usable(listings: DataFrame) -> DataFrame:
 
 
 def with_zip(listings: DataFrame) -> DataFrame:
-    return listings.withColumn("zip_code", zip_code("address"))
+    return computed_once(listings, zip_code=zip_code("address"))
 
 
 def located(listings: DataFrame, places: DataFrame, by_zip5: bool = False) -> DataFrame:
@@ -51,7 +52,7 @@ def flag_shared_addresses(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
     The rows are shuffled once and come out in state and address order. ``row_id`` spreads the
     rows of a very common address, such as a mail drop, over several tasks.
     """
-    ranked = Ordered(rows, ["state"], ["address"]).rank("address_rank", "_peers", salt_by=row_id)
+    ranked = ordered(rows, ["state"], ["address"]).rank("address_rank", "_peers", salt_by=row_id)
     return ranked.select(*rows.columns, (F.col("_peers") > 1).alias("is_duplicate"), "address_rank")
 
 
@@ -62,7 +63,7 @@ def report(listings: DataFrame, places: DataFrame, row_id: Sequence[str]) -> Dat
 def in_sheet_order(report_rows: DataFrame, source_order: Sequence[str]) -> DataFrame:
     """Add ``sheet_pos``: a state's rows from 0 by address, then as they stood in the source."""
     order = ["address", *source_order, *nulls_last("city"), *nulls_last("county")]
-    return Ordered(report_rows, ["state"], order).number("sheet_pos")
+    return ordered(report_rows, ["state"], order).number("sheet_pos")
 
 
 def rejects(listings: DataFrame, places: DataFrame) -> DataFrame:

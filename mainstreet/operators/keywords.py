@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.functions import urls
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import salted_join
 from mainstreet.runtime import materialize
 
@@ -16,7 +16,7 @@ _PLACE = ["source_file", "country", "state_name"]
 
 def fill_merged_cells(rows: DataFrame) -> DataFrame:
     """Fill ``country`` and ``state_name`` downward within each sheet, each on its own."""
-    return Ordered(rows, ["source_file"], ["row_pos"]).fill_down("country", "state_name")
+    return ordered(rows, ["source_file"], ["row_pos"]).fill_down("country", "state_name")
 
 
 def named_states(filled: DataFrame, state_codes: DataFrame, country: str) -> DataFrame:

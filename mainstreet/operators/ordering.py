@@ -7,142 +7,145 @@ that straddle a cut get what they need from the other slices through a small bro
 The sample only balances the work: results do not depend on it.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mainstreet.runtime import shuffle_partitions
+from mainstreet.runtime import computed_once, is_small, shuffle_partitions
 
 SLICES_PER_TASK = 16
-MAX_CUTS = 32_768
+MAX_SLICES = 65_536
 
 
-class Ordered:
+def ordered(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
     """``rows`` in ascending ``order`` within each ``group``, whose columns must not be null.
 
-    Building one samples the keys, and each method reads the narrow key columns once more before
-    it shuffles the rows. Materialize ``rows`` first if they are costly to compute.
+    Keys may be text, integers, booleans or timestamps. Unless the input is small, its key
+    columns are read twice before the rows are shuffled once, so materialize costly rows first.
     """
+    return (Ordered if is_small(rows) else _Sliced)(rows, group, order)
+
+
+class Ordered:
+    """The operations on ordered groups, here as plain windows. Get one from ``ordered``."""
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]):
-        self._group = list(group)
-        self._columns = rows.columns
-        order_key = F.struct(*(_column(key).alias(f"o{i}") for i, key in enumerate(order)))
-        keyed = rows.withColumn("_order", order_key)
-        key = F.struct(F.struct(*group).alias("group"), F.col("_order").alias("order"))
-
-        wanted = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS) - 1
-        cuts, count = _sorted_sample(keyed, key, wanted)
-        self._tasks = count // SLICES_PER_TASK + 1
-        self._sort = [f"_order.o{i}" for i in range(len(order))]
-
-        # A row lies after cut `_slice - 1` and not after cut `_slice`. It equals `_ties` cuts,
-        # and its group can reach into another slice only if one of those two cuts is in it.
-        before, after = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-        ties = _count_while(cuts, count, lambda cut: cut <= key) - F.col("_slice")
-        self._rows = keyed.withColumn(
-            "_slice", _count_while(cuts, count, lambda cut: cut < key)
-        ).withColumns(
-            {
-                "_ties": F.when(after == key, ties).otherwise(0),
-                "_at_cut": (before["group"] == key["group"]) | (after["group"] == key["group"]),
-            }
-        )
+        self._rows = rows
+        self._window = Window.partitionBy(*group).orderBy(*order)
 
     def number(self, name: str, start: int = 0) -> DataFrame:
         """Add a gapless row number."""
-        rows = self._with_carry(
-            [F.count("*").alias("_rows")], _rows=F.sum("_rows").over(self._earlier_slices())
-        )
-        number = F.coalesce("_rows", F.lit(0)) + F.row_number().over(self._in_slice()) - 1 + start
-        return rows.select(*self._columns, number.alias(name))
+        return self._rows.withColumn(name, self._row_number(start))
 
     def fill_down(self, *names: str) -> DataFrame:
         """Replace the nulls of each named column with the nearest value before them."""
-        summaries = [
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_order"))).alias(name)
-            for name in names
-        ]
-        carry = {f"_{name}": F.last(name, True).over(self._earlier_slices()) for name in names}
-        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        filled = {name: F.coalesce(F.last(name, True).over(so_far), f"_{name}") for name in names}
-        return self._with_carry(summaries, **carry).withColumns(filled).select(*self._columns)
+        return self._rows.withColumns({name: self._filled(name) for name in names})
 
     def lag(self, value: Column, name: str) -> DataFrame:
-        """Add the previous row's ``value``."""
-        rows = self._with_carry(
-            [F.max_by(value, "_order").alias("_last")], _last=F.lag("_last").over(self._slices())
-        )
-        window = self._in_slice()
-        previous = F.when(F.row_number().over(window) == 1, F.col("_last"))
-        return rows.select(
-            *self._columns, previous.otherwise(F.lag(value).over(window)).alias(name)
-        )
+        """Add the previous row's ``value``, which must not be null."""
+        return self._rows.withColumn(name, F.lag(value).over(self._window))
 
     def number_and_lead(self, number: str, value: Column, name: str) -> DataFrame:
         """Add a row number from 1 and the next row's ``value``, which must not be null."""
-        rows = self._with_carry(
-            [F.count("*").alias("_rows"), F.min_by(value, "_order").alias("_next")],
-            _rows=F.sum("_rows").over(self._earlier_slices()),
-            _next=F.lead("_next").over(self._slices()),
-        )
-        window = self._in_slice()
-        return rows.select(
-            *self._columns,
-            (F.coalesce("_rows", F.lit(0)) + F.row_number().over(window)).alias(number),
-            F.coalesce(F.lead(value).over(window), "_next").alias(name),
-        )
+        return self.number(number, 1).withColumn(name, F.lead(value).over(self._window))
 
     def rank(self, name: str, peers: str, salt_by: Sequence[str]) -> DataFrame:
         """Add the rank from 1, which equal keys share, and the number of rows with that key.
 
-        A hot key is drawn for many cuts. Its rows need no order among themselves, so a hash of
-        ``salt_by`` deals them out over as many slices. The partitions of the result follow each
-        other in key order.
+        ``salt_by`` names columns that tell the rows of a hot key apart.
         """
-        is_cut = F.col("_ties") > 0
-        rows = self._rows.withColumn("_span", 2 * F.col("_slice") + is_cut.cast("int"))
-        earlier = Window.partitionBy(*self._group).orderBy("_span")
-        spans = (
-            rows.where("_at_cut")
-            .groupBy(*self._group, "_span")
-            .agg(F.count("*").alias("_rows"))
-            .withColumn("_before", F.sum("_rows").over(earlier) - F.col("_rows"))
+        rank = F.rank().over(self._window).cast("bigint")
+        return self._rows.withColumns({name: rank, peers: self._peers()})
+
+    def _row_number(self, start: int) -> Column:
+        return F.row_number().over(self._window).cast("bigint") + (start - 1)
+
+    def _filled(self, name: str) -> Column:
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(name, ignorenulls=True).over(so_far)
+
+    def _peers(self) -> Column:
+        return F.count("*").over(self._window.rangeBetween(Window.currentRow, Window.currentRow))
+
+
+class _Sliced(Ordered):
+    """The same operations, as windows inside slices plus what carries over between them."""
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]):
+        keyed = rows.withColumn("_group", _sortable_text(rows, group)).withColumn(
+            "_key", F.concat("_group", _sortable_text(rows, order))
+        )
+        slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        cuts = _sample_keys(keyed, slices - 1)
+        placed = _placed_among(keyed, cuts).drop("_group", "_key")
+        super().__init__(placed, ["_slice", "_task", *group], order)
+        self._columns = rows.columns
+        self._slice_key = [*group, "_slice"]
+        self._place = F.struct(*order)
+        self._tasks = len(cuts) // SLICES_PER_TASK + 1
+        self._slices = Window.partitionBy(*group).orderBy("_slice")
+
+    def number(self, name: str, start: int = 0) -> DataFrame:
+        rows = self._with_carry(_before=self._rows_before())
+        return rows.select(*self._columns, _offset(self._row_number(start)).alias(name))
+
+    def fill_down(self, *names: str) -> DataFrame:
+        def carried(name: str) -> Column:
+            last_in_slice = F.max_by(name, F.when(F.col(name).isNotNull(), self._place))
+            return F.last(last_in_slice, ignorenulls=True).over(self._earlier_slices())
+
+        rows = self._with_carry(**{f"_{name}": carried(name) for name in names})
+        filled = {name: F.coalesce(self._filled(name), f"_{name}") for name in names}
+        return rows.withColumns(filled).select(*self._columns)
+
+    def lag(self, value: Column, name: str) -> DataFrame:
+        rows = self._with_carry(_last=F.lag(F.max_by(value, self._place)).over(self._slices))
+        previous = F.coalesce(F.lag(value).over(self._window), "_last")
+        return rows.select(*self._columns, previous.alias(name))
+
+    def number_and_lead(self, number: str, value: Column, name: str) -> DataFrame:
+        first_of_next = F.lead(F.min_by(value, self._place)).over(self._slices)
+        return self._with_carry(_before=self._rows_before(), _next=first_of_next).select(
+            *self._columns,
+            _offset(self._row_number(1)).alias(number),
+            F.coalesce(F.lead(value).over(self._window), "_next").alias(name),
         )
-        dealt = F.col("_slice") + F.pmod(F.hash(*salt_by), F.col("_ties") + 1)
-        rows = self._in_tasks(rows, dealt).join(F.broadcast(spans), [*self._group, "_span"], "left")
-        window = Window.partitionBy("_task", *self._group, "_span").orderBy(*self._sort)
-        equal = F.count("*").over(window.rangeBetween(Window.currentRow, Window.currentRow))
-        return rows.select(
+
+    def rank(self, name: str, peers: str, salt_by: Sequence[str]) -> DataFrame:
+        # A hot key is drawn for many cuts. Its rows need no order among themselves, so they are
+        # dealt out over the tasks of all those cuts.
+        dealt = F.pmod(F.hash(*salt_by), F.col("_ties") + 1)
+        return self._with_carry(dealt, _before=self._rows_before(), _size=F.count("*")).select(
             *self._columns,
-            (F.coalesce("_before", F.lit(0)) + F.rank().over(window)).alias(name),
-            F.when(is_cut, F.col("_rows")).otherwise(equal).alias(peers),
+            _offset(F.rank().over(self._window)).alias(name),
+            F.when(F.col("_ties") > 0, F.col("_size")).otherwise(self._peers()).alias(peers),
         )
 
-    def _with_carry(self, summaries: list[Column], **carry: Column) -> DataFrame:
-        """Shuffle the rows and give each slice its ``carry``, a window over slice ``summaries``.
+    def _with_carry(self, further: Column | int = 0, **carry: Column) -> DataFrame:
+        """Shuffle the rows, in key order, and give each slice its ``carry`` aggregates.
 
-        Each cut touches one group in each of two slices, so at most two rows per cut are
-        broadcast.
+        A cut touches one group in at most three slices, which bounds what is broadcast.
         """
-        keys = [*self._group, "_slice"]
-        slices = self._rows.where("_at_cut").groupBy(*keys).agg(*summaries)
-        carried = slices.select(*keys, *(value.alias(name) for name, value in carry.items()))
-        return self._in_tasks(self._rows, F.col("_slice")).join(F.broadcast(carried), keys, "left")
-
-    def _in_tasks(self, rows: DataFrame, slice_number: Column) -> DataFrame:
-        task = F.floor(slice_number / SLICES_PER_TASK).cast("int")
-        return rows.withColumn("_task", task).repartitionById(self._tasks, "_task")
-
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy("_task", *self._group, "_slice").orderBy(*self._sort)
+        carried = (
+            self._rows.where("_at_cut")
+            .groupBy(*self._slice_key)
+            .agg(*(value.alias(name) for name, value in carry.items()))
+        )
+        task = F.floor((F.shiftright("_slice", 1) + further) / SLICES_PER_TASK).cast("int")
+        return (
+            self._rows.withColumn("_task", task)
+            .repartitionById(self._tasks, "_task")
+            .join(F.broadcast(carried), self._slice_key, "left")
+        )
 
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._group).orderBy("_slice")
+    def _rows_before(self) -> Column:
+        return F.sum(F.count("*")).over(self._earlier_slices())
 
     def _earlier_slices(self) -> WindowSpec:
-        return self._slices().rowsBetween(Window.unboundedPreceding, -1)
+        return self._slices.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def nulls_last(name: str) -> list[Column]:
@@ -150,30 +153,55 @@ def nulls_last(name: str) -> list[Column]:
     return [F.col(name).isNull(), F.col(name)]
 
 
-def _column(key: Column | str) -> Column:
-    return F.col(key) if isinstance(key, str) else key
+def _offset(position: Column) -> Column:
+    return F.coalesce("_before", F.lit(0)) + position
+
+
+def _sortable_text(rows: DataFrame, keys: Sequence[Column | str]) -> Column:
+    """One text that sorts as the keys do, nulls first, and is never the start of another."""
+    parts = []
+    for key, (_, kind) in zip(keys, rows.select(*keys).dtypes, strict=True):
+        key = F.col(key) if isinstance(key, str) else key
+        if kind == "string":
+            text = F.concat(F.replace(key, F.lit("\0"), F.lit("\0\1")), F.lit("\0\0"))
+        else:
+            number = F.unix_micros(key) if kind == "timestamp" else key.cast("bigint")
+            text = F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+        parts.append(F.coalesce(F.concat(F.lit("1"), text), F.lit("0")))
+    return F.concat(*parts)
 
 
-def _sorted_sample(rows: DataFrame, key: Column, size: int) -> tuple[Column, int]:
-    """At most ``size`` keys, drawn evenly from the rows, as a literal array and its length."""
+def _sample_keys(keyed: DataFrame, size: int) -> list[str]:
+    """At most ``size`` keys in order, drawn evenly from the rows in one pass."""
     drawn = (
-        rows.select(key.alias("key"), (F.rand(0) * size).alias("lot"))
+        keyed.select("_key", (F.rand(0) * size).alias("lot"))
         .groupBy(F.floor("lot"))
-        .agg(F.min_by("key", "lot").alias("key"))
-        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    )
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
-    text, count = drawn.select(F.to_json("keys", exact_times), F.size("keys")).first()
-    return F.from_json(F.lit(text), drawn.schema["keys"].dataType, exact_times), count
-
-
-def _count_while(values: Column, length: int, holds) -> Column:
-    """How many leading ``values`` satisfy ``holds``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(holds(F.get(values, count + step - 1)), count + step).otherwise(
-            count
-        ),
+        .agg(F.min_by("_key", "lot").alias("key"))
     )
+    return sorted(row.key for row in drawn.collect()) or [""]
+
+
+def _placed_among(keyed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Add where each row lies among the ``cuts``, found by binary search.
+
+    Even values of ``_slice`` lie between two cuts; odd ones equal ``_ties`` cuts. ``_at_cut`` says
+    that a cut next to the row is in its group; otherwise the whole group lies in this slice.
+    """
+    ties = [bisect_right(cuts, cut) - place for place, cut in enumerate(cuts)]
+    # Subqueries hand the lists to the tasks without spelling them out in the plan.
+    lists = keyed.sparkSession.createDataFrame(pa.table({"cuts": [cuts], "ties": [ties]}))
+    cut_list, tie_list = (lists.select(name).scalar() for name in lists.columns)
+    key, passed = F.col("_key"), F.col("_passed")
+
+    rows = keyed.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        is_smaller = F.get(cut_list, further - 1) < key
+        rows = rows.withColumn("_passed", F.when(is_smaller, further).otherwise(passed))
+    before, after = F.get(cut_list, passed - 1), F.get(cut_list, passed)
+    return computed_once(
+        rows,
+        _slice=2 * passed + after.eqNullSafe(key).cast("int"),
+        _ties=F.when(after == key, F.get(tie_list, passed)).otherwise(0),
+        _at_cut=before.startswith(F.col("_group")) | after.startswith(F.col("_group")),
+    ).drop("_passed")

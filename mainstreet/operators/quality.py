@@ -7,7 +7,7 @@ from mainstreet.fields import FIELDS
 from mainstreet.functions.contacts import address_key
 from mainstreet.functions.text import null_if_empty, trimmed
 from mainstreet.operators.cleanup import ZIP_LENGTH, usable, with_zip
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import salted_join
 from mainstreet.runtime import materialize
 
@@ -49,7 +49,7 @@ def address_counts(report_rows: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.count_distinct("profile_url").alias("profiles")
     )
     order = [-F.col("row_count"), "address"]
-    return Ordered(materialize(counts), ["state"], order).number("count_rank", start=1)
+    return ordered(materialize(counts), ["state"], order).number("count_rank", start=1)
 
 
 def duplicate_rows(report_rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.functions import urls
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import first_per_key
 from mainstreet.sources.dimensions import Industry
 
@@ -30,7 +30,7 @@ def plan(
     wanted = cities.withColumn("state", F.lower("place.state")).join(states, "state", "left_semi")
     where = urls.where_param("place.city", "place.state")
     return (
-        Ordered(wanted, ["state"], _PAGE_ORDER)
+        ordered(wanted, ["state"], _PAGE_ORDER)
         .number("city_pos")
         .select("*", F.inline(_terms(industries)))
         .select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.fields import CITY_KEY, PROFILE_KEY, VISIT_ORDER
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.operators.similarity import similar_sets
 from mainstreet.operators.skew import first_per_key
 from mainstreet.runtime import materialize
@@ -32,7 +32,7 @@ def pending_queue(cards: DataFrame, visited: DataFrame) -> DataFrame:
     """The sighted but unvisited profiles, numbered per state in visiting order."""
     sighted = with_profile(cards).select(*PROFILE_KEY, *_CARD_ORDER)
     pending = materialize(unvisited(first_per_key(sighted, PROFILE_KEY, _CARD_ORDER), visited))
-    queue = Ordered(pending, ["state"], _CARD_ORDER).number("queue_pos")
+    queue = ordered(pending, ["state"], _CARD_ORDER).number("queue_pos")
     return queue.select(*PROFILE_KEY, "card_id", "queue_pos")
 
 

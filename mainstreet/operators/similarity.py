@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.functions.text import jaccard, trigrams
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import last_per_key, salted_join
 from mainstreet.runtime import materialize
 
@@ -41,9 +41,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         salted_join(members, spread.where(F.col("sets") > 1), ["block", "member"], salt_by=["set"])
     )
     # Numbered from the common end, `left` is how many members there are from this one on.
-    ordered = Ordered(shareable, ["block", "set"], [-F.col("sets"), "member"]).number("left", 1)
+    numbered = ordered(shareable, ["block", "set"], [-F.col("sets"), "member"]).number("left", 1)
     prefixes = materialize(
-        ordered.join(materialize(sizes), ["block", "set"])
+        numbered.join(materialize(sizes), ["block", "set"])
         .where(F.col("left") >= _least_overlap(F.col("size"), threshold))
         .select("block", "member", "set", "size", "left")
     )
@@ -90,7 +90,7 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
         return scored.where(F.col("similarity") >= threshold)
 
     neighbours = materialize(
-        Ordered(items, block, [F.array_join(F.reverse("grams"), ""), "name"])
+        ordered(items, block, [F.array_join(F.reverse("grams"), ""), "name"])
         .lag(F.struct("name", "grams"), "previous")
         .withColumn("similar_name", F.col("previous.name"))
         .withColumn("similarity", F.coalesce(jaccard("grams", "previous.grams"), F.lit(0.0)))

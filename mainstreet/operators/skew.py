@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.runtime import shuffle_partitions
+from mainstreet.runtime import is_small, shuffle_partitions
 
 # A key is salted once it has more rows than this. Only so many of the largest keys are, which
 # bounds what is broadcast; adaptive execution splits whatever skew is left.
@@ -56,6 +56,8 @@ def salted_join(
     rows of hot keys are copied. A null key counts as a key, so rows without one spread as well.
     The key columns of ``rows`` are read twice.
     """
+    if is_small(rows):
+        return rows.join(lookup, list(keys), how)
     key = F.xxhash64(*keys)
     most_salts = F.lit(shuffle_partitions(rows.sparkSession))
     hot = (

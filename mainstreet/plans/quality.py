@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstreet.operators import cleanup, opening_hours, quality, sketches
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.sources.tables import load
 
 __all__ = [
@@ -68,8 +68,8 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gapless row number over each state's listings, in file order."""
-    ordered = Ordered(load(spark, data_dir, "listings"), ["state"], ["source_file", "row_pos"])
-    return ordered.number("row_index").select("listing_id", "state", "row_index")
+    in_files = ordered(load(spark, data_dir, "listings"), ["state"], ["source_file", "row_pos"])
+    return in_files.number("row_index").select("listing_id", "state", "row_index")
 
 
 def approx_heavy_contacts(

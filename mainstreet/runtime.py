@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mainstreet import storage
 
@@ -76,6 +77,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` are made from is within the session's broadcast threshold.
+
+    Any one task can take that much, so guarding against hot keys would only add stages. Inputs
+    of unknown size count as large.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns behind a one-row generator.
+
+    Catalyst pushes a filter on a plain column down by copying the column's expression into it,
+    once for every mention. It cannot push a filter past the generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def spread(scan: DataFrame, by: Column | str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; large scans stay in place."""
     if scan.isStreaming:

@@ -55,12 +55,12 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
         except Exception as error:
             yield name, f"{type(error).__name__}: {error}", *[None] * (len(schema) - 2)
             return
-        header = next((texts for number, texts, _ in rows if number == 1), [])
-        places = [header.index(h) if h in header else MAX_SHEET_COLUMNS for h in headings.values()]
+        header = next((texts for number, texts, _ in rows if number == 1), {})
+        letters = {heading: column for column, heading in reversed(header.items())}
+        columns = [letters.get(heading) for heading in headings.values()]
         for number, texts, yellow in rows:
             if number > 1:
-                values = (texts[place] if place < len(texts) else None for place in places)
-                yield name, None, number - 2, yellow, *values
+                yield name, None, number - 2, yellow, *map(texts.get, columns)
 
     def read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         books = (book for batch in batches for book in zip(*batch.columns, strict=True))

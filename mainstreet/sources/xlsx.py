@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable
+from string import digits
 from typing import BinaryIO
 from xml.etree import ElementTree
 
@@ -78,8 +79,8 @@ def pack_sheet(stream: BinaryIO, rows: Iterable[bytes]) -> int:
     return count
 
 
-def first_sheet(content: bytes) -> list[tuple[int, list[str | None], int]]:
-    """The first sheet's rows: row number, cell texts by column, and count of yellow cells."""
+def first_sheet(content: bytes) -> list[tuple[int, dict[str, str | None], int]]:
+    """The first sheet's rows: row number, texts by column letter, and count of yellow cells."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         workbook_part = _related(book, "")["officeDocument"]
         parts = _related(book, workbook_part)
@@ -98,7 +99,7 @@ def first_sheet(content: bytes) -> list[tuple[int, list[str | None], int]]:
         for _, element in ElementTree.iterparse(book.open(sheet_part)):
             if element.tag == row_tag:
                 number = int(element.get("r", number + 1))
-                filled = sum(cell.get("s") in yellow for cell in element)
+                filled = len([cell for cell in element if cell.get("s") in yellow])
                 rows[number] = (number, _cell_texts(element, space, shared), filled)
                 element.clear()
             elif element.tag == merge_tag:
@@ -127,39 +128,38 @@ def _yellow_styles(styles: ElementTree.Element) -> set[str]:
     return {str(number) for number, style in formats if style.get("fillId") in fills}
 
 
-def _cell_texts(row: ElementTree.Element, space: str, shared: list[str]) -> list[str | None]:
-    texts = []
+def _cell_texts(row: ElementTree.Element, space: str, shared: list[str]) -> dict[str, str | None]:
+    texts, column = {}, ""
     for cell in row:
-        kind, text = cell.get("t"), cell.findtext(space + "v")
-        if kind == "inlineStr":
-            text = "".join(_rich_text(item, space) for item in cell)
-        elif kind == "s" and text:
+        kind = cell.get("t")
+        text = _rich_text(cell, space) if kind == "inlineStr" else cell.findtext(space + "v")
+        if kind == "s" and text:
             text = shared[int(text)]
-        column = _column_index(cell.get("r")) if cell.get("r") else len(texts)
-        texts.extend([None] * (column + 1 - len(texts)))
+        column = cell.get("r", "").rstrip(digits) or _next_column(column)
         texts[column] = text or None
     return texts
 
 
 def _rich_text(item: ElementTree.Element, space: str) -> str:
     """A string's plain text and runs, without its phonetic hints."""
-    runs = (run for part in item if part.tag != space + "rPh" for run in part.iter(space + "t"))
-    text = "".join(run.text or "" for run in runs)
+    for hint in item.iter(space + "rPh"):
+        hint.clear()
+    text = "".join([run.text or "" for run in item.iter(space + "t")])
     return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _column_index(cell_name: str) -> int:
-    index = 0
-    for letter in cell_name.rstrip("0123456789")[:3]:
-        index = 26 * index + ord(letter) - ord("A") + 1
-    return index - 1
+def _next_column(letters: str) -> str:
+    if letters.endswith("Z"):
+        return _next_column(letters[:-1]) + "A"
+    return letters[:-1] + chr(ord(letters[-1]) + 1) if letters else "A"
 
 
 def _blank_merged_tail(rows: dict[int, tuple], area: str) -> None:
-    first, _, last = area.partition(":")
-    top, bottom = (int(re.sub("[A-Z]", "", corner)) for corner in (first, last or first))
-    left, right = _column_index(first), _column_index(last or first)
-    for number in filter(rows.__contains__, range(top, bottom + 1)):
+    corners = re.findall("([A-Z]+)([0-9]+)", area)
+    (left, top), (right, bottom) = corners[0], corners[-1]
+    for number in filter(rows.__contains__, range(int(top), int(bottom) + 1)):
         texts = rows[number][1]
-        for column in range(left + (number == top), min(right + 1, len(texts))):
-            texts[column] = None
+        for column in texts:
+            is_inside = (len(left), left) <= (len(column), column) <= (len(right), right)
+            if is_inside and (column, number) != (left, int(top)):
+                texts[column] = None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mainstreet.fields import CITY_KEY, PROFILE_KEY
-from mainstreet.operators.ordering import Ordered
+from mainstreet.operators.ordering import ordered
 from mainstreet.operators.pages import FETCH_ORDER, with_html
 from mainstreet.operators.sightings import with_profile
 from mainstreet.operators.skew import first_per_key
@@ -122,7 +122,7 @@ def _next_fetch(events: DataFrame, reach: int) -> DataFrame:
     backward = [-F.col("at"), is_card, F.bitwise_not("fetch_id")]
     fetch = F.when(F.col("fetch.at") <= F.col("at") + reach, F.col("fetch"))
     return (
-        Ordered(timeline, ["profile_url"], backward)
+        ordered(timeline, ["profile_url"], backward)
         .fill_down("fetch")
         .where(is_card)
         .select(
