@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mainstreet.plans import (
     businesses,
@@ -78,10 +78,10 @@ def _parsing(annotation) -> dict:
     return {"type": annotation}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result = jobs()[options.pop("job")], options.pop("result")
-    rows = job(build_session(), options.pop("data_dir"), **options)
+    rows = job(spark or build_session(), options.pop("data_dir"), **options)
     if result:
         rows.write.parquet(result)
     else:

@@ -5,6 +5,8 @@ helpers into Spark columns.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Set
 from functools import cached_property
 from html import unescape
 from html.entities import html5
@@ -29,6 +31,11 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(_CELLS, (_CELLS, _TABLE)),
     **dict.fromkeys(_SECTIONS, (_SECTIONS, _TABLE)),
 }
+# The element that is implied between an open element and a start tag.
+_IMPLIED_STARTS = {
+    **{("table", tag): "tbody" for tag in _CELLS | {"tr"}},
+    **{(section, cell): "tr" for section in _SECTIONS for cell in _CELLS},
+}
 # An end tag does not reach past these open elements; inline end tags stop at any block.
 _END_TAG_LIMITS = {
     **dict.fromkeys(_BLOCKS, _CELLS | _TABLE),
@@ -36,6 +43,8 @@ _END_TAG_LIMITS = {
     "li": _CELLS | _TABLE | {"ul", "ol"},
     "a": _BLOCKS - {"p"},
 }
+# Nor does it reach past this many, the depth at which browsers stop nesting.
+_MAX_UNCLOSED = 512
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
@@ -131,47 +140,48 @@ class Page:
 
     @cached_property
     def elements(self) -> list[Element]:
-        """All elements in page order, with omitted end tags and table bodies implied."""
+        """All elements in page order, with omitted end tags and table parts implied."""
         last = len(self.tags)
         current = Element("", "", None, -1, last)
-        found = []
-        open_paragraph = False
+        found, open_tags = [], defaultdict(int)
         for token, tag in enumerate(self.tags):
             if not tag:
                 continue
             if tag[0] == "/":
                 tag = tag[1:]
-                if tag == current.tag and current.parent:
+                if tag == current.tag:
+                    open_tags[tag] -= 1
                     current.end, current = token, current.parent
-                else:
-                    current = _close(current, {tag}, _END_TAG_LIMITS.get(tag, _BLOCKS), token)
+                elif open_tags[tag]:
+                    limits = _END_TAG_LIMITS.get(tag, _BLOCKS)
+                    current = _close(current, {tag}, limits, token, open_tags)
                 continue
-            if tag in _BLOCKS:
-                if open_paragraph:
-                    current = _close(current, {"p"}, _BLOCKS, token)
-                open_paragraph = tag == "p"
-                if tag in _IMPLIED_ENDS:
-                    current = _close(current, *_IMPLIED_ENDS[tag], token)
-                if tag == "tr" and current.tag == "table":
-                    current = Element("tbody", "", current, token, last)
-                    found.append(current)
-            element = Element(tag, self.attributes[token], current, token, last)
-            found.append(element)
+            if tag in _BLOCKS and open_tags["p"]:
+                current = _close(current, {"p"}, _BLOCKS, token, open_tags)
+            if tag in _IMPLIED_ENDS:
+                current = _close(current, *_IMPLIED_ENDS[tag], token, open_tags)
+                while implied := _IMPLIED_STARTS.get((current.tag, tag)):
+                    open_tags[implied] += 1
+                    found.append(current := Element(implied, "", current, token, last))
             if tag in _VOID:
-                element.end = token
+                found.append(Element(tag, self.attributes[token], current, token, token))
             else:
-                current = element
+                open_tags[tag] += 1
+                found.append(current := Element(tag, self.attributes[token], current, token, last))
         return found
 
 
-def _close(current: Element, tags: set[str], limits: frozenset[str], token: int) -> Element:
+def _close(
+    current: Element, tags: Set[str], limits: Set[str], token: int, open_tags: dict[str, int]
+) -> Element:
     """End the nearest open element among ``tags``, and return the element then open."""
-    target = current
+    target, unclosed = current, 0
     while target.tag not in tags:
-        if target.tag in limits or target.parent is None:
+        if target.tag in limits or target.parent is None or unclosed == _MAX_UNCLOSED:
             return current
-        target = target.parent
+        target, unclosed = target.parent, unclosed + 1
     while current is not target.parent:
+        open_tags[current.tag] -= 1
         current.end, current = token, current.parent
     return current
 

@@ -7,12 +7,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mainstreet.runtime import spread
+
 _WORD_BUCKETS = 1 << 15
 
 
 def _with_words(listings: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "business_name", "additional_info"))
-    return listings.withColumn("words", F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    return spread(listings, "listing_id").withColumn("words", words)
 
 
 def train(listings: DataFrame) -> PipelineModel:
@@ -24,7 +27,7 @@ def train(listings: DataFrame) -> PipelineModel:
     stages = [
         StringIndexer(inputCol="industry", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        NaiveBayes(),
+        NaiveBayes(smoothing=0.3),
     ]
     return Pipeline(stages=stages).fit(_with_words(listings))
 

@@ -18,7 +18,7 @@ from mainstreet.operators.businesses import HARVEST_ORDER
 from mainstreet.operators.cleanup import usable
 from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import last_per_key, salted_join
-from mainstreet.runtime import materialize
+from mainstreet.runtime import materialize, spread
 
 TRAITS = ["name", "phone", "website", "categories"]
 LEVELS = ["different", "similar", "same"]
@@ -73,7 +73,7 @@ def compared_pairs(listings: DataFrame) -> DataFrame:
 def _occupants(listings: DataFrame) -> DataFrame:
     """Each profile's newest traits at each of its addresses, without differences in spelling."""
     raw = ["business_name", "phone_number", "external_link", "additional_info"]
-    rows = usable(listings).select(
+    rows = spread(usable(listings), "profile_url").select(
         address_key("address").alias("address_key"), "profile_url", *HARVEST_ORDER, *raw
     )
     name = F.trim(F.regexp_replace(F.lower("business_name"), r"[^\p{L}\p{N}]+", " "))

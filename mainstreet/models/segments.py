@@ -2,34 +2,50 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.functions.text import categories
 from mainstreet.operators.cleanup import usable
+from mainstreet.runtime import computed_once, spread
 
+_WORD_BUCKETS = 1 << 13
+_STEPS = 10
 _TOP_CATEGORIES = 5
 
 
 def category_sets(listings: DataFrame) -> DataFrame:
     """The usable listings that list any ``categories``, with those sorted."""
     listed = F.sort_array(categories(F.col("additional_info")))
-    sets = usable(listings).select("listing_id", listed.alias("categories"))
-    return sets.where(F.size("categories") > 0)
+    sets = computed_once(spread(usable(listings), "listing_id"), categories=listed)
+    return sets.where(F.size("categories") > 0).select("listing_id", "categories")
+
+
+def _with_words(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("words", F.split(F.lower(F.array_join("categories", " ")), " "))
 
 
 def train(sets: DataFrame, max_segments: int) -> PipelineModel:
-    stages = [
-        CountVectorizer(inputCol="categories", outputCol="counts", vocabSize=4096, binary=True),
-        Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=max_segments, predictionCol="segment", seed=1, maxIter=10),
-    ]
-    return Pipeline(stages=stages).fit(sets)
+    """Cluster ``category_sets`` by the angle between their words, with rare words weighing most.
+
+    So "Brake Supply" lies near "Brake Specialists", and far from "Soup Specialists".
+    """
+    hashing = HashingTF(inputCol="words", outputCol="seen", numFeatures=_WORD_BUCKETS, binary=True)
+    words = _with_words(sets).select("words")
+    # One row without words keeps every weight above zero, which the cosine distance needs.
+    no_words = sets.sparkSession.range(1, numPartitions=1).select(F.array())
+    weighting = IDF(inputCol="seen", outputCol="features").fit(
+        hashing.transform(words.union(no_words))
+    )
+    clustering = KMeans(
+        k=max_segments, distanceMeasure="cosine", maxIter=_STEPS, seed=1, predictionCol="segment"
+    )
+    return Pipeline(stages=[hashing, weighting, clustering]).fit(words)
 
 
 def assign(model: PipelineModel, sets: DataFrame) -> DataFrame:
-    return model.transform(sets).select(*sets.columns, "segment")
+    return model.transform(_with_words(sets)).select(*sets.columns, "segment")
 
 
 def summary(assigned: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from mainstreet.operators.graphs import components
 from mainstreet.operators.ordering import ordered
 from mainstreet.operators.pages import current_pages
 from mainstreet.operators.skew import last_per_key, salted_join
-from mainstreet.runtime import materialize
+from mainstreet.runtime import materialize, spread
 
 HARVEST_ORDER = ["harvested_at", "listing_id"]
 IDENTITY = ["business_name", "address", "phone_number", "external_link"]
@@ -70,7 +70,7 @@ def clusters(listings: DataFrame) -> DataFrame:
     name, address = F.lower("business_name"), F.lower("address")
     name_at_address = F.concat(F.length(name).cast("string"), F.lit(":"), name, address)
     traits = materialize(
-        usable(listings)
+        spread(usable(listings), "profile_url")
         .select("profile_url", F.explode(F.array(phone_key("phone_number"), name_at_address)))
         .toDF("profile_url", "trait")
         .distinct()
@@ -104,8 +104,9 @@ def master_records(listings: DataFrame, profile_clusters: DataFrame) -> DataFram
     def newest(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*HARVEST_ORDER))).alias(name)
 
+    rows = spread(usable(listings), "listing_id")
     return (
-        salted_join(usable(listings), profile_clusters, ["profile_url"], salt_by=["listing_id"])
+        salted_join(rows, profile_clusters, ["profile_url"], salt_by=["listing_id"])
         .select("*", F.posexplode_outer(lower_case_emails_in("emails")).alias("nth", "email"))
         .groupBy("cluster_url")
         .agg(

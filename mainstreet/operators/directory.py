@@ -1,5 +1,8 @@
 """The directory site as tables: its cities, categories, result cards and business profiles."""
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ class Directory:
     """
 
     def __init__(self, fetches: DataFrame, selectors: Selectors | None = None):
-        self._fetches = with_one_kind_per_url(fetches)
+        self._fetches = fetches
         self._selectors = selectors or Selectors()
 
     def city_links(self) -> DataFrame:
@@ -51,9 +54,15 @@ class Directory:
         found = self._read("profile", pages.profile_parts, wanted)
         return found.select(F.col("url").alias("profile_url"), "found.*")
 
-    def _read(self, kind: str, reader, wanted: DataFrame | None = None) -> DataFrame:
+    @cached_property
+    def _by_kind(self) -> DataFrame:
+        return with_one_kind_per_url(self._fetches)
+
+    def _read(
+        self, kind: str, reader: Callable[..., Column], wanted: DataFrame | None = None
+    ) -> DataFrame:
         found = reader("html", landing_url(), self._selectors)
-        return current_pages(self._fetches.where(F.col("kind") == kind), wanted, found=found)
+        return current_pages(self._by_kind.where(F.col("kind") == kind), wanted, found=found)
 
 
 def detail(css_class: Column | str) -> Column:

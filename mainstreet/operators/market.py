@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mainstreet.functions.text import categories
 from mainstreet.operators.cleanup import usable
 from mainstreet.operators.skew import salted_join
-from mainstreet.runtime import materialize
+from mainstreet.runtime import materialize, spread
 from mainstreet.sources.dimensions import Industry
 
 
@@ -54,7 +54,8 @@ def top_cities(report_rows: DataFrame, limit: int) -> DataFrame:
 
 def _listed_categories(listings: DataFrame) -> DataFrame:
     category = F.explode(categories(F.col("additional_info")))
-    return usable(listings).select("industry", "profile_url", category.alias("category"))
+    rows = spread(usable(listings), "profile_url")
+    return rows.select("industry", "profile_url", category.alias("category"))
 
 
 def category_counts(listings: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def industry_matches(listings: DataFrame, industries: Sequence[Industry]) -> Dat
         .otherwise("unknown")
     )
     return (
-        usable(listings)
+        spread(usable(listings), "listing_id")
         .withColumns({"name": F.lower("business_name"), "about": F.lower("additional_info")})
         .withColumn("found", F.array_compact(found.cast("array<string>")))
         .select(

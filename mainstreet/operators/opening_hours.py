@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.functions.text import WHITE_SPACE
+from mainstreet.operators.skew import salted_join
+from mainstreet.runtime import spread
 
 _WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
+_DAY = rf"\b(?:{'|'.join(_WEEKDAYS)})\b"
 _HALF_DAY = 12 * 60
 _WHOLE_DAY = 24 * 60
 
@@ -25,9 +28,9 @@ _PLAIN_NOTATION = {
     r" ?(-|–|—|\b(to|through|thru|until|till)\b) ?": "-",
     r" ?(,|&|/|\band\b) ?": ",",
     r"\bshut\b": "closed",
+    f"^(?!.*{_DAY}).*12am-12am": "mon-sun 12am-12am",
 }
 
-_DAY = f"\\b(?:{'|'.join(_WEEKDAYS)})\\b"
 _DAY_RANGE = f"{_DAY}(?:-{_DAY})?"
 _DAYS = f"{_DAY_RANGE}(?:,{_DAY_RANGE})*+"
 _TIME = r"\b(?:2[0-4]|[01]?[0-9])(?::[0-5][0-9])?(?:[ap]m)?\b"
@@ -44,13 +47,19 @@ def schedule(listings: DataFrame) -> DataFrame:
     Hours with nothing readable give one row with the status ``unknown``, and days that the text
     does not mention give none.
     """
+    with_hours = listings.select("listing_id", "business_hours").dropna()
+    texts = spread(with_hours.select("business_hours"), "business_hours").distinct()
+    parsed = salted_join(with_hours, _parse(texts), ["business_hours"], salt_by=["listing_id"])
+    return parsed.drop("business_hours")
+
+
+def _parse(texts: DataFrame) -> DataFrame:
     text = F.lower("business_hours")
     for pattern, replacement in _PLAIN_NOTATION.items():
         text = F.regexp_replace(text, pattern, replacement)
     closures = F.array_join(F.filter("clauses", lambda clause: clause.contains("closed")), ";")
     spans = (
-        listings.where(F.col("business_hours").isNotNull())
-        .select("listing_id", F.regexp_extract_all(text, F.lit(_CLAUSE), 0).alias("clauses"))
+        texts.withColumn("clauses", F.regexp_extract_all(text, F.lit(_CLAUSE), 0))
         .select("*", _days(closures).alias("closed_days"))
         .select("*", F.explode_outer("clauses").alias("clause"))
         .select("*", F.explode_outer(F.regexp_extract_all("clause", F.lit(_SPAN), 0)).alias("span"))
@@ -62,7 +71,7 @@ def schedule(listings: DataFrame) -> DataFrame:
         .select("*", F.explode_outer(_days(F.col("clause"))).alias("weekday"))
         .where(~(is_open & F.array_contains("closed_days", F.col("weekday"))))
         .select(
-            "listing_id",
+            "business_hours",
             "weekday",
             F.when(is_open, "open")
             .when(F.col("weekday").isNotNull(), "closed")

@@ -31,7 +31,7 @@ def current_pages(fetches: DataFrame, wanted: DataFrame | None = None, **read: C
     ``wanted`` is a one-column table of the URLs that the caller will look up. It is only a hint:
     other pages may be returned too. It gets counted, so it should be cheap to compute.
     """
-    fetched = spread(with_html(fetches), "fetch_id")
+    fetched = spread(with_html(fetches), "url")
     if wanted is not None and wanted.count() <= MAX_BROADCAST_URLS:
         hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
         fetched = fetched.join(

@@ -9,7 +9,7 @@ from mainstreet.functions.text import null_if_empty, trimmed
 from mainstreet.operators.cleanup import ZIP_LENGTH, usable, with_zip
 from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import salted_join
-from mainstreet.runtime import materialize
+from mainstreet.runtime import computed_once, materialize, spread
 
 _ADDRESS = ["state", "address"]
 _LONGEST_SHUFFLED_VALUE = 64
@@ -72,7 +72,8 @@ def field_completeness(listings: DataFrame) -> DataFrame:
     # Long descriptions are counted by their SHA-256 digest, so that they are not shuffled.
     is_long = F.octet_length(value) >= _LONGEST_SHUFFLED_VALUE
     return (
-        listings.unpivot("state", FIELDS, "field", "value")
+        spread(listings, "listing_id")
+        .unpivot("state", FIELDS, "field", "value")
         .withColumn("value", F.when(is_filled, value))
         .groupBy("state", "field")
         .agg(
@@ -89,7 +90,7 @@ def field_completeness(listings: DataFrame) -> DataFrame:
 def address_variants(listings: DataFrame) -> DataFrame:
     """The addresses that are written in more than one way, with their commonest spelling."""
     return (
-        usable(listings)
+        spread(usable(listings), *_ADDRESS)
         .groupBy(*_ADDRESS)
         .count()
         .groupBy("state", address_key("address").alias("address_key"))
@@ -117,9 +118,9 @@ def address_parts(listings: DataFrame, places: DataFrame) -> DataFrame:
         return head.endswith(tail)
 
     street = F.left("head", F.length("head") - F.coalesce(F.length("town"), F.lit(0)))
+    rows = spread(usable(listings), "listing_id")
     return (
-        usable(listings)
-        .withColumn("ending", F.regexp_substr("address", F.lit(ending)))
+        computed_once(rows, ending=F.regexp_substr("address", F.lit(ending)))
         .where(F.col("ending").isNotNull())
         .select(
             "listing_id",

@@ -5,6 +5,7 @@ set's members ordered from rare to common, two sets that are alike must share on
 few. Common members, such as a profile that every city shows, come last and bring no candidates.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from mainstreet.functions.text import jaccard, trigrams
 from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import last_per_key, salted_join
-from mainstreet.runtime import materialize
+from mainstreet.runtime import materialize, spread
 
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+# Trigrams are counted in this many hashed counters. Any fixed order gives the same result, so
+# sharing a counter costs only some speed.
+_TRIGRAM_COUNTERS = 1 << 15
 
 
 def _least_overlap(size: Column, threshold: float, with_larger: bool = False) -> Column:
@@ -34,11 +38,11 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     ``shared`` and ``jaccard``. Sets stay spread over rows, so they may be of any size.
     """
     members = materialize(members.toDF("block", "set", "member").distinct())
-    spread = members.groupBy("block", "member").agg(F.count("*").alias("sets"))
+    holders = members.groupBy("block", "member").agg(F.count("*").alias("sets"))
     sizes = members.groupBy("block", "set").agg(F.count("*").alias("size"))
     # A member of one set only is never shared; it counts as the rarest and needs no row.
     shareable = materialize(
-        salted_join(members, spread.where(F.col("sets") > 1), ["block", "member"], salt_by=["set"])
+        salted_join(members, holders.where(F.col("sets") > 1), ["block", "member"], salt_by=["set"])
     )
     # Numbered from the common end, `left` is how many members there are from this one on.
     numbered = ordered(shareable, ["block", "set"], [-F.col("sets"), "member"]).number("left", 1)
@@ -82,7 +86,8 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
     go on to the prefix search.
     """
     key = [*block, "name"]
-    items = materialize(_with_rare_first_trigrams(names.select(*key).distinct(), key))
+    distinct = spread(names.select(*key).where(F.length("name") >= 3), *key).distinct()
+    items = materialize(_with_rare_first_trigrams(distinct))
 
     def matches(pairs: DataFrame) -> DataFrame:
         similarity = jaccard(trigrams("name"), trigrams("similar_name"))
@@ -102,22 +107,22 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
     return best.unionByName(neighbours.where(settled).select(*best.columns))
 
 
-# Trigrams beyond this many of the commonest count as equally rare, which bounds a broadcast.
-_MAX_RANKED_TRIGRAMS = 100_000
+def _with_rare_first_trigrams(names: DataFrame) -> DataFrame:
+    """Add ``grams``, rare to common, and ``bits``, a 64-bit word with one hashed bit per gram."""
 
+    def counter(gram: Column | str) -> Column:
+        return F.pmod(F.hash(gram), F.lit(_TRIGRAM_COUNTERS))
 
-def _with_rare_first_trigrams(names: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``grams``, rare to common, and ``bits``, a 64-bit word with one hashed bit per gram."""
-    grams = names.select(*key, F.explode(trigrams("name")).alias("gram"))
-    common = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram")
-    ranked = F.sort_array(F.collect_list(F.struct("count", "gram")))
-    return (
-        grams.join(F.broadcast(common.limit(_MAX_RANKED_TRIGRAMS)), "gram", "left")
-        .groupBy(*key)
-        .agg(
-            ranked["gram"].alias("grams"),
-            F.bit_or(F.expr("shiftleft(1L, hash(gram) & 63)")).alias("bits"),
-        )
+    def set_bit(bits: Column, gram: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(gram)))
+
+    grams = names.select(F.explode(trigrams("name")).alias("gram"))
+    counted = dict(grams.groupBy(counter("gram")).count().collect())
+    counts = json.dumps([counted.get(place, 0) for place in range(_TRIGRAM_COUNTERS)])
+    frequency = F.from_json(F.lit(counts), "array<bigint>")
+    ranked = F.transform(trigrams("name"), lambda g: F.struct(frequency[counter(g)], g.alias("gram")))
+    return names.withColumn("grams", F.sort_array(ranked)["gram"]).withColumn(
+        "bits", F.aggregate("grams", F.lit(0).cast("bigint"), set_bit)
     )
 
 
@@ -136,7 +141,8 @@ def _prefix_candidates(
             .withColumn("prefix", F.slice("grams", 1, size - overlap + 2))
             .select("*", F.posexplode("prefix").alias("place", "first"))
             .select("*", F.explode(later).alias("second"))
-            .select(*block, F.xxhash64("first", "second").alias("pair"), "name", "size", "bits")
+            .withColumn("pair", F.xxhash64(*block, "first", "second"))
+            .select(*block, "pair", "name", "size", "bits")
         )
 
     others = signatures(items).toDF(*block, "pair", "similar_name", "other_size", "other_bits")
@@ -148,7 +154,7 @@ def _prefix_candidates(
     allowed = (F.col("size") + F.col("other_size")) * ((1 - threshold) / (1 + threshold) + _SLACK)
     return (
         signatures(probes)
-        .join(others.hint("merge"), [*block, "pair"])
+        .join(others.hint("merge"), ["pair", *block])
         .where((differing <= allowed) & (F.col("name") != F.col("similar_name")))
         .select(*block, "name", "similar_name")
         .distinct()

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.fields import FIELDS
+from mainstreet.fields import FIELDS, PROFILE_KEY
 from mainstreet.operators import businesses, cleanup, pages
-from mainstreet.runtime import concurrently, materialize
+from mainstreet.runtime import concurrently, materialize, shuffle_partitions
 from mainstreet.sources.commits import MergeTable, SnapshotTable
 
 
@@ -47,8 +47,11 @@ class ListingStore:
         def update_current() -> None:
             new = businesses.as_current_records(listings)
             stored = self.current.read_partitions_of(new)
-            merged = businesses.merge_current_records(stored.unionByName(new))
-            self.current.replace_partitions(merged.hint("rebalance", "state"), batch)
+            # With at most two rows per key left, one range shuffle serves the merge and also
+            # keeps each state in few files.
+            both = stored.unionByName(businesses.merge_current_records(new))
+            both = both.repartitionByRange(shuffle_partitions(new.sparkSession), *PROFILE_KEY)
+            self.current.replace_partitions(businesses.merge_current_records(both), batch)
 
         def set_aside() -> None:
             self.unusable.add(listings.where(~cleanup.is_usable()), batch)
@@ -64,7 +67,8 @@ class ReportStore:
         self.table = SnapshotTable(spark, folder, "state")
 
     def build(self, listings: DataFrame, places: DataFrame) -> None:
-        self._write(self._located(listings, places))
+        """Report on ``listings``, in place of whatever is stored for their states."""
+        self._write(self._located(listings, places), covers=listings)
 
     def refresh(self, listings: DataFrame, places: DataFrame) -> DataFrame:
         """Add the listings that the report lacks, and return the changed rows with a ``change``.
@@ -91,7 +95,7 @@ class ReportStore:
     def _located(listings: DataFrame, places: DataFrame) -> DataFrame:
         return cleanup.located(listings.select("listing_id", "state", *FIELDS), places)
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, covers: DataFrame | None = None) -> None:
         report = cleanup.flag_shared_addresses(rows, ["listing_id"])
-        batch = f"listings-{self.table.log.count()}"
-        self.table.replace_partitions(report.sortWithinPartitions("state", "address_rank"), batch)
+        in_order = report.sortWithinPartitions("state", "address")
+        self.table.replace_partitions(in_order, f"listings-{self.table.log.count()}", covers)

@@ -10,13 +10,14 @@ from mainstreet.fields import FIELDS, HEADERS, PLACE_FIELDS, PROFILE_KEY
 from mainstreet.functions.delimited import value_under
 from mainstreet.functions.text import null_if_empty
 from mainstreet.operators import cleanup, zip_codes
+from mainstreet.operators.stores import ReportStore
 from mainstreet.plans.city_files import unpacked_results
 from mainstreet.plans.defaults import COUNTRY, REPORT_STATES, SITE_ROOT, ZIP_ROOT
 from mainstreet.plans.harvests import directory_harvest
 from mainstreet.runtime import concurrently, materialize, output_folder
 from mainstreet.sources import city_files, dimensions
 from mainstreet.sources.harvest_folder import HarvestFolder
-from mainstreet.sources.tables import load, save, save_partitions
+from mainstreet.sources.tables import load, save
 from mainstreet.sources.workbooks import MAX_SHEET_ROWS, StateWorkbooks
 
 __all__ = [
@@ -43,13 +44,12 @@ _SOURCE_ORDER = ["source_file", "row_pos"]
 def state_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Clean the listings of all states: add city and county, and flag and rank the addresses.
 
-    Writes ``<output>/state_report`` by state, in address order. A rerun replaces the states that
-    it has rows for, and the whole stored report is returned.
+    The table ``<output>/state_report`` is divided by state and in address order. A rerun replaces
+    the states that it has listings for, and the whole stored report is returned.
     """
-    listings = load(spark, data_dir, "listings").select("listing_id", "state", *FIELDS)
-    report = cleanup.report(listings, load(spark, data_dir, "zip_places"), ["listing_id"])
-    path = f"{output_folder(spark, output)}/state_report"
-    return save_partitions(report.sortWithinPartitions("state", "address_rank"), path, "state")
+    store = ReportStore(spark, f"{output_folder(spark, output)}/state_report")
+    store.build(load(spark, data_dir, "listings"), load(spark, data_dir, "zip_places"))
+    return store.table.read()
 
 
 def state_report_zip5(spark: SparkSession, data_dir: str) -> DataFrame:

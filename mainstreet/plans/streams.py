@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mainstreet import storage
 from mainstreet.fields import FIELDS, PLACE_FIELDS
 from mainstreet.plans.city_files import archived_results
-from mainstreet.runtime import output_folder
+from mainstreet.runtime import output_folder, spread
 from mainstreet.sources import dimensions
 from mainstreet.sources.city_files import read_city_records
 from mainstreet.sources.files import unpack
@@ -152,7 +152,7 @@ def _backfill(
     live = job(*map(partial(watch, spark), inboxes, tables), folder)
     parts = [in_batches(load(spark, data_dir, table), _ARRIVAL[table], batches) for table in tables]
     for delivery in zip(*parts, strict=True):
-        for rows, inbox in zip(delivery, inboxes, strict=True):
-            rows.write.mode("append").parquet(inbox)
+        for rows, table, inbox in zip(delivery, tables, inboxes, strict=True):
+            spread(rows, _ARRIVAL[table]).write.mode("append").parquet(inbox)
         live.catch_up()
     return live.read()

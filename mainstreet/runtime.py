@@ -23,6 +23,12 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# In bytes: the least that Spark gives a scan task, the most that `spread` moves, and the least
+# that it gives a task.
+_SMALLEST_SPLIT = 4 << 20
+_LARGEST_SPREAD = 64 << 20
+_SMALLEST_SHARE = 32 << 10
+
 _run_folders: dict[str, str] = {}
 
 
@@ -77,17 +83,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` are made from is within the session's broadcast threshold.
-
-    Any one task can take that much, so guarding against hot keys would only add stages. Inputs
-    of unknown size count as large.
-    """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
-
-
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns behind a one-row generator.
 
@@ -98,12 +93,30 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def spread(scan: DataFrame, by: Column | str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; large scans stay in place."""
-    if scan.isStreaming:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` are made from is within the session's broadcast threshold.
+
+    Any one task can take that much, so guarding against hot keys would only add stages.
+    """
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Share out, ahead of costly work, an input so small that its scan would leave cores idle.
+
+    Larger inputs stay where they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = _input_bytes(rows)
+    if size >= min(cores * _SMALLEST_SPLIT // 2, _LARGEST_SPREAD):
+        return rows
+    return rows.repartition(min(cores, size // _SMALLEST_SHARE + 1), *by)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables under ``rows``. Spark reports an unknown size as the largest."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

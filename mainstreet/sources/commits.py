@@ -8,7 +8,7 @@ skipped. A table has one writer at a time.
 import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +86,7 @@ class _Table:
 
 
 class SnapshotTable(_Table):
-    """A table divided by one column, in which a batch rewrites the partitions that it touches."""
+    """A table divided by a text column, in which a batch rewrites the partitions it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str):
         super().__init__(spark, folder, [partition_by])
@@ -96,19 +96,30 @@ class SnapshotTable(_Table):
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored partitions that ``rows`` fall into; the others are not opened."""
-        (column,) = self._partition_by
-        values = [value for (value,) in rows.select(column).distinct().collect()]
-        return self.read().where(F.col(column).isin(values))
+        return self.read().where(F.col(*self._partition_by).isin(self._partitions_of(rows)))
 
-    def replace_partitions(self, rows: DataFrame, batch: str) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, batch: str, covers: DataFrame | None = None
+    ) -> None:
+        """Replace the partitions of ``rows``, and empty the other partitions of ``covers``."""
         if self.log.has(batch):
             return
         version = self._write(rows)
         written = storage.entries(f"{self.log.folder}/{version}")
-        fresh = sorted(entry.base_name for entry in written if not entry.is_file)
-        kept = [path for path in self.log.head().paths if path.rpartition("/")[2] not in fresh]
-        paths = kept + [f"{version}/{partition}" for partition in fresh]
-        self.log.commit(batch, paths, rows.schema.jsonValue())
+        fresh = sorted(f"{version}/{entry.base_name}" for entry in written if not entry.is_file)
+        earlier = self.log.head().paths
+        replaced = set(map(_partition_value, fresh))
+        if earlier and covers is not None:
+            replaced.update(self._partitions_of(covers))
+        kept = [path for path in earlier if _partition_value(path) not in replaced]
+        self.log.commit(batch, kept + fresh, rows.schema.jsonValue())
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [value for (value,) in rows.select(*self._partition_by).distinct().collect()]
+
+
+def _partition_value(path: str) -> str:
+    return unquote(path.rpartition("=")[2])
 
 
 class MergeTable(_Table):

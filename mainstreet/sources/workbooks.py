@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mainstreet import storage
 from mainstreet.functions import urls
 from mainstreet.functions.text import replaced
-from mainstreet.runtime import materialize, shuffle_partitions
+from mainstreet.runtime import materialize, shuffle_partitions, spread
 from mainstreet.sources import xlsx
 from mainstreet.sources.commits import CommitLog
 from mainstreet.sources.files import read_files
@@ -31,7 +31,8 @@ KEYWORD_HEADINGS = {
 }
 
 _SUFFIX = "_final"
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_FORBIDDEN_IN_XML = r"\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}"
+_PLAIN_TEXT = rf"\A[^{_FORBIDDEN_IN_XML}\r&<>_]{{0,{MAX_CELL_LENGTH}}}+\z"
 _ROWS_PER_BATCH = 10_000
 
 
@@ -68,7 +69,8 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
 
-    return files.select("file_path", "content").mapInArrow(read_sheets, from_arrow_schema(schema))
+    books = spread(files.select("file_path", "content"), "file_path")
+    return books.mapInArrow(read_sheets, from_arrow_schema(schema))
 
 
 def read_keyword_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -127,11 +129,16 @@ class StateWorkbooks:
         part = F.floor(F.col("sheet_pos") / rows_per_workbook) + 1
         numbered = F.when(part > 1, F.concat(F.lit("_"), part.cast("string"))).otherwise("")
         name = F.concat("state", F.lit(_SUFFIX), numbered, F.lit(".xlsx"))
-        number = F.col("sheet_pos") % rows_per_workbook + 2
-        header = F.when(number == 2, _row_xml(F.lit(1), headers, F.lit(False))).otherwise("")
-        xml = F.concat(header, _row_xml(number, cells, highlight)).cast("binary")
+        number = (F.col("sheet_pos") % rows_per_workbook + 2).cast("string")
+        style = F.when(highlight, xlsx.YELLOW_STYLE).otherwise(xlsx.PLAIN_STYLE)
+        header = _row_xml(F.lit("1"), headers, F.lit(xlsx.PLAIN_STYLE))
+        xml = F.concat(
+            F.when(F.col("_number") == "2", header).otherwise(""),
+            _row_xml(F.col("_number"), cells, F.col("_style")),
+        )
         (
-            rows.select(name.alias("file_name"), "sheet_pos", xml.alias("xml"))
+            rows.withColumns({"_number": number, "_style": style})
+            .select(name.alias("file_name"), "sheet_pos", xml.cast("binary").alias("xml"))
             .repartition(shuffle_partitions(self._spark), "file_name")
             .sortWithinPartitions("file_name", "sheet_pos")
             .select("file_name", "xml")
@@ -177,25 +184,25 @@ def _state_of(path: str) -> str:
     return path.rpartition("/")[2].rpartition(_SUFFIX)[0]
 
 
-def _row_xml(number: Column, cells: Column, highlight: Column) -> Column:
+def _row_xml(number: Column, cells: Column, style: Column) -> Column:
     """A sheet row of inline strings, so that nothing is taken for a number or a formula."""
-    row = number.cast("string")
-    style = F.when(highlight, f'" s="{xlsx.YELLOW_STYLE}"').otherwise('"')
 
     def cell_xml(text: Column, index: Column) -> Column:
+        start = F.concat(F.lit('<c r="'), _letters(index), number, F.lit('" s="'), style)
         value = F.concat(
-            F.lit(' t="inlineStr"><is><t xml:space="preserve">'),
-            _xml_text(text),
+            F.lit('" t="inlineStr"><is><t xml:space="preserve">'),
+            F.when(text.rlike(_PLAIN_TEXT), text).otherwise(_escaped(text)),
             F.lit("</t></is></c>"),
         )
-        return F.concat(F.lit('<c r="'), _letters(index), row, style, F.coalesce(value, F.lit("/>")))
+        return F.concat(start, F.coalesce(value, F.lit('"/>')))
 
     body = F.array_join(F.transform(cells, cell_xml), "")
-    return F.concat(F.lit('<row r="'), row, F.lit('">'), body, F.lit("</row>"))
+    return F.concat(F.lit('<row r="'), number, F.lit('">'), body, F.lit("</row>"))
 
 
-def _xml_text(text: Column) -> Column:
-    text = F.substring(F.regexp_replace(text, _FORBIDDEN_IN_XML, ""), 1, MAX_CELL_LENGTH)
+def _escaped(text: Column) -> Column:
+    """A text cut to what a cell can hold, in the notation of XLSX and of XML."""
+    text = F.substring(F.regexp_replace(text, f"[{_FORBIDDEN_IN_XML}]", ""), 1, MAX_CELL_LENGTH)
     text = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
     for plain, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
         text = replaced(text, plain, entity)
@@ -209,6 +216,9 @@ def _letters(index: Column) -> Column:
         position = F.floor((index - first_index) / run) % 26
         return F.when(index >= first_index, F.char(position + ord("A")))
 
-    too_wide = F.raise_error(f"a sheet holds at most {MAX_SHEET_COLUMNS} columns")
-    name = F.concat_ws("", letter(26 + 26**2, 26**2), letter(26, 26), letter(0, 1))
-    return F.when(index < MAX_SHEET_COLUMNS, name).otherwise(too_wide)
+    longer = F.concat_ws("", letter(26 + 26**2, 26**2), letter(26, 26), letter(0, 1))
+    return (
+        F.when(index < 26, F.char(index + ord("A")))
+        .when(index < MAX_SHEET_COLUMNS, longer)
+        .otherwise(F.raise_error(f"a sheet holds at most {MAX_SHEET_COLUMNS} columns"))
+    )

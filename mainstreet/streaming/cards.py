@@ -1,7 +1,7 @@
 """Live tables from the stream of result cards.
 
-Cards may arrive days late and must still count, so there is no watermark to drop them. What has
-to be remembered lies in tables wherever it can, and in Spark's state only as ids and counters.
+Cards may arrive days late and must still count. What has to be remembered for that lies in tables
+wherever it can, and in Spark's state only as ids and counters.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +14,7 @@ from mainstreet.operators.pages import FETCH_ORDER, with_html
 from mainstreet.operators.sightings import with_profile
 from mainstreet.operators.skew import first_per_key
 from mainstreet.sources.commits import VERSION, MergeTable
-from mainstreet.streaming.live import LiveTable, latest_batch_wins
+from mainstreet.streaming.live import LiveTable, latest_batch_wins, once_each
 
 _MATCHES = (
     "card_id bigint, profile_url string, seen_at timestamp, fetch_id bigint, fetched_at timestamp"
@@ -33,7 +33,9 @@ def visited_set(cards: DataFrame, folder: str) -> LiveTable:
     return LiveTable(sighted, folder, MergeTable(cards.sparkSession, f"{folder}/visited", earliest))
 
 
-def search_sessions(cards: DataFrame, folder: str, gap_minutes: int) -> LiveTable:
+def search_sessions(
+    cards: DataFrame, folder: str, gap_minutes: int, max_delay: str | None = None
+) -> LiveTable:
     """Each city's cards cut into sessions wherever more than ``gap_minutes`` pass without one.
 
     Cards are first summed up in fixed slots as long as the gap, inside which no session can end.
@@ -41,9 +43,9 @@ def search_sessions(cards: DataFrame, folder: str, gap_minutes: int) -> LiveTabl
     it gets a card, which also lets a late card join two sessions.
     """
     spark = cards.sparkSession
+    narrow = cards.select("card_id", *CITY_KEY, "seen_at", "industry_pos")
     slot_counts = (
-        cards.select("card_id", *CITY_KEY, "seen_at", "industry_pos")
-        .dropDuplicates(["card_id"])
+        once_each(narrow, "card_id", "seen_at", max_delay)
         .groupBy(*CITY_KEY, F.window("seen_at", f"{gap_minutes} minutes").alias("slot"))
         .agg(
             F.min("seen_at").alias("started_at"),

@@ -10,7 +10,7 @@ from mainstreet.operators.pages import FETCH_ORDER, landing_url, with_html
 from mainstreet.operators.skew import last_per_key
 from mainstreet.operators.websites import email_sightings
 from mainstreet.sources.commits import MergeTable
-from mainstreet.streaming.live import LiveTable, latest_batch_wins
+from mainstreet.streaming.live import LiveTable, latest_batch_wins, once_each
 
 
 def profile_records(fetches: DataFrame, folder: str, selectors: Selectors | None = None) -> LiveTable:
@@ -44,13 +44,13 @@ def website_emails(fetches: DataFrame, folder: str) -> LiveTable:
     return LiveTable(sightings.toDF("host", "email", "first_seen_at", "last_seen_at"), folder, table)
 
 
-def hourly_health(fetches: DataFrame, folder: str) -> LiveTable:
+def hourly_health(fetches: DataFrame, folder: str, max_delay: str | None = None) -> LiveTable:
     """Fetches, failures and timeouts per UTC hour and kind of page, each fetch counted once."""
     key = ["hour_start", "kind"]
+    failed = F.col("html").isNull().alias("failed")
+    outcomes = fetches.select("fetch_id", "fetched_at", "kind", "status", "elapsed_ms", failed)
     hours = (
-        fetches.withColumn("failed", F.col("html").isNull())
-        .select("fetch_id", "fetched_at", "kind", "failed", "status", "elapsed_ms")
-        .dropDuplicates(["fetch_id"])
+        once_each(outcomes, "fetch_id", "fetched_at", max_delay)
         .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"), "kind")
         .agg(
             F.count("*").alias("fetches"),

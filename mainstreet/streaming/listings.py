@@ -1,9 +1,12 @@
 """Live tables from arriving listings and city files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.operators.cleanup import located, usable
+from mainstreet.runtime import concurrently
 from mainstreet.sources.city_files import malformed, to_listings
 from mainstreet.sources.commits import MergeTable
 from mainstreet.streaming.live import LiveTable, latest_batch_wins
@@ -23,8 +26,10 @@ def clean_records(records: DataFrame, places: DataFrame, folder: str) -> LiveTab
     cleaned.create(located(to_listings(records), places).schema)
 
     def clean(new: DataFrame, batch: str) -> None:
-        quarantine.add(malformed(new), batch)
-        cleaned.add(located(to_listings(new), places).hint("rebalance", "state"), batch)
+        placed = located(to_listings(new), places).hint("rebalance", "state")
+        concurrently(
+            spark, partial(cleaned.add, placed, batch), partial(quarantine.add, malformed(new), batch)
+        )
 
     return LiveTable(records, folder, MergeTable(spark, f"{folder}/raw"), cleaned, clean)
 

@@ -1,6 +1,7 @@
 """A stream that keeps a table current, exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,17 @@ def watch(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d").parquet(inbox)
 
 
+def once_each(rows: DataFrame, key: str, event_time: str, max_delay: str | None) -> DataFrame:
+    """Drop the rows of a stream whose ``key`` has come before.
+
+    By default every key is remembered, so that no late row is lost. A ``max_delay`` such as
+    ``"10 days"`` bounds Spark's state instead, and rows later than that are dropped.
+    """
+    if max_delay:
+        rows = rows.withWatermark(event_time, max_delay)
+    return rows.dropDuplicates([key, event_time])
+
+
 def latest_batch_wins(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """The merge of a table whose batches hold the new values of the keys that changed."""
     return lambda rows: last_per_key(rows, key, [VERSION])
@@ -44,7 +56,8 @@ class LiveTable:
         self.sink.create(self.stream.schema)
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._commit)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        with _listing_files_in_bulk(self.stream.sparkSession):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, then stop."""
@@ -61,3 +74,20 @@ class LiveTable:
         self.sink.add(rows, batch)
         if self.derive:
             self.derive(self.sink.last_batch(), batch)
+
+
+@contextmanager
+def _listing_files_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Have a stream look up a batch's files with one task per core, not with one per file.
+
+    A stream copies the session's settings when it starts, so the session is left as it was.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

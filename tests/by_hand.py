@@ -399,7 +399,7 @@ class ByHand:
 
     def city_file_layouts(self):
         files = [
-            dict(file, header=re.split("\r?\n", file["content"].removeprefix("﻿"))[0])
+            dict(file, header=re.split("\r?\n", file["content"].removeprefix("\ufeff"))[0])
             for file in self.table("city_files")
             if file["file_path"].endswith(".csv") and len(file["content"].encode()) > 2
         ]

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from mainstreet.runtime import build_session
+from mainstreet.sources.tables import SCHEMAS
 from tests.by_hand import ByHand
+from tests.helpers import write_tables
 from tests.rough_copy import write_rough_copy
 
 
@@ -13,7 +15,8 @@ def pytest_addoption(parser):
         "--tables",
         default="rough",
         help="Comma-separated folders under TEST_DATA_DIR on which to check whole jobs. "
-        "'rough' is a copy of sf0.01 with hot keys, nulls, repeats and awkward text.",
+        "'rough' is a copy of sf0.01 with hot keys, nulls, repeats and awkward text, "
+        "and 'empty' has no rows.",
     )
 
 
@@ -40,6 +43,20 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Turn off automatic broadcasts, so that small inputs take the paths meant for large ones."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["small", "large"])
+def at_both_sizes(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -51,9 +68,11 @@ def small_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, data_root, tmp_path_factory) -> str:
+def data_dir(request, spark, data_root, tmp_path_factory) -> str:
     if request.param == "rough":
         return write_rough_copy(data_root / "sf0.01", tmp_path_factory.mktemp("rough"))
+    if request.param == "empty":
+        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
     return str(data_root / request.param)
 
 

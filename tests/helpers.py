@@ -1,17 +1,21 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mainstreet.sources.commits import CommitLog
 from mainstreet.sources.tables import SCHEMAS
 
 
@@ -117,3 +121,22 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to die once a batch is written to ``table`` but not committed."""
+    commit, passed = CommitLog.commit, count()
+
+    def commit_or_stop(log: CommitLog, batch: str, *state) -> None:
+        if log.folder.endswith(table) and batch != "create" and next(passed) == after:
+            raise Stop("stopped on purpose")
+        commit(log, batch, *state)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(CommitLog, "commit", commit_or_stop)
+        yield

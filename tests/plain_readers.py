@@ -5,6 +5,7 @@ import io
 import re
 import zipfile
 from html.parser import HTMLParser
+from pathlib import Path
 from xml.dom import minidom
 from xml.etree.ElementTree import Element, SubElement
 
@@ -50,6 +51,8 @@ class Document(HTMLParser):
     def handle_comment(self, data):
         self._end_run()
 
+    handle_decl = handle_comment
+
     def handle_data(self, data):
         if self.open[-1].tag not in ("script", "style"):
             SubElement(self.open[-1], "#text").text = data
@@ -119,6 +122,15 @@ def workbook_cells(content: bytes) -> dict[int, dict[str, str | None]]:
 
 def csv_records(content: str) -> list[list[str] | None]:
     """A file's non-empty records, with None for one that ends inside quotes."""
-    lines = io.StringIO(content.removeprefix("﻿") + "\nEND", newline="")
+    lines = io.StringIO(content.removeprefix("\ufeff") + "\nEND", newline="")
     *records, last = filter(None, csv.reader(lines))
     return records if last == ["END"] else [*records, None]
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of the CSV files that Spark wrote below ``folder``, in order of file name."""
+    rows = []
+    for file in sorted(folder.rglob("part-*.csv")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows

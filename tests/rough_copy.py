@@ -14,7 +14,7 @@ from mainstreet.sources.tables import SCHEMAS
 _AWKWARD_TEXT = [
     "",
     " ",
-    "  ",
+    "\u00a0\u2003",
     "N/A",
     "=1+1",
     '"',
@@ -32,7 +32,7 @@ _AWKWARD_FILES = {
         'address,business name,address,note\n"1 A St, NJ 07001",5" Pipes,second,"x"y\n\n'
         'too,many,fields,in,here\r\nshort\r\n"never closed,Shop\nnext,line\n'
     ),
-    "results/100%_ny.csv": '﻿"business name","a,b"\r\nNA,"NULL"\r\n',
+    "results/100%_ny.csv": '\ufeff"business name","a,b"\r\nNA,"NULL"\r\n',
     "results/nested/deep_ca.csv": "address\n1 Elm\n",
     "results/nowhere_zz.csv": "address\n1 Elm\n",
     "top_ca.csv": "address\n1 Elm\n",

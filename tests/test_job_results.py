@@ -11,6 +11,12 @@ JOBS = jobs()
 SQL = stated_in_sql()
 
 
+@pytest.fixture(autouse=True)
+def rough_tables_count_as_large(request):
+    if request.node.callspec.params["data_dir"] == "rough":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in SQL])
 def test_job_agrees_with_its_sql(spark, data_dir, name):
     result, expected = JOBS[name](spark, data_dir), run_sql(SQL[name], data_dir)
