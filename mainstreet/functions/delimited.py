@@ -15,6 +15,10 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
 _CLOSED_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
 
+# A record, in group 1, with its line end; and a record whose quotes are all closed.
+RECORD = rf"({_CELL}(?:,{_CELL})*+)\n?"
+CLOSED_RECORD = rf"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+"
+
 
 def without_byte_order_mark(text: Column | str) -> Column:
     return F.regexp_replace(text, "\\A\ufeff", "")
@@ -22,7 +26,7 @@ def without_byte_order_mark(text: Column | str) -> Column:
 
 def records(text: Column | str) -> Column:
     """The records of a CSV text, without their line ends and without empty lines."""
-    lines = F.regexp_extract_all(text, F.lit(rf"({_CELL}(?:,{_CELL})*+)\n?"), 1)
+    lines = F.regexp_extract_all(text, F.lit(RECORD), 1)
     return F.array_remove(F.transform(lines, without_carriage_return), "")
 
 
@@ -44,7 +48,7 @@ def _unquoted(cell: Column) -> Column:
 
 
 def ends_inside_quotes(record: Column) -> Column:
-    return ~record.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
+    return ~record.rlike(rf"\A{CLOSED_RECORD}\z")
 
 
 def value_under(headers: Column | str, values: Column | str, header: Column | str) -> Column:

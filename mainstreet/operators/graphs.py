@@ -3,13 +3,14 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, count, groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mainstreet import arrow
 from mainstreet.operators.skew import salted_join
 from mainstreet.runtime import materialize
 
@@ -18,7 +19,6 @@ MAX_SEARCH_STEPS = 1_000_000
 # Components are contracted by joins until no more edges than this are left.
 MAX_REMAINING_EDGES = 200_000
 
-_ROWS_PER_BATCH = 10_000
 _MAX_UNION_WIDTH = 8
 
 
@@ -47,16 +47,11 @@ def reachable(edges: DataFrame, starts: DataFrame, max_steps: int = MAX_SEARCH_S
     )
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    return (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-
-
 def _search_small_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    graphs = groupby(_tuples(batches), itemgetter(0))
+    graphs = groupby(arrow.to_rows(batches), itemgetter(0))
     reached = (row for _, rows in graphs for row in _breadth_first(rows))
     schema = pa.schema({"start": pa.string(), "node": pa.string(), "hops": pa.int32()})
-    for chunk in batched(reached, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
+    return arrow.to_batches(reached, schema)
 
 
 def _breadth_first(rows: Iterator[tuple]) -> Iterator[tuple[str, str, int]]:
@@ -142,7 +137,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = parent
         return node
 
-    for node, other in _tuples(batches):
+    for node, other in arrow.to_rows(batches):
         parents[root(other)] = root(node)
-    for nodes in batched(list(parents), _ROWS_PER_BATCH):
-        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+    labels = ((node, root(node)) for node in parents)
+    return arrow.to_batches(labels, pa.schema({"node": pa.string(), "component": pa.string()}))

@@ -15,6 +15,8 @@ from mainstreet.operators.sightings import with_profile
 _REGISTER_BITS = 14
 # A percentile is off by at most one row in this many.
 _QUANTILE_ACCURACY = 2_000
+# The tasks' frequent-items sketches are merged in this many lanes first, not all in one task.
+_MERGE_LANES = 512
 # With these the visited filter wrongly blocks about one profile in a thousand.
 _KEYS_PER_WORD = 2.5
 _BITS_PER_KEY = 7
@@ -64,20 +66,18 @@ def heavy_values(rows: DataFrame, fields: Sequence[str], min_share: float) -> Da
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
-    listed, tracked = math.ceil(2 / min_share) + 1, math.ceil(16 / min_share)
-    summaries = (
-        F.struct(
-            F.lit(field).alias("field"),
-            F.count(field).alias("values"),
-            F.call_function("approx_top_k", field, F.lit(listed), F.lit(tracked)).alias("top"),
-        )
-        for field in fields
-    )
+    listed, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        rows.unpivot([], list(fields), "field", "value")
+        .dropna()
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("field", "lane")
+        .agg(F.count("*").alias("values"), sketch.alias("sketch"))
+        .groupBy("field")
+        .agg(F.sum("values").alias("values"), top.alias("top"))
         .select("field", "values", F.inline("top").alias("value", "count_estimate"))
-        .where(F.col("value").isNotNull())
         .where(F.col("count_estimate") >= 0.75 * min_share * F.col("values"))
         .drop("values")
     )

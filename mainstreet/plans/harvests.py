@@ -11,6 +11,7 @@ from mainstreet.fields import DETAIL_CLASSES, PROFILE_KEY
 from mainstreet.functions import urls
 from mainstreet.operators import harvest, pages, searches, websites
 from mainstreet.operators.directory import Directory
+from mainstreet.operators.skew import salted_join
 from mainstreet.plans.defaults import COUNTRY, PROFILES_PER_SEARCH, SITE_ROOT
 from mainstreet.plans.planning import keyword_search_plan, plan_searches
 from mainstreet.runtime import concurrently, materialize, output_folder
@@ -173,7 +174,8 @@ def category_sample_harvest(
     directory = Directory(load(spark, data_dir, "directory_pages"))
     cities = materialize(directory.city_links().where(F.col("link_pos") == 0))
     categories = directory.category_links(cities.select("city_url"))
-    paths = cities.join(categories.where(F.col("category_pos") == 0), "city_url")
+    first = categories.where(F.col("category_pos") == 0)
+    paths = salted_join(cities, first, ["city_url"], salt_by=["home_url"])
     rows = harvest.follow_cards(paths, "category_url", directory, profiles, link_as_text=True)
     order = ["home_url", "card_pos"]
     folder = f"{output_folder(spark, output)}/category_sample"

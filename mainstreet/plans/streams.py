@@ -15,7 +15,7 @@ from mainstreet.fields import FIELDS, PLACE_FIELDS
 from mainstreet.plans.city_files import archived_results
 from mainstreet.runtime import output_folder, spread
 from mainstreet.sources import dimensions
-from mainstreet.sources.city_files import read_city_records
+from mainstreet.sources.city_files import watch_city_files
 from mainstreet.sources.files import unpack
 from mainstreet.sources.tables import load
 from mainstreet.streaming import cards, fetches, listings
@@ -129,8 +129,8 @@ def stream_city_files(
     folder = f"{output_folder(spark, output)}/stream_city_files"
     inbox = city_folder or f"{folder}/inbox"
     storage.make_folder(storage.qualify(spark, inbox))
-    records = read_city_records(spark, inbox, dimensions.all_states(spark, data_dir), watch=True)
-    live = listings.clean_records(records, load(spark, data_dir, "zip_places"), folder)
+    arriving = watch_city_files(spark, inbox, dimensions.all_states(spark, data_dir))
+    live = listings.clean_records(arriving, inbox, load(spark, data_dir, "zip_places"), folder)
     if city_folder:
         live.catch_up()
     else:

@@ -17,10 +17,12 @@ from mainstreet import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SESSION_DEFAULTS = {
+# Jobs here run many short stages, so planning and code generation are worth keeping cheap.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # In bytes: the least that Spark gives a scan task, the most that `spread` moves, and the least
@@ -33,13 +35,32 @@ _run_folders: dict[str, str] = {}
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the command line. The library itself works with any session."""
-    config = {**_SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("mainstreet").config(map=config).getOrCreate()
+    """A session with defaults that suit these jobs. The library works with any other one too."""
+    builder = SparkSession.builder.appName("mainstreet")
+    spark = builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Otherwise Spark starts a task for every city folder or file that it looks up.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+        # Streams remember the ids that they have seen, which belong on disk, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    submitted = spark.sparkContext.getConf()
+    for name, value in defaults.items():
+        if not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -83,6 +104,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute all of ``rows`` and discard them."""
+    rows.write.format("noop").mode("append").save()
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns behind a one-row generator.
 

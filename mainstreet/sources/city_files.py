@@ -14,13 +14,15 @@ from mainstreet.fields import FIELDS, HEADERS, NULL_TOKENS
 from mainstreet.functions import delimited
 from mainstreet.functions.text import replaced
 from mainstreet.runtime import shuffle_partitions
+from mainstreet.sources.csv_pieces import read_in_pieces
 from mainstreet.sources.files import read_files
 
 # A city without rows is saved as a bare line end.
 MAX_EMPTY_BYTES = 2
 
 HEADER_POS = -1
-ROWS_PER_FILE = 100_000
+PIECE_BYTES = 32 << 20
+ROWS_PER_FILE = 50_000
 MAX_EXTRA_COLUMNS = 100
 OVERFLOW_HEADER = "other fields"
 
@@ -45,7 +47,7 @@ def _city(search_city: Column, state: Column) -> Column:
 
 
 def read_city_records(
-    spark: SparkSession, folder: str, states: Sequence[str] | None = None, watch: bool = False
+    spark: SparkSession, folder: str, states: Sequence[str] | None = None
 ) -> DataFrame:
     """Every record of the non-empty city files in ``folder``, each read by its file's header.
 
@@ -53,23 +55,49 @@ def read_city_records(
     ``cells``, and ``problem``, which is null unless the record is malformed. Each file's header
     is a row too, at ``HEADER_POS``.
     """
+    return to_records(_city_texts(spark, folder, states, watch=False), folder)
+
+
+def watch_city_files(spark: SparkSession, folder: str, states: Sequence[str]) -> DataFrame:
+    """The city files that appear in ``folder``, as a stream whose batches ``to_records`` takes."""
+    files = _city_texts(spark, folder, states, watch=True)
+    unread = files.where(~_fits_one_task()).drop("content")
+    return files.where(_fits_one_task()).unionByName(unread, allowMissingColumns=True)
+
+
+def _city_texts(
+    spark: SparkSession, folder: str, states: Sequence[str] | None, watch: bool
+) -> DataFrame:
     names = ["part-*", *(f"*_{state}" for state in (["*"] if states is None else states))]
     files = read_files(spark, folder, "{" + ",".join(names) + "}.csv", watch)
     path = F.col("file_path")
     city = F.when(path.contains("/"), _folder_parts(path)).otherwise(name_parts(path))
     wanted = city["state"] != "" if states is None else city["state"].isin(*states)
-    return split_records(
-        files.where((F.col("size_bytes") > MAX_EMPTY_BYTES) & wanted).select(
-            path.alias("file_name"),
-            city["state"].alias("state"),
-            city["search_city"].alias("search_city"),
-            F.col("content").cast("string"),
-        )
+    return files.where((F.col("size_bytes") > MAX_EMPTY_BYTES) & wanted).select(
+        path.alias("file_name"),
+        city["state"].alias("state"),
+        city["search_city"].alias("search_city"),
+        "size_bytes",
+        F.lit(0).cast("bigint").alias("first_row"),
+        F.col("content").cast("string"),
     )
 
 
+def _fits_one_task() -> Column:
+    return F.col("size_bytes") <= PIECE_BYTES
+
+
+def to_records(files: DataFrame, folder: str) -> DataFrame:
+    """Split the texts of city files into records. Large files are read by many tasks."""
+    texts, large = files.where(_fits_one_task()), files.where(~_fits_one_task())
+    if large.count() > 0:
+        pieces = read_in_pieces(large.drop("first_row", "content"), folder, PIECE_BYTES)
+        texts = texts.unionByName(pieces)
+    return split_records(texts.drop("size_bytes"))
+
+
 def split_records(files: DataFrame) -> DataFrame:
-    """Turn rows with a whole CSV text in ``content`` into one row per record."""
+    """Turn CSV texts in ``content`` into one row per record, numbered from ``first_row``."""
     carried = [name for name in files.columns if name != "content"]
     lines = delimited.records(delimited.without_byte_order_mark("content"))
     records = (
@@ -81,10 +109,10 @@ def split_records(files: DataFrame) -> DataFrame:
     problem = F.when(delimited.ends_inside_quotes(F.col("record")), "unclosed_quote").when(
         F.size("cells") > F.size("headers"), "too_many_fields"
     )
-    row_pos = (F.col("line") + HEADER_POS).cast("bigint")
+    row_pos = F.when(F.col("line") > 0, F.col("first_row") + F.col("line") - 1).otherwise(HEADER_POS)
     return records.select(
         *carried, row_pos.alias("row_pos"), "headers", "cells", problem.alias("problem")
-    )
+    ).drop("first_row")
 
 
 def cell(header: Column | str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:

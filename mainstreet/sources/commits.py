@@ -33,9 +33,10 @@ class CommitLog:
         self.folder = storage.qualify(spark, folder)
 
     def head(self) -> Commit:
-        if names := self._names():
-            return Commit(**json.loads(storage.read_bytes(f"{self.folder}/_commits/{names[-1]}")))
-        return Commit([])
+        if not (names := self._names()):
+            return Commit([])
+        with storage.open_file(f"{self.folder}/_commits/{names[-1]}") as record:
+            return Commit(**json.load(record))
 
     def has(self, batch: str) -> bool:
         return f"{quote(batch, '')}.json" in {name.partition("-")[2] for name in self._names()}

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet import storage
-from mainstreet.runtime import spread
+from mainstreet import arrow, storage
+from mainstreet.runtime import run_for_effect, spread
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -51,7 +51,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             for name in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
                 yield from describe(storage.entries(f"{folder}/{name}", True)).to_batches()
 
-    top = spark.createDataFrame(describe(storage.entries(folder)))
+    entries = storage.entries(folder)
+    top = spark.createDataFrame(describe(entries))
+    if all(entry.is_file for entry in entries):
+        return top
     return top.mapInArrow(list_subfolders, top.schema).where(F.col("size_bytes").isNotNull())
 
 
@@ -61,15 +64,11 @@ def unpack(archive: DataFrame, path: Column | str, folder: str) -> str:
     storage.make_folder(folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                if ".." in name.split("/"):
-                    raise ValueError(f"the archived path {name!r} leaves its folder")
-                with storage.create(f"{folder}/{name}") as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["path"])
+        for name, content in arrow.to_rows(batches):
+            with storage.create(storage.inside(folder, name)) as stream:
+                stream.write(content)
+        yield from ()
 
     files = archive.select(path, F.col("content").cast("binary")).toDF("path", "content")
-    written = spread(files, "path").mapInArrow(write_files, "path string")
-    written.write.format("noop").mode("append").save()
+    run_for_effect(spread(files, "path").mapInArrow(write_files, "path string"))
     return folder

@@ -1,7 +1,7 @@
 """Reading keyword workbooks, and publishing and reading the highlighted state workbooks."""
 
 from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mainstreet import storage
+from mainstreet import arrow, storage
 from mainstreet.functions import urls
 from mainstreet.functions.text import replaced
-from mainstreet.runtime import materialize, shuffle_partitions, spread
+from mainstreet.runtime import materialize, run_for_effect, shuffle_partitions, spread
 from mainstreet.sources import xlsx
 from mainstreet.sources.commits import CommitLog
-from mainstreet.sources.files import read_files
+from mainstreet.sources.files import list_files, read_files
 
 # What the XLSX format can hold: data rows under a header, columns, and characters in a cell.
 MAX_SHEET_ROWS = 1_048_575
@@ -33,7 +33,6 @@ KEYWORD_HEADINGS = {
 _SUFFIX = "_final"
 _FORBIDDEN_IN_XML = r"\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}"
 _PLAIN_TEXT = rf"\A[^{_FORBIDDEN_IN_XML}\r&<>_]{{0,{MAX_CELL_LENGTH}}}+\z"
-_ROWS_PER_BATCH = 10_000
 
 
 def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
@@ -64,10 +63,8 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
                 yield name, None, number - 2, yellow, *map(texts.get, columns)
 
     def read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        books = (book for batch in batches for book in zip(*batch.columns, strict=True))
-        rows = (row for name, content in books for row in data_rows(name.as_py(), content.as_py()))
-        for chunk in batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
+        rows = (row for book in arrow.to_rows(batches) for row in data_rows(*book))
+        return arrow.to_batches(rows, schema)
 
     books = spread(files.select("file_path", "content"), "file_path")
     return books.mapInArrow(read_sheets, from_arrow_schema(schema))
@@ -77,9 +74,11 @@ def read_keyword_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame,
     """The non-empty keyword rows of all workbooks in ``folder``, and its unreadable files."""
     sheets = materialize(sheet_rows(read_files(spark, folder), KEYWORD_HEADINGS))
     rows = sheets.select("file_name", "row_pos", *KEYWORD_HEADINGS)
+    failed = sheets.where(F.col("error").isNotNull()).select("file_name", "error")
+    empty = list_files(spark, folder).where(F.col("size_bytes") == 0)
     return (
         rows.dropna(how="all", subset=list(KEYWORD_HEADINGS)),
-        sheets.where(F.col("error").isNotNull()).select("file_name", "error"),
+        failed.union(empty.select("file_path", F.lit("the file is empty"))),
     )
 
 
@@ -118,35 +117,8 @@ class StateWorkbooks:
             raise ValueError(f"a sheet holds from 1 to {MAX_SHEET_ROWS} data rows")
         release = f"release-{self._log.new_version()}"
         folder = f"{self._log.folder}/{release}"
+        _write_workbooks(_rendered(rows, headers, cells, highlight, rows_per_workbook), folder)
 
-        def write_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lines = (line for b in batches for line in zip(*b.to_pydict().values(), strict=True))
-            for name, workbook in groupby(lines, itemgetter(0)):
-                with storage.create(f"{folder}/{name}") as stream:
-                    count = xlsx.pack_sheet(stream, map(itemgetter(1), workbook))
-                yield pa.record_batch({"file_name": [name], "rows": [count]})
-
-        part = F.floor(F.col("sheet_pos") / rows_per_workbook) + 1
-        numbered = F.when(part > 1, F.concat(F.lit("_"), part.cast("string"))).otherwise("")
-        name = F.concat("state", F.lit(_SUFFIX), numbered, F.lit(".xlsx"))
-        number = (F.col("sheet_pos") % rows_per_workbook + 2).cast("string")
-        style = F.when(highlight, xlsx.YELLOW_STYLE).otherwise(xlsx.PLAIN_STYLE)
-        header = _row_xml(F.lit("1"), headers, F.lit(xlsx.PLAIN_STYLE))
-        xml = F.concat(
-            F.when(F.col("_number") == "2", header).otherwise(""),
-            _row_xml(F.col("_number"), cells, F.col("_style")),
-        )
-        (
-            rows.withColumns({"_number": number, "_style": style})
-            .select(name.alias("file_name"), "sheet_pos", xml.cast("binary").alias("xml"))
-            .repartition(shuffle_partitions(self._spark), "file_name")
-            .sortWithinPartitions("file_name", "sheet_pos")
-            .select("file_name", "xml")
-            .mapInArrow(write_workbooks, "file_name string, rows bigint")
-            .write.format("noop")
-            .mode("append")
-            .save()
-        )
         written = [entry.base_name for entry in storage.entries(folder) if entry.extension == "xlsx"]
         replaced_states = {*(covers or ()), *map(_state_of, written)}
         earlier = [] if covers is None else self._log.head().paths
@@ -184,6 +156,42 @@ def _state_of(path: str) -> str:
     return path.rpartition("/")[2].rpartition(_SUFFIX)[0]
 
 
+def _rendered(
+    rows: DataFrame, headers: Column, cells: Column, highlight: Column, rows_per_workbook: int
+) -> DataFrame:
+    """Each row's ``file_name``, ``sheet_pos`` and ``xml``. A file's first row brings the header."""
+    part = F.floor(F.col("sheet_pos") / rows_per_workbook) + 1
+    numbered = F.when(part > 1, F.concat(F.lit("_"), part.cast("string"))).otherwise("")
+    name = F.concat("state", F.lit(_SUFFIX), numbered, F.lit(".xlsx"))
+    number = (F.col("sheet_pos") % rows_per_workbook + 2).cast("string")
+    style = F.when(highlight, xlsx.YELLOW_STYLE).otherwise(xlsx.PLAIN_STYLE)
+    header = _row_xml(F.lit("1"), headers, F.lit(xlsx.PLAIN_STYLE))
+    xml = F.concat(
+        F.when(F.col("_number") == "2", header).otherwise(""),
+        _row_xml(F.col("_number"), cells, F.col("_style")),
+    )
+    return rows.withColumns({"_number": number, "_style": style}).select(
+        name.alias("file_name"), "sheet_pos", xml.cast("binary").alias("xml")
+    )
+
+
+def _write_workbooks(rendered: DataFrame, folder: str) -> None:
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (name, size), rows in groupby(arrow.to_rows(batches), itemgetter(0, 1)):
+            with storage.create(storage.inside(folder, name)) as stream:
+                xlsx.pack_sheet(stream, map(itemgetter(2), rows), size)
+        yield from ()
+
+    size = F.sum(F.length("xml")).over(Window.partitionBy("file_name"))
+    run_for_effect(
+        rendered.repartition(shuffle_partitions(rendered.sparkSession), "file_name")
+        .withColumn("size", size)
+        .sortWithinPartitions("file_name", "sheet_pos")
+        .select("file_name", "size", "xml")
+        .mapInArrow(write_files, "file_name string")
+    )
+
+
 def _row_xml(number: Column, cells: Column, style: Column) -> Column:
     """A sheet row of inline strings, so that nothing is taken for a number or a formula."""
 

@@ -65,19 +65,18 @@ _FIXED_PARTS = {
 }
 
 
-def pack_sheet(stream: BinaryIO, rows: Iterable[bytes]) -> int:
-    """Stream ready-made ``<row>`` elements into a workbook and return how many there were."""
-    count = 0
+def pack_sheet(stream: BinaryIO, rows: Iterable[bytes], size: int) -> None:
+    """Stream ready-made ``<row>`` elements, ``size`` bytes in all, into a workbook."""
+    # Not every spreadsheet program reads ZIP64, so it is used only where it has to be.
+    is_huge = 1.05 * size > zipfile.ZIP64_LIMIT
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book:
         for name, xml in _FIXED_PARTS.items():
             book.writestr(name, _DECLARATION + xml)
-        with io.BufferedWriter(book.open("xl/worksheets/sheet1.xml", "w"), 1 << 20) as sheet:
+        part = book.open("xl/worksheets/sheet1.xml", "w", force_zip64=is_huge)
+        with io.BufferedWriter(part, 1 << 20) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for row in rows:
-                sheet.write(row)
-                count += 1
+            sheet.writelines(rows)
             sheet.write(b"</sheetData></worksheet>")
-    return count
 
 
 def first_sheet(content: bytes) -> list[tuple[int, dict[str, str | None], int]]:

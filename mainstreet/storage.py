@@ -25,6 +25,13 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     return default.rstrip("/") + path
 
 
+def inside(folder: str, name: str) -> str:
+    """The path of a name that comes from data, which must not lead out of ``folder``."""
+    if ".." in name.split("/"):
+        raise ValueError(f"the path {name!r} leaves its folder")
+    return f"{folder}/{name}"
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified path, and the path within it."""
     if uri.startswith("file:"):
@@ -46,10 +53,9 @@ def make_folder(folder: str) -> None:
     system.create_dir(path)
 
 
-def read_bytes(uri: str) -> bytes:
+def open_file(uri: str) -> pa.NativeFile:
     system, path = locate(uri)
-    with system.open_input_stream(path, compression=None) as stream:
-        return stream.read()
+    return system.open_input_file(path)
 
 
 @contextmanager

@@ -1,37 +1,36 @@
 """Live tables from arriving listings and city files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.operators.cleanup import located, usable
-from mainstreet.runtime import concurrently
-from mainstreet.sources.city_files import malformed, to_listings
+from mainstreet.sources.city_files import malformed, split_records, to_listings, to_records
 from mainstreet.sources.commits import MergeTable
 from mainstreet.streaming.live import LiveTable, latest_batch_wins
 
 _ADDRESS = ["state", "address"]
 
 
-def clean_records(records: DataFrame, places: DataFrame, folder: str) -> LiveTable:
-    """A stream of city file records, cleaned and placed by ZIP code, in a table divided by state.
+def clean_records(files: DataFrame, city_folder: str, places: DataFrame, folder: str) -> LiveTable:
+    """The records of ``watch_city_files``, cleaned and placed by ZIP, in a table divided by state.
 
-    The records are kept as read in ``<folder>/raw``, and the malformed ones are listed in
-    ``<folder>/quarantine``.
+    The files are archived as they came in ``<folder>/files``, and their malformed records are
+    listed in ``<folder>/quarantine``.
     """
-    spark = records.sparkSession
+    spark = files.sparkSession
     cleaned = MergeTable(spark, f"{folder}/cleaned", partition_by=["state"])
     quarantine = MergeTable(spark, f"{folder}/quarantine")
-    cleaned.create(located(to_listings(records), places).schema)
+    cleaned.create(located(to_listings(split_records(files)), places).schema)
 
-    def clean(new: DataFrame, batch: str) -> None:
-        placed = located(to_listings(new), places).hint("rebalance", "state")
-        concurrently(
-            spark, partial(cleaned.add, placed, batch), partial(quarantine.add, malformed(new), batch)
-        )
+    def clean(new_files: DataFrame, batch: str) -> None:
+        records = to_records(new_files, city_folder).persist()
+        try:
+            quarantine.add(malformed(records), batch)
+            cleaned.add(located(to_listings(records), places).hint("rebalance", "state"), batch)
+        finally:
+            records.unpersist()
 
-    return LiveTable(records, folder, MergeTable(spark, f"{folder}/raw"), cleaned, clean)
+    return LiveTable(files, folder, MergeTable(spark, f"{folder}/files"), cleaned, clean)
 
 
 def shared_addresses(listings: DataFrame, folder: str) -> LiveTable:

@@ -1,7 +1,6 @@
 """A stream that keeps a table current, exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mainstreet import storage
 from mainstreet.operators.skew import last_per_key
+from mainstreet.runtime import run_for_effect
 from mainstreet.sources.commits import VERSION, MergeTable
 from mainstreet.sources.tables import SCHEMAS
 
@@ -56,8 +56,7 @@ class LiveTable:
         self.sink.create(self.stream.schema)
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._commit)
         writer = writer.trigger(**trigger) if trigger else writer
-        with _listing_files_in_bulk(self.stream.sparkSession):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, then stop."""
@@ -70,24 +69,7 @@ class LiveTable:
         batch = f"batch-{number}"
         if self.sink.log.has(batch):
             # Spark's own state advances only if the batch is computed, even when it is stored.
-            rows.write.format("noop").mode("append").save()
+            run_for_effect(rows)
         self.sink.add(rows, batch)
         if self.derive:
             self.derive(self.sink.last_batch(), batch)
-
-
-@contextmanager
-def _listing_files_in_bulk(spark: SparkSession) -> Iterator[None]:
-    """Have a stream look up a batch's files with one task per core, not with one per file.
-
-    A stream copies the session's settings when it starts, so the session is left as it was.
-    """
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)

@@ -245,9 +245,10 @@ class ByHand:
 
     def stream_website_emails(self):
         times = defaultdict(list)
-        for page in (Page(row) for row in self.table("website_pages") if row["html"] is not None):
+        for row in self.table("website_pages"):
+            page = NO_PAGE if row["html"] is None else Page(row)
             for email in page.emails if host(page.base) else []:
-                times[host(page.base), email].append(page.fetch["fetched_at"])
+                times[host(page.base), email].append(row["fetched_at"])
         for (site, email), seen in times.items():
             yield dict(host=site, email=email, first_seen_at=min(seen), last_seen_at=max(seen))
 

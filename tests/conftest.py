@@ -16,7 +16,7 @@ def pytest_addoption(parser):
         default="rough",
         help="Comma-separated folders under TEST_DATA_DIR on which to check whole jobs. "
         "'rough' is a copy of sf0.01 with hot keys, nulls, repeats and awkward text, "
-        "and 'empty' has no rows.",
+        "and 'empty' has only the state codes and search terms.",
     )
 
 
@@ -72,7 +72,9 @@ def data_dir(request, spark, data_root, tmp_path_factory) -> str:
     if request.param == "rough":
         return write_rough_copy(data_root / "sf0.01", tmp_path_factory.mktemp("rough"))
     if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+        sample = ByHand(data_root / "sf0.001")
+        lookups = {name: sample.table(name) for name in ("state_codes", "industry_terms")}
+        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()) | lookups)
     return str(data_root / request.param)
 
 

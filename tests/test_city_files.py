@@ -22,14 +22,32 @@ def test_random_text_splits_as_the_standard_reader_splits_it(spark):
     pieces = ["a", "é", " ", ",", ",", '"', '""', "\\", "\n", "\r\n"]
     texts = ["h,i,j\n" + "".join(chance.choices(pieces, k=30)) for _ in range(1500)]
     files = frame(spark, "file int, content string", enumerate(texts))
+    files = files.withColumn("first_row", F.lit(0))
     found = [[] for _ in texts]
     for row in sorted(rows_of(city_files.split_records(files)), key=lambda row: row["row_pos"]):
         found[row["file"]].append(None if row["problem"] == "unclosed_quote" else row["cells"])
     assert found == [csv_records(text) for text in texts]
 
 
+@pytest.mark.parametrize("piece_bytes", [5, 37])
+def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, piece_bytes):
+    chance = random.Random(piece_bytes)
+    pieces = ["a", "é", " ", ",", ",", '"', ',"', '""', "\n", "\n", "\r\n"]
+    starts = ["h,i,j\n", '\N{ZERO WIDTH NO-BREAK SPACE}"h\n",i\r\n', "\n" * 40 + "h,i,j\n"]
+    for number in range(150):
+        text = chance.choice(starts) + "".join(chance.choices(pieces, k=chance.randrange(150)))
+        (tmp_path / f"{number}_nj.csv").write_bytes(text.encode())
+
+    def records():
+        return city_files.read_city_records(spark, str(tmp_path)).where("row_pos >= 0")
+
+    whole = tuples_of(records())
+    monkeypatch.setattr(city_files, "PIECE_BYTES", piece_bytes)
+    assert len(whole) > 500 and tuples_of(records()) == whole
+
+
 def test_a_very_long_quoted_value_is_read_whole(spark):
-    files = frame(spark, "content string", [('a\n"' + 'x"",\n' * 200_000 + '"',)])
+    files = frame(spark, "first_row int, content string", [(0, 'a\n"' + 'x"",\n' * 200_000 + '"')])
     (row,) = rows_of(city_files.split_records(files).where("row_pos = 0"))
     assert row["cells"] == ['x",\n' * 200_000]
 

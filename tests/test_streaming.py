@@ -139,7 +139,8 @@ def test_only_a_second_business_raises_an_alert(inbox, tmp_path):
     assert tuples_of(live.read(), "businesses", "shared_since") == [(3, at(3))]
 
 
-def test_each_city_file_counts_once_however_old(spark, tmp_path):
+def test_each_city_file_counts_once_however_old_or_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("mainstreet.sources.city_files.PIECE_BYTES", 40)
     data = write_tables(tmp_path, zip_places=[("nj", "07001", "Town", "County")])
     (folder := tmp_path / "results").mkdir()
     options = {"output": data, "city_folder": str(folder)}

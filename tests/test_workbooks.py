@@ -48,13 +48,14 @@ def test_keyword_rows_are_found_by_heading(spark, tmp_path):
     (tmp_path / "good.xlsx").write_bytes(content)
     (tmp_path / "cut.xlsx").write_bytes(content[:200])
     (tmp_path / "broken.xlsx").write_bytes(workbook(rows + "<row>", shared))
+    (tmp_path / "empty.xlsx").touch()
     found, unreadable = read_keyword_workbooks(spark, str(tmp_path))
     assert tuples_of(found) == [
         ("good.xlsx", 0, "US", "Texas", " El Paso ", None),
         ("good.xlsx", 1, None, None, "42", None),
         ("good.xlsx", 7, None, "a\r&b", None, None),
     ]
-    assert tuples_of(unreadable, "file_name") == [("broken.xlsx",), ("cut.xlsx",)]
+    assert tuples_of(unreadable, "file_name") == [("broken.xlsx",), ("cut.xlsx",), ("empty.xlsx",)]
 
 
 def publish(spark, folder, values_by_state, **options) -> StateWorkbooks:
