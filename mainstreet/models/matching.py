@@ -133,10 +133,8 @@ def train(pairs: DataFrame) -> MatchModel:
     patterns = sorted(pairs.groupBy(*_AGREEMENTS).count().collect())
     counts = np.array([pattern["count"] for pattern in patterns], float)
     # seen[p, t, l] is 1 where pattern p has level l of trait t.
-    seen = np.array(
-        [[[pattern[name] == level for level in LEVELS] for name in _AGREEMENTS] for pattern in patterns],
-        float,
-    ).reshape(len(patterns), len(TRAITS), len(LEVELS))
+    levels = np.array([pattern[:-1] for pattern in patterns], str).reshape(-1, len(TRAITS), 1)
+    seen = (levels == np.array(LEVELS)).astype(float)
 
     members = np.zeros((2, len(patterns)))
     for _ in range(_EM_STEPS):

@@ -30,7 +30,8 @@ class Directory:
         place = urls.state_and_city(urls.path_after_domain("city_url"))
         return (
             self._read("home", pages.city_urls)
-            .select(F.col("url").alias("home_url"), F.posexplode("found").alias("link_pos", "city_url"))
+            .select("url", F.posexplode("found"))
+            .toDF("home_url", "link_pos", "city_url")
             .withColumns({"state": F.lower(place["state"]), "city": place["city"]})
         )
 

@@ -1,4 +1,4 @@
-"""Checks on a harvest's saved files: which are read, how their headers differ, what is backed up."""
+"""Checks on saved city files: which are read, how their headers differ, what is backed up."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

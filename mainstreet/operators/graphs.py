@@ -101,10 +101,10 @@ def components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> Da
     merges = []
     while edges.count() > max_remaining:
         both_ways = edges.union(edges.select("other", "node"))
-        lots = (F.struct(F.xxhash64(F.lit(len(merges)), n), F.col(n).alias("n")) for n in edges.columns)
-        merged = materialize(
-            both_ways.groupBy("node").agg(F.min(F.least(*lots))["n"].alias("component"))
-        )
+        seed = F.lit(len(merges))
+        lots = (F.struct(F.xxhash64(seed, end), F.col(end).alias("end")) for end in edges.columns)
+        winner = F.min(F.least(*lots))["end"]
+        merged = materialize(both_ways.groupBy("node").agg(winner.alias("component")))
         one_end = salted_join(edges, merged, ["node"], salt_by=["other"])
         other_ends = merged.toDF("other", "other_component")
         both_ends = salted_join(one_end, other_ends, ["other"], salt_by=["node"])

@@ -29,11 +29,10 @@ def read_profiles(visits: DataFrame, directory: Directory) -> DataFrame:
 
     A profile without a page or without details stays as a blank record, industry included.
     """
-    columns = record_columns()
-    profiles = directory.profiles(visits.select("profile_url")).select(
-        "profile_url",
-        *(columns[name].alias(name) for name in ("has_details", *DETAIL_CLASSES, "additional_info")),
-        other_details().alias("extras"),
+    profiles = (
+        directory.profiles(visits.select("profile_url"))
+        .withColumns(record_columns() | {"extras": other_details()})
+        .select("profile_url", "has_details", *DETAIL_CLASSES, "additional_info", "extras")
     )
     industry = F.when(F.col("has_details"), F.col("industry"))
     return visits.join(profiles, "profile_url", "left").withColumn("industry", industry)
@@ -61,14 +60,15 @@ def follow_cards(
     ``external_link`` is what the profile's website box says and not where it leads.
     """
     rows = materialize(rows)
-    cards = directory.cards(rows.select(url_column), first).withColumnRenamed("page_url", url_column)
+    cards = directory.cards(rows.select(url_column), first)
+    cards = cards.withColumnRenamed("page_url", url_column)
     visits = materialize(salted_join(rows, cards, [url_column], salt_by=rows.columns))
-    columns = record_columns()
+    columns = record_columns() | {"extras": other_details()}
     if link_as_text:
         columns["external_link"] = detail(DETAIL_CLASSES["external_link"])
-    profiles = directory.profiles(visits.select("profile_url")).select(
-        "profile_url",
-        *(columns[name].alias(name) for name in DETAIL_CLASSES),
-        other_details().alias("extras"),
+    profiles = (
+        directory.profiles(visits.select("profile_url"))
+        .withColumns(columns)
+        .select("profile_url", *DETAIL_CLASSES, "extras")
     )
     return salted_join(visits, profiles, ["profile_url"], "left", salt_by=visits.columns)

@@ -13,6 +13,8 @@ from mainstreet.operators.skew import salted_join
 from mainstreet.runtime import materialize, spread
 from mainstreet.sources.dimensions import Industry
 
+_MAX_SPARED_BUSINESSES = 100
+
 
 def county_industry_rollup(report_rows: DataFrame) -> DataFrame:
     """Rows and distinct businesses at each ``level`` from everything (0) to industry (3)."""
@@ -77,7 +79,8 @@ def category_associations(listings: DataFrame, min_businesses: int) -> DataFrame
     """
     held = materialize(_listed_categories(listings).select("profile_url", "category").distinct())
     businesses = held.groupBy("profile_url").agg(F.count("*").alias("breadth"))
-    broadest = businesses.orderBy(F.desc("breadth"), "profile_url").limit(max(min_businesses - 1, 0))
+    spared = min(max(min_businesses - 1, 0), _MAX_SPARED_BUSINESSES)
+    broadest = businesses.orderBy(F.desc("breadth"), "profile_url").limit(spared)
     marked = held.join(F.broadcast(broadest), "profile_url", "left")
     is_broadest = F.col("breadth").isNotNull()
     common = materialize(

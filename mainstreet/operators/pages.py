@@ -4,9 +4,12 @@ HTML is by far the widest column. It is read where it is scanned, and only what
 is shuffled to pick each URL's current fetch.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mainstreet.functions.urls import is_web_url
 from mainstreet.operators.skew import last_per_key
 from mainstreet.runtime import materialize, spread
 
@@ -69,8 +72,10 @@ def with_one_kind_per_url(fetches: DataFrame) -> DataFrame:
     )
 
 
-def missing_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The distinct rows of ``wanted`` whose ``url`` has no page, with the attempts so far."""
+def missing_pages(fetches: DataFrame, **urls_by_stage: DataFrame) -> DataFrame:
+    """Each stage's distinct web URLs that have no page yet, with the attempts so far."""
+    staged = (urls.select(F.lit(stage), "*") for stage, urls in urls_by_stage.items())
+    wanted = reduce(DataFrame.union, staged).toDF("stage", "url").where(is_web_url(F.col("url")))
     history = fetches.groupBy("url").agg(
         F.bool_or(F.col("html").isNotNull()).alias("has_page"),
         F.count_distinct("fetch_id").alias("attempts"),
@@ -80,7 +85,8 @@ def missing_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
         wanted.distinct()
         .join(history, "url", "left")
         .where(~F.coalesce("has_page", F.lit(False)))
-        .select(*wanted.columns, F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_attempt_at")
+        .select("stage", "url", "attempts", "last_attempt_at")
+        .fillna({"attempts": 0})
     )
 
 

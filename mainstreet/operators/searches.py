@@ -17,7 +17,7 @@ _PAGE_ORDER = ["home_url", "link_pos"]
 
 
 def listed_cities(city_links: DataFrame, site_root: str) -> DataFrame:
-    """Each city link at its first place. ``place`` is null unless it is ``<root><state>/<city>``."""
+    """Each city link where it first appears; only ``<root><state>/<city>`` gets a ``place``."""
     links = first_per_key(city_links.select("city_url", *_PAGE_ORDER), ["city_url"], _PAGE_ORDER)
     path = urls.path_under(F.col("city_url"), site_root)
     return links.withColumn("place", urls.state_and_city(path))

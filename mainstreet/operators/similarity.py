@@ -120,7 +120,9 @@ def _with_rare_first_trigrams(names: DataFrame) -> DataFrame:
     counted = dict(grams.groupBy(counter("gram")).count().collect())
     counts = json.dumps([counted.get(place, 0) for place in range(_TRIGRAM_COUNTERS)])
     frequency = F.from_json(F.lit(counts), "array<bigint>")
-    ranked = F.transform(trigrams("name"), lambda g: F.struct(frequency[counter(g)], g.alias("gram")))
+    ranked = F.transform(
+        trigrams("name"), lambda gram: F.struct(frequency[counter(gram)], gram.alias("gram"))
+    )
     return names.withColumn("grams", F.sort_array(ranked)["gram"]).withColumn(
         "bits", F.aggregate("grams", F.lit(0).cast("bigint"), set_bit)
     )

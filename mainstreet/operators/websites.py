@@ -145,7 +145,7 @@ def crawl_emails(external_links: DataFrame, fetches: DataFrame) -> DataFrame:
         .where(host("link").isin(F.col("site"), host("url")))
         .select(host("link"), "url", "link")
     )
-    reached = reachable(steps, starts.fillna({"site": ""})).toDF("external_link", "page_url", "hops")
+    reached = reachable(steps, starts.fillna("")).toDF("external_link", "page_url", "hops")
     shown = found.select(F.col("url").alias("page_url"), F.explode("emails").alias("email"))
     seen = salted_join(reached, shown, ["page_url"], salt_by=["external_link"])
     return first_per_key(

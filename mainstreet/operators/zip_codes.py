@@ -15,9 +15,9 @@ HEADING_ROWS = 2
 def from_pages(state_codes: DataFrame, fetches: DataFrame, zip_root: str) -> DataFrame:
     """Every table row of each state's ZIP list page, as text, with repeats and oddities kept."""
     wanted = state_codes.select("state", urls.zip_page_url(zip_root, "state_name").alias("url"))
-    tables = current_pages(fetches, wanted.select("url"), rows=pages.table_rows("html", ROW_SELECTOR))
     return (
-        tables.join(wanted, "url")
+        current_pages(fetches, wanted.select("url"), rows=pages.table_rows("html", ROW_SELECTOR))
+        .join(wanted, "url")
         .select("state", F.posexplode("rows").alias("row_pos", "cells"))
         .where(F.col("row_pos") >= HEADING_ROWS)
         .select(

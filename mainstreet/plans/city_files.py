@@ -67,7 +67,8 @@ def city_file_export(spark: SparkSession, data_dir: str, *, output: str | None =
     Cities that are not among the listings are left as they are.
     """
     folder = f"{output_folder(spark, output)}/cities"
-    city_files.write_city_files(load(spark, data_dir, "listings"), folder, ["source_file", "row_pos"])
+    listings = load(spark, data_dir, "listings")
+    city_files.write_city_files(listings, folder, ["source_file", "row_pos"])
     rows = city_files.to_listings(city_files.read_city_records(spark, folder), null_tokens=[""])
     name = urls.city_file_name("search_city", "state")
     return rows.select(name.alias("output_name"), *CITY_KEY, *FIELDS)

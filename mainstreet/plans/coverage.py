@@ -25,8 +25,8 @@ def first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's ordered queue of the profiles that were sighted but not yet visited."""
-    cards, visited = load(spark, data_dir, "search_cards"), load(spark, data_dir, "visited_profiles")
-    return sightings.pending_queue(cards, visited)
+    cards = load(spark, data_dir, "search_cards")
+    return sightings.pending_queue(cards, load(spark, data_dir, "visited_profiles"))
 
 
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:

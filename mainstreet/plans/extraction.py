@@ -97,7 +97,7 @@ def site_email_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_emails(spark: SparkSession, data_dir: str, *, min_hosts: int = 3) -> DataFrame:
-    """E-mail addresses on many unrelated sites, such as those of site builders and parking pages."""
+    """E-mail addresses on many unrelated sites, such as a site builder's or a parking page's."""
     return websites.shared_emails(load(spark, data_dir, "website_pages"), min_hosts)
 
 

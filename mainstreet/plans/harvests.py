@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.fields import DETAIL_CLASSES, PROFILE_KEY
-from mainstreet.functions import urls
 from mainstreet.operators import harvest, pages, searches, websites
 from mainstreet.operators.directory import Directory
 from mainstreet.operators.skew import salted_join
@@ -125,16 +124,13 @@ def fetch_frontier(
     sites = materialize(businesses.select(F.col("external_link").alias("url")).distinct())
     contacts = websites.contact_anchors(website_fetches, sites).join(sites, "url")
 
-    def stage(name: str, rows: DataFrame, url: str) -> DataFrame:
-        wanted = rows.select(F.lit(name).alias("stage"), F.col(url).alias("url"))
-        return wanted.where(urls.is_web_url(F.col("url")))
-
-    on_directory = stage("search", plan, "search_url").union(stage("profile", visits, "profile_url"))
-    on_websites = stage("website", sites, "url").union(stage("contact", contacts, "contact_url"))
-    frontier = pages.missing_pages(on_directory, directory_fetches).union(
-        pages.missing_pages(on_websites, website_fetches)
+    on_directory = pages.missing_pages(
+        directory_fetches, search=plan.select("search_url"), profile=visits.select("profile_url")
+    )
+    on_websites = pages.missing_pages(
+        website_fetches, website=sites, contact=contacts.select("contact_url")
     )
-    return save(frontier, f"{folder}/frontier", "stage")
+    return save(on_directory.union(on_websites), f"{folder}/frontier", "stage")
 
 
 def keyword_sample_harvest(

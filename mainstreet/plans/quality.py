@@ -52,7 +52,7 @@ def address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split addresses into street, town, state and ZIP. The ZIP table says where the town starts."""
+    """Split addresses into street, town, state and ZIP, finding the town through the ZIP table."""
     return quality.address_parts(*_listings_and_places(spark, data_dir))
 
 

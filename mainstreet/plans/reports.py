@@ -66,7 +66,8 @@ def listing_rejects(spark: SparkSession, data_dir: str, *, output: str | None =
 
     The whole listings are kept in ``<output>/rejected_listings``, divided by reason.
     """
-    rejected = cleanup.rejects(load(spark, data_dir, "listings"), load(spark, data_dir, "zip_places"))
+    listings, places = load(spark, data_dir, "listings"), load(spark, data_dir, "zip_places")
+    rejected = cleanup.rejects(listings, places)
     stored = save(rejected, f"{output_folder(spark, output)}/rejected_listings", "reason")
     return stored.select("listing_id", "state", "zip_code", "reason", "zip_state")
 
@@ -210,7 +211,8 @@ def _read_inputs(
 
     def read_places() -> DataFrame:
         codes = dimensions.state_codes(spark, data_dir).where(F.col("state").isin(*states))
-        return materialize(zip_codes.from_pages(codes, load(spark, data_dir, "zip_pages"), zip_root))
+        fetches = load(spark, data_dir, "zip_pages")
+        return materialize(zip_codes.from_pages(codes, fetches, zip_root))
 
     return concurrently(spark, read_records, read_places)
 

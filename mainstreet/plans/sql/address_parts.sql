@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT listing_id,
            unnest(regexp_extract(
-               address, '(?s)^(.*), ([A-Za-z]{2}) ([0-9]{5})(?:-[0-9]{4})?$', ['head', 'code', 'zip5']
+               address, '(?s)^(.*), ([A-Za-z]{2}) ([0-9]{5})(?:-[0-9]{4})?$',
+               ['head', 'code', 'zip5']
            ))
     FROM ${usable_listings}
 )

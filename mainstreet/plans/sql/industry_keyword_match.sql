@@ -5,7 +5,8 @@ WITH terms AS (
     SELECT DISTINCT listing_id, t.industry AS hit, industry_pos
     FROM listings
     JOIN terms t
-      ON term <> '' AND (contains(lower(business_name), term) OR contains(lower(additional_info), term))
+      ON term <> ''
+     AND (contains(lower(business_name), term) OR contains(lower(additional_info), term))
 )
 SELECT listing_id, industry,
        coalesce(string_agg(hit, '|' ORDER BY industry_pos), '') AS matched,

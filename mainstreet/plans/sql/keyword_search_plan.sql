@@ -1,5 +1,8 @@
 WITH placed AS (
-    SELECT * FROM ${keyword_fill} JOIN state_codes USING (state_name) WHERE country = 'United States'
+    SELECT *
+    FROM ${keyword_fill}
+    JOIN state_codes USING (state_name)
+    WHERE country = 'United States'
 )
 SELECT source_file, c.row_pos AS city_row, i.row_pos AS industry_row, state, c.city, i.industry,
        replace(

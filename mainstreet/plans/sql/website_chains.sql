@@ -1,5 +1,6 @@
 SELECT regexp_replace(
-           lower(regexp_extract(coalesce(final_url, external_link), '://([^/?#]*)', 1)), '^www\.', ''
+           lower(regexp_extract(coalesce(final_url, external_link), '://([^/?#]*)', 1)),
+           '^www\.', ''
        ) AS host,
        count(DISTINCT profile_url) AS businesses,
        count(DISTINCT state) AS states,

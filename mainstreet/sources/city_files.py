@@ -109,7 +109,8 @@ def split_records(files: DataFrame) -> DataFrame:
     problem = F.when(delimited.ends_inside_quotes(F.col("record")), "unclosed_quote").when(
         F.size("cells") > F.size("headers"), "too_many_fields"
     )
-    row_pos = F.when(F.col("line") > 0, F.col("first_row") + F.col("line") - 1).otherwise(HEADER_POS)
+    line = F.col("line")
+    row_pos = F.when(line > 0, F.col("first_row") + line - 1).otherwise(HEADER_POS)
     return records.select(
         *carried, row_pos.alias("row_pos"), "headers", "cells", problem.alias("problem")
     ).drop("first_row")
@@ -135,13 +136,6 @@ def to_listings(
     )
 
 
-def extra_cells() -> Column:
-    """A map of a record's non-null values outside the eight fields, by header."""
-    headers = F.array_except("headers", F.lit(list(HEADERS.values())))
-    values = F.map_from_arrays(headers, F.transform(headers, lambda header: cell(header)))
-    return F.map_filter(values, lambda _, value: value.isNotNull())
-
-
 def malformed(records: DataFrame) -> DataFrame:
     """The records that ``to_listings`` leaves out, with the reason."""
     return records.where(F.col("problem").isNotNull()).select(
@@ -162,7 +156,7 @@ def state_columns(records: DataFrame) -> DataFrame:
 
 
 def write_city_files(rows: DataFrame, folder: str, order: Sequence[str], *more: str) -> None:
-    """Write the eight fields and ``more`` columns per city, replacing only the cities in ``rows``."""
+    """Write the eight fields and ``more`` per city, replacing only the cities in ``rows``."""
     write_csv(rows, folder, ["state", "search_city"], order, [*FIELDS, *more])
 
 

@@ -6,6 +6,7 @@ the file gives the true record boundaries and numbers, and a second pass reads b
 """
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from io import BufferedReader
 
@@ -20,13 +21,10 @@ from mainstreet.runtime import shuffle_partitions
 
 _RECORD = re.compile(RECORD.encode())
 _CLOSED_RECORD = re.compile(CLOSED_RECORD.encode())
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
 
-# Of the records that start in a range: where the first starts and ends, how many there are, and
-# whether the last is still inside quotes at the end of the range.
-_OUTCOME = pa.struct(
-    {"start": pa.int64(), "first_end": pa.int64(), "records": pa.int64(), "is_open": pa.bool_()}
-)
+# Of the records that start in a range: where the first does, how many there are, and whether the
+# range ends inside quotes.
+_OUTCOME = pa.struct({"start": pa.int64(), "records": pa.int64(), "is_open": pa.bool_()})
 
 
 def read_in_pieces(files: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
@@ -48,10 +46,7 @@ def read_in_pieces(files: DataFrame, folder: str, piece_bytes: int) -> DataFrame
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, piece in enumerate(batch.to_pylist()):
-                with storage.open_file(f"{folder}/{piece['file_name']}") as file:
-                    header = file.read_at(piece["header_end"], 0)
-                    start = max(piece["start"], len(header))
-                    content = header + file.read_at(piece["end"] - start, start)
+                content = _piece(f"{folder}/{piece['file_name']}", piece["start"], piece["end"])
                 kept = batch.slice(row, 1).select(columns)
                 yield kept.append_column("content", pa.array([content]))
 
@@ -85,7 +80,6 @@ def _true_pieces(ranges: DataFrame) -> DataFrame:
         .where(F.col("records") > 0)
         .withColumns(
             {
-                "header_end": F.first("first_end").over(in_file),
                 "end": F.coalesce(F.lead("start").over(in_file), "size_bytes"),
                 "first_row": F.greatest(
                     F.sum("records").over(in_file) - F.col("records") - 1, F.lit(0)
@@ -101,7 +95,7 @@ def _outcomes(uri: str, start: int, end: int) -> list[tuple]:
         if start > 0:
             file.seek(start - 1)
             file.readline(end - start + 1)
-        elif file.read(len(_BYTE_ORDER_MARK)) != _BYTE_ORDER_MARK:
+        elif file.read(len(BOM_UTF8)) != BOM_UTF8:
             file.seek(0)
         start = file.tell()
         text = file.read(end - start - 1) + file.readline() if start < end else b""
@@ -111,6 +105,18 @@ def _outcomes(uri: str, start: int, end: int) -> list[tuple]:
 def _scan(text: bytes, offset: int, skip: int = 0) -> tuple:
     found = [record for record in _RECORD.finditer(text) if record[1] not in (b"", b"\r")]
     is_open = bool(found) and not _CLOSED_RECORD.fullmatch(found[-1][1])
-    if len(found) == skip:
-        return None, None, 0, is_open
-    return offset + found[skip].start(), offset + found[skip].end(), len(found) - skip, is_open
+    own = found[skip:]
+    return offset + own[0].start() if own else None, len(own), is_open
+
+
+def _piece(uri: str, start: int, end: int) -> bytes:
+    """The file's first record, followed by the other records between two offsets."""
+    with BufferedReader(storage.open_file(uri)) as file:
+        header = b""
+        for line in file:
+            header += line
+            _, records, is_open = _scan(header.removeprefix(BOM_UTF8), 0)
+            if records and not is_open:
+                break
+        file.seek(max(start, len(header)))
+        return header + file.read(end - file.tell())

@@ -119,7 +119,7 @@ class StateWorkbooks:
         folder = f"{self._log.folder}/{release}"
         _write_workbooks(_rendered(rows, headers, cells, highlight, rows_per_workbook), folder)
 
-        written = [entry.base_name for entry in storage.entries(folder) if entry.extension == "xlsx"]
+        written = [file.base_name for file in storage.entries(folder) if file.extension == "xlsx"]
         replaced_states = {*(covers or ()), *map(_state_of, written)}
         earlier = [] if covers is None else self._log.head().paths
         kept = [path for path in earlier if _state_of(path) not in replaced_states]

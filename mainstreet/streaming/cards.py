@@ -98,7 +98,9 @@ def card_fetch_matches(
     """
     spark = cards.sparkSession
     reach = round(within_hours * 3_600_000_000)
-    seen = with_profile(cards).select("profile_url", F.unix_micros("seen_at").alias("at"), "card_id")
+    seen = with_profile(cards).select(
+        "profile_url", F.unix_micros("seen_at").alias("at"), "card_id"
+    )
     fetched = with_html(fetches).select(
         F.col("url").alias("profile_url"), F.unix_micros("fetched_at").alias("at"), "fetch_id"
     )

@@ -13,7 +13,9 @@ from mainstreet.sources.commits import MergeTable
 from mainstreet.streaming.live import LiveTable, latest_batch_wins, once_each
 
 
-def profile_records(fetches: DataFrame, folder: str, selectors: Selectors | None = None) -> LiveTable:
+def profile_records(
+    fetches: DataFrame, folder: str, selectors: Selectors | None = None
+) -> LiveTable:
     """The business record of each profile's newest page, in whatever order pages arrive."""
     parts = profile_parts("html", landing_url(), selectors or Selectors())
     records = (
@@ -32,7 +34,10 @@ def profile_records(fetches: DataFrame, folder: str, selectors: Selectors | None
 
 def website_emails(fetches: DataFrame, folder: str) -> LiveTable:
     """Every address that a host has ever shown, with when it was first and last seen there."""
-    sightings = email_sightings(fetches).select("host", "email", "fetched_at", "fetched_at")
+    seen_at = F.col("fetched_at")
+    sightings = email_sightings(fetches).select(
+        "host", "email", seen_at.alias("first_seen_at"), seen_at.alias("last_seen_at")
+    )
 
     def widest_span(rows: DataFrame) -> DataFrame:
         return rows.groupBy("host", "email").agg(
@@ -41,7 +46,7 @@ def website_emails(fetches: DataFrame, folder: str) -> LiveTable:
         )
 
     table = MergeTable(fetches.sparkSession, f"{folder}/emails", widest_span)
-    return LiveTable(sightings.toDF("host", "email", "first_seen_at", "last_seen_at"), folder, table)
+    return LiveTable(sightings, folder, table)
 
 
 def hourly_health(fetches: DataFrame, folder: str, max_delay: str | None = None) -> LiveTable:

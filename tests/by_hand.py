@@ -49,7 +49,8 @@ def zip_of(address):
 
 
 def is_usable(row):
-    return row["address"] is not None and (row["business_name"], row["phone_number"]) != (None, None)
+    is_identified = row["business_name"] is not None or row["phone_number"] is not None
+    return is_identified and row["address"] is not None
 
 
 def grouped(rows, *keys):
@@ -157,13 +158,15 @@ class ByHand:
         return [dict(page_url=url, card_pos=pos, profile_url=link) for pos, (_, link) in anchors]
 
     def profile_links(self):
-        return [card for url in self.pages("directory_pages", "results") for card in self.cards(url)]
+        for url in self.pages("directory_pages", "results"):
+            yield from self.cards(url)
 
     def profile_fields(self):
         for url, page in self.pages("directory_pages", "profile").items():
             classes = [css_class for css_class, _ in page.details()]
             for field, value in dict(page.details()).items():
-                yield dict(profile_url=url, field=field, field_pos=classes.index(field), value=value)
+                pos = classes.index(field)
+                yield dict(profile_url=url, field=field, field_pos=pos, value=value)
 
     def profile_records(self):
         for url, page in self.pages("directory_pages", "profile").items():
@@ -216,8 +219,9 @@ class ByHand:
 
     def harvest_emails(self):
         for row in self.table("listings"):
-            found, site = self.visit(row["external_link"]), self.website(row["external_link"])
-            yield dict(row, contact_url=site.contact()[1], emails=str(found), email_count=len(found))
+            found = self.visit(row["external_link"])
+            _, link = self.website(row["external_link"]).contact()
+            yield dict(row, contact_url=link, emails=str(found), email_count=len(found))
 
     def shared_emails(self):
         showing = defaultdict(set)
@@ -439,8 +443,8 @@ class ByHand:
     def state_cleanup_keep_extras(self):
         drop = dict(nj=["teaser"], tx=["teaser"], ny=["teaser", "bullets-container"])
         for row in self.report(self.city_file_scan(), drop):
-            kept = sorted(item for item in row["others"].items() if item[0] not in drop[row["state"]])
-            yield dict(row, extras="|".join(map("=".join, kept)) or None)
+            kept = sorted(set(row["others"]) - set(drop[row["state"]]))
+            yield dict(row, extras="|".join(f"{key}={row['others'][key]}" for key in kept) or None)
 
     def harvest_to_report(self):
         fields = [name.replace(" ", "_") for name in HEADERS]

@@ -74,7 +74,8 @@ def data_dir(request, spark, data_root, tmp_path_factory) -> str:
     if request.param == "empty":
         sample = ByHand(data_root / "sf0.001")
         lookups = {name: sample.table(name) for name in ("state_codes", "industry_terms")}
-        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()) | lookups)
+        tables = dict.fromkeys(SCHEMAS, ()) | lookups
+        return write_tables(tmp_path_factory.mktemp("empty"), **tables)
     return str(data_root / request.param)
 
 

@@ -30,7 +30,7 @@ def test_random_text_splits_as_the_standard_reader_splits_it(spark):
 
 
 @pytest.mark.parametrize("piece_bytes", [5, 37])
-def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, piece_bytes):
+def test_large_files_read_the_same_in_pieces(spark, tmp_path, monkeypatch, piece_bytes):
     chance = random.Random(piece_bytes)
     pieces = ["a", "é", " ", ",", ",", '"', ',"', '""', "\n", "\n", "\r\n"]
     starts = ["h,i,j\n", '\N{ZERO WIDTH NO-BREAK SPACE}"h\n",i\r\n', "\n" * 40 + "h,i,j\n"]
@@ -125,7 +125,8 @@ def test_malformed_records_are_quarantined_and_keep_their_number(spark, tmp_path
 def test_unpacked_files_are_listed_with_their_sizes(spark, tmp_path):
     files = [("top.csv", "é"), ("a/b/_empty", ""), ("a/x y.gz", "abc")]
     folder = unpack(frame(spark, "path string, content string", files), "path", str(tmp_path))
-    assert tuples_of(list_files(spark, folder)) == [("a/b/_empty", 0), ("a/x y.gz", 3), ("top.csv", 2)]
+    sizes = dict(tuples_of(list_files(spark, folder)))
+    assert sizes == {"top.csv": 2, "a/b/_empty": 0, "a/x y.gz": 3}
 
 
 def test_an_archived_path_cannot_leave_its_folder(spark, tmp_path):

@@ -60,8 +60,8 @@ def test_heavy_contacts(spark, data_dir, by_hand):
 
 
 def test_heavy_values_among_far_more_values_than_the_sketch_tracks(spark):
-    slot = F.col("id") % 10_000
-    value = F.when(slot < 21, "heavy").when(slot < 30, "light").otherwise(F.col("id").cast("string"))
+    slot, unique = F.col("id") % 10_000, F.col("id").cast("string")
+    value = F.when(slot < 21, "heavy").when(slot < 30, "light").otherwise(unique)
     rows = spark.range(1_000_000).select(value.alias("phone"))
     ((_, name, estimate),) = tuples_of(sketches.heavy_values(rows, ["phone"], 0.002))
     assert name == "heavy" and abs(estimate - 2_100) <= 500

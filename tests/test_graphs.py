@@ -34,7 +34,7 @@ def test_reachable(spark, max_steps):
         max_steps,
     )
     assert tuples_of(result) == sorted(
-        (start, *found) for name, start in starts for found in distances(graphs[name], start).items()
+        (start, *item) for name, start in starts for item in distances(graphs[name], start).items()
     )
 
 

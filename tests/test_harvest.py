@@ -37,12 +37,16 @@ def tiny_site(spark, tmp_path_factory) -> str:
     )
     pages += [("profile", ROOT + n, details.format(n, 1 if n == "c" else 2)) for n in "abc"]
     sheet = [("Country", "State"), ("United States", "New Jersey"), ("", "Atlantis")]
-    rows = (f"<row>{inline(f'A{n}', a)}{inline(f'B{n}', b)}</row>" for n, (a, b) in enumerate(sheet, 1))
+    rows = (
+        f"<row>{inline(f'A{number}', country)}{inline(f'B{number}', state)}</row>"
+        for number, (country, state) in enumerate(sheet, 1)
+    )
+    fetches = [fetch(n, url, html, kind=kind) for n, (kind, url, html) in enumerate(pages)]
     zips = '<table class="inner_table"><tr><tr><tr><td>07001<td>Town<td>County'
     return write_tables(
         tmp_path_factory.mktemp("site"),
         keyword_workbooks=[("good.xlsx", workbook("".join(rows))), ("bad.xlsx", b"not a workbook")],
-        directory_pages=[fetch(n, url, html, kind=kind) for n, (kind, url, html) in enumerate(pages)],
+        directory_pages=fetches,
         website_pages=[],
         zip_pages=[fetch(1, "https://zips.example.org/New%20Jersey/", zips)],
         visited_profiles=[(ROOT + "b", "nj", None), (ROOT + "c", "ny", None)],
@@ -117,8 +121,9 @@ def test_the_full_width_workbook_has_every_surviving_column(spark, tiny_site, tm
     (folder := tmp_path / "in").mkdir()
     (folder / "a_nj.csv").write_text("teaser,address,badge,business name\nad,NJ 07001,gold,Shop\n")
     (folder / "b_nj.csv").write_text("address,rating\n")
+    drop = {"nj": ["teaser", "in no file"]}
     reports.state_cleanup_keep_extras(
-        spark, tiny_site, output=str(tmp_path), city_folder=str(folder), drop={"nj": ["teaser", "x"]}
+        spark, tiny_site, output=str(tmp_path), city_folder=str(folder), drop=drop
     )
     assert sheet_of(spark, tmp_path) == [
         ["address", "badge", "business name", "rating", "zip_code", "city", "county"],

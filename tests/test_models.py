@@ -31,9 +31,9 @@ def test_later_labels_never_inform_the_classifier(spark, tmp_path):
     taught = [("Food", "Soup Kitchen"), ("Cars", "Brake Shop")] * 3
     later = [("Toys", "Soup")] * 20 + [("Cars", None)]
     rows = [
-        listing(number, industry=industry, business_name=name, phone_number="1", harvested_at=at(day))
-        for day, group in ((0, taught), (24, later))
-        for number, (industry, name) in enumerate(group, day)
+        listing(number, industry=label, business_name=name, phone_number="1", harvested_at=at(hour))
+        for hour, group in ((0, taught), (24, later))
+        for number, (label, name) in enumerate(group, hour)
     ]
     scored = industry_classifier(spark, write_tables(tmp_path, listings=rows), cutoff="2025-03-04")
     predictions = dict(tuples_of(scored, "industry", "predicted_industry"))
@@ -58,7 +58,8 @@ def test_segments_follow_industries_without_seeing_them(spark, data_root, tmp_pa
     assert typical >= 0.5 * len(assigned)
 
     summary = spark.read.parquet(str(tmp_path / "segment_summary"))
-    assert dict(tuples_of(summary, "segment", "listings")) == {s: len(r) for s, r in members.items()}
+    sizes = {segment: len(rows) for segment, rows in members.items()}
+    assert dict(tuples_of(summary, "segment", "listings")) == sizes
     model = PipelineModel.load(str(tmp_path / "segment_model"))
     again = segments.assign(model, segments.category_sets(load(spark, data, "listings")))
     assert tuples_of(again, "listing_id", "segment") == sorted(
@@ -67,7 +68,7 @@ def test_segments_follow_industries_without_seeing_them(spark, data_root, tmp_pa
 
 
 def test_segments_of_listings_that_all_say_the_same(spark, tmp_path):
-    rows = [listing(1, additional_info="Soup"), listing(2, additional_info="Soup, Soup"), listing(3)]
+    rows = [listing(n, additional_info=text) for n, text in enumerate([None, "Soup", "Soup, Soup"])]
     assigned = business_segments(spark, write_tables(tmp_path, listings=rows))
     assert tuples_of(assigned) == [(1, 1, 0), (2, 1, 0)]
 

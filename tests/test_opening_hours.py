@@ -32,7 +32,10 @@ def test_common_ways_of_writing_hours(spark):
             "09:00-12:00": "4",
             "18:00-02:00": "6",
         },
-        "Tuesday - Friday: 7:00 AM - 1:00 PM\nMonday: Closed": {"07:00-13:00": "2345", "closed": "1"},
+        "Tuesday - Friday: 7:00 AM - 1:00 PM\nMonday: Closed": {
+            "07:00-13:00": "2345",
+            "closed": "1",
+        },
         "Mon-Sun 7:30am-4pm, shut Sundays": {"07:30-16:00": "123456", "closed": "7"},
         "Open all day, every day": {"00:00-24:00": "1234567"},
         "Always open": {"00:00-24:00": "1234567"},
@@ -80,5 +83,5 @@ def test_random_schedules_are_read_back_from_their_text(spark):
 
 def test_every_listing_with_hours_gets_rows(spark, data_dir, by_hand):
     found = grouped(rows_of(opening_hours_schedule(spark, data_dir)), "listing_id")
-    listings = by_hand.table("listings")
-    assert set(found) == {row["listing_id"] for row in listings if row["business_hours"] is not None}
+    with_hours = [row for row in by_hand.table("listings") if row["business_hours"] is not None]
+    assert set(found) == {row["listing_id"] for row in with_hours}

@@ -52,7 +52,8 @@ def test_the_page_kind_is_pushed_to_the_scan(spark, small_dir):
 
 def test_audits_read_only_their_columns_and_match_each_zip_once(spark, small_dir):
     plan = final_plan(quality.zip_audit(spark, small_dir))
-    assert columns_read(plan) == [{"listing_id", "state", "business_name", "address", "phone_number"}]
+    (columns,) = columns_read(plan)
+    assert columns == {"listing_id", "state", "business_name", "address", "phone_number"}
     assert sum("regexp" in line for line in plan.splitlines()) <= 2
 
 

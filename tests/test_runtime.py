@@ -57,4 +57,5 @@ def test_command_line_options_come_from_a_job_s_parameters():
 def test_the_command_line_runs_a_job(spark, tmp_path):
     data = write_tables(tmp_path, listings=[listing(1), listing(2, address="CA 90001")])
     main(["zip_audit", data, "--prefix", "0", "--result", f"{data}/result"], spark)
-    assert tuples_of(spark.read.parquet(f"{data}/result"), "listing_id", "reason") == [(2, "prefix")]
+    result = spark.read.parquet(f"{data}/result")
+    assert tuples_of(result, "listing_id", "reason") == [(2, "prefix")]

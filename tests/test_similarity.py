@@ -23,8 +23,8 @@ def test_similar_sets_finds_exactly_the_pairs_that_comparing_all_finds(spark, th
         for number in range(70)
     }
     members = [(*key, member) for key, members in sets.items() for member in members] * 2
-    result = similar_sets(frame(spark, "block string, id string, member string", members), threshold)
-    assert tuples_of(result) == [
+    rows = frame(spark, "block string, id string, member string", members)
+    assert tuples_of(similar_sets(rows, threshold)) == [
         (*a, b[1], len(sets[a] & sets[b]), jaccard(sets[a], sets[b]))
         for a, b in combinations(sorted(sets), 2)
         if a[0] == b[0] and jaccard(sets[a], sets[b]) >= threshold

@@ -92,10 +92,11 @@ def test_a_fetch_counts_once_in_its_own_hour(inbox, tmp_path):
 def test_a_delay_limit_drops_older_rows_and_keeps_finished_hours(inbox, tmp_path):
     source = inbox("directory_pages")
     live = fetches.hourly_health(source.stream, str(tmp_path), max_delay="1 day")
-    for numbers, hours in (((1, 2), (0, 900)), ((3, 4), (0, 899))):
-        source.deliver(*(fetch(n, "a", "", h, kind="home") for n, h in zip(numbers, hours, strict=True)))
+    for hours_by_id in ({1: 0, 2: 900}, {3: 0, 4: 899}):
+        source.deliver(*(fetch(n, "a", "", hours, kind="home") for n, hours in hours_by_id.items()))
         live.catch_up()
-    assert tuples_of(live.read(), "hour_start", "fetches") == [(at(0), 1), (at(899), 1), (at(900), 1)]
+    counts = dict(tuples_of(live.read(), "hour_start", "fetches"))
+    assert counts == {at(0): 1, at(899): 1, at(900): 1}
 
 
 def test_the_newest_page_gives_a_profile_its_record(inbox, tmp_path):
@@ -104,7 +105,7 @@ def test_the_newest_page_gives_a_profile_its_record(inbox, tmp_path):
     full = '<div class="business-details"><p class="business-name">Shop'
     source.deliver(fetch(1, "a", full, 5, kind="profile"), fetch(2, "b", full, 5, kind="profile"))
     live.catch_up()
-    source.deliver(fetch(3, "a", "Gone", 6, kind="profile"), fetch(4, "b", "Old", 4, kind="profile"))
+    source.deliver(fetch(3, "a", "", 6, kind="profile"), fetch(4, "b", "", 4, kind="profile"))
     catch_up_despite_a_stop(live, "records")
     assert tuples_of(live.read(), "fetch_id", "business_name") == [(2, "Shop"), (3, None)]
 
@@ -114,7 +115,7 @@ def test_a_host_keeps_every_address_it_has_shown(inbox, tmp_path):
     live = fetches.website_emails(source.stream, str(tmp_path))
     source.deliver(fetch(1, "http://www.a.example/", "<body>x@a.example y@a.example", 5))
     live.catch_up()
-    source.deliver(fetch(2, "http://b.example/", "<body>x@a.example", 1, final_url="http://a.example"))
+    source.deliver(fetch(2, "redirected", "<body>x@a.example", 1, final_url="http://a.example"))
     catch_up_despite_a_stop(live, "emails")
     assert tuples_of(live.read()) == [
         ("a.example", "x@a.example", at(1), at(5)),

@@ -58,8 +58,8 @@ def test_keyword_rows_are_found_by_heading(spark, tmp_path):
     assert tuples_of(unreadable, "file_name") == [("broken.xlsx",), ("cut.xlsx",), ("empty.xlsx",)]
 
 
-def publish(spark, folder, values_by_state, **options) -> StateWorkbooks:
-    rows = [(state, *item) for state, values in values_by_state.items() for item in enumerate(values)]
+def publish(spark, folder, by_state, **options) -> StateWorkbooks:
+    rows = [(state, *item) for state, values in by_state.items() for item in enumerate(values)]
     workbooks = StateWorkbooks(spark, str(folder))
     workbooks.publish(
         frame(spark, "state string, sheet_pos bigint, value string", reversed(rows)),
@@ -98,7 +98,7 @@ def test_an_independent_reader_understands_a_wide_workbook(spark, tmp_path):
     (content,) = map(content_of, workbooks.current())
     sheet = workbook_cells(content)
     assert sheet[1] == sheet[2]
-    assert [sheet[2][name] for name in ("A", "Z", "AA", "ZZ", "AAA")] == ["1", "26", "27", "702", "703"]
+    assert sheet[2].items() >= {"A": "1", "Z": "26", "AA": "27", "ZZ": "702", "AAA": "703"}.items()
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         assert all(minidom.parseString(book.read(part)) for part in book.namelist())
     assert [yellow for _, _, yellow in xlsx.first_sheet(content)] == [0, 703]
