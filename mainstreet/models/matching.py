@@ -1,8 +1,9 @@
 """Telling duplicates from neighbours among the profiles at one address.
 
-This is the record-linkage model of Fellegi and Sunter (1969), fitted without labels by
-expectation-maximisation. Spark forms and compares the pairs and counts their patterns of
-agreement; the fit needs only those counts, of which there are at most 4 ** 4.
+This is the record-linkage model of Fellegi and Sunter (1969), and it needs no labels. How often
+unrelated businesses agree on a trait is measured on random pairs. How often duplicates do, and
+how common they are, is then fitted to the pairs at shared addresses by expectation-maximisation.
+Spark forms and compares the pairs; the fit needs only the counts of their few patterns.
 """
 
 from dataclasses import dataclass
@@ -13,137 +14,157 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.functions.contacts import address_key, phone_key
-from mainstreet.functions.text import categories, jaccard, null_if_empty, trigrams
+from mainstreet.functions.text import categories, jaccard, null_if_empty
 from mainstreet.operators.businesses import HARVEST_ORDER
 from mainstreet.operators.cleanup import usable
 from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import last_per_key, salted_join
 from mainstreet.runtime import materialize, spread
 
-TRAITS = ["name", "phone", "website", "categories"]
-LEVELS = ["different", "similar", "same"]
-MISSING = "missing"
-
-_AGREEMENTS = [f"{trait}_agreement" for trait in TRAITS]
-_SIMILAR_FROM = 0.5
+# The ways in which each trait can agree. A trait that either side lacks is `missing`, which is
+# evidence of nothing.
+LEVELS = {
+    "name": ("same", "similar", "different"),
+    "phone": ("same", "different"),
+    "website": ("same", "different"),
+    "categories": ("same", "similar", "different"),
+}
+
+_OUTCOMES = [(trait, level) for trait, levels in LEVELS.items() for level in levels]
+_MAX_TYPOS = 2
+_MIN_CATEGORY_OVERLAP = 0.5
 _EM_STEPS = 200
-# How often each level is expected among duplicates and among neighbours before any data is seen.
-# It starts the fit, and counts as one pair so that no level gets a probability of zero.
-_EXPECTED = np.array([[0.1, 0.2, 0.7], [0.9, 0.08, 0.02]])
+# What is expected before any data is seen. It starts the fit, and counts as one more pair so
+# that no level gets a probability of zero.
+_AMONG_DUPLICATES = {"same": 0.7, "similar": 0.2, "different": 0.1}
+_AMONG_STRANGERS = {"same": 0.01, "similar": 0.04, "different": 0.95}
+
+
+def occupants(listings: DataFrame) -> DataFrame:
+    """Each profile's newest traits at each of its addresses, without differences in spelling."""
+    name = F.trim(F.regexp_replace(F.lower("business_name"), r"[^\p{L}\p{N}]+", " "))
+    website = F.regexp_replace(F.lower("external_link"), r"^https?://(www\.)?|/+$", "")
+    listed = F.sort_array(categories(F.col("additional_info")))
+    traits = spread(usable(listings), "profile_url").select(
+        address_key("address").alias("address_key"),
+        "profile_url",
+        *HARVEST_ORDER,
+        null_if_empty(name).alias("name"),
+        phone_key("phone_number").alias("phone"),
+        null_if_empty(website).alias("website"),
+        F.nullif(listed, F.array()).alias("categories"),
+    )
+    return last_per_key(traits, ["address_key", "profile_url"], HARVEST_ORDER).drop(*HARVEST_ORDER)
 
 
-def compared_pairs(listings: DataFrame) -> DataFrame:
-    """Pairs of profiles at one address, with how each of the ``TRAITS`` agrees.
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Pairs of ``occupants`` of one address, with how each trait agrees.
 
     A mail drop has too many profiles to pair them all. The profiles at an address are lined up
     by name, by name read backward, by phone and by website, and each is paired with the one
     before it. So every profile at a shared address is in a pair, and those with an equal name,
     phone or website are all connected.
     """
-    occupants = materialize(_occupants(listings))
-    shared = occupants.groupBy("address_key").count().where(F.col("count") > 1).drop("count")
+    shared = profiles.groupBy("address_key").count().where(F.col("count") > 1).drop("count")
     line_ups = F.array(F.coalesce("name", F.lit("")), F.reverse("name"), "phone", "website")
     lined_up = materialize(
-        salted_join(occupants, shared, ["address_key"], salt_by=["profile_url"])
-        .select(
-            "address_key",
-            F.struct("profile_url", *TRAITS).alias("a"),
-            F.posexplode(line_ups).alias("line_up", "sort_key"),
-        )
+        salted_join(profiles, shared, ["address_key"], salt_by=["profile_url"])
+        .select("*", F.posexplode(line_ups).alias("line_up", "sort_key"))
         .where(F.col("sort_key").isNotNull())
     )
-    similarities = {
-        "name": jaccard(trigrams("a.name"), trigrams("b.name")),
-        "categories": jaccard("a.categories", "b.categories"),
-    }
     return (
-        ordered(lined_up, ["address_key", "line_up"], ["sort_key", "a.name", "a.profile_url"])
-        .lag(F.col("a"), "b")
-        .where(F.col("b").isNotNull())
+        _with_previous(lined_up, ["address_key", "line_up"], ["sort_key", "name", "profile_url"])
         .select(
             "address_key",
-            F.least("a.profile_url", "b.profile_url").alias("profile_a"),
-            F.greatest("a.profile_url", "b.profile_url").alias("profile_b"),
-            *(_agreement(trait, similarities.get(trait, F.lit(0))) for trait in TRAITS),
+            F.least("profile_url", "other.profile_url").alias("profile_a"),
+            F.greatest("profile_url", "other.profile_url").alias("profile_b"),
+            *_agreements(),
         )
         .distinct()
     )
 
 
-def _occupants(listings: DataFrame) -> DataFrame:
-    """Each profile's newest traits at each of its addresses, without differences in spelling."""
-    raw = ["business_name", "phone_number", "external_link", "additional_info"]
-    rows = spread(usable(listings), "profile_url").select(
-        address_key("address").alias("address_key"), "profile_url", *HARVEST_ORDER, *raw
-    )
-    name = F.trim(F.regexp_replace(F.lower("business_name"), r"[^\p{L}\p{N}]+", " "))
-    website = F.regexp_replace(F.lower("external_link"), r"^https?://(www\.)?|/+$", "")
-    listed = F.sort_array(categories(F.col("additional_info")))
-    traits = rows.withColumns(
-        {
-            "name": null_if_empty(name),
-            "phone": phone_key("phone_number"),
-            "website": null_if_empty(website),
-            "categories": F.nullif(listed, F.array()),
-        }
-    )
-    return last_per_key(traits.drop(*raw), ["address_key", "profile_url"], HARVEST_ORDER)
+def random_pairs(profiles: DataFrame) -> DataFrame:
+    """How the traits agree between profiles that only a hash has put next to each other."""
+    lots = profiles.withColumn("lot", F.xxhash64("profile_url", "address_key"))
+    drawn = lots.withColumn("urn", F.col("lot") % 16)
+    pairs = _with_previous(drawn, ["urn"], ["lot", "profile_url"])
+    return pairs.where(F.col("profile_url") != F.col("other.profile_url")).select(*_agreements())
 
 
-def _agreement(trait: str, similarity: Column) -> Column:
-    is_equal = F.col("a")[trait] == F.col("b")[trait]
-    return (
-        F.when(is_equal.isNull(), MISSING)
-        .when(is_equal, "same")
-        .when(similarity >= _SIMILAR_FROM, "similar")
-        .otherwise("different")
-        .alias(f"{trait}_agreement")
-    )
+def _with_previous(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    pairs = ordered(rows, group, order).lag(F.struct("profile_url", *LEVELS), "other")
+    return pairs.where(F.col("other").isNotNull())
+
+
+def _agreements() -> list[Column]:
+    ours, theirs = (F.concat(name, F.lit(" ")) for name in ("name", "other.name"))
+    has_more_words = ours.startswith(theirs) | theirs.startswith(ours)
+    is_similar = {
+        "name": has_more_words | (F.levenshtein(ours, theirs, _MAX_TYPOS) >= 0),
+        "categories": jaccard("categories", "other.categories") >= _MIN_CATEGORY_OVERLAP,
+    }
+
+    def agreement(trait: str) -> Column:
+        is_equal = F.col(trait) == F.col("other")[trait]
+        return (
+            F.when(is_equal.isNull(), "missing")
+            .when(is_equal, "same")
+            .when(is_similar.get(trait, F.lit(False)), "similar")
+            .otherwise("different")
+        )
+
+    return [agreement(trait).alias(f"{trait}_agreement") for trait in LEVELS]
 
 
 @dataclass
 class MatchModel:
-    """The log odds of a duplicate before any evidence, and what each trait's level adds."""
+    """The log odds of a duplicate before any evidence, and what each trait and level adds."""
 
     prior: float
-    weights: dict[str, dict[str, float]]
+    weights: dict[tuple[str, str], float]
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add ``match_probability`` and ``is_same_business`` to ``compared_pairs``."""
+        """Add ``match_probability`` and ``is_same_business`` to ``candidate_pairs``."""
         log_odds = F.lit(self.prior) + sum(
             F.when(F.col(f"{trait}_agreement") == level, weight).otherwise(0)
-            for trait, levels in self.weights.items()
-            for level, weight in levels.items()
+            for (trait, level), weight in self.weights.items()
         )
         return pairs.withColumns(
             {"match_probability": 1 / (1 + F.exp(-log_odds)), "is_same_business": log_odds > 0}
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = [{"trait": "prior", "agreement": None, "log_odds": self.prior}] + [
+        weights = {("prior", None): self.prior} | self.weights
+        rows = [
             {"trait": trait, "agreement": level, "log_odds": weight}
-            for trait, levels in self.weights.items()
-            for level, weight in levels.items()
+            for (trait, level), weight in weights.items()
         ]
-        return spark.createDataFrame(pa.Table.from_pylist(rows))
+        return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
 
 
-def train(pairs: DataFrame) -> MatchModel:
-    """Fit the model to ``compared_pairs``. A missing trait is evidence of nothing."""
-    patterns = sorted(pairs.groupBy(*_AGREEMENTS).count().collect())
-    counts = np.array([pattern["count"] for pattern in patterns], float)
-    # seen[p, t, l] is 1 where pattern p has level l of trait t.
-    levels = np.array([pattern[:-1] for pattern in patterns], str).reshape(-1, len(TRAITS), 1)
-    seen = (levels == np.array(LEVELS)).astype(float)
-
-    members = np.zeros((2, len(patterns)))
+def train(candidates: DataFrame, strangers: DataFrame) -> MatchModel:
+    """Fit the model to ``candidate_pairs`` and ``random_pairs``."""
+    stranger_rates = _rates(np.dot(*_patterns(strangers)), _AMONG_STRANGERS)
+    counts, outcomes = _patterns(candidates)
+    duplicates, prior = np.zeros_like(counts), 0.0
     for _ in range(_EM_STEPS):
-        totals = np.einsum("cp,ptl->ctl", members, seen) + _EXPECTED[:, None, :]
-        rates = totals / totals.sum(axis=2, keepdims=True)
-        weights = np.log(rates[0] / rates[1])
-        prior = np.log((members[0].sum() + 1) / (members[1].sum() + 1))
-        is_duplicate = 1 / (1 + np.exp(-prior - np.einsum("ptl,tl->p", seen, weights)))
-        members = counts * np.array([is_duplicate, 1 - is_duplicate])
-
-    by_level = (dict(zip(LEVELS, row, strict=True)) for row in weights.tolist())
-    return MatchModel(float(prior), dict(zip(TRAITS, by_level, strict=True)))
+        weights = np.log(_rates(duplicates @ outcomes, _AMONG_DUPLICATES) / stranger_rates)
+        duplicates = counts / (1 + np.exp(-prior - outcomes @ weights))
+        prior = np.log((duplicates.sum() + 1) / ((counts - duplicates).sum() + 1))
+    return MatchModel(float(prior), dict(zip(_OUTCOMES, weights.tolist(), strict=True)))
+
+
+def _patterns(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many pairs have each pattern of agreement, and which outcomes each pattern holds."""
+    rows = sorted(pairs.groupBy(*(f"{trait}_agreement" for trait in LEVELS)).count().collect())
+    outcomes = [[row[f"{trait}_agreement"] == level for trait, level in _OUTCOMES] for row in rows]
+    counts = np.array([row["count"] for row in rows], float)
+    return counts, np.array(outcomes, float).reshape(-1, len(_OUTCOMES))
+
+
+def _rates(totals: np.ndarray, expected: dict[str, float]) -> np.ndarray:
+    """Each outcome's share within its trait."""
+    smoothed = totals + [expected[level] for _, level in _OUTCOMES]
+    traits = np.array([trait for trait, _ in _OUTCOMES])
+    return smoothed / ((traits[:, None] == traits) @ smoothed)

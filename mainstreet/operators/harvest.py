@@ -8,7 +8,7 @@ from mainstreet.functions.contacts import email_list_text
 from mainstreet.operators.directory import Directory, detail, other_details, record_columns
 from mainstreet.operators.sightings import unvisited
 from mainstreet.operators.skew import first_per_key, salted_join
-from mainstreet.operators.websites import with_site_emails
+from mainstreet.operators.websites import site_emails, with_site_emails
 from mainstreet.runtime import materialize
 
 RECORD_COLUMNS = [*PROFILE_KEY, "search_city", *FIELDS]
@@ -38,8 +38,9 @@ def read_profiles(visits: DataFrame, directory: Directory) -> DataFrame:
     return visits.join(profiles, "profile_url", "left").withColumn("industry", industry)
 
 
-def with_emails(businesses: DataFrame, sites: DataFrame) -> DataFrame:
+def with_emails(businesses: DataFrame, website_fetches: DataFrame) -> DataFrame:
     """The finished records: ``read_profiles`` plus the e-mails on each business's website."""
+    sites = site_emails(website_fetches, businesses.select("external_link").dropna())
     return (
         with_site_emails(businesses, sites, salt_by=PROFILE_KEY)
         .withColumn("emails", email_list_text("site_emails"))

@@ -28,6 +28,10 @@ def with_html(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("html").isNotNull())
 
 
+def are_few(urls: DataFrame) -> bool:
+    return urls.count() <= MAX_BROADCAST_URLS
+
+
 def current_pages(fetches: DataFrame, wanted: DataFrame | None = None, **read: Column) -> DataFrame:
     """``url`` and the columns in ``read``, from each URL's latest fetch that returned HTML.
 
@@ -35,7 +39,7 @@ def current_pages(fetches: DataFrame, wanted: DataFrame | None = None, **read: C
     other pages may be returned too. It gets counted, so it should be cheap to compute.
     """
     fetched = spread(with_html(fetches), "url")
-    if wanted is not None and wanted.count() <= MAX_BROADCAST_URLS:
+    if wanted is not None and are_few(wanted):
         hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
         fetched = fetched.join(
             F.broadcast(hashes), F.xxhash64("url") == F.col("_wanted"), "left_semi"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mainstreet.fields import FIELDS, PROFILE_KEY
 from mainstreet.operators import businesses, cleanup, pages
-from mainstreet.runtime import concurrently, materialize, shuffle_partitions
+from mainstreet.runtime import concurrently, materialize, task_count
 from mainstreet.sources.commits import MergeTable, SnapshotTable
 
 
@@ -50,7 +50,7 @@ class ListingStore:
             # With at most two rows per key left, one range shuffle serves the merge and also
             # keeps each state in few files.
             both = stored.unionByName(businesses.merge_current_records(new))
-            both = both.repartitionByRange(shuffle_partitions(new.sparkSession), *PROFILE_KEY)
+            both = both.repartitionByRange(task_count(both), *PROFILE_KEY)
             self.current.replace_partitions(businesses.merge_current_records(both), batch)
 
         def set_aside() -> None:

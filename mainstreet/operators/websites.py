@@ -7,9 +7,9 @@ from mainstreet.functions import pages
 from mainstreet.functions.contacts import email_union, emails_in, lower_case_emails_in
 from mainstreet.functions.urls import host
 from mainstreet.operators.graphs import reachable
-from mainstreet.operators.pages import current_pages, landing_url, with_html
+from mainstreet.operators.pages import are_few, current_pages, landing_url, with_html
 from mainstreet.operators.skew import first_per_key, salted_join
-from mainstreet.runtime import materialize
+from mainstreet.runtime import is_small, materialize
 
 # The spellings that mark an href as leading to a contact page.
 CONTACT_SPELLINGS = ("contact", "Contact", "CONTACT")
@@ -70,22 +70,25 @@ def page_emails(fetches: DataFrame) -> DataFrame:
     )
 
 
-def site_emails(fetches: DataFrame) -> DataFrame:
+def site_emails(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """For every page, taken as a business's ``external_link``: the e-mails that a visit finds.
 
-    ``site_emails`` holds those of the page and of its ``contact_url``. Each page is read once,
-    however many businesses link to it.
+    ``site_emails`` holds those of the page and of its ``contact_url``. A page is not read again
+    for each business that links to it. If only a few links of a large log are ``wanted``, just
+    their pages are read, and then their contact pages.
     """
     body = pages.body_text("html")
-    found = materialize(
-        current_pages(
-            fetches,
-            has_body=body.isNotNull(),
-            emails=F.array_distinct(emails_in(body)),
-            contact_url=_contact_anchor()["link"],
-        )
-    )
-    contact_pages = found.where(F.size("emails") > 0).select(
+    read = {
+        "has_body": body.isNotNull(),
+        "emails": F.array_distinct(emails_in(body)),
+        "contact_url": _contact_anchor()["link"],
+    }
+    if wanted is None or is_small(fetches) or not are_few(wanted):
+        found = targets = materialize(current_pages(fetches, **read))
+    else:
+        found = materialize(current_pages(fetches, wanted, **read))
+        targets = current_pages(fetches, found.select("contact_url"), emails=read["emails"])
+    contact_pages = targets.select(
         F.col("url").alias("contact_url"), F.col("emails").alias("contact_emails")
     )
     return salted_join(found, contact_pages, ["contact_url"], "left", salt_by=["url"]).select(

@@ -57,8 +57,9 @@ def duplicate_match_scores(
     The model learns without labels from how names, phones, websites and categories agree. What
     it learnt is written to ``<output>/match_weights``.
     """
-    pairs = materialize(matching.compared_pairs(load(spark, data_dir, "listings")))
-    model = matching.train(pairs)
+    profiles = materialize(matching.occupants(load(spark, data_dir, "listings")))
+    pairs = materialize(matching.candidate_pairs(profiles))
+    model = matching.train(pairs, matching.random_pairs(profiles))
     save(model.to_table(spark), f"{output_folder(spark, output)}/match_weights")
     return model.score(pairs)
 

@@ -17,6 +17,7 @@ from mainstreet.sources.tables import load, save
 __all__ = [
     "city_file_inventory",
     "city_file_scan",
+    "city_file_rejects",
     "city_file_layouts",
     "backup_reconcile",
     "city_file_export",
@@ -44,13 +45,18 @@ def city_file_scan(
 
     Malformed records go to ``<output>/quarantine`` with their file, position and reason.
     """
-    folder = city_folder or unpacked_results(spark, data_dir)
-    states = dimensions.all_states(spark, data_dir)
-    records = materialize(city_files.read_city_records(spark, folder, states))
+    records = materialize(_all_records(spark, data_dir, city_folder))
     save(city_files.malformed(records), f"{output_folder(spark, output)}/quarantine")
     return city_files.to_listings(records)
 
 
+def city_file_rejects(
+    spark: SparkSession, data_dir: str, *, city_folder: str | None = None
+) -> DataFrame:
+    """Check city files before a clean-up: the records that it could not read, and why."""
+    return city_files.malformed(_all_records(spark, data_dir, city_folder)).drop("cells")
+
+
 def city_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different headers that the archived files have, and the report fields each lacks."""
     return file_audit.layouts(load(spark, data_dir, "city_files"))
@@ -82,3 +88,8 @@ def archived_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpacked_results(spark: SparkSession, data_dir: str) -> str:
     return unpack(archived_results(spark, data_dir), "file_name", scratch_folder(spark, "results"))
+
+
+def _all_records(spark: SparkSession, data_dir: str, city_folder: str | None) -> DataFrame:
+    folder = city_folder or unpacked_results(spark, data_dir)
+    return city_files.read_city_records(spark, folder, dimensions.all_states(spark, data_dir))

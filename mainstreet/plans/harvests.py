@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,18 +209,13 @@ def _harvest(
     data_dir: str, directory: Directory, waves: Sequence[DataFrame], store: HarvestFolder
 ) -> None:
     """Run each wave of searches and store the profiles that its states have not visited yet."""
-    spark = waves[0].sparkSession
-    read_sites = cache(lambda: websites.site_emails(load(spark, data_dir, "website_pages")))
-
-    def read_businesses(wave: DataFrame) -> DataFrame:
-        visited = store.visited.read() if store.visited.exists() else None
-        visits = harvest.profiles_to_visit(wave, directory, visited)
-        return materialize(harvest.read_profiles(visits, directory))
-
     store.recover()
     for wave in waves:
-        businesses, sites = concurrently(spark, partial(read_businesses, wave), read_sites)
-        store.save(harvest.with_emails(businesses, sites), wave)
+        visited = store.visited.read() if store.visited.exists() else None
+        visits = harvest.profiles_to_visit(wave, directory, visited)
+        businesses = materialize(harvest.read_profiles(visits, directory))
+        website_fetches = load(wave.sparkSession, data_dir, "website_pages")
+        store.save(harvest.with_emails(businesses, website_fetches), wave)
 
 
 def _write_by_name(

@@ -16,6 +16,7 @@ from mainstreet.sources.workbooks import read_keyword_workbooks
 
 __all__ = [
     "workbook_scan",
+    "distinct_states",
     "search_plan",
     "keyword_fill",
     "state_keyword_lists",
@@ -37,6 +38,14 @@ def workbook_scan(
     return rows
 
 
+def distinct_states(
+    spark: SparkSession, data_dir: str, *, workbooks: str | None = None, country: str = COUNTRY
+) -> DataFrame:
+    """The states that the workbooks ask a harvest to cover. An unknown name has no code."""
+    rows, _ = _read_workbooks(spark, data_dir, workbooks)
+    return _named_states(rows, data_dir, country).orderBy("state_name")
+
+
 def search_plan(
     spark: SparkSession,
     data_dir: str,
@@ -98,9 +107,7 @@ def plan_searches(
 
     def read_states() -> tuple[DataFrame, DataFrame]:
         rows, unreadable = _read_workbooks(spark, data_dir, workbooks)
-        filled = keywords.fill_merged_cells(rows.withColumnRenamed("file_name", "source_file"))
-        named = keywords.named_states(filled, dimensions.state_codes(spark, data_dir), country)
-        return materialize(named), unreadable
+        return materialize(_named_states(rows, data_dir, country)), unreadable
 
     (states, unreadable), cities, industries = concurrently(
         spark,
@@ -115,6 +122,12 @@ def plan_searches(
     return searches.plan(cities, states, industries, site_root)
 
 
+def _named_states(workbook_rows: DataFrame, data_dir: str, country: str) -> DataFrame:
+    filled = keywords.fill_merged_cells(workbook_rows.withColumnRenamed("file_name", "source_file"))
+    codes = dimensions.state_codes(workbook_rows.sparkSession, data_dir)
+    return keywords.named_states(filled, codes, country)
+
+
 def _read_workbooks(
     spark: SparkSession, data_dir: str, folder: str | None
 ) -> tuple[DataFrame, DataFrame]:

@@ -127,6 +127,12 @@ def is_small(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should write ``rows``: one per shuffle partition, or per core if small."""
+    spark = rows.sparkSession
+    return spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(spark)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share out, ahead of costly work, an input so small that its scan would leave cores idle.
 

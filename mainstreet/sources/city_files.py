@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from mainstreet.fields import FIELDS, HEADERS, NULL_TOKENS
 from mainstreet.functions import delimited
 from mainstreet.functions.text import replaced
-from mainstreet.runtime import shuffle_partitions
+from mainstreet.operators.ragged import map_as_columns
+from mainstreet.runtime import task_count
 from mainstreet.sources.csv_pieces import read_in_pieces
 from mainstreet.sources.files import read_files
 
@@ -23,8 +24,6 @@ MAX_EMPTY_BYTES = 2
 HEADER_POS = -1
 PIECE_BYTES = 32 << 20
 ROWS_PER_FILE = 50_000
-MAX_EXTRA_COLUMNS = 100
-OVERFLOW_HEADER = "other fields"
 
 
 def name_parts(file_name: Column | str) -> Column:
@@ -174,10 +173,10 @@ def write_csv(
     """
     written = [F.col(name).alias(HEADERS.get(name, name)) for name in columns if name != "extras"]
     if "extras" in columns:
-        taken = [*partition_by, OVERFLOW_HEADER, *(HEADERS.get(name, name) for name in columns)]
-        written += _extra_columns(rows, taken)
+        taken = [*partition_by, *(HEADERS.get(name, name) for name in columns)]
+        written += map_as_columns(rows, "extras", taken)
     (
-        rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *partition_by, *order)
+        rows.repartitionByRange(task_count(rows), *partition_by, *order)
         .sortWithinPartitions(*partition_by, *order)
         .select(*partition_by, *written)
         .write.partitionBy(*partition_by)
@@ -192,21 +191,3 @@ def write_csv(
             ignoreTrailingWhiteSpace=False,
         )
     )
-
-
-def _extra_columns(rows: DataFrame, taken: Sequence[str]) -> list[Column]:
-    """A column for each of the commonest keys of ``extras``, and one of JSON for all others.
-
-    Keys that are empty or would repeat a header also go into the JSON column.
-    """
-    keys = rows.select(F.explode(F.map_keys("extras")).alias("key")).groupBy("key").count()
-    common = [row.key for row in keys.orderBy(F.desc("count"), "key").take(MAX_EXTRA_COLUMNS + 1)]
-    own = {}
-    for key in common[:MAX_EXTRA_COLUMNS]:
-        if key and key.lower() not in taken:
-            own.setdefault(key.lower(), key)
-    columns = [F.col("extras")[key].alias(key) for key in own.values()]
-    if len(own) < len(common):
-        rest = F.map_filter("extras", lambda key, _: ~key.isin(*own.values()))
-        columns.append(F.when(F.size(rest) > 0, F.to_json(rest)).alias(OVERFLOW_HEADER))
-    return columns

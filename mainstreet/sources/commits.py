@@ -53,6 +53,12 @@ class CommitLog:
         with storage.create(f"{self.folder}/_commits/{name}") as stream:
             stream.write(json.dumps(Commit(paths, schema)._asdict(), indent=1).encode())
 
+    def superseded(self) -> list[str]:
+        """The subfolders that nothing in force lies in. Between runs they can be discarded."""
+        in_force = {"_commits", *(path.partition("/")[0] for path in self.head().paths)}
+        folders = {entry.base_name for entry in storage.entries(self.folder) if not entry.is_file}
+        return [f"{self.folder}/{name}" for name in sorted(folders - in_force)]
+
     def _names(self) -> list[str]:
         records = storage.entries(f"{self.folder}/_commits")
         return sorted(record.base_name for record in records if record.extension == "json")

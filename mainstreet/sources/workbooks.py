@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mainstreet import arrow, storage
 from mainstreet.functions import urls
 from mainstreet.functions.text import replaced
-from mainstreet.runtime import materialize, run_for_effect, shuffle_partitions, spread
+from mainstreet.runtime import materialize, run_for_effect, spread, task_count
 from mainstreet.sources import xlsx
 from mainstreet.sources.commits import CommitLog
 from mainstreet.sources.files import list_files, read_files
@@ -184,7 +184,7 @@ def _write_workbooks(rendered: DataFrame, folder: str) -> None:
 
     size = F.sum(F.length("xml")).over(Window.partitionBy("file_name"))
     run_for_effect(
-        rendered.repartition(shuffle_partitions(rendered.sparkSession), "file_name")
+        rendered.repartition(task_count(rendered), "file_name")
         .withColumn("size", size)
         .sortWithinPartitions("file_name", "sheet_pos")
         .select("file_name", "size", "xml")

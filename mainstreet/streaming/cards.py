@@ -104,7 +104,7 @@ def card_fetch_matches(
     fetched = with_html(fetches).select(
         F.col("url").alias("profile_url"), F.unix_micros("fetched_at").alias("at"), "fetch_id"
     )
-    events = MergeTable(spark, f"{folder}/events", lambda rows: rows)
+    events = MergeTable(spark, f"{folder}/events", lambda rows: rows.drop(VERSION).distinct())
     matches = MergeTable(spark, f"{folder}/matches", _earliest_match)
     matches.create(StructType.fromDDL(_MATCHES))
 
@@ -123,7 +123,7 @@ def _next_fetch(events: DataFrame, reach: int) -> DataFrame:
     """Walk each URL's events backward in time, handing each card the last fetch passed."""
     is_card = F.col("card_id").isNotNull()
     timeline = events.withColumn("fetch", F.when(~is_card, F.struct("at", "fetch_id")))
-    backward = [-F.col("at"), is_card, F.bitwise_not("fetch_id")]
+    backward = [-F.col("at"), is_card, F.bitwise_not("fetch_id"), "card_id"]
     fetch = F.when(F.col("fetch.at") <= F.col("at") + reach, F.col("fetch"))
     return (
         ordered(timeline, ["profile_url"], backward)

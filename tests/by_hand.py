@@ -308,20 +308,22 @@ class ByHand:
                 if any(values.values()):
                     yield dict(values, file_name=book["file_name"], row_pos=number - 2)
 
-    def wanted_states(self):
+    def distinct_states(self):
+        names = set()
         for rows in grouped(self.workbook_scan(), "file_name").values():
             country = name = None
             for row in rows:
                 country, name = row["country"] or country, row["state_name"] or name
-                if country == "United States" and name in self.codes():
-                    yield self.codes()[name]
+                if country == "United States" and name:
+                    names.add(name)
+        return [dict(state_name=name, state=self.codes().get(name)) for name in names]
 
     def search_plan(self, states=None, industries=None):
         links = sorted(self.city_links(), key=lambda link: (link["home_url"], link["link_pos"]))
         urls = [url for url in grouped(links, "city_url") if url.startswith(ROOT)]
         paths = [url.removeprefix(ROOT).split("/") for url in urls]
         terms = sorted(self.table("industry_terms"), key=lambda term: term["industry_pos"])
-        for state in states or set(self.wanted_states()):
+        for state in states or grouped(self.distinct_states(), "state"):
             cities = [path for path in paths if len(path) == 2 and path[0].lower() == state]
             for pos, (code, city) in enumerate(cities):
                 place = dict(state=state, city_pos=pos, search_city=city.replace("%20", "_"))
@@ -387,7 +389,7 @@ class ByHand:
 
     # City files and the clean-up
 
-    def city_file_scan(self):
+    def city_records(self):
         pattern = re.compile(rf"results/(([^/]*)_({'|'.join(self.codes().values())})\.csv)")
         for file in self.table("city_files"):
             match = pattern.fullmatch(file["file_path"])
@@ -396,11 +398,20 @@ class ByHand:
             source = dict(zip(("file_name", "search_city", "state"), match.groups(), strict=True))
             header, *records = csv_records(file["content"])
             for pos, cells in enumerate(records):
-                if cells and len(cells) <= len(header):
-                    values = dict(reversed(list(zip(header, cells, strict=False))))
-                    values = {key: v for key, v in values.items() if v not in STR_NA_VALUES}
-                    fields = {name.replace(" ", "_"): values.pop(name, None) for name in HEADERS}
-                    yield dict(source | fields, row_pos=pos, others=values)
+                yield dict(source, row_pos=pos), header, cells
+
+    def city_file_rejects(self):
+        for source, header, cells in self.city_records():
+            if not cells or len(cells) > len(header):
+                yield dict(source, reason="too_many_fields" if cells else "unclosed_quote")
+
+    def city_file_scan(self):
+        for source, header, cells in self.city_records():
+            if cells and len(cells) <= len(header):
+                values = dict(reversed(list(zip(header, cells, strict=False))))
+                values = {key: value for key, value in values.items() if value not in STR_NA_VALUES}
+                fields = {name.replace(" ", "_"): values.pop(name, None) for name in HEADERS}
+                yield dict(source | fields, others=values)
 
     def city_file_layouts(self):
         files = [

@@ -83,7 +83,7 @@ def test_rewriting_a_city_leaves_the_others_untouched(spark, tmp_path):
 
 
 def test_extra_fields_get_columns_and_none_is_lost(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(city_files, "MAX_EXTRA_COLUMNS", 4)
+    monkeypatch.setattr("mainstreet.operators.ragged.MAX_COLUMNS", 4)
     extras = {"": "1", "Industry": "2", "a.b c": "3", "teaser": "4", "zebra": "5"}
     rows = frame(spark, "listings", [listing(1)]).withColumn(
         "extras", F.from_json(F.lit(json.dumps(extras)), "map<string, string>")

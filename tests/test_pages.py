@@ -66,7 +66,7 @@ def test_profile_records(spark):
     }
 
 
-def test_only_the_first_contact_link_is_followed(spark):
+def test_only_the_first_contact_link_is_followed(spark, at_both_sizes):
     links = '<a href="/cOnTaCt">Contact</a><a href="Contact-Us"><a href="/contact">'
     fetches = [
         fetch(1, "http://old.example", "<body>a@x.example" + links, final_url=SITE + "home/"),
@@ -74,7 +74,8 @@ def test_only_the_first_contact_link_is_followed(spark):
         fetch(3, SITE + "contact", "<body>c@x.example"),
         fetch(4, "http://mail.example", '<body><a href="mailto:contact@x.example">' + links),
     ]
-    sites = websites.site_emails(frame(spark, "website_pages", fetches))
+    wanted = frame(spark, "link string", [("http://old.example",), ("http://mail.example",)])
+    sites = websites.site_emails(frame(spark, "website_pages", fetches), wanted)
     found = tuples_of(sites.where("contact_url is not null"), "contact_url", "site_emails")
     assert found == [
         (SITE + "home/Contact-Us", ["a@x.example", "b@x.example"]),

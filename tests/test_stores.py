@@ -30,7 +30,7 @@ def test_compaction_keeps_a_merged_table_the_same(spark, tmp_path, monkeypatch):
         table.add(frame(spark, "key int, value int", [(batch, batch), (9, batch)]), f"b/{batch}")
     assert tuples_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 3)]
     assert tuples_of(table.last_batch()) == [(3, 3), (9, 3)]
-    assert len(table.log.head().paths) == 2
+    assert (len(table.log.head().paths), len(table.log.superseded())) == (2, 4)
 
 
 def test_the_page_store_keeps_the_newest_page_whatever_comes_later(spark, tmp_path):
