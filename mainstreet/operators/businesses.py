@@ -7,7 +7,7 @@ from mainstreet.fields import FIELDS, PROFILE_KEY
 from mainstreet.functions.contacts import email_list_text, lower_case_emails_in, phone_key
 from mainstreet.functions.urls import host
 from mainstreet.operators.cleanup import usable
-from mainstreet.operators.graphs import components
+from mainstreet.operators.components import components
 from mainstreet.operators.ordering import ordered
 from mainstreet.operators.pages import current_pages
 from mainstreet.operators.skew import last_per_key, salted_join

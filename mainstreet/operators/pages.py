@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mainstreet.functions.urls import is_web_url
 from mainstreet.operators.skew import last_per_key
-from mainstreet.runtime import materialize, spread
+from mainstreet.runtime import is_small, materialize, spread
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 
@@ -28,8 +28,9 @@ def with_html(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("html").isNotNull())
 
 
-def are_few(urls: DataFrame) -> bool:
-    return urls.count() <= MAX_BROADCAST_URLS
+def pays_to_pick(wanted: DataFrame | None, fetches: DataFrame) -> bool:
+    """Whether a log is large, and the URLs wanted from it are few enough to broadcast."""
+    return wanted is not None and not is_small(fetches) and wanted.count() <= MAX_BROADCAST_URLS
 
 
 def current_pages(fetches: DataFrame, wanted: DataFrame | None = None, **read: Column) -> DataFrame:
@@ -39,7 +40,7 @@ def current_pages(fetches: DataFrame, wanted: DataFrame | None = None, **read: C
     other pages may be returned too. It gets counted, so it should be cheap to compute.
     """
     fetched = spread(with_html(fetches), "url")
-    if wanted is not None and are_few(wanted):
+    if pays_to_pick(wanted, fetches):
         hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
         fetched = fetched.join(
             F.broadcast(hashes), F.xxhash64("url") == F.col("_wanted"), "left_semi"

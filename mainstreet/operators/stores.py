@@ -7,6 +7,7 @@ from mainstreet.fields import FIELDS, PROFILE_KEY
 from mainstreet.operators import businesses, cleanup, pages
 from mainstreet.runtime import concurrently, materialize, task_count
 from mainstreet.sources.commits import MergeTable, SnapshotTable
+from mainstreet.sources.tables import SCHEMAS
 
 
 class PageStore:
@@ -36,10 +37,14 @@ class PageStore:
 class ListingStore:
     """The newest usable record of every state and profile, and the unusable listings."""
 
-    def __init__(self, like: DataFrame, folder: str):
-        self.current = SnapshotTable(like.sparkSession, f"{folder}/current_listings", "state")
-        self.unusable = MergeTable(like.sparkSession, f"{folder}/unusable_listings")
-        self.current.create(businesses.as_current_records(like).schema)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.current = SnapshotTable(spark, f"{folder}/current_listings", "state")
+        self.unusable = MergeTable(spark, f"{folder}/unusable_listings")
+        no_listings = spark.createDataFrame([], SCHEMAS["listings"])
+        self.current.create(businesses.as_current_records(no_listings).schema)
+
+    def read(self) -> DataFrame:
+        return self.current.read()
 
     def merge(self, listings: DataFrame, batch: str) -> None:
         """Merge a named batch, once. Only the states that it has records for are rewritten."""
@@ -66,6 +71,9 @@ class ReportStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = SnapshotTable(spark, folder, "state")
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
     def build(self, listings: DataFrame, places: DataFrame) -> None:
         """Report on ``listings``, in place of whatever is stored for their states."""
         self._write(self._located(listings, places), covers=listings)
@@ -76,7 +84,7 @@ class ReportStore:
         A new address moves the rank of every later one, so each state with a new row is
         rewritten. The other states are not touched.
         """
-        known = self.table.read().select("listing_id")
+        known = self.read().select("listing_id")
         added = materialize(self._located(listings, places).join(known, "listing_id", "left_anti"))
         before = self.table.read_partitions_of(added)
         if not added.isEmpty():

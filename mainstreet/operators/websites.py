@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from mainstreet.functions import pages
 from mainstreet.functions.contacts import email_union, emails_in, lower_case_emails_in
 from mainstreet.functions.urls import host
-from mainstreet.operators.graphs import reachable
-from mainstreet.operators.pages import are_few, current_pages, landing_url, with_html
-from mainstreet.operators.skew import first_per_key, salted_join
-from mainstreet.runtime import is_small, materialize
+from mainstreet.operators.pages import current_pages, landing_url, pays_to_pick, with_html
+from mainstreet.operators.reachability import nearest_marks
+from mainstreet.operators.skew import salted_join
+from mainstreet.runtime import materialize
 
 # The spellings that mark an href as leading to a contact page.
 CONTACT_SPELLINGS = ("contact", "Contact", "CONTACT")
@@ -83,11 +83,11 @@ def site_emails(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFram
         "emails": F.array_distinct(emails_in(body)),
         "contact_url": _contact_anchor()["link"],
     }
-    if wanted is None or is_small(fetches) or not are_few(wanted):
-        found = targets = materialize(current_pages(fetches, **read))
-    else:
+    if pays_to_pick(wanted, fetches):
         found = materialize(current_pages(fetches, wanted, **read))
         targets = current_pages(fetches, found.select("contact_url"), emails=read["emails"])
+    else:
+        found = targets = materialize(current_pages(fetches, **read))
     contact_pages = targets.select(
         F.col("url").alias("contact_url"), F.col("emails").alias("contact_emails")
     )
@@ -136,23 +136,20 @@ def crawl_emails(external_links: DataFrame, fetches: DataFrame) -> DataFrame:
     found = materialize(
         current_pages(
             fetches,
-            site=host(landing_url()),
+            landing_host=F.coalesce(host(landing_url()), F.lit("")),
             links=F.array_distinct(_anchors()["link"]),
             emails=F.array_distinct(_emails()),
         )
     )
-    starts = found.join(external_links.toDF("url").distinct(), "url").select("site", "url")
-    # A crawl can only be on this page if it started here or reached it by the page's own host.
-    steps = (
-        found.select("url", "site", F.explode("links").alias("link"))
-        .where(host("link").isin(F.col("site"), host("url")))
-        .select(host("link"), "url", "link")
-    )
-    reached = reachable(steps, starts.fillna("")).toDF("external_link", "page_url", "hops")
-    shown = found.select(F.col("url").alias("page_url"), F.explode("emails").alias("email"))
-    seen = salted_join(reached, shown, ["page_url"], salt_by=["external_link"])
-    return first_per_key(
-        seen.select("external_link", "email", "hops", "page_url"),
-        ["external_link", "email"],
-        ["hops", "page_url"],
+    starts = found.join(external_links.toDF("url").distinct(), "url").select("landing_host", "url")
+    # A page is part of the site that it lands on, where a crawl may start, and of the site that
+    # its URL names, from which a crawl may reach it.
+    sites = F.array_distinct(F.array_compact(F.array("landing_host", host("url"))))
+    members = found.withColumn("site", F.explode(sites))
+    steps = members.select("site", "url", F.explode("links").alias("link"))
+    nearest = nearest_marks(
+        steps.where(host("link") == F.col("site")),
+        starts,
+        members.select("site", "url", F.explode("emails")),
     )
+    return nearest.toDF("external_link", "email", "hops", "page_url")

@@ -49,7 +49,7 @@ def state_report(spark: SparkSession, data_dir: str, *, output: str | None = Non
     """
     store = ReportStore(spark, f"{output_folder(spark, output)}/state_report")
     store.build(load(spark, data_dir, "listings"), load(spark, data_dir, "zip_places"))
-    return store.table.read()
+    return store.read()
 
 
 def state_report_zip5(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from mainstreet import storage
 from mainstreet.fields import FIELDS, PLACE_FIELDS
 from mainstreet.plans.city_files import archived_results
-from mainstreet.runtime import output_folder, spread
+from mainstreet.runtime import (
+    LISTING_TASKS_SETTING,
+    output_folder,
+    session_settings,
+    spread,
+    task_count,
+)
 from mainstreet.sources import dimensions
 from mainstreet.sources.city_files import watch_city_files
 from mainstreet.sources.files import unpack
@@ -131,12 +137,13 @@ def stream_city_files(
     storage.make_folder(storage.qualify(spark, inbox))
     arriving = watch_city_files(spark, inbox, dimensions.all_states(spark, data_dir))
     live = listings.clean_records(arriving, inbox, load(spark, data_dir, "zip_places"), folder)
-    if city_folder:
-        live.catch_up()
-    else:
-        for files in in_batches(archived_results(spark, data_dir), "modified_at", batches):
-            unpack(files, "file_name", inbox)
+    with session_settings(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
+        if city_folder:
             live.catch_up()
+        else:
+            for files in in_batches(archived_results(spark, data_dir), "modified_at", batches):
+                unpack(files, "file_name", inbox)
+                live.catch_up()
     return live.read().select("state", "file_name", "row_pos", *FIELDS, *PLACE_FIELDS)
 
 
@@ -148,11 +155,16 @@ def _backfill(
     folder: str,
     batches: int,
 ) -> DataFrame:
-    inboxes = [f"{folder}/inbox/{table}" for table in tables]
-    live = job(*map(partial(watch, spark), inboxes, tables), folder)
-    parts = [in_batches(load(spark, data_dir, table), _ARRIVAL[table], batches) for table in tables]
-    for delivery in zip(*parts, strict=True):
-        for rows, table, inbox in zip(delivery, tables, inboxes, strict=True):
-            spread(rows, _ARRIVAL[table]).write.mode("append").parquet(inbox)
-        live.catch_up()
+    """Run ``job``, which takes one stream per table and a folder, over the stored ``tables``."""
+    stored = {table: load(spark, data_dir, table) for table in tables}
+    deliveries = {table: in_batches(stored[table], _ARRIVAL[table], batches) for table in tables}
+    live = job(*(watch(spark, f"{folder}/inbox/{table}", table) for table in tables), folder)
+    # A stream keeps one state store per shuffle partition, and Spark cannot coalesce those.
+    partitions = max(map(task_count, stored.values()))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        for batch in range(batches):
+            for table, parts in deliveries.items():
+                rows = spread(parts[batch], _ARRIVAL[table])
+                rows.write.mode("append").parquet(f"{folder}/inbox/{table}")
+            live.catch_up()
     return live.read()

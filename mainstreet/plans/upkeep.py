@@ -44,13 +44,13 @@ def listing_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
     whole weeks.
     """
     listings = load(spark, data_dir, "listings")
-    store = ListingStore(listings, output_folder(spark, output))
+    store = ListingStore(spark, output_folder(spark, output))
     week = utc_week("loaded_at")
     for (monday,) in sorted(listings.select(week).distinct().collect()):
         start, end = (instant(str(monday + timedelta(days))) for days in (0, 7))
         loaded = listings.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
         store.merge(loaded, f"week-{monday}")
-    return store.current.read()
+    return store.read()
 
 
 def listing_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

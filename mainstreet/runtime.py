@@ -3,9 +3,9 @@
 import atexit
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from mainstreet import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Unless this is set, Spark starts a task for every city folder or file that it looks up.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Jobs here run many short stages, so planning and code generation are worth keeping cheap.
 _STARTUP_SETTINGS = {
@@ -25,10 +27,10 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# In bytes: the least that Spark gives a scan task, the most that `spread` moves, and the least
-# that it gives a task.
+# Input sizes in bytes: the most that may safely end up in one task, the least that Spark gives a
+# scan task, and the least that `spread` gives a task.
+_MOST_FOR_ONE_TASK = 64 << 20
 _SMALLEST_SPLIT = 4 << 20
-_LARGEST_SPREAD = 64 << 20
 _SMALLEST_SHARE = 32 << 10
 
 _run_folders: dict[str, str] = {}
@@ -41,10 +43,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        # Otherwise Spark starts a task for every city folder or file that it looks up.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            spark.sparkContext.defaultParallelism
-        ),
+        LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism,
         # Streams remember the ids that they have seen, which belong on disk, not on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,6 +57,22 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
+    """Change settings that Spark offers no option for, and put them back afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -124,7 +139,8 @@ def is_small(rows: DataFrame) -> bool:
 
     Any one task can take that much, so guarding against hot keys would only add stages.
     """
-    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _input_bytes(rows) <= min(threshold, _MOST_FOR_ONE_TASK)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -140,7 +156,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _input_bytes(rows)
-    if size >= min(cores * _SMALLEST_SPLIT // 2, _LARGEST_SPREAD):
+    if size >= min(cores * _SMALLEST_SPLIT // 2, _MOST_FOR_ONE_TASK):
         return rows
     return rows.repartition(min(cores, size // _SMALLEST_SHARE + 1), *by)
 

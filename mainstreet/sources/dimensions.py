@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -93,7 +94,8 @@ class Industry(NamedTuple):
 
 def state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``state_name`` and ``state``."""
-    return _load_or(spark, data_dir, "state_codes", list(STATE_CODES.items()))
+    built_in = {"state_name": list(STATE_CODES), "state": list(STATE_CODES.values())}
+    return _load_or(spark, data_dir, "state_codes", built_in)
 
 
 def all_states(spark: SparkSession, data_dir: str) -> list[str]:
@@ -102,18 +104,22 @@ def all_states(spark: SparkSession, data_dir: str) -> list[str]:
 
 def industries(spark: SparkSession, data_dir: str) -> list[Industry]:
     """The search terms in search order."""
-    built_in = [(name, i, words) for i, (name, words) in enumerate(INDUSTRY_KEYWORDS.items())]
+    built_in = {
+        "industry": list(INDUSTRY_KEYWORDS),
+        "industry_pos": range(len(INDUSTRY_KEYWORDS)),
+        "keywords": list(INDUSTRY_KEYWORDS.values()),
+    }
     rows = _short_list(_load_or(spark, data_dir, "industry_terms", built_in))
     return sorted((Industry(*row) for row in rows), key=lambda term: (term.position, term.name))
 
 
-def _load_or(spark: SparkSession, data_dir: str, name: str, built_in: list[tuple]) -> DataFrame:
+def _load_or(spark: SparkSession, data_dir: str, name: str, built_in: dict) -> DataFrame:
     try:
         return load(spark, data_dir, name)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame(built_in, SCHEMAS[name])
+        return spark.createDataFrame(pa.table(built_in), SCHEMAS[name])
 
 
 def _short_list(table: DataFrame) -> list[Row]:

@@ -117,7 +117,8 @@ class StateWorkbooks:
             raise ValueError(f"a sheet holds from 1 to {MAX_SHEET_ROWS} data rows")
         release = f"release-{self._log.new_version()}"
         folder = f"{self._log.folder}/{release}"
-        _write_workbooks(_rendered(rows, headers, cells, highlight, rows_per_workbook), folder)
+        with storage.create_folder(folder):
+            _write_workbooks(_rendered(rows, headers, cells, highlight, rows_per_workbook), folder)
 
         written = [file.base_name for file in storage.entries(folder) if file.extension == "xlsx"]
         replaced_states = {*(covers or ()), *map(_state_of, written)}

@@ -2,13 +2,15 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_DRAFT_PREFIX = ".draft-"
+
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """Spell out ``path`` so that Spark and Arrow, on any machine, mean the same place by it."""
@@ -64,12 +66,27 @@ def create(uri: str) -> Iterator[pa.NativeFile]:
     system, path = locate(uri)
     folder = path.rpartition("/")[0]
     system.create_dir(folder)
-    draft = f"{folder}/.draft-{uuid4().hex}"
+    draft = f"{folder}/{_DRAFT_PREFIX}{uuid4().hex}"
     stream = system.open_output_stream(draft, compression=None)
     try:
         with stream:
             yield stream
     except BaseException:
-        system.delete_file(draft)
+        with suppress(OSError):
+            system.delete_file(draft)
         raise
     system.move(draft, path)
+
+
+@contextmanager
+def create_folder(uri: str) -> Iterator[None]:
+    """Make a new folder for tasks to ``create`` files in, then clear the drafts of lost tasks."""
+    system, path = locate(uri)
+    if system.get_file_info(path).type != fs.FileType.NotFound:
+        raise FileExistsError(uri)
+    system.create_dir(path)
+    yield
+    for entry in entries(uri):
+        if entry.base_name.startswith(_DRAFT_PREFIX):
+            with suppress(FileNotFoundError):
+                system.delete_file(entry.path)

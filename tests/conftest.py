@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from mainstreet.runtime import build_session
+from mainstreet.runtime import build_session, session_settings
 from mainstreet.sources.tables import SCHEMAS
 from tests.by_hand import ByHand
 from tests.helpers import write_tables
@@ -46,9 +46,8 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Turn off automatic broadcasts, so that small inputs take the paths meant for large ones."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

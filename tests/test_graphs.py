@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from mainstreet.operators.graphs import components, reachable
+from mainstreet.operators.components import components
+from mainstreet.operators.reachability import nearest_marks
 from tests.by_hand import grouped
 from tests.helpers import frame, rows_of, tuples_of
 
@@ -17,25 +18,41 @@ def distances(edges: list[tuple], start: str) -> dict[str, int]:
 
 
 @pytest.mark.parametrize("max_steps", [1_000_000, 12], ids=["in tasks", "large graphs by joins"])
-def test_reachable(spark, max_steps):
+def test_nearest_marks(spark, max_steps):
     chance = random.Random(6)
+
+    def tangle(name: str, starts: int, marks: int) -> tuple[list, list, list]:
+        nodes = [f"{name}{number}" for number in range(25)]
+        return (
+            [tuple(chance.choices(nodes, k=2)) for _ in range(70)],
+            nodes[:starts],
+            [(node, f"m{chance.randrange(marks)}") for node in chance.sample(nodes, 12)],
+        )
+
     graphs = {
-        "tangle": [(str(chance.randrange(25)), str(chance.randrange(25))) for _ in range(60)],
-        "ring": [(f"r{i}", f"r{(i + 1) % 10}") for i in range(10)],
-        "tiny": [("t", "0"), ("t", "0"), ("t", "t")],
-        "bare": [],
+        "few starts": tangle("a", starts=2, marks=6),
+        "few marks": tangle("b", starts=20, marks=2),
+        "ring": ([(f"r{i}", f"r{(i + 1) % 10}") for i in range(10)], ["r0", "r5"], [("r9", "m0")]),
+        "tiny": ([("t", "a0"), ("t", "a0"), ("t", "t")], ["t"], [("a0", "own")]),
+        "bare": ([], ["x"], [("x", "m0"), ("y", "m1")]),
     }
-    starts = [("tangle", "0"), ("tangle", "1"), ("ring", "r0"), ("ring", "r5"), ("tiny", "t")]
-    starts.append(("bare", "b"))
-    edges = [(name, *edge) for name, graph in graphs.items() for edge in graph]
-    result = reachable(
+    expected = {}
+    for edges, starts, marks in graphs.values():
+        for start in starts:
+            hops = distances(edges, start)
+            for *place, mark in sorted((hops[n], n, mark) for n, mark in marks if n in hops):
+                expected.setdefault((start, mark), (start, mark, *place))
+
+    edges = [(name, *edge) for name, graph in graphs.items() for edge in graph[0]]
+    starts = [(name, start) for name, graph in graphs.items() for start in graph[1]]
+    marks = [(name, *mark) for name, graph in graphs.items() for mark in graph[2]]
+    result = nearest_marks(
         frame(spark, "graph string, source string, target string", edges),
         frame(spark, "graph string, node string", starts),
+        frame(spark, "graph string, node string, mark string", marks),
         max_steps,
     )
-    assert tuples_of(result) == sorted(
-        (start, *item) for name, start in starts for item in distances(graphs[name], start).items()
-    )
+    assert tuples_of(result) == sorted(expected.values())
 
 
 @pytest.mark.parametrize("max_remaining", [200_000, 40], ids=["at once", "contracted"])

@@ -7,15 +7,15 @@ import pytest
 from mainstreet.operators import cleanup, websites
 from mainstreet.operators.stores import PageStore
 from mainstreet.plans import extraction, quality
+from mainstreet.runtime import session_settings
 from mainstreet.sources.tables import load
 from tests.helpers import final_plan
 
 
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -35,7 +35,7 @@ def test_the_report_reads_and_shuffles_its_wide_columns_once(spark, small_dir, m
     "job", [extraction.profile_fields, extraction.city_links, extraction.shared_emails]
 )
 def test_pages_are_parsed_once_and_before_any_shuffle(spark, small_dir, job, monkeypatch):
-    monkeypatch.setattr("mainstreet.runtime._LARGEST_SPREAD", 0)
+    monkeypatch.setattr("mainstreet.runtime._MOST_FOR_ONE_TASK", 0)
     plan = final_plan(job(spark, small_dir))
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan.partition("ArrowEvalPython")[2]

@@ -4,7 +4,7 @@ import pytest
 
 from mainstreet import storage
 from mainstreet.cli import build_parser, jobs, main
-from mainstreet.runtime import concurrently, is_small, scratch_folder
+from mainstreet.runtime import concurrently, is_small, scratch_folder, session_settings
 from tests.helpers import listing, tuples_of, write_tables
 
 
@@ -34,12 +34,32 @@ def test_a_file_that_fails_halfway_leaves_nothing_behind(tmp_path):
     assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("a", "old")]
 
 
+def test_a_new_folder_keeps_only_finished_files(tmp_path):
+    with storage.create_folder(folder := f"file:{tmp_path}/new"):
+        lost_task = storage.create(f"{folder}/a")
+        lost_task.__enter__().write(b"half")
+        with storage.create(f"{folder}/a") as retry:
+            retry.write(b"whole")
+    assert [(file.name, file.read_text()) for file in tmp_path.glob("new/*")] == [("a", "whole")]
+    with pytest.raises(FileExistsError), storage.create_folder(folder):
+        pass
+
+
 def test_smallness_is_judged_by_inputs_of_known_size(spark):
     assert is_small(spark.range(10))
     assert not is_small(spark.range(10**9).where("id < 10"))
     assert not is_small(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id int"))
 
 
+def test_changed_settings_are_put_back(spark):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "5"}
+    before = spark.conf.getAll
+    with pytest.raises(KeyError), session_settings(spark, settings):
+        assert spark.conf.getAll == before | settings
+        raise KeyError
+    assert spark.conf.getAll == before
+
+
 def test_concurrent_steps_return_in_order_and_raise(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):

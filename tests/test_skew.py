@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainstreet.operators.skew import first_per_key, last_per_key, salted_join
+from mainstreet.runtime import session_settings
 from tests.helpers import assert_same_rows, frame, rows_of, tuples_of
 
 
@@ -26,11 +27,8 @@ def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, rows, how, as_if_la
 def test_a_salted_join_spreads_hot_and_null_keys(spark, rows, as_if_large):
     lookup = frame(spark, "key bigint, label string", [(0, "a")])
     joined = salted_join(rows, lookup, ["key"], "left", salt_by=["id"])
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         placed = rows_of(joined.select("key", F.spark_partition_id().alias("task")))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert max(Counter((row["key"], row["task"]) for row in placed).values()) < 5_500
 
 
