@@ -31,12 +31,14 @@ _PLAIN_NOTATION = {
     f"^(?!.*{_DAY}).*12am-12am": "mon-sun 12am-12am",
 }
 
-_DAY_RANGE = f"{_DAY}(?:-{_DAY})?"
-_DAYS = f"{_DAY_RANGE}(?:,{_DAY_RANGE})*+"
+_DAY_RANGE = f"{_DAY}(?:-{_DAY})?+"
 _TIME = r"\b(?:2[0-4]|[01]?[0-9])(?::[0-5][0-9])?(?:[ap]m)?\b"
 _SPAN = f"{_TIME}-{_TIME}"
 _HOURS = f"(?:closed|{_SPAN}(?:,{_SPAN})*+)"
-_CLAUSE = f"{_DAYS}[-:, ]*(?:open )?(?:from )?{_HOURS}|{_HOURS}[:, ]*(?:on )?{_DAYS}"
+_DAYS_FIRST = f"{_DAY_RANGE}(?:,{_DAY_RANGE})*+[-:, ]*(?:open )?(?:from )?{_HOURS}"
+# Days that have hours of their own start the next clause, as in "closed sun,mon-fri 9-5".
+_HOURS_FIRST = f"{_HOURS}[:, ]*(?:on )?{_DAY_RANGE}(?:,{_DAY_RANGE}(?![-: ]*{_HOURS}))*+"
+_CLAUSE = f"{_DAYS_FIRST}|{_HOURS_FIRST}"
 
 
 def schedule(listings: DataFrame) -> DataFrame:
@@ -127,10 +129,8 @@ def _with_start_and_end(spans: DataFrame) -> DataFrame:
 def _minutes(time: Column) -> Column:
     hour = F.regexp_extract(time, "^[0-9]+", 0).try_cast("int")
     minute = F.coalesce(F.regexp_extract(time, ":([0-9]+)", 1).try_cast("int"), F.lit(0))
-    hour = F.when(time.endswith("m"), hour % 12 + 12 * time.endswith("pm").cast("int")).otherwise(
-        hour % 24
-    )
-    return 60 * hour + minute
+    of_day = F.when(time.endswith("am"), hour % 12).when(time.endswith("pm"), hour % 12 + 12)
+    return 60 * of_day.otherwise(hour % 24) + minute
 
 
 def _clock(minutes: Column) -> Column:

@@ -38,29 +38,13 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     ``shared`` and ``jaccard``. Sets stay spread over rows, so they may be of any size.
     """
     members = materialize(members.toDF("block", "set", "member").distinct())
+    sizes = materialize(members.groupBy("block", "set").agg(F.count("*").alias("size")))
     holders = members.groupBy("block", "member").agg(F.count("*").alias("sets"))
-    sizes = members.groupBy("block", "set").agg(F.count("*").alias("size"))
     # A member of one set only is never shared; it counts as the rarest and needs no row.
     shareable = materialize(
         salted_join(members, holders.where(F.col("sets") > 1), ["block", "member"], salt_by=["set"])
     )
-    # Numbered from the common end, `left` is how many members there are from this one on.
-    numbered = ordered(shareable, ["block", "set"], [-F.col("sets"), "member"]).number("left", 1)
-    prefixes = materialize(
-        numbered.join(materialize(sizes), ["block", "set"])
-        .where(F.col("left") >= _least_overlap(F.col("size"), threshold))
-        .select("block", "member", "set", "size", "left")
-    )
-    smaller = prefixes.where(F.col("left") >= _least_overlap(F.col("size"), threshold, True))
-    smaller = smaller.toDF("block", "member", "other", "other_size", "other_left")
-    both_sizes = F.col("size") + F.col("other_size")
-    candidates = materialize(
-        salted_join(prefixes, smaller, ["block", "member"], salt_by=["set"])
-        .where(F.struct("other_size", "other") < F.struct("size", "set"))
-        .where(F.least("left", "other_left") >= both_sizes * (threshold / (1 + threshold) - _SLACK))
-        .select("block", "set", "other", both_sizes.alias("both_sizes"))
-        .distinct()
-    )
+    candidates = materialize(_candidate_sets(shareable, sizes, threshold))
     return (
         candidates.join(shareable.withColumnRenamed("set", "other"), ["block", "other"])
         .join(shareable, ["block", "set", "member"], "left_semi")
@@ -77,6 +61,30 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _candidate_sets(shareable: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """Each ``set`` with every ``other``, no larger, that shares one of its early members."""
+    # Numbered from the common end, `left` is how many members there are from this one on.
+    size, left = F.col("size"), F.col("left")
+    prefixes = materialize(
+        ordered(shareable, ["block", "set"], [-F.col("sets"), "member"])
+        .number("left", start=1)
+        .join(sizes, ["block", "set"])
+        .where(left >= _least_overlap(size, threshold))
+        .select("block", "member", "set", "size", "left")
+    )
+    others = prefixes.where(left >= _least_overlap(size, threshold, with_larger=True)).toDF(
+        "block", "member", "other", "other_size", "other_left"
+    )
+    both_sizes = size + F.col("other_size")
+    return (
+        salted_join(prefixes, others, ["block", "member"], salt_by=["set"])
+        .where(F.struct("other_size", "other") < F.struct("size", "set"))
+        .where(F.least(left, "other_left") >= both_sizes * (threshold / (1 + threshold) - _SLACK))
+        .select("block", "set", "other", both_sizes.alias("both_sizes"))
+        .distinct()
+    )
+
+
 def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
     """Each distinct ``name`` that is like another in its block, with one such ``similar_name``.
 
@@ -88,12 +96,6 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
     key = [*block, "name"]
     distinct = spread(names.select(*key).where(F.length("name") >= 3), *key).distinct()
     items = materialize(_with_rare_first_trigrams(distinct))
-
-    def matches(pairs: DataFrame) -> DataFrame:
-        similarity = jaccard(trigrams("name"), trigrams("similar_name"))
-        scored = pairs.select(*key, "similar_name", similarity.alias("similarity"))
-        return scored.where(F.col("similarity") >= threshold)
-
     neighbours = materialize(
         ordered(items, block, [F.array_join(F.reverse("grams"), ""), "name"])
         .lag(F.struct("name", "grams"), "previous")
@@ -101,10 +103,12 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
         .withColumn("similarity", F.coalesce(jaccard("grams", "previous.grams"), F.lit(0.0)))
         .drop("previous")
     )
-    settled = F.col("similarity") >= threshold
-    searched = matches(_prefix_candidates(neighbours.where(~settled), items, block, threshold))
+    is_match = F.col("similarity") >= threshold
+    searched = _candidate_names(neighbours.where(~is_match), items, block, threshold).withColumn(
+        "similarity", jaccard(trigrams("name"), trigrams("similar_name"))
+    )
     best = last_per_key(searched, key, ["similarity", "similar_name"])
-    return best.unionByName(neighbours.where(settled).select(*best.columns))
+    return best.unionByName(neighbours.select(*best.columns)).where(is_match)
 
 
 def _with_rare_first_trigrams(names: DataFrame) -> DataFrame:
@@ -128,26 +132,16 @@ def _with_rare_first_trigrams(names: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_candidates(
+def _candidate_names(
     probes: DataFrame, items: DataFrame, block: Sequence[str], threshold: float
 ) -> DataFrame:
-    """The ``name`` and ``similar_name`` pairs that share two early trigrams and may match."""
-    size = F.size("grams")
-    overlap = _least_overlap(size, threshold).cast("int")
-
-    def signatures(rows: DataFrame) -> DataFrame:
-        # A name that can match on a single trigram also pairs each trigram with itself.
-        later = F.slice("prefix", F.col("place") + F.least("overlap", F.lit(2)), F.size("prefix"))
-        return (
-            rows.withColumns({"size": size, "overlap": overlap})
-            .withColumn("prefix", F.slice("grams", 1, size - overlap + 2))
-            .select("*", F.posexplode("prefix").alias("place", "first"))
-            .select("*", F.explode(later).alias("second"))
-            .withColumn("pair", F.xxhash64(*block, "first", "second"))
-            .select(*block, "pair", "name", "size", "bits")
-        )
-
-    others = signatures(items).toDF(*block, "pair", "similar_name", "other_size", "other_bits")
+    """The ``name`` and ``similar_name`` pairs that share two rare trigrams and may match."""
+    others = _signatures(items, block, threshold).withColumnsRenamed(
+        {"name": "similar_name", "size": "other_size", "bits": "other_bits"}
+    )
+    # The shared pair is early in the shorter name, so two late signatures need not meet. Those
+    # are the ones that a whole chain of stores would have in common.
+    meets = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_early"))))
     # Two names differ in at least as many trigrams as their sizes or their words of bits do.
     differing = F.greatest(
         F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))),
@@ -155,9 +149,33 @@ def _prefix_candidates(
     )
     allowed = (F.col("size") + F.col("other_size")) * ((1 - threshold) / (1 + threshold) + _SLACK)
     return (
-        signatures(probes)
-        .join(others.hint("merge"), ["pair", *block])
+        _signatures(probes, block, threshold)
+        .withColumn("is_early", meets)
+        .join(others.hint("merge"), ["pair", "is_early", *block])
         .where((differing <= allowed) & (F.col("name") != F.col("similar_name")))
         .select(*block, "name", "similar_name")
         .distinct()
     )
+
+
+def _signatures(items: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
+    """Each ``pair`` of a name's trigrams that could be the first two it shares with a match."""
+    size = F.size("grams")
+    overlap = _least_overlap(size, threshold)
+    early = size - _least_overlap(size, threshold, with_larger=True) + 2
+    return (
+        items.withColumns({"size": size, "overlap": overlap, "early": early})
+        .withColumn("prefix", F.slice("grams", 1, (size - overlap + 2).cast("int")))
+        .select("*", F.posexplode("prefix").alias("i", "first"))
+        .select("*", F.posexplode("prefix").alias("j", "second"))
+        # A name that can match on a single trigram also pairs each trigram with itself.
+        .where((F.col("i") < F.col("j")) | ((F.col("i") == F.col("j")) & (F.col("overlap") < 2)))
+        .select(
+            *block,
+            F.xxhash64(*block, "first", "second").alias("pair"),
+            (F.col("j") < F.col("early")).alias("is_early"),
+            "name",
+            "size",
+            "bits",
+        )
+    )

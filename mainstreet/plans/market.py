@@ -64,6 +64,8 @@ def industry_classifier(
     folder = output_folder(spark, output)
     labelled = cleanup.usable(load(spark, data_dir, "listings")).dropna(subset="industry")
     is_earlier = F.col("harvested_at") < instant(cutoff)
+    if labelled.where(is_earlier).isEmpty():
+        raise ValueError(f"there are no labelled listings before {cutoff} to learn from")
     industry.train(labelled.where(is_earlier)).write().overwrite().save(f"{folder}/industry_model")
     model = PipelineModel.load(f"{folder}/industry_model")
     scored = materialize(industry.score(model, labelled.where(~is_earlier)))
@@ -81,6 +83,8 @@ def business_segments(
     """
     folder = output_folder(spark, output)
     listings = materialize(segments.category_sets(load(spark, data_dir, "listings")))
+    if listings.isEmpty():
+        return spark.createDataFrame([], "listing_id bigint, category_count int, segment int")
     model = segments.train(listings, max_segments)
     model.write().overwrite().save(f"{folder}/segment_model")
     assigned = materialize(segments.assign(model, listings))

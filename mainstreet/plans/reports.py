@@ -1,14 +1,11 @@
 """Jobs that clean records and publish them by state, as tables and as highlighted workbooks."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.fields import FIELDS, HEADERS, PLACE_FIELDS, PROFILE_KEY
-from mainstreet.functions.delimited import value_under
-from mainstreet.functions.text import null_if_empty
 from mainstreet.operators import cleanup, zip_codes
 from mainstreet.operators.stores import ReportStore
 from mainstreet.plans.city_files import unpacked_results
@@ -127,15 +124,7 @@ def state_cleanup_keep_extras(
     """
     folder = output_folder(spark, output)
     records, places = _read_inputs(spark, data_dir, city_folder, folder, list(drop), zip_root)
-    dropped = F.from_json(F.lit(json.dumps(dict(drop))), "map<string, array<string>>")
-    columns = city_files.state_columns(records).withColumn(
-        "columns", F.array_except("columns", dropped[F.col("state")])
-    )
-    listings = city_files.to_listings(
-        records.join(materialize(columns), "state"),
-        columns=F.col("columns"),
-        values=F.transform("columns", lambda header: city_files.cell(header)),
-    )
+    listings = city_files.to_full_width_listings(records, drop)
     report = materialize(cleanup.report(listings, places, _FILE_ORDER))
     StateWorkbooks(spark, f"{folder}/workbooks").publish(
         cleanup.in_sheet_order(report, _FILE_ORDER),
@@ -144,19 +133,8 @@ def state_cleanup_keep_extras(
         highlight=F.col("is_duplicate"),
         covers=list(drop),
     )
-    extras = F.transform(
-        F.sort_array(F.array_except("columns", F.lit(list(HEADERS.values())))),
-        lambda header: F.concat(header, F.lit("="), value_under("columns", "values", header)),
-    )
-    return report.select(
-        "state",
-        *_FILE_ORDER,
-        "business_name",
-        "address",
-        *PLACE_FIELDS,
-        "is_duplicate",
-        null_if_empty(F.array_join(extras, "|")).alias("extras"),
-    )
+    shown = ["state", *_FILE_ORDER, "business_name", "address", *PLACE_FIELDS, "is_duplicate"]
+    return report.select(*shown, city_files.extras_text().alias("extras"))
 
 
 def harvest_to_report(

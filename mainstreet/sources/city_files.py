@@ -5,16 +5,17 @@ Two layouts are read alike: flat files named ``<city>_<state>.csv``, and the fol
 several files.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.fields import FIELDS, HEADERS, NULL_TOKENS
 from mainstreet.functions import delimited
-from mainstreet.functions.text import replaced
+from mainstreet.functions.text import null_if_empty, replaced
 from mainstreet.operators.ragged import map_as_columns
-from mainstreet.runtime import task_count
+from mainstreet.runtime import materialize, task_count
 from mainstreet.sources.csv_pieces import read_in_pieces
 from mainstreet.sources.files import read_files
 
@@ -142,16 +143,35 @@ def malformed(records: DataFrame) -> DataFrame:
     )
 
 
-def state_columns(records: DataFrame) -> DataFrame:
-    """Per state, the ``columns`` of all its files, in the order in which they first appear."""
-    return (
+def to_full_width_listings(records: DataFrame, drop: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``to_listings`` with the arrays ``columns`` and ``values`` for every column that is kept.
+
+    A state keeps the columns of all its files, in the order in which they first appear, except
+    those that ``drop`` lists for it.
+    """
+    drop_lists = F.from_json(F.lit(json.dumps(dict(drop))), "map<string, array<string>>")
+    dropped = F.coalesce(drop_lists[F.col("state")], F.array())
+    in_order = F.sort_array(F.collect_list(F.struct("first", "header")))["header"]
+    columns = materialize(
         records.where(F.col("row_pos") == HEADER_POS)
         .select("state", "file_name", F.posexplode("headers").alias("place", "header"))
         .groupBy("state", "header")
         .agg(F.min(F.struct("file_name", "place")).alias("first"))
         .groupBy("state")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "header")))["header"].alias("columns"))
+        .agg(F.array_except(in_order, dropped).alias("columns"))
     )
+    values = F.transform("columns", lambda header: cell(header))
+    return to_listings(records.join(columns, "state"), columns=F.col("columns"), values=values)
+
+
+def extras_text() -> Column:
+    """A full-width listing's values beyond the eight fields, as ``header=value|...`` or null."""
+    headers = F.sort_array(F.array_except("columns", F.lit(list(HEADERS.values()))))
+
+    def item(header: Column) -> Column:
+        return F.concat(header, F.lit("="), delimited.value_under("columns", "values", header))
+
+    return null_if_empty(F.array_join(F.transform(headers, item), "|"))
 
 
 def write_city_files(rows: DataFrame, folder: str, order: Sequence[str], *more: str) -> None:

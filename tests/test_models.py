@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.ml import PipelineModel
 
 from mainstreet.models import segments
@@ -73,6 +74,14 @@ def test_segments_of_listings_that_all_say_the_same(spark, tmp_path):
     assert tuples_of(assigned) == [(1, 1, 0), (2, 1, 0)]
 
 
+def test_models_with_nothing_to_learn_from(spark, tmp_path):
+    data = write_tables(tmp_path, listings=[listing(1)])
+    assert business_segments(spark, data).isEmpty()
+    assert duplicate_match_scores(spark, data).isEmpty()
+    with pytest.raises(ValueError, match="no labelled listings"):
+        industry_classifier(spark, data)
+
+
 def planted_duplicates(chance: random.Random) -> list[dict]:
     """Made-up businesses, a third at one mail drop, some listed again with changed details."""
     rows = []

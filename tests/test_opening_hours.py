@@ -43,6 +43,7 @@ def test_common_ways_of_writing_hours(spark):
         "Fri to Mon 6 p.m. until midnight": {"18:00-24:00": "1567"},
         "Tues. & Thurs. 9-12, 1-5pm": {"09:00-12:00": "24", "13:00-17:00": "24"},
         "Weekdays 9-5, closed on weekends": {"09:00-17:00": "12345", "closed": "67"},
+        "Closed Sun, Mon-Fri 9-5": {"09:00-17:00": "12345", "closed": "7"},
         "Sat 08:00-22:00": {"08:00-22:00": "6"},
         "10am-4pm Mon/Wed": {"10:00-16:00": "13"},
         "Ring ahead": {"unknown": ""},

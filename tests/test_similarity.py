@@ -58,6 +58,20 @@ def test_similar_names_misses_none(spark, threshold):
     check_names(rows_of(result), names, ["zip"], threshold)
 
 
+def test_a_large_chain_of_stores_is_not_compared_pair_by_pair(spark, as_if_large):
+    """All pairs would be over a billion, whether the branches' names match or just fall short."""
+    chance = random.Random(12)
+    ideographs = [chr(code) for code in range(0x4E00, 0x9F00)]
+    names = [
+        (str(length), "the very same shop no " + "".join(chance.choices(ideographs, k=length)))
+        for length in (2, 4)
+        for _ in range(50_000)
+    ]
+    result = similar_names(frame(spark, "zip string, name string", names), ["zip"], 0.8)
+    reported = dict(tuples_of(result.groupBy("zip").count()))
+    assert reported["2"] == len(set(names[:50_000])) and reported.get("4", 0) < 100
+
+
 def test_similar_business_names(spark, data_dir, by_hand, as_if_large):
     names = [
         dict(row, zip_code=zip_of(row["address"]), name=(row["business_name"] or "").lower())
