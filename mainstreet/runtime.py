@@ -156,7 +156,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _input_bytes(rows)
-    if size >= min(cores * _SMALLEST_SPLIT // 2, _MOST_FOR_ONE_TASK):
+    if not _SMALLEST_SHARE <= size < min(cores * _SMALLEST_SPLIT // 2, _MOST_FOR_ONE_TASK):
         return rows
     return rows.repartition(min(cores, size // _SMALLEST_SHARE + 1), *by)
 

@@ -22,8 +22,11 @@ VERSION = "commit_version"
 
 
 class Commit(NamedTuple):
+    """The paths in force, with a table's schema and how many batches each path holds."""
+
     paths: list[str]
     schema: dict | None = None
+    batches: Sequence[int] = ()
 
 
 class CommitLog:
@@ -48,10 +51,10 @@ class CommitLog:
         """A folder name that no earlier attempt, finished or not, has used."""
         return f"{self.count():08d}-{uuid4().hex[:8]}"
 
-    def commit(self, batch: str, paths: list[str], schema: dict | None = None) -> None:
+    def commit(self, batch: str, state: Commit) -> None:
         name = f"{self.count():08d}-{quote(batch, '')}.json"
         with storage.create(f"{self.folder}/_commits/{name}") as stream:
-            stream.write(json.dumps(Commit(paths, schema)._asdict(), indent=1).encode())
+            stream.write(json.dumps(state._asdict(), indent=1).encode())
 
     def superseded(self) -> list[str]:
         """The subfolders that nothing in force lies in. Between runs they can be discarded."""
@@ -76,20 +79,19 @@ class _Table:
     def create(self, schema: StructType) -> None:
         """Make the table readable before its first batch, unless it already exists."""
         if not self.exists():
-            self.log.commit("create", [], schema.jsonValue())
+            self.log.commit("create", Commit([], schema.jsonValue()))
 
     def _write(self, rows: DataFrame) -> str:
         version = f"{VERSION}={self.log.new_version()}"
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.log.folder}/{version}")
         return version
 
-    def _scan(self, commit: Commit) -> DataFrame:
-        if commit.schema is None:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not self.exists():
             raise FileNotFoundError(f"nothing is committed in {self.log.folder}")
-        schema = StructType.fromJson(commit.schema).add(VERSION, "string")
+        schema = StructType.fromJson(self.log.head().schema).add(VERSION, "string")
         reader = self._spark.read.schema(schema).option("basePath", self.log.folder)
-        paths = (f"{self.log.folder}/{path}" for path in commit.paths)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*(f"{self.log.folder}/{path}" for path in paths)).select(schema.names)
 
 
 class SnapshotTable(_Table):
@@ -99,7 +101,7 @@ class SnapshotTable(_Table):
         super().__init__(spark, folder, [partition_by])
 
     def read(self) -> DataFrame:
-        return self._scan(self.log.head()).drop(VERSION)
+        return self._scan(self.log.head().paths).drop(VERSION)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored partitions that ``rows`` fall into; the others are not opened."""
@@ -119,7 +121,7 @@ class SnapshotTable(_Table):
         if earlier and covers is not None:
             replaced.update(self._partitions_of(covers))
         kept = [path for path in earlier if _partition_value(path) not in replaced]
-        self.log.commit(batch, kept + fresh, rows.schema.jsonValue())
+        self.log.commit(batch, Commit(kept + fresh, rows.schema.jsonValue()))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [value for (value,) in rows.select(*self._partition_by).distinct().collect()]
@@ -133,17 +135,18 @@ class MergeTable(_Table):
     """A table to which a batch adds only its own rows, so a write costs no more than the batch.
 
     Without ``merge`` the table is all rows added. With it, the table is ``merge`` of those rows,
-    which also carry ``VERSION``; merging early must not change the outcome, because every so
-    many batches the merged rows are written out in place of the batches so far.
+    which also carry ``VERSION``. Merging some batches early must not change the outcome, because
+    the newest folders are combined whenever ``FAN_IN`` of them hold equally many batches. That
+    keeps the folders few, and rewrites a row only a logarithmic number of times.
     """
 
-    COMPACT_AFTER = 16
+    FAN_IN = 16
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, folder, partition_by)
@@ -151,23 +154,26 @@ class MergeTable(_Table):
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table. With ``among``, a table of keys, other keys may be left out unmerged."""
-        rows = self._scan(self.log.head())
-        columns = rows.drop(VERSION).columns
+        rows = self._scan(self.log.head().paths)
         if among is not None:
             key = F.xxhash64(*among.columns)
             wanted = among.distinct().select(key.alias("_wanted"))
             rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
-        return (self._merge(rows) if self._merge else rows).select(*columns)
+        return self._merged(rows)
 
     def last_batch(self) -> DataFrame:
-        head = self.log.head()
-        return self._scan(head._replace(paths=head.paths[-1:])).drop(VERSION)
+        return self._scan(self.log.head().paths[-1:]).drop(VERSION)
 
     def add(self, rows: DataFrame, batch: str) -> None:
         if self.log.has(batch):
             return
-        earlier = self.log.head().paths
-        if self._merge and len(earlier) >= self.COMPACT_AFTER:
-            earlier = [self._write(self.read())]
-            self.log.commit(f"compaction-{self.log.count()}", earlier, rows.schema.jsonValue())
-        self.log.commit(batch, [*earlier, self._write(rows)], rows.schema.jsonValue())
+        paths, _, batches = self.log.head()
+        newest = slice(-self.FAN_IN, None)
+        while len(batches) >= self.FAN_IN and len(set(batches[newest])) == 1:
+            paths[newest] = [self._write(self._merged(self._scan(paths[newest])))]
+            batches[newest] = [sum(batches[newest])]
+        added = Commit([*paths, self._write(rows)], rows.schema.jsonValue(), [*batches, 1])
+        self.log.commit(batch, added)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*rows.drop(VERSION).columns)

@@ -14,7 +14,7 @@ from mainstreet.functions import urls
 from mainstreet.functions.text import replaced
 from mainstreet.runtime import materialize, run_for_effect, spread, task_count
 from mainstreet.sources import xlsx
-from mainstreet.sources.commits import CommitLog
+from mainstreet.sources.commits import Commit, CommitLog
 from mainstreet.sources.files import list_files, read_files
 
 # What the XLSX format can hold: data rows under a header, columns, and characters in a cell.
@@ -32,7 +32,8 @@ KEYWORD_HEADINGS = {
 
 _SUFFIX = "_final"
 _FORBIDDEN_IN_XML = r"\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}"
-_PLAIN_TEXT = rf"\A[^{_FORBIDDEN_IN_XML}\r&<>_]{{0,{MAX_CELL_LENGTH}}}+\z"
+# Text that a cell takes as it is: nothing to escape, remove or cut, and no spacing to preserve.
+_PLAIN_TEXT = rf"\A(?! )[^{_FORBIDDEN_IN_XML}\t\r\n&<>_]{{0,{MAX_CELL_LENGTH}}}+(?<! )\z"
 
 
 def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
@@ -124,7 +125,7 @@ class StateWorkbooks:
         replaced_states = {*(covers or ()), *map(_state_of, written)}
         earlier = [] if covers is None else self._log.head().paths
         kept = [path for path in earlier if _state_of(path) not in replaced_states]
-        self._log.commit(release, kept + [f"{release}/{name}" for name in sorted(written)])
+        self._log.commit(release, Commit(kept + [f"{release}/{name}" for name in sorted(written)]))
 
     def read(self, headings: dict[str, str]) -> DataFrame:
         """The current rows: ``state``, ``sheet_pos``, the ``headings`` and ``is_yellow``."""
@@ -165,8 +166,8 @@ def _rendered(
     numbered = F.when(part > 1, F.concat(F.lit("_"), part.cast("string"))).otherwise("")
     name = F.concat("state", F.lit(_SUFFIX), numbered, F.lit(".xlsx"))
     number = (F.col("sheet_pos") % rows_per_workbook + 2).cast("string")
-    style = F.when(highlight, xlsx.YELLOW_STYLE).otherwise(xlsx.PLAIN_STYLE)
-    header = _row_xml(F.lit("1"), headers, F.lit(xlsx.PLAIN_STYLE))
+    style = F.when(highlight, f' s="{xlsx.YELLOW_STYLE}"').otherwise("")
+    header = _row_xml(F.lit("1"), headers, style=F.lit(""))
     xml = F.concat(
         F.when(F.col("_number") == "2", header).otherwise(""),
         _row_xml(F.col("_number"), cells, F.col("_style")),
@@ -197,13 +198,12 @@ def _row_xml(number: Column, cells: Column, style: Column) -> Column:
     """A sheet row of inline strings, so that nothing is taken for a number or a formula."""
 
     def cell_xml(text: Column, index: Column) -> Column:
-        start = F.concat(F.lit('<c r="'), _letters(index), number, F.lit('" s="'), style)
-        value = F.concat(
-            F.lit('" t="inlineStr"><is><t xml:space="preserve">'),
-            F.when(text.rlike(_PLAIN_TEXT), text).otherwise(_escaped(text)),
-            F.lit("</t></is></c>"),
-        )
-        return F.concat(start, F.coalesce(value, F.lit('"/>')))
+        start = F.concat(F.lit('<c r="'), _letters(index), number, F.lit('"'), style)
+        plain = F.concat(F.lit("<t>"), text)
+        careful = F.concat(F.lit('<t xml:space="preserve">'), _escaped(text))
+        content = F.when(text.rlike(_PLAIN_TEXT), plain).otherwise(careful)
+        rest = F.concat(F.lit(' t="inlineStr"><is>'), content, F.lit("</t></is></c>"))
+        return F.concat(start, F.coalesce(rest, F.lit("/>")))
 
     body = F.array_join(F.transform(cells, cell_xml), "")
     return F.concat(F.lit('<row r="'), number, F.lit('">'), body, F.lit("</row>"))

@@ -10,8 +10,7 @@ from typing import BinaryIO
 from xml.etree import ElementTree
 
 YELLOW = "FFFF00"
-PLAIN_STYLE = "0"
-YELLOW_STYLE = "1"
+YELLOW_STYLE = 1
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"

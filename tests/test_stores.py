@@ -21,16 +21,23 @@ from tests.helpers import (
 )
 
 
-def test_compaction_keeps_a_merged_table_the_same(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(MergeTable, "COMPACT_AFTER", 2)
-    table = MergeTable(spark, str(tmp_path), latest_batch_wins(["key"]))
+def test_combining_batches_keeps_a_table_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MergeTable, "FAN_IN", 2)
+    merged = MergeTable(spark, str(tmp_path / "merged"), latest_batch_wins(["key"]))
+    plain = MergeTable(spark, str(tmp_path / "plain"), partition_by=["key"])
     with pytest.raises(FileNotFoundError):
-        table.read()
-    for batch in [0, 1, 2, 3, 1]:
-        table.add(frame(spark, "key int, value int", [(batch, batch), (9, batch)]), f"b/{batch}")
-    assert tuples_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 3)]
-    assert tuples_of(table.last_batch()) == [(3, 3), (9, 3)]
-    assert (len(table.log.head().paths), len(table.log.superseded())) == (2, 4)
+        merged.read()
+    added, folders = [], []
+    for batch in range(7):
+        added += (rows := [(batch % 3, batch), (10 + batch, batch)])
+        for table in (merged, plain, merged):
+            table.add(frame(spark, "key int, value int", rows), f"batch/{batch}")
+        folders.append(merged.log.head().paths)
+    assert tuples_of(merged.read()) == sorted(dict(added).items())
+    assert tuples_of(plain.read()) == sorted(added)
+    assert tuples_of(merged.last_batch()) == rows
+    assert merged.log.head().batches == [4, 2, 1]
+    assert folders[6][0] == folders[4][0] and len(merged.log.superseded()) == 8
 
 
 def test_the_page_store_keeps_the_newest_page_whatever_comes_later(spark, tmp_path):

@@ -1,9 +1,11 @@
 import io
+import os
 import zipfile
 from pathlib import Path
 from xml.dom import minidom
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from mainstreet.sources import xlsx
@@ -119,6 +121,23 @@ def test_a_stopped_run_leaves_the_earlier_workbooks_in_force(spark, tmp_path):
     assert tuples_of(workbooks.read({"value": "value"}), "state", "value") == [("nj", "a")]
 
 
+def test_a_worker_that_dies_while_writing_leaves_no_partial_workbook(spark, tmp_path, monkeypatch):
+    pack_sheet = xlsx.pack_sheet
+
+    def die_on_the_first_attempt(stream, rows, size):
+        if TaskContext.get().attemptNumber() == 0:
+            stream.write(b"half a workbook")
+            (tmp_path / "died").touch()
+            os._exit(1)
+        pack_sheet(stream, rows, size)
+
+    monkeypatch.setattr(xlsx, "pack_sheet", die_on_the_first_attempt)
+    workbooks = publish(spark, tmp_path, {"nj": "ab"})
+    assert (tmp_path / "died").exists()
+    assert [file.name for file in tmp_path.glob("release-*/*")] == ["nj_final.xlsx"]
+    assert tuples_of(workbooks.read({"value": "value"}), "value") == [("a",), ("b",)]
+
+
 def test_more_rows_than_a_sheet_holds_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="data rows"):
         publish(spark, tmp_path, {}, rows_per_workbook=1_048_576)
