@@ -46,12 +46,14 @@ _END_TAG_LIMITS = {
 # Nor does it reach past this many, the depth at which browsers stop nesting.
 _MAX_UNCLOSED = 512
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+# A comment, a script or style with its content, a tag, a declaration, or a tag that is cut off.
 _TOKEN = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
     rf"|(script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?"
-    r"|[!?/][^>]*+>?)",
+    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>"
+    r"|[!?/][^>]*+>?"
+    r"|[a-z].*)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)

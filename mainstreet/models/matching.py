@@ -30,6 +30,8 @@ LEVELS = {
     "categories": ("same", "similar", "different"),
 }
 
+_OCCUPANT = ["address_key", "profile_url"]
+_BY_NAME = ["name", "profile_url"]
 _OUTCOMES = [(trait, level) for trait, levels in LEVELS.items() for level in levels]
 _MAX_TYPOS = 2
 _MIN_CATEGORY_OVERLAP = 0.5
@@ -54,47 +56,78 @@ def occupants(listings: DataFrame) -> DataFrame:
         null_if_empty(website).alias("website"),
         F.nullif(listed, F.array()).alias("categories"),
     )
-    return last_per_key(traits, ["address_key", "profile_url"], HARVEST_ORDER).drop(*HARVEST_ORDER)
+    return last_per_key(traits, _OCCUPANT, HARVEST_ORDER).drop(*HARVEST_ORDER)
 
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Pairs of ``occupants`` of one address, with how each trait agrees.
 
-    A mail drop has too many profiles to pair them all. The profiles at an address are lined up
-    by name, by name read backward, by phone and by website, and each is paired with the one
-    before it. So every profile at a shared address is in a pair, and those with an equal name,
-    phone or website are all connected.
+    A mail drop has too many profiles to pair them all, so the pairs only have to connect them.
+    Profiles that share a clue are each paired with the first that has it. Besides, each profile
+    is paired with the one before it by name, so that none goes without a score.
     """
-    shared = profiles.groupBy("address_key").count().where(F.col("count") > 1).drop("count")
-    line_ups = F.array(F.coalesce("name", F.lit("")), F.reverse("name"), "phone", "website")
-    lined_up = materialize(
-        salted_join(profiles, shared, ["address_key"], salt_by=["profile_url"])
-        .select("*", F.posexplode(line_ups).alias("line_up", "sort_key"))
-        .where(F.col("sort_key").isNotNull())
-    )
-    return (
-        _with_previous(lined_up, ["address_key", "line_up"], ["sort_key", "name", "profile_url"])
-        .select(
-            "address_key",
-            F.least("profile_url", "other.profile_url").alias("profile_a"),
-            F.greatest("profile_url", "other.profile_url").alias("profile_b"),
-            *_agreements(),
-        )
+    sizes = profiles.groupBy("address_key").agg(F.count("*").alias("occupants"))
+    shared = sizes.where(F.col("occupants") > 1)
+    sharing = materialize(salted_join(profiles, shared, ["address_key"], salt_by=["profile_url"]))
+    by_name = ordered(sharing, ["address_key"], _BY_NAME).lag(F.col("profile_url"), "other_url")
+    pairs = materialize(
+        _paired_by_clue(sharing)
+        .union(by_name.select(*_OCCUPANT, "other_url"))
+        .where(F.col("profile_url") != F.col("other_url"))
         .distinct()
+        .join(sharing, _OCCUPANT)
+    )
+    others = sharing.select(*_OCCUPANT, F.struct(*LEVELS)).toDF("address_key", "other_url", "other")
+    return salted_join(pairs, others, ["address_key", "other_url"], salt_by=["profile_url"]).select(
+        "address_key",
+        "occupants",
+        F.least("profile_url", "other_url").alias("profile_a"),
+        F.greatest("profile_url", "other_url").alias("profile_b"),
+        *_agreements(),
     )
 
 
-def random_pairs(profiles: DataFrame) -> DataFrame:
-    """How the traits agree between profiles that only a hash has put next to each other."""
-    lots = profiles.withColumn("lot", F.xxhash64("profile_url", "address_key"))
-    drawn = lots.withColumn("urn", F.col("lot") % 16)
-    pairs = _with_previous(drawn, ["urn"], ["lot", "profile_url"])
-    return pairs.where(F.col("profile_url") != F.col("other.profile_url")).select(*_agreements())
+def _paired_by_clue(profiles: DataFrame) -> DataFrame:
+    key = ["clue", "address_key"]
+    clue = F.explode(_clues()).alias("clue")
+    clues = materialize(spread(profiles, "profile_url").select(*_OCCUPANT, "name", clue))
+    first = F.min_by("profile_url", F.struct(*_BY_NAME))
+    firsts = clues.groupBy(*key).agg(first.alias("other_url"), F.count("*").alias("holders"))
+    pairs = salted_join(clues, firsts.where(F.col("holders") > 1), key, salt_by=["profile_url"])
+    return pairs.select(*_OCCUPANT, "other_url")
+
+
+def _clues() -> Column:
+    """Hashes of which two profiles share one if they could be duplicates.
+
+    That is, if their phones, websites or categories are the same, or if their names are the same,
+    a typo apart (alike with one letter left out), or one is the other with more words.
+    """
+    words = F.split("name", " ")
+
+    def without_letter(place: Column) -> Column:
+        return F.xxhash64(F.overlay("name", F.lit(""), place, 1))
 
+    def first_words(_: Column, last: Column) -> Column:
+        return F.xxhash64(F.array_join(F.slice(words, 1, last + 1), " "))
+
+    places = F.sequence(F.lit(1), F.length("name"))
+    of_name = F.concat(F.transform(places, without_letter), F.transform(words, first_words))
+    others = F.array_compact(F.array("phone", "website", F.array_join("categories", ",")))
+    return F.array_union(
+        F.coalesce(of_name, F.array()), F.transform(others, lambda text: F.xxhash64(text))
+    )
 
-def _with_previous(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    pairs = ordered(rows, group, order).lag(F.struct("profile_url", *LEVELS), "other")
-    return pairs.where(F.col("other").isNotNull())
+
+def random_pairs(profiles: DataFrame) -> DataFrame:
+    """How the traits agree between profiles that only a hash has put next to each other."""
+    lots = profiles.withColumn("lot", F.xxhash64(*_OCCUPANT)).withColumn("urn", F.col("lot") % 16)
+    return (
+        ordered(lots, ["urn"], ["lot", "profile_url"])
+        .lag(F.struct("profile_url", *LEVELS), "other")
+        .where(F.col("profile_url") != F.col("other.profile_url"))
+        .select(*_agreements())
+    )
 
 
 def _agreements() -> list[Column]:
@@ -117,16 +150,21 @@ def _agreements() -> list[Column]:
     return [agreement(trait).alias(f"{trait}_agreement") for trait in LEVELS]
 
 
+def _crowding() -> Column:
+    """What a crowd takes off the log odds: a profile's twin is only one of its neighbours."""
+    return F.log(F.col("occupants") - 1)
+
+
 @dataclass
 class MatchModel:
-    """The log odds of a duplicate before any evidence, and what each trait and level adds."""
+    """The log odds that an address's only two profiles are one, and what each agreement adds."""
 
     prior: float
     weights: dict[tuple[str, str], float]
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``match_probability`` and ``is_same_business`` to ``candidate_pairs``."""
-        log_odds = F.lit(self.prior) + sum(
+        log_odds = (self.prior - _crowding()) + sum(
             F.when(F.col(f"{trait}_agreement") == level, weight).otherwise(0)
             for (trait, level), weight in self.weights.items()
         )
@@ -145,22 +183,27 @@ class MatchModel:
 
 def train(candidates: DataFrame, strangers: DataFrame) -> MatchModel:
     """Fit the model to ``candidate_pairs`` and ``random_pairs``."""
-    stranger_rates = _rates(np.dot(*_patterns(strangers)), _AMONG_STRANGERS)
-    counts, outcomes = _patterns(candidates)
+    counts, outcomes, _ = _patterns(strangers, F.lit(0))
+    stranger_rates = _rates(counts @ outcomes, _AMONG_STRANGERS)
+    counts, outcomes, crowding = _patterns(candidates, F.round(_crowding(), 1))
     duplicates, prior = np.zeros_like(counts), 0.0
     for _ in range(_EM_STEPS):
         weights = np.log(_rates(duplicates @ outcomes, _AMONG_DUPLICATES) / stranger_rates)
-        duplicates = counts / (1 + np.exp(-prior - outcomes @ weights))
+        duplicates = counts / (1 + np.exp(crowding - prior - outcomes @ weights))
         prior = np.log((duplicates.sum() + 1) / ((counts - duplicates).sum() + 1))
     return MatchModel(float(prior), dict(zip(_OUTCOMES, weights.tolist(), strict=True)))
 
 
-def _patterns(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How many pairs have each pattern of agreement, and which outcomes each pattern holds."""
-    rows = sorted(pairs.groupBy(*(f"{trait}_agreement" for trait in LEVELS)).count().collect())
+def _patterns(pairs: DataFrame, crowding: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each pattern of agreement and crowding: its pairs, its outcomes and that crowding."""
+    agreements = [f"{trait}_agreement" for trait in LEVELS]
+    rows = sorted(pairs.groupBy(*agreements, crowding.alias("crowding")).count().collect())
     outcomes = [[row[f"{trait}_agreement"] == level for trait, level in _OUTCOMES] for row in rows]
-    counts = np.array([row["count"] for row in rows], float)
-    return counts, np.array(outcomes, float).reshape(-1, len(_OUTCOMES))
+    return (
+        np.array([row["count"] for row in rows], float),
+        np.array(outcomes, float).reshape(-1, len(_OUTCOMES)),
+        np.array([row["crowding"] for row in rows], float),
+    )
 
 
 def _rates(totals: np.ndarray, expected: dict[str, float]) -> np.ndarray:

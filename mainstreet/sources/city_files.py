@@ -18,6 +18,7 @@ from mainstreet.operators.ragged import map_as_columns
 from mainstreet.runtime import materialize, task_count
 from mainstreet.sources.csv_pieces import read_in_pieces
 from mainstreet.sources.files import read_files
+from mainstreet.storage import EMPTY_PARTITION
 
 # A city without rows is saved as a bare line end.
 MAX_EMPTY_BYTES = 2
@@ -27,19 +28,21 @@ PIECE_BYTES = 32 << 20
 ROWS_PER_FILE = 50_000
 
 
-def name_parts(file_name: Column | str) -> Column:
-    """The ``search_city`` and ``state`` of a name like ``los_angeles_ca.csv``, else empty."""
+def name_parts(file_name: Column) -> Column:
+    """The ``search_city`` and ``state`` of a name like ``los_angeles_ca.csv``, else null."""
     pattern = r"\A([^/]*)_([^/_]+)\.csv\z"
-    return _city(F.regexp_extract(file_name, pattern, 1), F.regexp_extract(file_name, pattern, 2))
+    city, state = (F.regexp_extract(file_name, pattern, group) for group in (1, 2))
+    return F.when(file_name.rlike(pattern), _city(city, state))
 
 
 def _folder_parts(file_path: Column) -> Column:
-    pattern = r"\Astate=([^/]*)/search_city=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]*\z"
+    value = f"(?:{EMPTY_PARTITION}|([^/]*))"
+    pattern = rf"\Astate={value}/search_city={value}/[^/]*\z"
     state, city = (
         F.try_url_decode(replaced(F.regexp_extract(file_path, pattern, group), "+", "%2B"))
         for group in (1, 2)
     )
-    return _city(city, state)
+    return F.when(file_path.rlike(pattern), _city(city, state))
 
 
 def _city(search_city: Column, state: Column) -> Column:
@@ -72,7 +75,7 @@ def _city_texts(
     files = read_files(spark, folder, "{" + ",".join(names) + "}.csv", watch)
     path = F.col("file_path")
     city = F.when(path.contains("/"), _folder_parts(path)).otherwise(name_parts(path))
-    wanted = city["state"] != "" if states is None else city["state"].isin(*states)
+    wanted = city.isNotNull() if states is None else city["state"].isin(*states)
     return files.where((F.col("size_bytes") > MAX_EMPTY_BYTES) & wanted).select(
         path.alias("file_name"),
         city["state"].alias("state"),

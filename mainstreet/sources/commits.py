@@ -95,13 +95,13 @@ class _Table:
 
 
 class SnapshotTable(_Table):
-    """A table divided by a text column, in which a batch rewrites the partitions it touches."""
+    """A table divided by a non-null text column. A batch rewrites the partitions it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str):
         super().__init__(spark, folder, [partition_by])
 
     def read(self) -> DataFrame:
-        return self._scan(self.log.head().paths).drop(VERSION)
+        return self._scan(self.log.head().paths).drop(VERSION).fillna("", self._partition_by)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored partitions that ``rows`` fall into; the others are not opened."""
@@ -128,7 +128,7 @@ class SnapshotTable(_Table):
 
 
 def _partition_value(path: str) -> str:
-    return unquote(path.rpartition("=")[2])
+    return unquote(path.rpartition("=")[2].removeprefix(storage.EMPTY_PARTITION))
 
 
 class MergeTable(_Table):

@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# How Spark names the partition folder of an empty text.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _DRAFT_PREFIX = ".draft-"
 
 

@@ -23,7 +23,9 @@ class Document(HTMLParser):
         self.runs = None
         self.in_body = False
         self.feed(html)
-        self.close()
+        # A browser drops markup that the page ends in the middle of; this parser would keep it.
+        if not re.match("<[a-zA-Z/!]", self.rawdata):
+            self.close()
 
     def handle_starttag(self, tag, attrs):
         self._end_run()

@@ -77,6 +77,11 @@ def write_rough_copy(source: Path, target: Path) -> str:
         for column in ("final_url", "status", "elapsed_ms", "html"):
             for row in some(name, 0.02):
                 row[column] = None
+        for row in some(name, 0.02):
+            row["html"] = row["html"] and row["html"][: chance.randrange(len(row["html"]))]
+    for column in ("state", "search_city"):
+        for row in some("listings", 0.005):
+            row[column] = chance.choice(["", "a/b=c d"])
     for row in some("listings", 0.2):
         row["harvested_at"] += timedelta(microseconds=chance.randrange(1000))
     for path, content in _AWKWARD_FILES.items():

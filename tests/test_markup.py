@@ -84,7 +84,7 @@ def test_selection_and_shown_text(html, path, expected):
 def test_hrefs_are_decoded_as_attributes():
     html = (
         '<a name=x><a data-href="no" HREF=" /a?b=1&amp;c=2&copy=3 " href="second">'
-        "<a href><a title='href=no' href=/bare&#64;><link href='/style'>"
+        "<a href><a title='href=no' href=/bare&#64;><link href='/style'><a href='/cut>"
     )
     assert Page(html).hrefs() == ["/a?b=1&c=2&copy=3", "", "/bare@"]
 

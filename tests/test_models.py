@@ -114,6 +114,7 @@ def test_match_scores_recover_planted_duplicates(spark, tmp_path, as_if_large):
     pairs = rows_of(duplicate_match_scores(spark, write_tables(tmp_path, listings=rows)))
     planted = {(url[:-1] + "0", url) for url in grouped(rows, "profile_url") if url.endswith("/1")}
     matched = {(p["profile_a"], p["profile_b"]) for p in pairs if p["is_same_business"]}
+    assert planted <= grouped(pairs, "profile_a", "profile_b").keys()
     assert len(matched & planted) >= 0.95 * max(len(planted), len(matched))
     assert all(0 <= pair["match_probability"] <= 1 for pair in pairs)
     assert any("p-1" in (pair["profile_a"], pair["profile_b"]) for pair in pairs)
