@@ -1,11 +1,15 @@
 """Stored tables that take in one batch at a time: pages, current listings and the report."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.fields import FIELDS, PROFILE_KEY
+from mainstreet.fields import FIELDS
+from mainstreet.functions.times import instant, utc_week
 from mainstreet.operators import businesses, cleanup, pages
-from mainstreet.runtime import concurrently, materialize, task_count
+from mainstreet.runtime import concurrently, materialize
 from mainstreet.sources.commits import MergeTable, SnapshotTable
 from mainstreet.sources.tables import SCHEMAS
 
@@ -38,7 +42,8 @@ class ListingStore:
     """The newest usable record of every state and profile, and the unusable listings."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = SnapshotTable(spark, f"{folder}/current_listings", "state")
+        merge = businesses.merge_current_records
+        self.current = MergeTable(spark, f"{folder}/current_listings", merge, ["state"])
         self.unusable = MergeTable(spark, f"{folder}/unusable_listings")
         no_listings = spark.createDataFrame([], SCHEMAS["listings"])
         self.current.create(businesses.as_current_records(no_listings).schema)
@@ -46,23 +51,38 @@ class ListingStore:
     def read(self) -> DataFrame:
         return self.current.read()
 
-    def merge(self, listings: DataFrame, batch: str) -> None:
-        """Merge a named batch, once. Only the states that it has records for are rewritten."""
+    def merge(self, listings: DataFrame) -> None:
+        """Merge ``listings`` as one batch per UTC week of ``loaded_at``, oldest first.
+
+        A batch is named by its week and its last moment, and only listings loaded after that
+        count the next time. So a replay adds nothing, and a week merged early can be completed.
+        """
+        weeks = listings.groupBy(utc_week("loaded_at")).agg(F.unix_micros(F.max("loaded_at")))
+        for monday, last_moment in sorted(weeks.collect()):
+            add = partial(_add_week, listings, str(monday), last_moment)
+            concurrently(
+                listings.sparkSession,
+                partial(add, self.current, _newest_records),
+                partial(add, self.unusable, lambda rows: rows.where(~cleanup.is_usable())),
+            )
+
 
-        def update_current() -> None:
-            new = businesses.as_current_records(listings)
-            stored = self.current.read_partitions_of(new)
-            # With at most two rows per key left, one range shuffle serves the merge and also
-            # keeps each state in few files.
-            both = stored.unionByName(businesses.merge_current_records(new))
-            both = both.repartitionByRange(task_count(both), *PROFILE_KEY)
-            self.current.replace_partitions(businesses.merge_current_records(both), batch)
+def _newest_records(listings: DataFrame) -> DataFrame:
+    return businesses.merge_current_records(businesses.as_current_records(listings))
 
-        def set_aside() -> None:
-            self.unusable.add(listings.where(~cleanup.is_usable()), batch)
 
-        if not (self.current.log.has(batch) and self.unusable.log.has(batch)):
-            concurrently(listings.sparkSession, update_current, set_aside)
+def _add_week(
+    listings: DataFrame,
+    monday: str,
+    last_moment: int,
+    table: MergeTable,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> None:
+    merged_until = (batch.partition("_") for batch in table.log.batches())
+    after = [int(moment) + 1 for week, _, moment in merged_until if week == monday]
+    start = F.timestamp_micros(F.lit(max(after))) if after else instant(monday)
+    new = listings.where(F.col("loaded_at").between(start, F.timestamp_micros(F.lit(last_moment))))
+    table.add(prepare(new), f"{monday}_{last_moment}")
 
 
 class ReportStore:

@@ -1,11 +1,9 @@
 """Jobs that keep stored tables current from one harvest to the next."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.functions.times import instant, utc_week
+from mainstreet.functions.times import instant
 from mainstreet.operators import businesses, zip_codes
 from mainstreet.operators.stores import ListingStore, PageStore, ReportStore
 from mainstreet.plans.defaults import LATEST_WEEK, ZIP_ROOT
@@ -40,16 +38,10 @@ def listing_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
     """Merge each week's loaded listings into the newest good record per state and profile.
 
     The table is ``<output>/current_listings``, and unusable rows go to
-    ``<output>/unusable_listings``. A week that is already merged is skipped, so run this on
-    whole weeks.
+    ``<output>/unusable_listings``. A rerun merges only what has been loaded since.
     """
-    listings = load(spark, data_dir, "listings")
     store = ListingStore(spark, output_folder(spark, output))
-    week = utc_week("loaded_at")
-    for (monday,) in sorted(listings.select(week).distinct().collect()):
-        start, end = (instant(str(monday + timedelta(days))) for days in (0, 7))
-        loaded = listings.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        store.merge(loaded, f"week-{monday}")
+    store.merge(load(spark, data_dir, "listings"))
     return store.read()
 
 

@@ -26,7 +26,7 @@ class Commit(NamedTuple):
 
     paths: list[str]
     schema: dict | None = None
-    batches: Sequence[int] = ()
+    sizes: Sequence[int] = ()
 
 
 class CommitLog:
@@ -41,8 +41,11 @@ class CommitLog:
         with storage.open_file(f"{self.folder}/_commits/{names[-1]}") as record:
             return Commit(**json.load(record))
 
+    def batches(self) -> list[str]:
+        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._names()]
+
     def has(self, batch: str) -> bool:
-        return f"{quote(batch, '')}.json" in {name.partition("-")[2] for name in self._names()}
+        return batch in self.batches()
 
     def count(self) -> int:
         return len(self._names())
@@ -68,6 +71,8 @@ class CommitLog:
 
 
 class _Table:
+    """What both sorts of table share. Partition columns are text and never null."""
+
     def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str]):
         self.log = CommitLog(spark, folder)
         self._spark = spark
@@ -91,17 +96,19 @@ class _Table:
             raise FileNotFoundError(f"nothing is committed in {self.log.folder}")
         schema = StructType.fromJson(self.log.head().schema).add(VERSION, "string")
         reader = self._spark.read.schema(schema).option("basePath", self.log.folder)
-        return reader.parquet(*(f"{self.log.folder}/{path}" for path in paths)).select(schema.names)
+        rows = reader.parquet(*(f"{self.log.folder}/{path}" for path in paths))
+        # Spark reads the partition of an empty text back as null.
+        return rows.select(schema.names).fillna("", list(self._partition_by))
 
 
 class SnapshotTable(_Table):
-    """A table divided by a non-null text column. A batch rewrites the partitions it touches."""
+    """A table divided by one column, in which a batch rewrites the partitions that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str):
         super().__init__(spark, folder, [partition_by])
 
     def read(self) -> DataFrame:
-        return self._scan(self.log.head().paths).drop(VERSION).fillna("", self._partition_by)
+        return self._scan(self.log.head().paths).drop(VERSION)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored partitions that ``rows`` fall into; the others are not opened."""
@@ -167,13 +174,19 @@ class MergeTable(_Table):
     def add(self, rows: DataFrame, batch: str) -> None:
         if self.log.has(batch):
             return
-        paths, _, batches = self.log.head()
+        paths, _, sizes = self.log.head()
         newest = slice(-self.FAN_IN, None)
-        while len(batches) >= self.FAN_IN and len(set(batches[newest])) == 1:
+        while len(sizes) >= self.FAN_IN and len(set(sizes[newest])) == 1:
             paths[newest] = [self._write(self._merged(self._scan(paths[newest])))]
-            batches[newest] = [sum(batches[newest])]
-        added = Commit([*paths, self._write(rows)], rows.schema.jsonValue(), [*batches, 1])
+            sizes[newest] = [sum(sizes[newest])]
+        added = Commit([*paths, self._write(rows)], rows.schema.jsonValue(), [*sizes, 1])
         self.log.commit(batch, added)
 
+    def _write(self, rows: DataFrame) -> str:
+        if self._partition_by:
+            # Few files per partition, and a large partition still gets many tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
+        return super()._write(rows)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*rows.drop(VERSION).columns)

@@ -26,7 +26,7 @@ def clean_records(files: DataFrame, city_folder: str, places: DataFrame, folder:
         records = to_records(new_files, city_folder).persist()
         try:
             quarantine.add(malformed(records), batch)
-            cleaned.add(located(to_listings(records), places).hint("rebalance", "state"), batch)
+            cleaned.add(located(to_listings(records), places), batch)
         finally:
             records.unpersist()
 

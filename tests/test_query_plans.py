@@ -5,7 +5,7 @@ import re
 import pytest
 
 from mainstreet.operators import cleanup, websites
-from mainstreet.operators.stores import PageStore
+from mainstreet.operators.stores import ListingStore, PageStore
 from mainstreet.plans import extraction, quality
 from mainstreet.runtime import session_settings
 from mainstreet.sources.tables import load
@@ -57,6 +57,12 @@ def test_audits_read_only_their_columns_and_match_each_zip_once(spark, small_dir
     assert sum("regexp" in line for line in plan.splitlines()) <= 2
 
 
+def test_one_state_of_the_listing_store_is_read_alone(spark, small_dir, tmp_path):
+    store = ListingStore(spark, str(tmp_path))
+    store.merge(load(spark, small_dir, "listings"))
+    assert re.search(r"PartitionFilters: \[[^]]*nj", final_plan(store.read().where("state = 'nj'")))
+
+
 def test_the_page_store_is_listed_without_reading_html(spark, small_dir, tmp_path):
     store = PageStore(spark, str(tmp_path))
     store.merge(load(spark, small_dir, "website_pages"))

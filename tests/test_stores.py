@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from mainstreet.operators.stores import PageStore, ReportStore
+from mainstreet.operators.stores import ListingStore, PageStore, ReportStore
 from mainstreet.plans import stated_in_sql
 from mainstreet.plans.upkeep import listing_upsert, zip_dimension_merge
-from mainstreet.sources.commits import MergeTable, SnapshotTable
+from mainstreet.sources.commits import MergeTable
 from mainstreet.streaming.live import latest_batch_wins
 from tests.helpers import (
     assert_same_rows,
@@ -36,7 +36,7 @@ def test_combining_batches_keeps_a_table_the_same(spark, tmp_path, monkeypatch):
     assert tuples_of(merged.read()) == sorted(dict(added).items())
     assert tuples_of(plain.read()) == sorted(added)
     assert tuples_of(merged.last_batch()) == rows
-    assert merged.log.head().batches == [4, 2, 1]
+    assert merged.log.head().sizes == [4, 2, 1]
     assert folders[6][0] == folders[4][0] and len(merged.log.superseded()) == 8
 
 
@@ -68,13 +68,16 @@ def test_listing_upsert_continues_after_the_last_finished_week(spark, tmp_path):
     data = write_tables(tmp_path / "in", listings=rows)
     with stopped_before_commit("current_listings", after=1):
         listing_upsert(spark, data, output=str(tmp_path))
-    stored = SnapshotTable(spark, str(tmp_path / "current_listings"), "state")
+    stored = ListingStore(spark, str(tmp_path))
     assert tuples_of(stored.read(), "listing_id", "harvests") == [(1, 1)]
     for _ in range(2):
         result = listing_upsert(spark, data, output=str(tmp_path))
         assert tuples_of(result, "listing_id", "first_harvested_at", "harvests") == [(1, at(1), 2)]
-    unusable = MergeTable(spark, str(tmp_path / "unusable_listings"))
-    assert tuples_of(unusable.read(), "listing_id") == [(2,)]
+
+    rows.append(harvested(4, 1, 7) | {"loaded_at": at(200)})
+    listing_upsert(spark, write_tables(tmp_path / "later", listings=rows), output=str(tmp_path))
+    assert tuples_of(stored.read(), "listing_id", "harvests") == [(4, 3)]
+    assert tuples_of(stored.unusable.read(), "listing_id") == [(2,)]
 
 
 def test_a_refreshed_report_equals_one_built_at_once(spark, small_dir, tmp_path):
