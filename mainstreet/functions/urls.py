@@ -23,6 +23,7 @@ def encode_spaces(text: Column | str) -> Column:
 
 def path_under(url: Column, root: str) -> Column:
     """What follows ``root`` in a URL; null if the URL leads elsewhere."""
+    root = _with_slash(root)
     return F.when(url.startswith(root), F.substr(url, F.lit(len(root) + 1)))
 
 
@@ -44,11 +45,11 @@ def where_param(city: Column | str, state: Column | str) -> Column:
 
 def search_url(site_root: str, industry: Column | str, where: Column | str) -> Column:
     term = encode_spaces(trimmed(industry))
-    return F.concat(F.lit(site_root + "results?term="), term, F.lit("&where="), where)
+    return F.concat(F.lit(_with_slash(site_root) + "results?term="), term, F.lit("&where="), where)
 
 
 def zip_page_url(zip_root: str, state_name: Column | str) -> Column:
-    return F.concat(F.lit(zip_root), encode_spaces(state_name), F.lit("/"))
+    return F.concat(F.lit(_with_slash(zip_root)), encode_spaces(state_name), F.lit("/"))
 
 
 def city_slug(city: Column | str) -> Column:
@@ -62,3 +63,7 @@ def city_file_name(search_city: Column | str, state: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
+
+
+def _with_slash(root: str) -> str:
+    return root.removesuffix("/") + "/"

@@ -127,7 +127,7 @@ def email_sightings(fetches: DataFrame) -> DataFrame:
         with_html(fetches)
         .withColumn("host", host(landing_url()))
         .where(F.col("host").isNotNull())
-        .select("host", F.explode(_emails()).alias("email"), "fetched_at")
+        .select("host", F.explode(F.array_distinct(_emails())).alias("email"), "fetched_at")
     )
 
 

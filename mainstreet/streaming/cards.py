@@ -30,7 +30,8 @@ def visited_set(cards: DataFrame, folder: str) -> LiveTable:
     def earliest(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, PROFILE_KEY, ["first_seen_at", "card_id"])
 
-    return LiveTable(sighted, folder, MergeTable(cards.sparkSession, f"{folder}/visited", earliest))
+    table = MergeTable(cards.sparkSession, f"{folder}/visited", earliest)
+    return LiveTable(sighted, folder, table, condense=earliest)
 
 
 def search_sessions(
@@ -61,7 +62,7 @@ def search_sessions(
     def rebuild(changed: DataFrame, batch: str) -> None:
         sessions.add(_join_slots(slots.read(among=changed.select(*CITY_KEY)), gap_minutes), batch)
 
-    return LiveTable(slot_counts, folder, slots, sessions, rebuild)
+    return LiveTable(slot_counts, folder, slots, derive=rebuild, result=sessions)
 
 
 def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
@@ -116,7 +117,7 @@ def card_fetch_matches(
             matches.add(_next_fetch(nearby, reach), batch)
 
     both = seen.unionByName(fetched, allowMissingColumns=True)
-    return LiveTable(both, folder, events, matches, rematch)
+    return LiveTable(both, folder, events, derive=rematch, result=matches)
 
 
 def _next_fetch(events: DataFrame, reach: int) -> DataFrame:

@@ -29,7 +29,8 @@ def profile_records(
     def newest(rows: DataFrame) -> DataFrame:
         return last_per_key(rows, ["profile_url"], FETCH_ORDER)
 
-    return LiveTable(records, folder, MergeTable(fetches.sparkSession, f"{folder}/records", newest))
+    table = MergeTable(fetches.sparkSession, f"{folder}/records", newest)
+    return LiveTable(records, folder, table, condense=newest)
 
 
 def website_emails(fetches: DataFrame, folder: str) -> LiveTable:
@@ -46,7 +47,7 @@ def website_emails(fetches: DataFrame, folder: str) -> LiveTable:
         )
 
     table = MergeTable(fetches.sparkSession, f"{folder}/emails", widest_span)
-    return LiveTable(sightings, folder, table)
+    return LiveTable(sightings, folder, table, condense=widest_span)
 
 
 def hourly_health(fetches: DataFrame, folder: str, max_delay: str | None = None) -> LiveTable:

@@ -30,7 +30,8 @@ def clean_records(files: DataFrame, city_folder: str, places: DataFrame, folder:
         finally:
             records.unpersist()
 
-    return LiveTable(files, folder, MergeTable(spark, f"{folder}/files"), cleaned, clean)
+    archive = MergeTable(spark, f"{folder}/files")
+    return LiveTable(files, folder, archive, derive=clean, result=cleaned)
 
 
 def shared_addresses(listings: DataFrame, folder: str) -> LiveTable:
@@ -44,7 +45,9 @@ def shared_addresses(listings: DataFrame, folder: str) -> LiveTable:
     def update_alerts(new: DataFrame, batch: str) -> None:
         alerts.add(_alerts(occupants.read(among=new.select(*_ADDRESS))), batch)
 
-    return LiveTable(arrivals, folder, occupants, alerts, update_alerts)
+    return LiveTable(
+        arrivals, folder, occupants, condense=_first_arrivals, derive=update_alerts, result=alerts
+    )
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A stream that keeps a table current, exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,18 +38,21 @@ def latest_batch_wins(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass
 class LiveTable:
-    """Commits each micro-batch of ``stream`` to ``sink``, then lets ``derive`` act on it.
+    """Commits each micro-batch of ``stream`` to ``sink``, with its checkpoint under ``folder``.
 
-    ``derive`` gets the committed rows and the batch's name, and updates further tables under that
-    name. A batch that is run again after a stop finds its name in the tables it already reached
-    and completes the others. ``result`` is the table that users read.
+    ``condense`` reduces a batch, without changing its columns, before it is stored. ``derive``
+    then gets the stored rows and the batch's name, and updates further tables under that name;
+    ``result`` is the one that users read. A batch that is run again after a stop finds its name
+    in the tables it already reached, and completes the others.
     """
 
     stream: DataFrame
     folder: str
     sink: MergeTable
-    result: MergeTable | None = None
+    _: KW_ONLY
+    condense: Callable[[DataFrame], DataFrame] | None = None
     derive: Callable[[DataFrame, str], None] | None = None
+    result: MergeTable | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Run with the given trigger, such as ``processingTime="1 minute"``, until stopped."""
@@ -70,6 +73,6 @@ class LiveTable:
         if self.sink.log.has(batch):
             # Spark's own state advances only if the batch is computed, even when it is stored.
             run_for_effect(rows)
-        self.sink.add(rows, batch)
+        self.sink.add(self.condense(rows) if self.condense else rows, batch)
         if self.derive:
             self.derive(self.sink.last_batch(), batch)

@@ -102,7 +102,7 @@ def test_a_city_path_becomes_a_search_place_and_a_file_name(spark):
 
 def test_search_urls_encode_only_spaces(spark):
     expected = {"\tFood & Drink ": "root/results?term=Food%20&%20Drink&where=x"}
-    check(spark, lambda term: urls.search_url("root/", term, F.lit("x")), expected)
+    check(spark, lambda term: urls.search_url("root", term, F.lit("x")), expected)
 
 
 def test_weeks_start_on_monday_in_utc(spark):
