@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mainstreet.functions.text import categories
 from mainstreet.operators.cleanup import usable
-from mainstreet.runtime import computed_once, spread
+from mainstreet.runtime import computed_once, materialize, spread
 
 _WORD_BUCKETS = 1 << 13
 _STEPS = 10
@@ -29,19 +29,25 @@ def _with_words(sets: DataFrame) -> DataFrame:
 def train(sets: DataFrame, max_segments: int) -> PipelineModel:
     """Cluster ``category_sets`` by the angle between their words, with rare words weighing most.
 
-    So "Brake Supply" lies near "Brake Specialists", and far from "Soup Specialists".
+    So "Brake Supply" lies near "Brake Specialists", and far from "Soup Specialists". Each distinct
+    set is one point, weighted by its listings.
     """
+    points = materialize(_with_words(sets.groupBy("categories").count()).select("words", "count"))
     hashing = HashingTF(inputCol="words", outputCol="seen", numFeatures=_WORD_BUCKETS, binary=True)
-    words = _with_words(sets).select("words")
     # One row without words keeps every weight above zero, which the cosine distance needs.
     no_words = sets.sparkSession.range(1, numPartitions=1).select(F.array())
     weighting = IDF(inputCol="seen", outputCol="features").fit(
-        hashing.transform(words.union(no_words))
+        hashing.transform(points.select("words").union(no_words))
     )
     clustering = KMeans(
-        k=max_segments, distanceMeasure="cosine", maxIter=_STEPS, seed=1, predictionCol="segment"
+        k=max_segments,
+        distanceMeasure="cosine",
+        weightCol="count",
+        maxIter=_STEPS,
+        seed=1,
+        predictionCol="segment",
     )
-    return Pipeline(stages=[hashing, weighting, clustering]).fit(words)
+    return Pipeline(stages=[hashing, weighting, clustering]).fit(points)
 
 
 def assign(model: PipelineModel, sets: DataFrame) -> DataFrame:

@@ -27,6 +27,13 @@ HEADER_POS = -1
 PIECE_BYTES = 32 << 20
 ROWS_PER_FILE = 50_000
 
+# On a mounted disk Hadoop puts a checksum file beside each file. That doubles the files to make,
+# and a city file that someone corrects by hand can then no longer be read.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def name_parts(file_name: Column) -> Column:
     """The ``search_city`` and ``state`` of a name like ``los_angeles_ca.csv``, else null."""
@@ -204,6 +211,7 @@ def write_csv(
         .select(*partition_by, *written)
         .write.partitionBy(*partition_by)
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
+        .options(**_WITHOUT_CHECKSUM_FILES)
         .csv(
             folder,
             mode="overwrite",

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mainstreet import arrow, storage
 from mainstreet.functions import urls
 from mainstreet.functions.text import replaced
-from mainstreet.runtime import materialize, run_for_effect, spread, task_count
+from mainstreet.runtime import materialize, run_for_effect, task_count
 from mainstreet.sources import xlsx
 from mainstreet.sources.commits import Commit, CommitLog
 from mainstreet.sources.files import list_files, read_files
@@ -67,7 +67,9 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
         rows = (row for book in arrow.to_rows(batches) for row in data_rows(*book))
         return arrow.to_batches(rows, schema)
 
-    books = spread(files.select("file_path", "content"), "file_path")
+    # Spark packs the largest files into the same scan task. Reading one costs far more than
+    # moving it, so they are dealt out anew.
+    books = files.select("file_path", "content").repartition(task_count(files))
     return books.mapInArrow(read_sheets, from_arrow_schema(schema))
 
 

@@ -82,6 +82,13 @@ def test_rewriting_a_city_leaves_the_others_untouched(spark, tmp_path):
     assert names == [("other", "Shop 2"), ("sampleton", "Shop 3")]
 
 
+def test_a_written_file_can_be_corrected_by_hand(spark, tmp_path):
+    city_files.write_city_files(frame(spark, "listings", [listing(1)]), str(tmp_path), ["row_pos"])
+    (file,) = tmp_path.rglob("part-*.csv")
+    file.write_text(file.read_text().replace("Shop 1", "Shop One"))
+    assert tuples_of(read_back(spark, tmp_path), "business_name") == [("Shop One",)]
+
+
 def test_extra_fields_get_columns_and_none_is_lost(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("mainstreet.operators.ragged.MAX_COLUMNS", 4)
     extras = {"": "1", "Industry": "2", "a.b c": "3", "teaser": "4", "zebra": "5"}
