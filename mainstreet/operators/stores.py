@@ -89,7 +89,7 @@ class ReportStore:
     """A state report that later listings can be added to."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(spark, folder, "state")
+        self.table = SnapshotTable(spark, folder, ["state"])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -125,5 +125,4 @@ class ReportStore:
 
     def _write(self, rows: DataFrame, covers: DataFrame | None = None) -> None:
         report = cleanup.flag_shared_addresses(rows, ["listing_id"])
-        in_order = report.sortWithinPartitions("state", "address")
-        self.table.replace_partitions(in_order, f"listings-{self.table.log.count()}", covers)
+        self.table.replace_partitions(report.sortWithinPartitions("state", "address"), covers)

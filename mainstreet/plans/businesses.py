@@ -7,7 +7,8 @@ from mainstreet.models import matching
 from mainstreet.operators import businesses, cleanup, similarity, websites
 from mainstreet.runtime import materialize, output_folder
 from mainstreet.sources.city_files import write_csv
-from mainstreet.sources.tables import load, save
+from mainstreet.sources.commits import save
+from mainstreet.sources.tables import load
 
 __all__ = [
     "business_clusters",

@@ -11,8 +11,9 @@ from mainstreet.functions import urls
 from mainstreet.operators import file_audit
 from mainstreet.runtime import materialize, output_folder, scratch_folder
 from mainstreet.sources import city_files, dimensions
+from mainstreet.sources.commits import save
 from mainstreet.sources.files import list_files, unpack
-from mainstreet.sources.tables import load, save
+from mainstreet.sources.tables import load
 
 __all__ = [
     "city_file_inventory",

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainstreet.operators import sightings, sketches
 from mainstreet.runtime import output_folder
-from mainstreet.sources.tables import load, save, save_partitions
+from mainstreet.sources.commits import SnapshotTable, save
+from mainstreet.sources.tables import load
 
 __all__ = [
     "first_sightings",
@@ -54,9 +55,9 @@ def approx_profile_reach(
     The estimates are merged from the daily sketches in ``<output>/reach_sketches``. A run
     replaces the days that it has cards for, so older cards need not be kept.
     """
-    daily = sketches.daily_reach(load(spark, data_dir, "search_cards"))
-    path = f"{output_folder(spark, output)}/reach_sketches"
-    return sketches.reach(save_partitions(daily, path, "day"))
+    table = SnapshotTable(spark, f"{output_folder(spark, output)}/reach_sketches", ["day"])
+    table.replace_partitions(sketches.daily_reach(load(spark, data_dir, "search_cards")))
+    return sketches.reach(table.read())
 
 
 def approx_fetch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

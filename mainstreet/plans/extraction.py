@@ -8,7 +8,8 @@ from mainstreet.operators import directory, websites, zip_codes
 from mainstreet.plans.defaults import ZIP_ROOT
 from mainstreet.runtime import output_folder
 from mainstreet.sources import dimensions
-from mainstreet.sources.tables import load, save
+from mainstreet.sources.commits import save
+from mainstreet.sources.tables import load
 
 __all__ = [
     "city_links",

@@ -15,8 +15,9 @@ from mainstreet.plans.planning import keyword_search_plan, plan_searches
 from mainstreet.runtime import materialize, output_folder
 from mainstreet.sources import dimensions
 from mainstreet.sources.city_files import write_csv
+from mainstreet.sources.commits import save
 from mainstreet.sources.harvest_folder import HarvestFolder
-from mainstreet.sources.tables import load, save
+from mainstreet.sources.tables import load
 
 __all__ = [
     "directory_harvest",

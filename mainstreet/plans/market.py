@@ -1,16 +1,17 @@
 """Jobs on where the businesses are and what they do."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.functions.times import instant
 from mainstreet.models import industry, segments
+from mainstreet.models.store import ModelStore
 from mainstreet.operators import cleanup, market
 from mainstreet.plans.defaults import LATEST_WEEK
 from mainstreet.runtime import materialize, output_folder
 from mainstreet.sources import dimensions
-from mainstreet.sources.tables import load, save
+from mainstreet.sources.commits import save
+from mainstreet.sources.tables import load
 
 __all__ = [
     "county_industry_rollup",
@@ -66,9 +67,9 @@ def industry_classifier(
     is_earlier = F.col("harvested_at") < instant(cutoff)
     if labelled.where(is_earlier).isEmpty():
         raise ValueError(f"there are no labelled listings before {cutoff} to learn from")
-    industry.train(labelled.where(is_earlier)).write().overwrite().save(f"{folder}/industry_model")
-    model = PipelineModel.load(f"{folder}/industry_model")
-    scored = materialize(industry.score(model, labelled.where(~is_earlier)))
+    store = ModelStore(spark, f"{folder}/industry_model")
+    store.save(industry.train(labelled.where(is_earlier)))
+    scored = materialize(industry.score(store.load(), labelled.where(~is_earlier)))
     save(industry.agreement(scored), f"{folder}/industry_agreement")
     return scored
 
@@ -86,7 +87,7 @@ def business_segments(
     if listings.isEmpty():
         return spark.createDataFrame([], "listing_id bigint, category_count int, segment int")
     model = segments.train(listings, max_segments)
-    model.write().overwrite().save(f"{folder}/segment_model")
+    ModelStore(spark, f"{folder}/segment_model").save(model)
     assigned = materialize(segments.assign(model, listings))
     save(segments.summary(assigned), f"{folder}/segment_summary")
     return assigned.select("listing_id", F.size("categories").alias("category_count"), "segment")

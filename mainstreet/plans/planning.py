@@ -10,8 +10,9 @@ from mainstreet.operators.directory import Directory
 from mainstreet.plans.defaults import COUNTRY, SITE_ROOT
 from mainstreet.runtime import concurrently, materialize, output_folder, scratch_folder
 from mainstreet.sources import dimensions
+from mainstreet.sources.commits import save
 from mainstreet.sources.files import unpack
-from mainstreet.sources.tables import load, save
+from mainstreet.sources.tables import load
 from mainstreet.sources.workbooks import read_keyword_workbooks
 
 __all__ = [

@@ -13,8 +13,9 @@ from mainstreet.plans.defaults import COUNTRY, REPORT_STATES, SITE_ROOT, ZIP_ROO
 from mainstreet.plans.harvests import directory_harvest
 from mainstreet.runtime import concurrently, materialize, output_folder
 from mainstreet.sources import city_files, dimensions
+from mainstreet.sources.commits import save
 from mainstreet.sources.harvest_folder import HarvestFolder
-from mainstreet.sources.tables import load, save
+from mainstreet.sources.tables import load
 from mainstreet.sources.workbooks import MAX_SHEET_ROWS, StateWorkbooks
 
 __all__ = [

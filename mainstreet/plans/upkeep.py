@@ -9,7 +9,8 @@ from mainstreet.operators.stores import ListingStore, PageStore, ReportStore
 from mainstreet.plans.defaults import LATEST_WEEK, ZIP_ROOT
 from mainstreet.runtime import materialize, output_folder
 from mainstreet.sources import dimensions
-from mainstreet.sources.tables import load, save
+from mainstreet.sources.commits import save
+from mainstreet.sources.tables import load
 from mainstreet.streaming.replay import in_batches
 
 __all__ = [

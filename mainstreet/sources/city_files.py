@@ -17,7 +17,7 @@ from mainstreet.functions.text import null_if_empty, replaced
 from mainstreet.operators.ragged import map_as_columns
 from mainstreet.runtime import materialize, task_count
 from mainstreet.sources.csv_pieces import read_in_pieces
-from mainstreet.sources.files import read_files
+from mainstreet.sources.files import WITHOUT_CHECKSUM_FILES, read_files
 from mainstreet.storage import EMPTY_PARTITION
 
 # A city without rows is saved as a bare line end.
@@ -27,13 +27,6 @@ HEADER_POS = -1
 PIECE_BYTES = 32 << 20
 ROWS_PER_FILE = 50_000
 
-# On a mounted disk Hadoop puts a checksum file beside each file. That doubles the files to make,
-# and a city file that someone corrects by hand can then no longer be read.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
 
 def name_parts(file_name: Column) -> Column:
     """The ``search_city`` and ``state`` of a name like ``los_angeles_ca.csv``, else null."""
@@ -78,8 +71,8 @@ def watch_city_files(spark: SparkSession, folder: str, states: Sequence[str]) ->
 def _city_texts(
     spark: SparkSession, folder: str, states: Sequence[str] | None, watch: bool
 ) -> DataFrame:
-    names = ["part-*", *(f"*_{state}" for state in (["*"] if states is None else states))]
-    files = read_files(spark, folder, "{" + ",".join(names) + "}.csv", watch)
+    names = ["*.csv"] if states is None else ["part-*.csv", *(f"*_{code}.csv" for code in states)]
+    files = read_files(spark, folder, names, watch)
     path = F.col("file_path")
     city = F.when(path.contains("/"), _folder_parts(path)).otherwise(name_parts(path))
     wanted = city.isNotNull() if states is None else city["state"].isin(*states)
@@ -211,7 +204,7 @@ def write_csv(
         .select(*partition_by, *written)
         .write.partitionBy(*partition_by)
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
-        .options(**_WITHOUT_CHECKSUM_FILES)
+        .options(**WITHOUT_CHECKSUM_FILES)
         .csv(
             folder,
             mode="overwrite",

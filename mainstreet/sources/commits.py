@@ -1,8 +1,7 @@
 """Parquet tables that change batch by batch and stay readable if a job stops halfway.
 
 A batch is written to a folder of its own, and then one small commit record makes it part of the
-table. Nothing is changed in place or deleted, and a batch whose name is already committed is
-skipped. A table has one writer at a time.
+table. Nothing is changed in place or deleted. A table has one writer at a time.
 """
 
 import json
@@ -71,9 +70,9 @@ class CommitLog:
 
 
 class _Table:
-    """What both sorts of table share. Partition columns are text and never null."""
+    """What both sorts of table share. Partition columns are never null."""
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
         self.log = CommitLog(spark, folder)
         self._spark = spark
         self._partition_by = partition_by
@@ -102,10 +101,7 @@ class _Table:
 
 
 class SnapshotTable(_Table):
-    """A table divided by one column, in which a batch rewrites the partitions that it touches."""
-
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str):
-        super().__init__(spark, folder, [partition_by])
+    """A table that a batch supersedes, either whole or in the partitions of one column."""
 
     def read(self) -> DataFrame:
         return self._scan(self.log.head().paths).drop(VERSION)
@@ -114,12 +110,11 @@ class SnapshotTable(_Table):
         """The stored partitions that ``rows`` fall into; the others are not opened."""
         return self.read().where(F.col(*self._partition_by).isin(self._partitions_of(rows)))
 
-    def replace_partitions(
-        self, rows: DataFrame, batch: str, covers: DataFrame | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame) -> None:
+        self.log.commit("replace", Commit([self._write(rows)], rows.schema.jsonValue()))
+
+    def replace_partitions(self, rows: DataFrame, covers: DataFrame | None = None) -> None:
         """Replace the partitions of ``rows``, and empty the other partitions of ``covers``."""
-        if self.log.has(batch):
-            return
         version = self._write(rows)
         written = storage.entries(f"{self.log.folder}/{version}")
         fresh = sorted(f"{version}/{entry.base_name}" for entry in written if not entry.is_file)
@@ -128,12 +123,19 @@ class SnapshotTable(_Table):
         if earlier and covers is not None:
             replaced.update(self._partitions_of(covers))
         kept = [path for path in earlier if _partition_value(path) not in replaced]
-        self.log.commit(batch, Commit(kept + fresh, rows.schema.jsonValue()))
+        self.log.commit("replace", Commit(kept + fresh, rows.schema.jsonValue()))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [value for (value,) in rows.select(*self._partition_by).distinct().collect()]
 
 
+def save(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Make ``rows`` the whole ``SnapshotTable`` in ``folder``, and return the written table."""
+    table = SnapshotTable(rows.sparkSession, folder, partition_by)
+    table.replace(rows)
+    return table.read()
+
+
 def _partition_value(path: str) -> str:
     return unquote(path.rpartition("=")[2].removeprefix(storage.EMPTY_PARTITION))
 
@@ -172,6 +174,7 @@ class MergeTable(_Table):
         return self._scan(self.log.head().paths[-1:]).drop(VERSION)
 
     def add(self, rows: DataFrame, batch: str) -> None:
+        """Commit ``rows``, unless a batch of this name is already in the table."""
         if self.log.has(batch):
             return
         paths, _, sizes = self.log.head()

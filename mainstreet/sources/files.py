@@ -1,36 +1,82 @@
 """Folders of whole files as DataFrames, and archive tables as folders."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet import arrow, storage
 from mainstreet.runtime import run_for_effect, spread
 
+# A file stream ignores files older than its `maxFileAge`, which is a week unless set.
+FOREVER = "36500d"
+
+# On a mounted disk Hadoop keeps a checksum file beside each file. That doubles the files to make,
+# and makes a file unreadable once it is corrected by hand or if its name has a colon.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_files(spark: SparkSession, folder: str, glob: str = "*", watch: bool = False) -> DataFrame:
+def read_files(
+    spark: SparkSession, folder: str, names: Sequence[str] = ("*",), watch: bool = False
+) -> DataFrame:
     """``file_path`` (relative), ``size_bytes`` and ``content`` of the files below ``folder``.
 
-    Spark skips empty files and treats names that start with ``_`` or ``.`` as hidden. With
-    ``watch`` the result is a stream that takes each file once, however old it is.
+    Only non-empty files that match one of the patterns in ``names`` are read. With ``watch`` the
+    result is a stream that takes each file once, however old it is, and that passes over names
+    starting with ``_`` or ``.`` as files still being written.
     """
     folder = storage.qualify(spark, folder)
-    reader = spark.readStream.option("maxFileAge", "36500d") if watch else spark.read
-    files = reader.load(
+    reader = spark.readStream.option("maxFileAge", FOREVER) if watch else spark.read
+    glob = "{" + ",".join(names) + "}"
+    files = reader.options(**WITHOUT_CHECKSUM_FILES).load(
         folder, "binaryFile", _BINARY_FILES, pathGlobFilter=glob, recursiveFileLookup=True
     )
     file_system = "^[^/]*(//[^/]*)?"
     start = len(re.sub(file_system, "", folder)) + 2
-    return files.select(
+    files = files.select(
         F.substr(F.regexp_replace("path", file_system, ""), F.lit(start)).alias("file_path"),
         F.col("length").alias("size_bytes"),
         "content",
     )
+    return files if watch else _with_hidden_files(files, folder, names)
+
+
+def _with_hidden_files(files: DataFrame, folder: str, names: Sequence[str]) -> DataFrame:
+    """Add the files directly in ``folder`` that Spark skips for their first character."""
+    hidden = [
+        entry
+        for entry in storage.entries(folder)
+        if entry.size
+        and entry.base_name.startswith(("_", "."))
+        and any(fnmatchcase(entry.base_name, pattern) for pattern in names)
+    ]
+    if not hidden:
+        return files
+
+    @F.arrow_udf("binary")
+    def read_contents(paths: pa.Array) -> pa.Array:
+        opened = (storage.open_file(f"{folder}/{path}") for path in paths.to_pylist())
+        return pa.array([file.readall() for file in opened], pa.binary())
+
+    listed = files.sparkSession.createDataFrame(_describe(hidden, folder))
+    return files.union(listed.withColumn("content", read_contents("file_path")))
+
+
+def _describe(entries: Sequence[fs.FileInfo], folder: str) -> pa.Table:
+    """The paths of ``entries`` relative to ``folder``, and their sizes, null for a subfolder."""
+    start = len(storage.locate(folder)[1]) + 1
+    paths = pa.array([entry.path[start:] for entry in entries], pa.string())
+    sizes = pa.array([entry.size for entry in entries], pa.int64())
+    return pa.table({"file_path": paths, "size_bytes": sizes})
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,20 +85,16 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     Each subfolder is listed by a task of its own, and no file is opened.
     """
     folder = storage.qualify(spark, folder)
-    start = len(storage.locate(folder)[1]) + 1
-    schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
-
-    def describe(entries: list) -> pa.Table:
-        return pa.table([[e.path[start:] for e in entries], [e.size for e in entries]], schema)
 
     def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch
             for name in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-                yield from describe(storage.entries(f"{folder}/{name}", True)).to_batches()
+                below = storage.entries(f"{folder}/{name}", recursive=True)
+                yield from _describe(below, folder).to_batches()
 
     entries = storage.entries(folder)
-    top = spark.createDataFrame(describe(entries))
+    top = spark.createDataFrame(_describe(entries, folder))
     if all(entry.is_file for entry in entries):
         return top
     return top.mapInArrow(list_subfolders, top.schema).where(F.col("size_bytes").isNotNull())

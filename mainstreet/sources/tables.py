@@ -1,4 +1,4 @@
-"""The Parquet tables that jobs read from a data folder, and plain Parquet outputs."""
+"""The Parquet tables that jobs read from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,19 +38,3 @@ SCHEMAS = {
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as the whole table at ``path`` and return the written table."""
-    return _write(rows, path, partition_by, "static")
-
-
-def save_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace only the partitions that ``rows`` cover and return the whole table."""
-    return _write(rows, path, partition_by, "dynamic")
-
-
-def _write(rows: DataFrame, path: str, partition_by: tuple[str, ...], scope: str) -> DataFrame:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

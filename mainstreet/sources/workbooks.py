@@ -127,7 +127,8 @@ class StateWorkbooks:
         replaced_states = {*(covers or ()), *map(_state_of, written)}
         earlier = [] if covers is None else self._log.head().paths
         kept = [path for path in earlier if _state_of(path) not in replaced_states]
-        self._log.commit(release, Commit(kept + [f"{release}/{name}" for name in sorted(written)]))
+        fresh = [f"{release}/{name}" for name in sorted(written)]
+        self._log.commit("release", Commit(kept + fresh))
 
     def read(self, headings: dict[str, str]) -> DataFrame:
         """The current rows: ``state``, ``sheet_pos``, the ``headings`` and ``is_yellow``."""

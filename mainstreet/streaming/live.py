@@ -10,6 +10,7 @@ from mainstreet import storage
 from mainstreet.operators.skew import last_per_key
 from mainstreet.runtime import run_for_effect
 from mainstreet.sources.commits import VERSION, MergeTable
+from mainstreet.sources.files import FOREVER
 from mainstreet.sources.tables import SCHEMAS
 
 
@@ -17,7 +18,7 @@ def watch(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the schema of ``table``."""
     inbox = storage.qualify(spark, inbox)
     storage.make_folder(inbox)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d").parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", FOREVER).parquet(inbox)
 
 
 def once_each(rows: DataFrame, key: str, event_time: str, max_delay: str | None) -> DataFrame:

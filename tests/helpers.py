@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mainstreet.sources.commits import CommitLog
+from mainstreet.sources.commits import CommitLog, SnapshotTable
 from mainstreet.sources.tables import SCHEMAS
 
 
@@ -77,6 +77,10 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def saved(spark: SparkSession, folder: Path | str) -> DataFrame:
+    return SnapshotTable(spark, str(folder)).read()
+
+
 def at(hours: float = 0) -> datetime:
     """A moment some hours after the start of a Monday."""
     return datetime(2025, 3, 3, tzinfo=UTC) + timedelta(hours=hours)

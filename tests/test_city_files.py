@@ -9,7 +9,7 @@ from mainstreet.fields import FIELDS, HEADERS
 from mainstreet.plans.city_files import city_file_scan
 from mainstreet.sources import city_files
 from mainstreet.sources.files import list_files, unpack
-from tests.helpers import assert_same_rows, frame, listing, rows_of, tuples_of
+from tests.helpers import assert_same_rows, frame, listing, rows_of, saved, tuples_of
 from tests.plain_readers import csv_records, csv_rows
 
 
@@ -106,6 +106,8 @@ def test_files_with_different_headers_align_as_in_pandas(spark, tmp_path):
         "a_nj.csv": 'industry,business name,address,teaser\nRetail,NA,"1 Elm, NJ",ad\n',
         "b_nj.csv": "address,phone number,business name\r\n 2 Oak ,555,None\r\n\r\nshort\r\n",
         "c_nj.csv": "emails,address\n",
+        "_nj.csv": "address\nin a file that Spark takes for hidden\n",
+        "odd: [name]*_nj.csv": "address\n3 Ash\n",
     }
     others = {"empty_nj.csv": "\r\n", "nj_a.csv": "address\nx\n", "a_NJ.csv": "address\nx\n"}
     for name, content in (contents | others).items():
@@ -122,7 +124,7 @@ def test_malformed_records_are_quarantined_and_keep_their_number(spark, tmp_path
     (folder / "a_nj.csv").write_text('address\n1,too many\n2 Oak\n"3 cut off\n')
     rows = city_file_scan(spark, str(tmp_path), output=str(tmp_path), city_folder=str(folder))
     assert tuples_of(rows, "row_pos", "address") == [(1, "2 Oak")]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = saved(spark, tmp_path / "quarantine")
     assert tuples_of(quarantine, "file_name", "row_pos", "reason") == [
         ("a_nj.csv", 0, "too_many_fields"),
         ("a_nj.csv", 2, "unclosed_quote"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mainstreet.operators import sketches
 from mainstreet.plans import coverage, quality
 from tests.by_hand import grouped
-from tests.helpers import card, rows_of, tuples_of, write_tables
+from tests.helpers import card, rows_of, saved, tuples_of, write_tables
 
 
 def test_profile_reach(spark, data_dir, by_hand):
@@ -74,7 +74,7 @@ def test_visited_filter(spark, data_dir, by_hand, tmp_path):
     passed = tuples_of(coverage.approx_visited_filter(spark, data_dir, output=str(tmp_path)))
     assert len(passed) == len(set(passed)) and set(passed) <= pending
     assert len(pending) - len(passed) <= 0.02 * len(pending) + 3
-    stored = spark.read.parquet(str(tmp_path / "visited_filter"))
+    stored = saved(spark, tmp_path / "visited_filter")
     assert {kind for _, kind in stored.dtypes} == {"bigint"}
 
 

@@ -13,6 +13,7 @@ from tests.helpers import (
     assert_same_rows,
     fetch,
     listing,
+    saved,
     stopped_before_commit,
     tuples_of,
     write_tables,
@@ -77,7 +78,7 @@ def test_a_restarted_harvest_completes_the_missing_cities(spark, tiny_site, tmp_
     assert list(csv_rows(tmp_path / "cities")[0]) == [*HEADERS, "profile_url", "teaser"]
     finished = HarvestFolder(spark, str(tmp_path)).finished_cities.read()
     assert tuples_of(finished, "search_city") == [("alpha",), ("gamma",), ("new_beta",)]
-    assert tuples_of(spark.read.parquet(str(tmp_path / "planning_problems"))) == [
+    assert tuples_of(saved(spark, tmp_path / "planning_problems")) == [
         ("malformed_city_link", ROOT + "nj/too/deep"),
         ("unknown_state", "Atlantis"),
         ("unreadable_workbook", "bad.xlsx"),
@@ -144,7 +145,7 @@ def test_a_sample_harvest_names_its_outputs_by_state_and_city(spark, small_dir,
 
 def test_states_without_a_zip_page_are_reported(spark, tiny_site, tmp_path):
     zip_dimension(spark, tiny_site, output=str(tmp_path))
-    missing = tuples_of(spark.read.parquet(str(tmp_path / "states_without_zips")), "state")
+    missing = tuples_of(saved(spark, tmp_path / "states_without_zips"), "state")
     assert len(missing) == 56 and ("nj",) not in missing
 
 

@@ -2,15 +2,15 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from mainstreet.models import segments
+from mainstreet.models.store import ModelStore
 from mainstreet.plans import stated_in_sql
 from mainstreet.plans.businesses import duplicate_match_scores
 from mainstreet.plans.market import business_segments, industry_classifier
 from mainstreet.sources.tables import load
 from tests.by_hand import grouped
-from tests.helpers import at, listing, rows_of, run_sql, tuples_of, write_tables
+from tests.helpers import at, listing, rows_of, run_sql, saved, tuples_of, write_tables
 
 
 def test_the_classifier_agrees_with_most_held_out_listings(spark, data_root, tmp_path):
@@ -24,7 +24,7 @@ def test_the_classifier_agrees_with_most_held_out_listings(spark, data_root, tmp
         assert row["is_suspect"] == (row["industry"] != row["predicted_industry"])
     agreeing = sum(not row["is_suspect"] for row in scored)
     assert agreeing >= 0.8 * len(scored)
-    report = rows_of(spark.read.parquet(str(tmp_path / "industry_agreement")))
+    report = rows_of(saved(spark, tmp_path / "industry_agreement"))
     assert sum(row["agreeing"] for row in report) == agreeing
 
 
@@ -58,10 +58,10 @@ def test_segments_follow_industries_without_seeing_them(spark, data_root, tmp_pa
     typical = sum(max(Counter(r["industry"] for r in rows).values()) for rows in members.values())
     assert typical >= 0.5 * len(assigned)
 
-    summary = spark.read.parquet(str(tmp_path / "segment_summary"))
+    summary = saved(spark, tmp_path / "segment_summary")
     sizes = {segment: len(rows) for segment, rows in members.items()}
     assert dict(tuples_of(summary, "segment", "listings")) == sizes
-    model = PipelineModel.load(str(tmp_path / "segment_model"))
+    model = ModelStore(spark, str(tmp_path / "segment_model")).load()
     again = segments.assign(model, segments.category_sets(load(spark, data, "listings")))
     assert tuples_of(again, "listing_id", "segment") == sorted(
         (row["listing_id"], row["segment"]) for row in assigned

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mainstreet.operators.stores import ListingStore, PageStore, ReportStore
 from mainstreet.plans import stated_in_sql
 from mainstreet.plans.upkeep import listing_upsert, zip_dimension_merge
-from mainstreet.sources.commits import MergeTable
+from mainstreet.sources.commits import MergeTable, save
 from mainstreet.streaming.live import latest_batch_wins
 from tests.helpers import (
     assert_same_rows,
@@ -15,12 +15,22 @@ from tests.helpers import (
     frame,
     listing,
     run_sql,
+    saved,
     stopped_before_commit,
     tuples_of,
     write_tables,
 )
 
 
+def test_saving_again_supersedes_a_table_and_removes_nothing(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the job's")
+    save(frame(spark, "reason string, id int", [("a", 1), ("b", 2)]), str(tmp_path), "reason")
+    before = set(tmp_path.rglob("*"))
+    save(frame(spark, "reason string, id int", [("b", 3)]), str(tmp_path), "reason")
+    assert tuples_of(saved(spark, tmp_path)) == [("b", 3)]
+    assert before < set(tmp_path.rglob("*"))
+
+
 def test_combining_batches_keeps_a_table_the_same(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(MergeTable, "FAN_IN", 2)
     merged = MergeTable(spark, str(tmp_path / "merged"), latest_batch_wins(["key"]))
@@ -108,7 +118,7 @@ def test_a_failed_zip_page_never_empties_its_state(spark, tmp_path):
     for run in ("first", "second"):
         data = write_tables(tmp_path / run, zip_pages=pages, zip_places=places)
         changes = zip_dimension_merge(spark, data, output=data)
-        places = tuples_of(spark.read.parquet(f"{data}/refreshed_zip_places"))
+        places = tuples_of(saved(spark, f"{data}/refreshed_zip_places"))
         assert places == [
             ("nj", "07002", "New", "County"),
             ("ny", "07001", "Old", None),
