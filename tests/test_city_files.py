@@ -1,3 +1,5 @@
+"""Reading and writing CSV. The files, malformed ones included, are made up for the tests."""
+
 import json
 import random
 

@@ -1,3 +1,5 @@
+"""Column expressions. The addresses, phone numbers and e-mails are made up for the tests."""
+
 import random
 from datetime import UTC, date, datetime
 

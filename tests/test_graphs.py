@@ -1,3 +1,5 @@
+"""Graph searches against brute force, both inside tasks and by joins."""
+
 import random
 
 import pytest

@@ -9,6 +9,7 @@ from mainstreet.plans.extraction import zip_dimension
 from mainstreet.sources.harvest_folder import HarvestFolder
 from mainstreet.sources.workbooks import StateWorkbooks
 from tests.by_hand import HEADERS, ROOT, ByHand, grouped
+from tests.handmade_workbooks import content_of, inline, workbook
 from tests.helpers import (
     assert_same_rows,
     fetch,
@@ -19,7 +20,6 @@ from tests.helpers import (
     write_tables,
 )
 from tests.plain_readers import csv_rows, workbook_cells
-from tests.test_workbooks import content_of, inline, workbook
 
 
 @pytest.fixture(scope="module")

@@ -1,3 +1,5 @@
+"""The HTML reader. The pages, deliberately broken ones included, are made up for the tests."""
+
 import time
 
 import pytest

@@ -1,3 +1,5 @@
+"""Accuracy of the models on held-out and planted data."""
+
 import random
 from collections import Counter
 

@@ -1,3 +1,5 @@
+"""Reading business hours, from examples and from random schedules."""
+
 import random
 
 from mainstreet.operators.opening_hours import schedule

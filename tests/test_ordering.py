@@ -1,3 +1,5 @@
+"""Plain and sliced windows against sorting in Python."""
+
 import random
 from bisect import bisect_left
 from collections import Counter

@@ -1,3 +1,5 @@
+"""Tables from fetched pages. The pages and their e-mail addresses are made up for the tests."""
+
 from mainstreet.functions.pages import Selectors
 from mainstreet.operators import directory, websites
 from mainstreet.operators.directory import Directory

@@ -1,3 +1,5 @@
+"""Scratch space, safe file writing, session helpers and the command line."""
+
 from types import SimpleNamespace
 
 import pytest

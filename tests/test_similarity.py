@@ -1,3 +1,5 @@
+"""The similarity searches against comparing all pairs."""
+
 import random
 from itertools import combinations
 

@@ -1,3 +1,5 @@
+"""Salted joins and winners per key."""
+
 from collections import Counter
 
 import pytest

@@ -1,3 +1,5 @@
+"""Reading and writing XLSX. The workbooks, corrupted ones included, are made up for the tests."""
+
 import io
 import os
 import zipfile
@@ -10,33 +12,11 @@ from pyspark.sql import functions as F
 
 from mainstreet.sources import xlsx
 from mainstreet.sources.workbooks import StateWorkbooks, read_keyword_workbooks
+from tests.handmade_workbooks import content_of, inline, workbook
 from tests.helpers import frame, stopped_before_commit, tuples_of
 from tests.plain_readers import workbook_cells
 
 
-def workbook(rows: str, shared: str = "", merged: str = "") -> bytes:
-    """A workbook written by hand, whose first sheet is not the one stored as sheet1.xml."""
-    link = '<Relationship Id="{}" Type="http://x.example/{}" Target="{}"/>'
-    parts = {
-        "_rels/.rels": link.format("r1", "officeDocument", "xl/workbook.xml"),
-        "xl/_rels/workbook.xml.rels": link.format("r1", "worksheet", "sheet1.xml")
-        + link.format("r2", "worksheet", "/xl/other.xml")
-        + link.format("r3", "sharedStrings", "strings.xml"),
-        "xl/workbook.xml": '<sheets><sheet r:id="r2"/><sheet r:id="r1"/></sheets>',
-        "xl/sheet1.xml": "<sheetData/>",
-        "xl/other.xml": f"<sheetData>{rows}</sheetData><mergeCells>{merged}</mergeCells>",
-        "xl/strings.xml": shared,
-    }
-    with zipfile.ZipFile(content := io.BytesIO(), "w") as book:
-        for name, xml in parts.items():
-            book.writestr(name, f'<root xmlns="urn:main" xmlns:r="urn:links">{xml}</root>')
-    return content.getvalue()
-
-
-def inline(cell: str, text: str) -> str:
-    return f'<c r="{cell}" t="inlineStr"><is><t>{text}</t></is></c>'
-
-
 def test_keyword_rows_are_found_by_heading(spark, tmp_path):
     rows = (
         f"<row r='1'>{inline('A1', 'City')}{inline('C1', 'State')}{inline('AA1', 'Country')}</row>"
@@ -77,10 +57,6 @@ def names(workbooks: StateWorkbooks) -> list[str]:
     return sorted(Path(path).name for path in workbooks.current())
 
 
-def content_of(path: str) -> bytes:
-    return Path(path.removeprefix("file:")).read_bytes()
-
-
 def test_values_order_and_fill_read_back_across_numbered_workbooks(spark, tmp_path):
     kept = ["007", "=1+1", " a\r\nb\t", "<&>]]>", "_x0041__x0041_", "🔧" * 32_767, None] * 3
     changed = {"a\x00\x0b\x1fb": "ab", "": None, "x" * 40_000: "x" * 32_767}
