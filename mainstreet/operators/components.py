@@ -1,10 +1,12 @@
-"""Connected components of a graph given as a table of edges between text nodes."""
+"""Connected components of a graph given as a table of edges between text or integer nodes."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from mainstreet import arrow
 from mainstreet.operators.skew import salted_join
@@ -35,7 +37,9 @@ def components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> Da
         edges = materialize(_simple(both_ends.select("component", "other_component")))
         merges.append(merged)
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, component string"))
+    schema = edges.toDF("node", "component").schema
+    settle = partial(_union_find, to_arrow_schema(schema))
+    labels = materialize(edges.coalesce(1).mapInArrow(settle, schema))
     for merged in reversed(merges):
         later = labels.toDF("component", "final")
         traced = salted_join(merged, later, ["component"], "left", salt_by=["node"])
@@ -52,7 +56,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return directed.where(F.col("node") != F.col("other")).distinct()
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _union_find(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents: dict[str, str] = {}
 
     def root(node: str) -> str:
@@ -64,4 +68,4 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for node, other in arrow.to_rows(batches):
         parents[root(other)] = root(node)
     labels = ((node, root(node)) for node in parents)
-    return arrow.to_batches(labels, pa.schema({"node": pa.string(), "component": pa.string()}))
+    return arrow.to_batches(labels, schema)
