@@ -12,8 +12,7 @@ import numpy as np
 from mainstreet.llm.arrays import bounds_of, ranges
 
 _SEQUENCES_PER_UPDATE = 64
-_LEARNING_RATE = 0.3
-_DECAY = 1e-4
+_LEARNING_RATE = 0.5
 
 
 @dataclass(frozen=True)
@@ -31,24 +30,26 @@ class Crf:
         bounds: np.ndarray,
         feature_count: int,
         allowed: np.ndarray,
-        epochs: int = 8,
+        epochs: int = 6,
     ) -> "Crf":
         """Maximise the likelihood of ``tags`` with AdaGrad, among the ``allowed`` moves."""
-        tag_count = allowed.shape[1]
-        model = cls(np.zeros((feature_count, tag_count)), np.where(allowed, 0.0, -np.inf))
-        squares = [np.full(part.shape, 1e-2) for part in (model.weights, model.moves)]
+        weights, moves = np.zeros((feature_count, allowed.shape[1])), np.where(allowed, 0, -np.inf)
+        weight_squares, move_squares = np.ones_like(weights), np.ones_like(moves)
         chance, lengths = np.random.default_rng(0), np.diff(bounds)
         for _ in range(epochs):
             order = chance.permutation(len(lengths))
             for first in range(0, len(order), _SEQUENCES_PER_UPDATE):
                 chosen = order[first : first + _SEQUENCES_PER_UPDATE]
                 tokens = ranges(bounds[chosen], lengths[chosen])
-                slopes = model.gradient(features[:, tokens], tags[tokens], bounds_of(lengths[chosen]))
-                for part, slope, square in zip((model.weights, model.moves), slopes, squares, strict=True):
-                    square += slope**2
-                    part *= 1 - _DECAY
-                    part += _LEARNING_RATE * slope / np.sqrt(square)
-        return cls(model.weights.astype(np.float32), model.moves.astype(np.float32))
+                seen, renumbered = np.unique(features[:, tokens], return_inverse=True)
+                slope, move_slope = cls(weights[seen], moves).gradient(
+                    renumbered, tags[tokens], bounds_of(lengths[chosen])
+                )
+                weight_squares[seen] += slope**2
+                move_squares += move_slope**2
+                weights[seen] += _LEARNING_RATE * slope / np.sqrt(weight_squares[seen])
+                moves += _LEARNING_RATE * move_slope / np.sqrt(move_squares)
+        return cls(weights.astype(np.float32), moves.astype(np.float32))
 
     def gradient(
         self, features: np.ndarray, tags: np.ndarray, bounds: np.ndarray

@@ -105,6 +105,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _is_valid(kind: str, value: str) -> bool:
     digits = re.sub("[^0-9]+", "", value)
+    if kind == "email":
+        return bool(re.search(r"@|[\[(]at[\])]", value))
+    if kind == "address":
+        return bool(digits)
     if kind == "ip":
         parts = [re.fullmatch("0*([0-9]{1,3})", part) for part in value.split(".")]
         return len(parts) == 4 and all(part and int(part[1]) <= 255 for part in parts)

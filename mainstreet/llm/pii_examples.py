@@ -29,11 +29,11 @@ My social security number is {ssn}.
 SSN {ssn} was issued in {year}.
 Transfer {price} to IBAN {iban} by {date}.
 Bitte auf das Konto {iban} überweisen.
-Mr. {name} signed the form on {date}.
-We thank Mrs. {name} and Mr {name} for their help.
-Ms. {name} lives at {address}, near the station.
-The patient of Dr. {name} was seen at {time}.
-Ask Prof. {name} about chapter {number}.
+{title} {name} signed the form on {date}.
+We thank {title} {name} and {title} {name} for their help.
+{title} {name} lives at {address}, near the station.
+The patient of {title} {name} was seen at {time}.
+Ask {title} {name} about chapter {number}.
 Hello, my name is {name} and I am new here.
 Dear {name}, your order {code} has shipped.
 Herr {name} wohnt in der {address}.
@@ -60,9 +60,24 @@ In {year} the {Word} {Word} Company had {number} {number} {number} entries.
 The name of the street is not known, and the road is closed.
 {Word} is in {Word}, and {Word} is {Word} {Word}.
 {number} {Word} {words} {number} {words}
+{digit} {digit} {digit} {number} {digit} {digit} {digit} {digit} {number} {number}
 {words} {code} {words}
+{heading}
+{words} {heading} {words}
 """.strip().splitlines()
 
+# Titles look like short sentences, so these contrasts are drawn far more often than the rest.
+_CONTRASTS = [
+    "{words} {title} {name} {plain} {words}",
+    "{title} {name} {plain} {words}",
+    "{plain} {plain} {title} {name}, {words}",
+    "{words} {Short}. {Word} {plain} {words}",
+    "{words} {Short}. {Word} {Word} {plain} {Short} {Word} {words}",
+    "{Short}. {Word} {plain} {words}. {Short}. {Word}, {plain}",
+    "{Short}. {Word} {Word} {plain}. {Short}. {Word}. {Word} {plain}",
+    "{words} {words} {words}",
+]
+
 # In a form, 9 is any digit, A any capital and # a number from 1 to 255.
 _FORMS = {
     "email": (
@@ -85,6 +100,9 @@ _FORMS = {
 }
 _OTHER_FORMS = {
     "number": ("9", "99", "999", "9,999", "99999", "9999999", "9.99", "99%"),
+    "title": ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs", "Dr", "Mme", "Sra."),
+    "heading": tuple(" ".join(["{Word}"] * words) for words in (3, 6, 12, 25)),
+    "digit": ("9",),
     "year": ("2009", "2019", "1899"),
     "date": ("2019-09-19", "9/19/2009", "19.09.2019", "# {Word} 2019"),
     "time": ("19:29", "09:39:49"),
@@ -92,11 +110,14 @@ _OTHER_FORMS = {
     "version": ("9", "9.9", "9.99.9"),
 }
 _SYLLABLES = [a + b for a in ("", *"bdfghklmnprstvz", "ch", "st") for b in (*"aeiouéü", "en", "or")]
-_COMMON_WORDS = "the of and to in is was a at on for de la le et der die und el en que".split()
+_COMMON_WORDS = """
+the of and to in is was a at on for with by from my our are it this that
+de la le les et au der die das und von el en que
+""".split()
 _ENDINGS = [""] * 30 + [",", ",", ".", ".", ".", "!!", "?", ":", " |", " -", "***", "###", "%", "&"]
 
 
-def labelled_examples(spark: SparkSession, count: int = 2_400, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, count: int = 4_000, seed: int = 0) -> DataFrame:
     """``text`` and its ``spans``: ``kind``, ``start`` and ``end`` in code points."""
     chance = random.Random(seed)
     rows = [_example(chance) for _ in range(count)]
@@ -104,7 +125,7 @@ def labelled_examples(spark: SparkSession, count: int = 2_400, seed: int = 0) ->
 
 
 def _example(chance: random.Random) -> dict:
-    sentence = chance.choice(_SENTENCES) if chance.random() < 0.8 else "{words} {words} {words}"
+    sentence = chance.choice(_SENTENCES if chance.random() < 0.6 else _CONTRASTS)
     template = chance.choice(["{}", "{}", "{{words}} {}", "{} {{words}}"]).format(sentence)
     text, spans = "", []
     for place, part in enumerate(re.split(r"\{(\w+)\}", template)):
@@ -121,6 +142,12 @@ def _value(chance: random.Random, slot: str) -> str:
     if slot in ("word", "Word"):
         word = "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4)))
         return word if slot == "word" else word.title()
+    if slot == "plain":
+        word = "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3)))
+        return chance.choice([word, word, chance.choice(_COMMON_WORDS)])
+    if slot == "Short":
+        letters = "".join(chance.choices(ascii_uppercase, k=chance.randint(2, 4)))
+        return chance.choice([letters, letters, chance.choice(_COMMON_WORDS)]).title()
     if slot == "code":
         code = f"{chance.getrandbits(chance.choice([32, 64, 160])):x}"
         return chance.choice([code, code.upper()])
@@ -137,6 +164,5 @@ def _value(chance: random.Random, slot: str) -> str:
 
 
 def _running_word(chance: random.Random) -> str:
-    word = "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3)))
-    word = chance.choice([word, word, chance.choice(_COMMON_WORDS)])
+    word = _value(chance, "plain")
     return chance.choice([word] * 7 + [word.title()] * 2 + [word.upper()]) + chance.choice(_ENDINGS)

@@ -3,17 +3,22 @@
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from mainstreet.llm import arrays
 from mainstreet.llm.crf import Crf
 
 Span = tuple[str, int, int]
 
-# A token sees the shapes and the known words this far to either side.
-_SHAPE_REACH, _WORD_REACH = 3, 2
-_MIN_WORD_COUNT = 12
+# Where a token looks, relative to itself: at shapes, at words, and at the starts of runs of shapes.
+_SHIFTS = (range(-3, 4), range(-3, 3), (-4, -2, 0))
+_RUN = 5
+# Rarer words and runs than this in the training table all count as unknown.
+_MIN_COUNT = 12
 # Long lines are decoded in stretches of about this many tokens, cut between plain words. Only a
 # line without plain words is cut elsewhere.
 _STRETCH, _LONGEST_STRETCH = 48, 1_024
@@ -41,6 +46,26 @@ def _class_of(character: str) -> int:
 _CLASSES = np.array([_class_of(chr(point)) for point in range(0x10000)], np.uint8)
 
 
+class _Vocabulary(NamedTuple):
+    """The sorted hashes of the known words, and of the known runs of shapes."""
+
+    words: np.ndarray
+    runs: np.ndarray
+
+    def sizes(self) -> tuple[int, int, int]:
+        return _SHAPES, len(self.words) + 1, len(self.runs) + 1
+
+
+def _common(hashes: np.ndarray) -> np.ndarray:
+    distinct, counts = np.unique(hashes, return_counts=True)
+    return distinct[counts >= _MIN_COUNT]
+
+
+def _numbered(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each hash's place among the known ones from 1, or 0."""
+    return pc.index_in(pa.array(hashes), pa.array(known)).fill_null(-1).to_numpy() + 1
+
+
 class _Tokens:
     """The runs of letters, the runs of digits and the single signs of some texts."""
 
@@ -62,26 +87,27 @@ class _Tokens:
             _LETTERS + 3 * case + np.minimum(lengths, 3) - 1,
         )
         touches = starts == np.roll(ends, 1)
-        self.shapes = 2 * shapes + touches
-        self.is_word = first >= _LOWER
         self.is_plain = (first == _LOWER) & ~touches
         # One byte per letter, without the case bit, is enough to tell cue words apart.
-        self.spellings = arrays.span_hashes(points.astype(np.uint8) | 0x20, starts, ends)
+        spellings = arrays.span_hashes(points.astype(np.uint8) | 0x20, starts, ends)
 
-    def features(self, vocabulary: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(vocabulary, self.spellings)
-        is_known = self.is_word & (np.append(vocabulary, np.uint64(0))[found] == self.spellings)
         # Lines are moved apart, so that no token sees into another.
-        gaps = np.repeat(np.arange(1, len(self.lines)), np.diff(self.lines)) * _SHAPE_REACH
-        places, rows, base = np.arange(len(gaps)) + gaps, [], 0
-        for values, reach, size in (
-            (self.shapes, _SHAPE_REACH, _SHAPES),
-            ((found + 1) * is_known, _WORD_REACH, len(vocabulary) + 1),
-        ):
-            spaced = np.zeros(len(gaps) + len(self.lines) * _SHAPE_REACH, np.int32)
-            spaced[places] = values
-            for shift in range(-reach, reach + 1):
-                rows.append(spaced[places + shift] + base)
+        gaps = np.repeat(np.arange(1, len(self.lines)), np.diff(self.lines)) * _RUN
+        self._places, size = np.arange(len(gaps)) + gaps, len(gaps) + len(self.lines) * _RUN
+        self._shapes, self._words = np.zeros(size, np.int32), np.zeros(size, np.uint64)
+        self._shapes[self._places] = 2 * shapes + touches
+        self._words[self._places] = spellings * (first >= _LOWER)
+        self._runs = arrays.widened(self._shapes.astype(np.uint64), 1, _RUN)
+
+    def vocabulary(self) -> _Vocabulary:
+        return _Vocabulary(_common(self._words), _common(self._runs))
+
+    def features(self, known: _Vocabulary) -> np.ndarray:
+        sights = self._shapes, _numbered(self._words, known.words), _numbered(self._runs, known.runs)
+        rows, base = [], 0
+        for values, shifts, size in zip(sights, _SHIFTS, known.sizes(), strict=True):
+            for shift in shifts:
+                rows.append(values[self._places + shift] + base)
                 base += size
         return np.stack(rows)
 
@@ -99,7 +125,7 @@ class Tagger:
     """Tag 0 is outside any span; kind ``i`` begins with tag ``2i + 1`` and goes on with ``2i + 2``."""
 
     kinds: tuple[str, ...]
-    vocabulary: np.ndarray
+    vocabulary: _Vocabulary
     field: Crf
 
     @classmethod
@@ -112,9 +138,8 @@ class Tagger:
                 first, last = np.searchsorted(tokens.starts, [origin + start, origin + end])
                 tags[first:last] = 2 * kinds.index(kind) + 1 + (np.arange(first, last) > first)
 
-        spellings, counts = np.unique(tokens.spellings[tokens.is_word], return_counts=True)
-        vocabulary = spellings[counts >= _MIN_WORD_COUNT]
-        feature_count = (2 * _SHAPE_REACH + 1) * _SHAPES + (2 * _WORD_REACH + 1) * (len(vocabulary) + 1)
+        vocabulary = tokens.vocabulary()
+        feature_count = np.dot([len(shifts) for shifts in _SHIFTS], vocabulary.sizes())
         before, after = np.ogrid[: 2 * len(kinds) + 2, : 2 * len(kinds) + 1]
         allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
         field = Crf.fit(tokens.features(vocabulary), tags, tokens.stretches(), feature_count, allowed)

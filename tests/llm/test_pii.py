@@ -81,7 +81,11 @@ def test_viterbi_and_gradient_agree_with_listing_all_paths():
 
 def test_the_tagger_is_accurate_on_held_out_examples(spark, tagger):
     rows = rows_of(labelled_examples(spark, count=600, seed=1))
-    wanted = {(i, *span.values()) for i, row in enumerate(rows) for span in row["spans"]}
+    wanted = {
+        (i, span["kind"], span["start"], span["end"])
+        for i, row in enumerate(rows)
+        for span in row["spans"]
+    }
     tagged = tagger.tag([row["text"] for row in rows])
     found = {(i, *span) for i, spans in enumerate(tagged) for span in spans}
     assert len(found & wanted) > 0.93 * max(len(found), len(wanted))
