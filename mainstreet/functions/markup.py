@@ -43,8 +43,6 @@ _END_TAG_LIMITS = {
     "li": _CELLS | _TABLE | {"ul", "ol"},
     "a": _BLOCKS - {"p"},
 }
-# Nor does it reach past this many, the depth at which browsers stop nesting.
-_MAX_UNCLOSED = 512
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 # A comment, a script or style with its content, a tag, a declaration, or a tag that is cut off.
@@ -65,12 +63,13 @@ _URL = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(.*
 class Element:
     """An element, spanning the tokens from ``start`` to ``end`` of its page."""
 
-    __slots__ = ("tag", "attributes", "parent", "start", "end")
+    __slots__ = ("tag", "attributes", "parent", "depth", "start", "end")
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", start: int, end: int):
         self.tag = tag
         self.attributes = attributes
         self.parent = parent
+        self.depth = parent.depth + 1 if parent else 0
         self.start = start
         self.end = end
 
@@ -145,14 +144,14 @@ class Page:
         """All elements in page order, with omitted end tags and table parts implied."""
         last = len(self.tags)
         current = Element("", "", None, -1, last)
-        found, open_tags = [], defaultdict(int)
+        found, open_tags = [], defaultdict(list)
         for token, tag in enumerate(self.tags):
             if not tag:
                 continue
             if tag[0] == "/":
                 tag = tag[1:]
                 if tag == current.tag:
-                    open_tags[tag] -= 1
+                    open_tags[tag].pop()
                     current.end, current = token, current.parent
                 elif open_tags[tag]:
                     limits = _END_TAG_LIMITS.get(tag, _BLOCKS)
@@ -163,27 +162,32 @@ class Page:
             if tag in _IMPLIED_ENDS:
                 current = _close(current, *_IMPLIED_ENDS[tag], token, open_tags)
                 while implied := _IMPLIED_STARTS.get((current.tag, tag)):
-                    open_tags[implied] += 1
                     found.append(current := Element(implied, "", current, token, last))
+                    open_tags[implied].append(current.depth)
             if tag in _VOID:
                 found.append(Element(tag, self.attributes[token], current, token, token))
             else:
-                open_tags[tag] += 1
                 found.append(current := Element(tag, self.attributes[token], current, token, last))
+                open_tags[tag].append(current.depth)
         return found
 
 
 def _close(
-    current: Element, tags: Set[str], limits: Set[str], token: int, open_tags: dict[str, int]
+    current: Element, tags: Set[str], limits: Set[str], token: int, open_tags: dict[str, list[int]]
 ) -> Element:
-    """End the nearest open element among ``tags``, and return the element then open."""
-    target, unclosed = current, 0
-    while target.tag not in tags:
-        if target.tag in limits or target.parent is None or unclosed == _MAX_UNCLOSED:
-            return current
-        target, unclosed = target.parent, unclosed + 1
-    while current is not target.parent:
-        open_tags[current.tag] -= 1
+    """End the nearest open element among ``tags``, and return the element then open.
+
+    ``open_tags`` has the depths at which each tag is open, so no unclosed elements are walked.
+    """
+
+    def nearest(names: Set[str]) -> int:
+        return max((depths[-1] for name in names if (depths := open_tags.get(name))), default=0)
+
+    depth = nearest(tags)
+    if depth == 0 or (depth < current.depth and depth < nearest(limits)):
+        return current
+    while current.depth >= depth:
+        open_tags[current.tag].pop()
         current.end, current = token, current.parent
     return current
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mainstreet.functions.markup import Page, resolve
-from tests.plain_readers import Document
+from tests.plain_readers import Document, children, having
 
 
 def texts(html: str, path: str) -> list:
@@ -124,3 +124,14 @@ def test_resolve(href, expected):
 def test_resolve_against_unusual_bases():
     assert resolve("http://a", "g") == "http://a/g"
     assert resolve("not a url", "../g") == "../g"
+
+
+@pytest.mark.parametrize("parent, child", [("div", "div"), ("ul", "li"), ("tr", "td"), ("div", "p")])
+def test_end_tags_count_after_any_number_of_unclosed_ones(parent, child):
+    def page(unclosed: int) -> str:
+        items = "".join(f"<{child} class=b>{'<span>' * unclosed}{n}</{child}>" for n in range(3))
+        return f"<table><{parent} class=a>{items}</{parent}></table>footer"
+
+    parents = having(Document(page(5_000)).root.iter(), parent, "a")
+    expected = [next(item.iter("#text")).text for item in children(parents, child, "b")]
+    assert texts(page(5_000), f"{parent}.a > {child}.b") == expected == ["0", "1", "2"]
