@@ -5,24 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_COLUMNS = 100
-OVERFLOW_COLUMN = "other fields"
+# The most columns that a spreadsheet can hold.
+MAX_SHEET_COLUMNS = 16_384
+UNNAMED_COLUMN = "other fields"
 
 
 def map_as_columns(rows: DataFrame, name: str, taken: Sequence[str]) -> list[Column]:
-    """A column for each of the commonest keys of the map ``name``, null where a row lacks it.
+    """A column for every key of the map ``name``, commonest first, null where a row lacks it.
 
-    No value is lost. Further keys, an empty key, and keys that would repeat a column name or one
-    of the lower-case names in ``taken`` go together into one column of JSON.
+    An empty key, and one that would repeat a column name or one of the lower-case names in
+    ``taken``, cannot head a column; those go together into one column of JSON. More keys than a
+    sheet has columns are an error.
     """
-    keys = rows.select(F.explode(F.map_keys(name)).alias("key")).groupBy("key").count()
-    common = [row.key for row in keys.orderBy(F.desc("count"), "key").take(MAX_COLUMNS + 1)]
+    room = MAX_SHEET_COLUMNS - len(taken)
+    counts = rows.select(F.explode(F.map_keys(name)).alias("key")).groupBy("key").count()
+    keys = [row.key for row in counts.orderBy(F.desc("count"), "key").take(room + 1)]
+    if len(keys) > room:
+        raise ValueError(f"the records have more than {MAX_SHEET_COLUMNS} different fields")
     own = {}
-    for key in common[:MAX_COLUMNS]:
-        if key.lower() not in ("", OVERFLOW_COLUMN, *taken):
+    for key in keys:
+        if key.lower() not in ("", UNNAMED_COLUMN, *taken):
             own.setdefault(key.lower(), key)
     columns = [F.col(name)[key].alias(key) for key in own.values()]
-    if len(own) < len(common):
-        rest = F.map_filter(name, lambda key, _: ~key.isin(*own.values()))
-        columns.append(F.when(F.size(rest) > 0, F.to_json(rest)).alias(OVERFLOW_COLUMN))
+    if unnamed := sorted(set(keys) - set(own.values())):
+        rest = F.map_filter(name, lambda key, _: key.isin(unnamed))
+        columns.append(F.when(F.size(rest) > 0, F.to_json(rest)).alias(UNNAMED_COLUMN))
     return columns
