@@ -12,34 +12,54 @@ _DAY = rf"\b(?:{'|'.join(_WEEKDAYS)})\b"
 _HALF_DAY = 12 * 60
 _WHOLE_DAY = 24 * 60
 
+_DAY_RANGE = f"{_DAY}(?:-{_DAY})?+"
+_TIME = r"\b(?:2[0-4]|[01]?[0-9])(?::[0-5][0-9])?(?:[ap]m)?\b"
+_SPAN = f"{_TIME}-{_TIME}"
+_HOURS = f"(?:closed|{_SPAN}(?:,{_SPAN})*+)"
+_DAYS = f"{_DAY_RANGE}(?:,{_DAY_RANGE})*+"
+_DAYS_FIRST = f"{_DAYS}[-:, ]*(?:open )?(?:from )?{_HOURS}"
+# Days that have hours of their own start the next clause, as in "closed sun,mon-fri 9-5".
+_HOURS_FIRST = f"{_HOURS}[:, ]*(?:on )?{_DAY_RANGE}(?:,{_DAY_RANGE}(?![-: ]*{_HOURS}))*+"
+_CLAUSE = f"{_DAYS_FIRST}|{_HOURS_FIRST}"
+
+# A short name counts as a day only in a list of days that hours follow. "T" and "S" are ambiguous.
+_SHORT_DAYS = dict(zip(_WEEKDAYS, ["mo?", "tu", "we?", "th", "fr?", "sa", "su"], strict=True))
+_ANY_DAY = "|".join([*_WEEKDAYS, *_SHORT_DAYS.values()])
+_THEN_HOURS = rf"(?=(?:[-,](?:{_ANY_DAY})\b){{0,6}}:? (?:{_SPAN}|closed))"
+_ALL_DAY = r"(?:open )?(?:all day|24 ?(?:hours|hrs)(?: a day)?)"
+_CLAUSE_END = r"(?= ?(?:[;,.!)]|$))"
+
 # Pattern -> replacement, in order. They bring lower-cased text to one plain notation, such as
 # "mon-fri 9am-5:30pm, closed sun".
 _PLAIN_NOTATION = {
     f"[{WHITE_SPACE}]+": " ",
-    r"always open|24/7": "mon-sun 12am-12am",
-    r"(open )?(all day|24 ?(hours|hrs))": "12am-12am",
+    r"^ ?((business|opening) )?hours: ?": "",
     r"\b(daily|every ?day|(7|seven) days( a week)?)\b": "mon-sun",
     r"\bweekdays\b": "mon-fri",
     r"\bweekends?\b": "sat-sun",
     r"\b(mon|tue|wed|thu|fri|sat|sun)(s|nes|rs?|ur)?(days?)?\b\.?": "$1",
+    r"(?<![0-9.])([012]?[0-9])\.([0-5][0-9])(?!\.?[0-9])": "$1:$2",
     r"\b(12(:00)? ?)?(noon|midday)\b": "12pm",
     r"\b(12(:00)? ?)?midnight\b": "12am",
     r"(?<=[0-9]) ?([ap])\.?m?\b\.?": "$1m",
+    r"\b(shut|not open)\b": "closed",
+    # Round-the-clock phrases count only as the text's first clause or as the hours of some days.
+    f"^ ?(?:always open|(?:open )?24/7){_CLAUSE_END}": "mon-sun 12am-12am",
+    f"({_DAY}[-:, ]*){_ALL_DAY}(?:{_CLAUSE_END}|(?= {_DAY}))": "$1 12am-12am",
+    f"(^ ?|[;,.] ?){_ALL_DAY}(?=[, ]+(?:on )?{_DAY})": "$1 12am-12am",
+    f"^ ?{_ALL_DAY}{_CLAUSE_END}": "mon-sun 12am-12am",
     r" ?(-|–|—|\b(to|through|thru|until|till)\b) ?": "-",
     r" ?(,|&|/|\band\b) ?": ",",
-    r"\bshut\b": "closed",
-    f"^(?!.*{_DAY}).*12am-12am": "mon-sun 12am-12am",
+    **{rf"(?<!['’])\b{short}\b{_THEN_HOURS}": day for day, short in _SHORT_DAYS.items()},
+    r"[, (]*\b(except|excluding|but not)( for)?( on)? ": " except ",
+    f" except (public |bank )?holidays{_CLAUSE_END}": "",
+    rf"({_DAYS}) except ({_DAYS})[:,) ]*({_SPAN}(?:,{_SPAN})*+)": "$1 $3;closed $2;",
+    f"(?<=[0-9m]) except ({_DAYS}){_CLAUSE_END}": ";closed $1",
+    f"({_SPAN}[:, ]*(?:on )?{_DAYS}) except ({_DAYS}){_CLAUSE_END}": "$1;closed $2",
+    # With any other exception or denial, no part of the text can be trusted.
+    r"^.*\b(except|not|never)\b.*": "",
 }
 
-_DAY_RANGE = f"{_DAY}(?:-{_DAY})?+"
-_TIME = r"\b(?:2[0-4]|[01]?[0-9])(?::[0-5][0-9])?(?:[ap]m)?\b"
-_SPAN = f"{_TIME}-{_TIME}"
-_HOURS = f"(?:closed|{_SPAN}(?:,{_SPAN})*+)"
-_DAYS_FIRST = f"{_DAY_RANGE}(?:,{_DAY_RANGE})*+[-:, ]*(?:open )?(?:from )?{_HOURS}"
-# Days that have hours of their own start the next clause, as in "closed sun,mon-fri 9-5".
-_HOURS_FIRST = f"{_HOURS}[:, ]*(?:on )?{_DAY_RANGE}(?:,{_DAY_RANGE}(?![-: ]*{_HOURS}))*+"
-_CLAUSE = f"{_DAYS_FIRST}|{_HOURS_FIRST}"
-
 
 def schedule(listings: DataFrame) -> DataFrame:
     """One row per listing, weekday (1 is Monday) and span of time that its hours mention.

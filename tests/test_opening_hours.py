@@ -48,6 +48,20 @@ def test_common_ways_of_writing_hours(spark):
         "Closed Sun, Mon-Fri 9-5": {"09:00-17:00": "12345", "closed": "7"},
         "Sat 08:00-22:00": {"08:00-22:00": "6"},
         "10am-4pm Mon/Wed": {"10:00-16:00": "13"},
+        "Daily 9am-5pm except Sunday": {"09:00-17:00": "123456", "closed": "7"},
+        "Every day except Sat & Sun: 9-5": {"09:00-17:00": "12345", "closed": "67"},
+        "9-5 daily (except Mondays)": {"09:00-17:00": "234567", "closed": "1"},
+        "Mon-Fri 9-5 except holidays": {"09:00-17:00": "12345"},
+        "Daily 9-5 except Sunday 10-2": {"unknown": ""},
+        "Mon-Fri 9am-5pm; 24/7 emergency line": {"09:00-17:00": "12345"},
+        "Mon-Fri 9am-5pm; hotline 24 hours": {"09:00-17:00": "12345"},
+        "Mon-Fri: open 24 hours; Sat 9-5": {"00:00-24:00": "12345", "09:00-17:00": "6"},
+        "24/7": {"00:00-24:00": "1234567"},
+        "Not open 24 hours": {"unknown": ""},
+        "Mon-Fri 9.30am-5.30pm": {"09:30-17:30": "12345"},
+        "M-F 9am-5pm": {"09:00-17:00": "12345"},
+        "Tu, Th 9-5; Sa closed": {"09:00-17:00": "24", "closed": "6"},
+        "M-S 9-5": {"unknown": ""},
         "Ring ahead": {"unknown": ""},
         "Monthly sunset tours, 2019-2024": {"unknown": ""},
         "": {"unknown": ""},
