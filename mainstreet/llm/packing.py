@@ -1,9 +1,8 @@
 """Packing tokenized documents into sequences of near-equal length, by multiway differencing."""
 
 import heapq
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from mainstreet.llm.word_tokens import WordTokenizer
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # A task remembers the words that it has tokenized, so large tasks are cheaper.
-_BLOCKS_PER_TASK = 24
+_BLOCKS_PER_TASK = 12
+_BYTES_PER_CALL = 2 << 20
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, ids binary"
@@ -51,19 +51,9 @@ def pack(
     rows, blocks, _ = deal(rows, lambda size: size // block_bytes + 1)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     tasks = max(blocks // _BLOCKS_PER_TASK, min(blocks, cores))
-    place = partial(_pack_block, capacity, end_id, max_padding)
-    definition = read_vocabulary(tokenizer_file)
-
-    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
-        for number, parts in groupby(_block_parts(batches), lambda part: part["block"][0].as_py()):
-            block = pa.Table.from_batches(list(parts))
-            block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            texts = arrays.slices(block["text"].chunks, 2 * block_bytes)
-            yield place(number, block["doc_id"], pa.chunked_array(map(tokenizer.encode, texts)))
-
-    by_block = rows.repartitionById(tasks, "block").sortWithinPartitions("block")
-    return by_block.mapInArrow(pack_blocks, _PIECES)
+    packer = _Packer(read_vocabulary(tokenizer_file), capacity, end_id, max_padding)
+    by_block = rows.repartitionById(tasks, "block").groupBy("block")
+    return by_block.applyInArrow(lambda block: packer.pack(block), _PIECES)
 
 
 def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -142,39 +132,50 @@ def karmarkar_karp(sizes: np.ndarray, count: int) -> np.ndarray:
     return np.unique(arrays.roots(parents), return_inverse=True)[1]
 
 
-def _block_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cuts = np.append(np.flatnonzero(arrays.is_new(batch["block"].to_numpy())), len(batch))
-        yield from (batch[start:end] for start, end in zip(cuts[:-1], cuts[1:], strict=True))
-
-
-def _pack_block(
-    capacity: int,
-    end_id: int,
-    max_padding: float,
-    number: int,
-    doc_ids: pa.ChunkedArray,
-    encoded: pa.ChunkedArray,
-) -> pa.RecordBatch:
-    texts = Texts.of(encoded)
-    ids = np.insert(texts.data.view(ID_TYPE), texts.bounds[1:] // ID_TYPE.itemsize, end_id)
-    documents = Texts(ids, texts.bounds // ID_TYPE.itemsize + np.arange(len(texts.bounds)))
-    doc_tokens = np.diff(documents.bounds)
-    edges, windows = arrange(doc_tokens, capacity, max_padding)
-    owners, sizes = documents.owners(edges[:-1]), np.diff(edges)
-
+@dataclass
+class _Packer:
+    """Tokenizes and packs the blocks of one task."""
+
+    tokenizer_definition: bytes
+    capacity: int
+    end_id: int
+    max_padding: float
+
+    def pack(self, block: pa.Table) -> pa.Table:
+        block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        documents = self._tokenized(block["text"])
+        doc_tokens = np.diff(documents.bounds)
+        edges, windows = arrange(doc_tokens, self.capacity, self.max_padding)
+        owners, sizes = documents.owners(edges[:-1]), np.diff(edges)
+        return pa.table(
+            {
+                "doc_id": block["doc_id"].take(owners),
+                "start": edges[:-1] - documents.bounds[owners],
+                "length": sizes,
+                "doc_tokens": doc_tokens[owners],
+                "sequence_id": (block["block"][0].as_py() << 32) + windows,
+                "offset": _offsets(sizes, windows),
+                "ids": Texts(documents.data.view(np.uint8), edges * ID_TYPE.itemsize).to_arrow(),
+            }
+        )
+
+    @cached_property
+    def _tokenizer(self) -> WordTokenizer:
+        return WordTokenizer(self.tokenizer_definition)
+
+    def _tokenized(self, texts: pa.ChunkedArray) -> Texts:
+        """Each text's ids and the end id."""
+        parts = map(self._tokenizer.encode, arrays.slices(texts.chunks, _BYTES_PER_CALL))
+        encoded = Texts.of(pa.chunked_array(parts))
+        bounds = encoded.bounds // ID_TYPE.itemsize
+        ids = np.insert(encoded.data.view(ID_TYPE), bounds[1:], self.end_id)
+        return Texts(ids, bounds + np.arange(len(bounds)))
+
+
+def _offsets(sizes: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Where each piece starts in its window."""
     by_window = np.argsort(windows, kind="stable")
     before = arrays.bounds_of(sizes[by_window])[:-1]
     offsets = np.empty_like(sizes)
     offsets[by_window] = before - before[arrays.is_new(windows[by_window])][windows[by_window]]
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(owners).combine_chunks(),
-            "start": edges[:-1] - documents.bounds[owners],
-            "length": sizes,
-            "doc_tokens": doc_tokens[owners],
-            "sequence_id": (number << 32) + windows,
-            "offset": offsets,
-            "ids": Texts(ids.view(np.uint8), edges * ID_TYPE.itemsize).to_arrow(),
-        }
-    )
+    return offsets
