@@ -74,7 +74,8 @@ def _base_places(words: Column, phrases: Mapping[str, str]) -> Column:
             return F.array(*(F.get(words, start + i) for i in range(len(phrase)))) == F.lit(phrase)
 
         starts = F.filter(_places_where(words, lambda word: word == phrase[0]), goes_on)
-        found = F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
+        named = F.lit(label).alias("label")
+        found = F.transform(starts, lambda start: F.struct(start.alias("start"), named))
         return F.when(F.array_contains(words, phrase[0]), found).otherwise(nothing)
 
     nothing = F.array().cast("array<struct<start: int, label: string>>")
@@ -109,7 +110,8 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
             is_gated_in = F.arrays_overlap(rule["keywords"], present)
             return F.when(is_gated_in, F.regexp_like(text, rule["pattern"]))
 
-        return F.flatten(F.transform(F.filter(all_rules, applies), lambda one: matches_of(one, text)))
+        matching = F.filter(all_rules, applies)
+        return F.flatten(F.transform(matching, lambda rule: matches_of(rule, text)))
 
     def if_any(present: Column) -> Column:
         found = let(F.array_join(words, " "), lambda text: search(present, text))

@@ -64,8 +64,8 @@ class BitCodeIndex:
         components = vectors.select(F.size("embedding").alias("length"), F.posexplode("embedding"))
         means = components.groupBy("length", "pos").agg(F.avg("col").cast("float").alias("mean"))
         ordered = F.array_sort(F.collect_list(F.struct("pos", "mean")))["mean"]
-        centres = {length: np.array(mean) for length, mean in means.groupBy("length").agg(ordered).collect()}
-        quantizer = Quantizer(centres, min_bits, seed)
+        centres = means.groupBy("length").agg(ordered).collect()
+        quantizer = Quantizer({length: np.array(mean) for length, mean in centres}, min_bits, seed)
         return cls(stored(vectors.mapInArrow(partial(_encode, quantizer), _CODES)), quantizer)
 
     def search(
@@ -109,7 +109,7 @@ class BitCodeIndex:
 def usable(vectors: DataFrame) -> DataFrame:
     """The rows with an id and a vector that is not zero or empty and has only finite components.
 
-    Of the rows that share an id, the one with the smallest vector counts. Other columns are ignored.
+    Of the rows that share an id, that with the smallest vector counts. Other columns are ignored.
     """
 
     def is_finite(value: Column) -> Column:
@@ -148,7 +148,8 @@ def _encode(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator
                 "radius": radii,
                 "alignment": np.where(radii > 0, np.minimum(alignments, 1), 1),
             }
-            yield from pa.table({name: rows[name] for name in rows.column_names} | added).to_batches()
+            given = {name: rows[name] for name in rows.column_names}
+            yield from pa.table(given | added).to_batches()
 
 
 def _search_tile(
@@ -160,13 +161,13 @@ def _search_tile(
         if length not in indexed:
             continue
         rows, vectors = indexed[length]
-        ids = rows["vec_id"].to_numpy()
+        ids, query_ids = rows["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         bounds = lower_bounds(rows, *quantizer.rotated(targets), confidence)
-        for query_id, target, lower in zip(asked["vec_id"].to_numpy(), targets, bounds, strict=True):
+        for query_id, target, lower in zip(query_ids, targets, bounds, strict=True):
             others = np.flatnonzero(ids != query_id)
             chosen, distances = _rerank(vectors, target, others, lower[others], k)
-            nearest = np.lexsort([ids[chosen], distances])[:k]
-            found.append((np.full(len(nearest), query_id), ids[chosen[nearest]], distances[nearest]))
+            best = np.lexsort([ids[chosen], distances])[:k]
+            found.append((np.full(len(best), query_id), ids[chosen[best]], distances[best]))
     columns = map(np.concatenate, zip(*found, strict=True))
     return pa.table(list(columns), ["query_id", "vec_id", "score"])
 

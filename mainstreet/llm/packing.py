@@ -73,7 +73,7 @@ def arrange(
 
     At first only documents longer than a window are cut, into full windows and a rest. If the
     rests need more spare windows than one, or than ``max_padding`` of all, the longest pieces lose
-    tails of graded sizes, with which differencing can even out more finely, and all are placed anew.
+    tails of graded sizes, with which differencing can even out finely, and all are placed anew.
     """
     edges = arrays.bounds_of(arrays.chopped(doc_tokens, capacity)[2])
     fewest = -(-edges[-1] // capacity)
@@ -115,7 +115,7 @@ def karmarkar_karp(sizes: np.ndarray, count: int) -> np.ndarray:
     """
     members = np.arange(len(sizes))
     parents = members.copy()
-    heap = [(-size, i, sizes[i : i + 1], members[i : i + 1]) for i, size in enumerate(sizes.tolist())]
+    heap = [(-int(sizes[i]), i, sizes[i : i + 1], members[i : i + 1]) for i in range(len(sizes))]
     heapq.heapify(heap)
     while len(heap) > 1:
         _, name, sums, leaders = heapq.heappop(heap)

@@ -30,8 +30,8 @@ _PATTERNS = {
 PATTERN_KINDS = tuple(_PATTERNS)
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
-_SPAN_LIST = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
 
 
@@ -58,7 +58,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> Da
     security numbers, IBANs and disguised e-mail addresses. Spans are ordered by start, then by
     kind as listed here. A null or empty text has none. Nothing is shuffled.
     """
-    return _with_result(documents, tagger, "spans", _SPANS, _SPAN_LIST, lambda _, spans: spans)
+    return _with_result(documents, tagger, "spans", _SPANS, pa.list_(_SPAN), lambda _, spans: spans)
 
 
 def mask_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> DataFrame:

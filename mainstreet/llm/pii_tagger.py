@@ -81,9 +81,10 @@ class _Tokens:
 
         first, lengths = classes[starts], ends - starts
         case = (first == _UPPER) + 2 * (classes[ends - 1] == _UPPER)
+        sign, number = np.clip(points[starts], 1, _OTHER_SIGN), np.minimum(lengths, _MOST_DIGITS)
         shapes = np.select(
             [first == _SIGN, first == _DIGIT],
-            [np.clip(points[starts], 1, _OTHER_SIGN), _OTHER_SIGN + np.minimum(lengths, _MOST_DIGITS)],
+            [sign, _OTHER_SIGN + number],
             _LETTERS + 3 * case + np.minimum(lengths, 3) - 1,
         )
         touches = starts == np.roll(ends, 1)
@@ -103,8 +104,8 @@ class _Tokens:
         return _Vocabulary(_common(self._words), _common(self._runs))
 
     def features(self, known: _Vocabulary) -> np.ndarray:
-        sights = self._shapes, _numbered(self._words, known.words), _numbered(self._runs, known.runs)
-        rows, base = [], 0
+        words, runs = _numbered(self._words, known.words), _numbered(self._runs, known.runs)
+        sights, rows, base = (self._shapes, words, runs), [], 0
         for values, shifts, size in zip(sights, _SHIFTS, known.sizes(), strict=True):
             for shift in shifts:
                 rows.append(values[self._places + shift] + base)
@@ -122,7 +123,7 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class Tagger:
-    """Tag 0 is outside any span; kind ``i`` begins with tag ``2i + 1`` and goes on with ``2i + 2``."""
+    """Tag 0 is outside any span. Kind ``i`` begins with tag ``2i + 1``, then has ``2i + 2``."""
 
     kinds: tuple[str, ...]
     vocabulary: _Vocabulary
@@ -142,15 +143,16 @@ class Tagger:
         feature_count = np.dot([len(shifts) for shifts in _SHIFTS], vocabulary.sizes())
         before, after = np.ogrid[: 2 * len(kinds) + 2, : 2 * len(kinds) + 1]
         allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
-        field = Crf.fit(tokens.features(vocabulary), tags, tokens.stretches(), feature_count, allowed)
-        return cls(kinds, vocabulary, field)
+        features, bounds = tokens.features(vocabulary), tokens.stretches()
+        return cls(kinds, vocabulary, Crf.fit(features, tags, bounds, feature_count, allowed))
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, in code points."""
         tokens = _Tokens(texts)
         features, bounds = tokens.features(self.vocabulary), tokens.stretches()
         tags = np.zeros(len(tokens.starts) + 1, np.int64)
-        cuts = np.append(np.flatnonzero(arrays.is_new(bounds[:-1] // _TOKENS_PER_BATCH)), len(bounds))
+        opens_batch = arrays.is_new(bounds[:-1] // _TOKENS_PER_BATCH)
+        cuts = np.append(np.flatnonzero(opens_batch), len(bounds))
         for first, last in zip(cuts[:-1], cuts[1:], strict=True):
             batch = bounds[first : last + 1]
             part = slice(batch[0], batch[-1])

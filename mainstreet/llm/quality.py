@@ -2,7 +2,7 @@
 
 Overlapping heuristics vote on every document. Expectation-maximisation estimates from their
 agreement how far each can be trusted (Dawid and Skene, 1979), and the resulting probabilities are
-the labels of a hashed linear scorer, which also judges the texts on which the heuristics are silent.
+the labels of a hashed linear scorer, which also judges texts on which the heuristics are silent.
 """
 
 from collections.abc import Iterator, Sequence
@@ -67,14 +67,14 @@ _ASSUMPTION_WEIGHT = 0.02
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and each labeller's accuracy on good (row 0) and bad texts (row 1)."""
+    """The share of good texts, and each labeller's accuracy on good (row 0) and on bad texts."""
 
     good_share: float
     accuracies: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, iterations: int = 200) -> "LabelModel":
-        """Expectation-maximisation over the distinct rows of ``votes`` and how often each occurs."""
+        """Expectation-maximisation over the distinct rows of ``votes`` and their ``counts``."""
         model = cls(_ASSUMED_GOOD_SHARE, np.tile(_ASSUMED_ACCURACY, votes.shape[1]))
         shares = counts / max(counts.sum(), 1)
         for _ in range(iterations):
@@ -119,7 +119,9 @@ class QualityModel:
 
 
 def train_quality_model(
-    documents: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_examples: int = MAX_EXAMPLES
+    documents: DataFrame,
+    labellers: Sequence[Labeller] = LABELLERS,
+    max_examples: int = MAX_EXAMPLES,
 ) -> QualityModel:
     """Learn from the ``text`` of a corpus what its junk looks like.
 

@@ -85,7 +85,8 @@ class _SortedSuffixes:
         self.positions, self.rows = np.arange(size), np.zeros(size, np.int32)
         self._ranks: list[tuple[int, np.ndarray]] = []
 
-        tied, positions, keys, width = np.arange(size), np.arange(size), self._keys, _SYMBOLS_PER_KEY
+        tied = positions = np.arange(size)
+        keys, width = self._keys, _SYMBOLS_PER_KEY
         while len(tied):
             order = np.argsort(keys)
             positions, leads = positions[order], is_new(keys[order])

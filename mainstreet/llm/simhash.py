@@ -63,7 +63,9 @@ def near_duplicate_groups(
     return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle: int = 3, max_distance: int = 2
+) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, unchanged: that with the smallest id.
 
     Among rows that share that id a hash of the text decides, and repeats of it count once.
@@ -119,8 +121,8 @@ def _with_keepers(
     distinct = frames.stored(rows.groupBy("fingerprint").agg(first))
     links = hamming_links(distinct.select("fingerprint"), max_distance, leaves_per_trie)
     labels = components(links).toDF("fingerprint", "component")
-    labelled = distinct.join(labels, "fingerprint", "left")
-    labelled = frames.stored(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    own = {"component": F.coalesce("component", "fingerprint")}
+    labelled = frames.stored(distinct.join(labels, "fingerprint", "left").withColumns(own))
     keepers = labelled.groupBy("component").agg(F.min("keeper").alias("keeper"))
     lookup = salted_join(labelled.drop("keeper"), keepers, ["component"], salt_by=["fingerprint"])
     return salted_join(rows, lookup, ["fingerprint"], salt_by=["identity"])

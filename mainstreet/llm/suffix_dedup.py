@@ -33,6 +33,8 @@ PHRASES_PER_SHARD = 1_500
 
 _STRINGS_PER_PHRASE = 127
 _STRINGS_PER_STEP = 1 << 15
+# The anchors' lengths as shares of a string's. Short ones make few phrases; long ones split crowds.
+_ANCHOR_SHARES = (0.32, 0.84, 1)
 _SHORTEST_ANCHOR = 8
 
 _SHARED_ANCHORS = Census(
@@ -66,7 +68,8 @@ def remove_repeated_bytes(
     """
     if length < _SHORTEST_ANCHOR:
         raise ValueError(f"strings must have at least {_SHORTEST_ANCHOR} bytes")
-    first, *longer = sorted({max(round(length * part), _SHORTEST_ANCHOR) for part in (0.32, 0.84, 1)})
+    widths = {max(round(length * share), _SHORTEST_ANCHOR) for share in _ANCHOR_SHARES}
+    first, *longer = sorted(widths)
     blocks = Blocks(documents, block_bytes)
     expected = 2 * blocks.size // (length - first + 2)
     shared = _SHARED_ANCHORS.take(blocks, partial(_list_anchors, length, first), expected)
@@ -105,7 +108,8 @@ def _cut_phrases(texts: Texts, length: int, width: int) -> tuple[np.ndarray, ...
         new = arrays.is_new(least)
         # A phrase can match itself only if its anchor recurs in it. Cutting off its first string
         # then makes the anchor count twice.
-        recurs, cuts = np.flatnonzero((hashes[length - width :] == least) & ~new), np.flatnonzero(new)
+        cuts = np.flatnonzero(new)
+        recurs = np.flatnonzero((hashes[length - width :] == least) & ~new)
         new[cuts[np.searchsorted(cuts, recurs) - 1] + 1] = True
         cuts = np.flatnonzero(new)
         starts.append(cuts + origin)
@@ -171,7 +175,7 @@ def _recut(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _earliest(phrases: DataFrame) -> DataFrame:
-    """Each phrase once, at its first place. The aggregate shrinks hot phrases before the shuffle."""
+    """Each phrase once, at its first place. Hot phrases are aggregated before the shuffle."""
     firsts = phrases.groupBy("anchor", "phrase").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return stored(firsts.select("anchor", "phrase", "place.*"))
 

@@ -53,7 +53,8 @@ def fingerprint(text: Column | str, k: int = 5, s: int = 1, symbol: str = WORDS)
         inner = symbols
         if s > 1:
             inner = F.transform(starts(symbols, s), lambda at: F.xxhash64(*window(symbols, at, s)))
-        chosen = let(inner, lambda ranks: F.filter(starts(symbols, k), lambda at: is_closed(ranks, at)))
+        k_mers = starts(symbols, k)
+        chosen = let(inner, lambda ranks: F.filter(k_mers, lambda at: is_closed(ranks, at)))
         return let(chosen, lambda places: listed(symbols, places))
 
     found = F.regexp_extract_all(text_or_empty(text), F.lit(symbol), 0)
@@ -63,7 +64,7 @@ def fingerprint(text: Column | str, k: int = 5, s: int = 1, symbol: str = WORDS)
 def with_fingerprints(
     documents: DataFrame, text: str = "text", name: str = "fingerprint", **options
 ) -> DataFrame:
-    """Add the column ``name`` with the ``fingerprint`` of the column ``text``. Nothing is shuffled."""
+    """Add the column ``name`` with the ``fingerprint`` of the column ``text``."""
     return with_fields(documents, F.struct(fingerprint(text, **options).alias(name)))
 
 

@@ -48,8 +48,8 @@ def repetitive_rows(seed: int, count: int = 120) -> list[tuple[int, str | None]]
     for text in chance.sample(texts, count // 4):
         place = chance.randint(0, len(text))
         texts += [text, text[:place] + chance.choice("éèx ") + text[place + 1 :]]
-    texts += ["a" * 101, "b" * 150, "ab" * 400, "spam " * 45, "x" * 100, f"{prose(chance, 25)} " * 3]
-    texts += AWKWARD_TEXTS
+    texts += ["a" * 101, "b" * 150, "ab" * 400, "spam " * 45, "x" * 100]
+    texts += [f"{prose(chance, 25)} " * 3, *AWKWARD_TEXTS]
     ids = chance.sample(range(-50, 10 * len(texts)), len(texts))
     return list(zip(ids, texts, strict=True))
 

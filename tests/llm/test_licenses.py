@@ -27,7 +27,8 @@ NOTICES = {
 
 
 def by_hand(text: str | None) -> dict:
-    words = [word.decode() for word in re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())]
+    lowered = (text or "").encode().lower()
+    words = [word.decode() for word in re.findall(rb"[0-9a-z\x80-\xff]+", lowered)]
     joined = " ".join(words)
     base = [
         (start, label)
@@ -56,7 +57,9 @@ def by_hand(text: str | None) -> dict:
         "base_labels": sorted({label for _, label in base}),
         "labels": sorted({label for _, label in base} | {match[2] for match in kept}),
         "score": max((match[3] for match in kept), default=0.0),
-        "detections": [dict(zip(("start", "end", "label", "confidence"), one, strict=True)) for one in kept],
+        "detections": [
+            dict(zip(("start", "end", "label", "confidence"), one, strict=True)) for one in kept
+        ],
     }
 
 

@@ -14,7 +14,8 @@ def recall(vectors: dict[int, np.ndarray], found: list[tuple]) -> float:
     """Also checks that every query is answered with exact, ascending distances."""
     hits = []
     for query in (i for i in vectors if i % 100 == 0):
-        distances = {i: np.linalg.norm(v - vectors[query]) for i, v in vectors.items() if i != query}
+        distances = {i: np.linalg.norm(v - vectors[query]) for i, v in vectors.items()}
+        del distances[query]
         ranks, ids, scores = zip(*(row[1:] for row in found if row[0] == query), strict=True)
         assert ranks == tuple(range(1, 11)) and list(scores) == sorted(scores)
         assert scores == pytest.approx([distances[i] for i in ids], rel=1e-12)
@@ -26,9 +27,11 @@ def recall(vectors: dict[int, np.ndarray], found: list[tuple]) -> float:
 def test_recall_over_many_blocks(spark, spread):
     chance = np.random.default_rng(1)
     centres = 5 + chance.normal(size=(7, 48)) * (spread < 1)
-    vectors = dict(enumerate(centres[np.arange(4_000) % 7] + spread * chance.normal(size=(4_000, 48))))
+    offsets = spread * chance.normal(size=(4_000, 48))
+    vectors = dict(enumerate(centres[np.arange(4_000) % 7] + offsets))
     table = frame(spark, SCHEMA, vectors.items())
-    found = BitCodeIndex.build(table).search(table.where("vec_id % 100 = 0"), block_components=60_000)
+    queries = table.where("vec_id % 100 = 0")
+    found = BitCodeIndex.build(table).search(queries, block_components=60_000)
     assert recall(vectors, tuples_of(found)) >= 0.97
 
 
@@ -56,7 +59,8 @@ def test_ties_go_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
     table = frame(spark, SCHEMA, rows).selectExpr("*", "'x' AS score", "0 AS code")
     queries = table.where("vec_id < 1 OR vec_id IN (5, 70, 72)")
     found = BitCodeIndex.build(table).search(queries, k=2, block_components=6)
-    assert tuples_of(found) == [(0, 1, 1, 0), (0, 2, 2, 0), (5, 1, 0, 0), (5, 2, 1, 0), (70, 1, 71, 3)]
+    tied = [(0, 1, 1, 0), (0, 2, 2, 0), (5, 1, 0, 0), (5, 2, 1, 0)]
+    assert tuples_of(found) == [*tied, (70, 1, 71, 3)]
 
 
 def test_no_vectors_give_no_neighbours(spark):

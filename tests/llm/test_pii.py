@@ -15,6 +15,8 @@ from mainstreet.llm.pii_examples import labelled_examples
 from tests.helpers import frame, rows_of, tuples_of
 from tests.llm.corpus import AWKWARD_TEXTS, numbered, prose
 
+FRAGMENTS = [*"a@._+- (é0", "b@c.d", "1.2", "0000", "256", "4242", "+1 555"]
+
 
 @pytest.fixture(scope="module")
 def tagger(spark):
@@ -46,7 +48,7 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 @settings(max_examples=2_000, deadline=None)
-@given(st.lists(st.sampled_from([*"a@._+- (é0", "b@c.d", "1.2", "0000", "256", "4242", "+1 555"]), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 def test_patterns_agree_with_their_plain_form(parts):
     assert pii.pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -96,7 +98,9 @@ def test_personal_data_is_masked_in_unseen_sentences(spark, tagger):
         "😀 mail jo.doe@example.com or use 192.0.2.7 today": "😀 mail <EMAIL> or use <IP> today",
         "paid by 4242 4242 4242 4242, thanks": "paid by <CARD>, thanks",
         "ring +1 (555) 555-0100 or 555-555-0199 soon": "ring <PHONE> or <PHONE> soon",
-        "we met Mrs. Quenby Wexford at 12 Yarrow Street today": "we met Mrs. <NAME> at <ADDRESS> today",
+        "we met Mrs. Quenby Wexford at 12 Yarrow Street today": (
+            "we met Mrs. <NAME> at <ADDRESS> today"
+        ),
         "her number 000-12-3456 leaked": "her number <SSN> leaked",
         "order 4242424242424241 of version 3.12.1": "order 4242424242424241 of version 3.12.1",
         "at 10.0.0.1@example.com": "at <EMAIL>",
@@ -108,7 +112,8 @@ def test_personal_data_is_masked_in_unseen_sentences(spark, tagger):
 def test_clean_and_very_long_texts_are_left_alone_and_read_to_their_end(spark, tagger):
     chance = random.Random(2)
     clean = AWKWARD_TEXTS + [prose(chance, 300) for _ in range(100)]
-    long = ["a" * 500_000, "7" * 500_000, "1 " * 100_000 + "x", prose(chance, 80_000).replace("\n", " ")]
+    long = ["a" * 500_000, "7" * 500_000, "1 " * 100_000 + "x"]
+    long.append(prose(chance, 80_000).replace("\n", " "))
     texts = clean + [f"{text} and jo@example.org" for text in long]
     found = pii.find_personal_data(numbered(spark, texts), tagger).select("doc_id", "spans.start")
     assert [starts for _, starts in tuples_of(found)] == [[]] * len(clean) + [
@@ -118,7 +123,8 @@ def test_clean_and_very_long_texts_are_left_alone_and_read_to_their_end(spark, t
 
 def test_a_tagger_learns_the_kinds_of_its_table(spark):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    rows = [(f"badge Z-{100 + i} was lost", [{"kind": "badge", "start": 6, "end": 11}]) for i in range(90)]
+    badge = {"kind": "badge", "start": 6, "end": 11}
+    rows = [(f"badge Z-{100 + i} was lost", [badge]) for i in range(90)]
     rows += [(None, None), ("no badge here", [None, {"kind": None, "start": 0, "end": 2}])]
     own = pii.train_tagger(frame(spark, schema, rows))
     assert own.tag(["the badge Q-777 was found", ""]) == [[("badge", 10, 15)], []]

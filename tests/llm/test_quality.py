@@ -45,7 +45,8 @@ def test_a_model_tells_unseen_junk_from_prose(spark):
 
     model = train_quality_model(numbered(spark, sample()))
     texts = [*sample(), None, "", " \n", prose(chance, 200_000)]
-    kept = [keep for _, keep in tuples_of(score_quality(numbered(spark, texts), model), "doc_id", "keep")]
+    scored = score_quality(numbered(spark, texts), model)
+    kept = [keep for _, keep in tuples_of(scored, "doc_id", "keep")]
     assert sum(kept[:300]) >= 297 and sum(kept[300:360]) <= 1
     assert kept[360:] == [False, False, False, True]
 

@@ -17,7 +17,8 @@ def test_anchors_are_the_k_mers_whose_smallest_part_is_at_an_edge(spark, k, s, s
     parts = [(i, symbols[i : i + s]) for i in range(len(symbols) - s + 1)]
     hashes = [F.xxhash64(F.col("part")[i]) for i in range(s)]
     ranked = frame(spark, "i int, part array<string>", parts)
-    ranks = [r for _, r in tuples_of(ranked.select("i", F.xxhash64(*hashes) if s > 1 else hashes[0]))]
+    ranked = ranked.select("i", F.xxhash64(*hashes) if s > 1 else hashes[0])
+    ranks = [rank for _, rank in tuples_of(ranked)]
     expected = [
         i
         for i in range(len(symbols) - k + 1)

@@ -91,7 +91,9 @@ def test_the_window_count_rises_until_all_fits():
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 300), min_size=1, max_size=150), st.integers(1, 130), st.integers(1, 9))
+@given(
+    st.lists(st.integers(1, 300), min_size=1, max_size=150), st.integers(1, 130), st.integers(1, 9)
+)
 def test_any_lengths_are_arranged_with_at_most_one_spare_window(lengths, capacity, copies):
     lengths = np.array(lengths * copies)
     edges, windows = packing.arrange(lengths, capacity, max_padding=0)
