@@ -25,7 +25,7 @@ from mainstreet.runtime import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality model trained on these documents rejects, as it does null and blank texts."""
+    """Drop what a quality model trained on these documents rejects, such as null texts."""
     return _same_columns(docs, lambda rows: score_quality(rows).where("keep"))
 
 
@@ -39,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     def cut(rows: DataFrame) -> DataFrame:
         kept = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-        return _recounted(remove_repeated_bytes(rows, whole_characters=True).withColumn("text", kept))
+        marked = remove_repeated_bytes(rows, whole_characters=True)
+        return _recounted(marked.withColumn("text", kept))
 
     return _same_columns(docs, cut)
 
@@ -64,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``, each to a stored copy of the one before."""
+    """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result as Parquet."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
