@@ -50,7 +50,7 @@ def history(listings: DataFrame) -> DataFrame:
     )
     return (
         ordered(changes, PROFILE_KEY, HARVEST_ORDER)
-        .number_and_lead("version", F.col("harvested_at"), "valid_to")
+        .with_neighbours("version", F.col("harvested_at"), "earlier", "valid_to")
         .select(
             *PROFILE_KEY,
             F.col("version").cast("int"),

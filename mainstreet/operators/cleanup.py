@@ -6,12 +6,13 @@ under the broadcast threshold; a larger one is shuffled, with hot codes split ad
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.functions.contacts import zip_code
 from mainstreet.operators.ordering import nulls_last, ordered
-from mainstreet.runtime import computed_once
+from mainstreet.operators.skew import salted_join
+from mainstreet.runtime import computed_once, is_small
 
 ZIP_LENGTH = 5
 
@@ -60,10 +61,27 @@ def report(listings: DataFrame, places: DataFrame, row_id: Sequence[str]) -> Dat
     return flag_shared_addresses(located(listings, places), row_id)
 
 
-def in_sheet_order(report_rows: DataFrame, source_order: Sequence[str]) -> DataFrame:
-    """Add ``sheet_pos``: a state's rows from 0 by address, then as they stood in the source."""
-    order = ["address", *source_order, *nulls_last("city"), *nulls_last("county")]
-    return ordered(report_rows, ["state"], order).number("sheet_pos")
+def flag_by_count(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Add ``is_duplicate`` alone, which needs a count per address but no order among them."""
+    key = ["state", "address"]
+    if is_small(rows):
+        return rows.withColumn("is_duplicate", F.count("*").over(Window.partitionBy(*key)) > 1)
+    shared = rows.groupBy(*key).agg((F.count("*") > 1).alias("is_duplicate")).where("is_duplicate")
+    flagged = salted_join(rows, shared, key, "left", salt_by=row_id)
+    return flagged.select(*rows.columns, "is_duplicate").fillna({"is_duplicate": False})
+
+
+def in_sheet_order(located_rows: DataFrame, source_order: Sequence[str]) -> DataFrame:
+    """Add ``sheet_pos``: a state's rows from 0 by address, then as they stood in the source.
+
+    Equal addresses are then adjacent, so the same pass gives ``is_duplicate``.
+    """
+    address = F.col("address")
+    order = [address, *source_order, *nulls_last("city"), *nulls_last("county")]
+    rows = ordered(located_rows, ["state"], order).with_neighbours("_n", address, "_up", "_down")
+    is_shared = address.eqNullSafe(F.col("_up")) | address.eqNullSafe(F.col("_down"))
+    added = {"sheet_pos": F.col("_n") - 1, "is_duplicate": is_shared}
+    return rows.withColumns(added).drop("_n", "_up", "_down")
 
 
 def rejects(listings: DataFrame, places: DataFrame) -> DataFrame:

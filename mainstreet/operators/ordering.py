@@ -46,11 +46,12 @@ class Ordered:
 
     def lag(self, value: Column, name: str) -> DataFrame:
         """Add the previous row's ``value``, which must not be null."""
-        return self._rows.withColumn(name, F.lag(value).over(self._window))
+        return self.with_neighbours("_number", value, name, "_after").drop("_number", "_after")
 
-    def number_and_lead(self, number: str, value: Column, name: str) -> DataFrame:
-        """Add a row number from 1 and the next row's ``value``, which must not be null."""
-        return self.number(number, 1).withColumn(name, F.lead(value).over(self._window))
+    def with_neighbours(self, number: str, value: Column, before: str, after: str) -> DataFrame:
+        """Add a row number from 1, and the adjacent rows' ``value``, which must not be null."""
+        around = {before: F.lag(value).over(self._window), after: F.lead(value).over(self._window)}
+        return self.number(number, 1).withColumns(around)
 
     def rank(self, name: str, peers: str, salt_by: Sequence[str]) -> DataFrame:
         """Add the rank from 1, which equal keys share, and the number of rows with that key.
@@ -101,17 +102,14 @@ class _Sliced(Ordered):
         filled = {name: F.coalesce(self._filled(name), f"_{name}") for name in names}
         return rows.withColumns(filled).select(*self._columns)
 
-    def lag(self, value: Column, name: str) -> DataFrame:
-        rows = self._with_carry(_last=F.lag(F.max_by(value, self._place)).over(self._slices))
-        previous = F.coalesce(F.lag(value).over(self._window), "_last")
-        return rows.select(*self._columns, previous.alias(name))
-
-    def number_and_lead(self, number: str, value: Column, name: str) -> DataFrame:
-        first_of_next = F.lead(F.min_by(value, self._place)).over(self._slices)
-        return self._with_carry(_before=self._rows_before(), _next=first_of_next).select(
+    def with_neighbours(self, number: str, value: Column, before: str, after: str) -> DataFrame:
+        last = F.lag(F.max_by(value, self._place)).over(self._slices)
+        first = F.lead(F.min_by(value, self._place)).over(self._slices)
+        return self._with_carry(_before=self._rows_before(), _last=last, _next=first).select(
             *self._columns,
             _offset(self._row_number(1)).alias(number),
-            F.coalesce(F.lead(value).over(self._window), "_next").alias(name),
+            F.coalesce(F.lag(value).over(self._window), "_last").alias(before),
+            F.coalesce(F.lead(value).over(self._window), "_next").alias(after),
         )
 
     def rank(self, name: str, peers: str, salt_by: Sequence[str]) -> DataFrame:

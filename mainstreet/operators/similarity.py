@@ -1,4 +1,4 @@
-"""Exact Jaccard searches that do not compare all pairs.
+"""Jaccard searches that do not compare all pairs.
 
 Both rest on prefix filtering (Bayardo, Ma and Srikant, 2007; Xiao et al., 2008): with every
 set's members ordered from rare to common, two sets that are alike must share one of their first
@@ -6,6 +6,7 @@ few. Common members, such as a profile that every city shows, come last and brin
 """
 
 import json
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from mainstreet.functions.text import jaccard, trigrams
 from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import last_per_key, salted_join
-from mainstreet.runtime import materialize, spread
+from mainstreet.runtime import computed_once, materialize, spread
 
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -22,6 +23,15 @@ _SLACK = 1e-9
 # sharing a counter costs only some speed.
 _TRIGRAM_COUNTERS = 1 << 15
 
+# In a block with more names than this, a signature is common if more names than that both hold
+# it and ask for it. Joining on any other gives a bounded number of rows per name.
+CROWDED_BLOCK = 1_000
+COMMON_SIGNATURE = 8
+# Names are sorted in this many orders, each by some of their MinHash values.
+_ORDERS, _MINHASHES, _MINHASHES_PER_ORDER = 32, 96, 16
+
+_OWN, _OTHER = ("name", "size", "bits"), ("similar_name", "other_size", "other_bits")
+
 
 def _least_overlap(size: Column, threshold: float, with_larger: bool = False) -> Column:
     """How many members a set must share with any match, or with a match that is no smaller."""
@@ -88,14 +98,15 @@ def _candidate_sets(shareable: DataFrame, sizes: DataFrame, threshold: float) ->
 def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
     """Each distinct ``name`` that is like another in its block, with one such ``similar_name``.
 
-    Names are compared by their sets of trigrams, and none that qualifies is missed. One partner
-    is enough, so every name is first compared with its neighbour in an order that puts near
-    copies side by side. That settles a crowd of them in linear time; only the names still alone
-    go on to the prefix search.
+    Names are compared by their sets of trigrams, and every reported similarity is exact. One
+    partner is enough, so every name is first compared with its neighbour in an order that puts
+    near copies side by side. Only the names still alone go on to the prefix search, which misses
+    nothing, except that in a crowded block it leaves the common signatures to MinHash. That keeps
+    the work linear, and misses a few in a thousand of the names that have no rare trigrams.
     """
     key = [*block, "name"]
     distinct = spread(names.select(*key).where(F.length("name") >= 3), *key).distinct()
-    items = materialize(_with_rare_first_trigrams(distinct))
+    items = materialize(with_rare_first_trigrams(distinct))
     neighbours = materialize(
         ordered(items, block, [F.array_join(F.reverse("grams"), ""), "name"])
         .lag(F.struct("name", "grams"), "previous")
@@ -104,14 +115,15 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
         .drop("previous")
     )
     is_match = F.col("similarity") >= threshold
-    searched = _candidate_names(neighbours.where(~is_match), items, block, threshold).withColumn(
+    candidates = candidate_names(neighbours.where(~is_match), items, block, threshold)
+    searched = _plausible(candidates, block, threshold).withColumn(
         "similarity", jaccard(trigrams("name"), trigrams("similar_name"))
     )
     best = last_per_key(searched, key, ["similarity", "similar_name"])
     return best.unionByName(neighbours.select(*best.columns)).where(is_match)
 
 
-def _with_rare_first_trigrams(names: DataFrame) -> DataFrame:
+def with_rare_first_trigrams(names: DataFrame) -> DataFrame:
     """Add ``grams``, rare to common, and ``bits``, a 64-bit word with one hashed bit per gram."""
 
     def counter(gram: Column | str) -> Column:
@@ -132,30 +144,73 @@ def _with_rare_first_trigrams(names: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_names(
+def candidate_names(
     probes: DataFrame, items: DataFrame, block: Sequence[str], threshold: float
 ) -> DataFrame:
-    """The ``name`` and ``similar_name`` pairs that share two rare trigrams and may match."""
-    others = _signatures(items, block, threshold).withColumnsRenamed(
-        {"name": "similar_name", "size": "other_size", "bits": "other_bits"}
-    )
+    """Pairs of a probe and an item to compare; in a crowded block, a bounded number per name."""
+    signature = ["pair", "is_early"]
     # The shared pair is early in the shorter name, so two late signatures need not meet. Those
     # are the ones that a whole chain of stores would have in common.
     meets = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_early"))))
-    # Two names differ in at least as many trigrams as their sizes or their words of bits do.
+
+    def asking(names: DataFrame) -> DataFrame:
+        return _signatures(names, block, threshold).withColumn("is_early", meets)
+
+    crowds = items.groupBy(*block).count().where(F.col("count") > CROWDED_BLOCK)
+    crowded_items, crowded_probes = (
+        names.join(crowds, list(block), "left_semi") for names in (items, probes)
+    )
+    holders = _signatures(crowded_items, block, threshold)
+    many_hold, many_ask = (
+        rows.groupBy(*signature).count().where(F.col("count") > COMMON_SIGNATURE).drop("count")
+        for rows in (holders, asking(crowded_probes))
+    )
+    common = materialize(many_hold.join(many_ask, signature))
+
+    others = _signatures(items, block, threshold).join(common, signature, "left_anti")
+    others = others.withColumnsRenamed(dict(zip(_OWN, _OTHER, strict=True)))
+    sharing = asking(probes).join(common, signature, "left_anti")
+    pairs = sharing.join(others.hint("merge"), [*signature, *block]).select(*block, *_OWN, *_OTHER)
+    if common.isEmpty():
+        return pairs
+    involved = holders.unionByName(asking(crowded_probes)).join(common, signature, "left_semi")
+    names = items.join(involved.select(*block, "name").distinct(), [*block, "name"])
+    adjacent = _minhash_neighbours(names, block).join(probes, [*block, "name"], "left_semi")
+    return pairs.unionByName(adjacent)
+
+
+def _minhash_neighbours(names: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each name with those next to it in each order. The more alike, the likelier two are."""
+
+    def minhash(seed: Column) -> Column:
+        smallest = F.array_min(F.transform("grams", lambda gram: F.xxhash64(gram, seed)))
+        return F.hex(F.pmod(smallest, F.lit(0xF00)) + 0x100)
+
+    chance = random.Random(0)
+    picks = [chance.sample(range(_MINHASHES), _MINHASHES_PER_ORDER) for _ in range(_ORDERS)]
+    orders = F.posexplode(F.from_json(F.lit(json.dumps(picks)), "array<array<int>>"))
+    minhashes = F.transform(F.sequence(F.lit(1), F.lit(_MINHASHES)), minhash)
+    place = F.array_join(F.transform("picks", lambda pick: F.col("minhashes")[pick]), "")
+    placed = materialize(
+        computed_once(spread(names, "name"), minhashes=minhashes, size=F.size("grams"))
+        .select("*", orders.alias("order", "picks"))
+        .select(*block, "order", place.alias("place"), *_OWN)
+    )
+    in_order = ordered(placed, [*block, "order"], ["place", F.xxhash64("name", "order"), "name"])
+    around = in_order.with_neighbours("number", F.struct(*_OWN), "before", "after")
+    adjacent = F.inline(F.array_compact(F.array("before", "after")))
+    return around.select(*block, *_OWN, adjacent.alias(*_OTHER))
+
+
+def _plausible(pairs: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
+    """Two names differ in at least as many trigrams as their sizes or their words of bits do."""
     differing = F.greatest(
         F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))),
         F.abs(F.col("size") - F.col("other_size")),
     )
     allowed = (F.col("size") + F.col("other_size")) * ((1 - threshold) / (1 + threshold) + _SLACK)
-    return (
-        _signatures(probes, block, threshold)
-        .withColumn("is_early", meets)
-        .join(others.hint("merge"), ["pair", "is_early", *block])
-        .where((differing <= allowed) & (F.col("name") != F.col("similar_name")))
-        .select(*block, "name", "similar_name")
-        .distinct()
-    )
+    may_match = (differing <= allowed) & (F.col("name") != F.col("similar_name"))
+    return pairs.where(may_match).select(*block, "name", "similar_name").distinct()
 
 
 def _signatures(items: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:

@@ -27,7 +27,8 @@ __all__ = [
 def county_industry_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's businesses by state, county and industry, with exact subtotals."""
     listings, places = load(spark, data_dir, "listings"), load(spark, data_dir, "zip_places")
-    return market.county_industry_rollup(cleanup.report(listings, places, ["listing_id"]))
+    flagged = cleanup.flag_by_count(cleanup.located(listings, places), ["listing_id"])
+    return market.county_industry_rollup(flagged)
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:

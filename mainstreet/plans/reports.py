@@ -56,7 +56,7 @@ def state_report_zip5(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cleanup.located(listings, places, by_zip5=True).select(
         "listing_id", "state", "business_name", "address", "zip_code", "zip5", "city", "county"
     )
-    return cleanup.flag_shared_addresses(rows, ["listing_id"]).drop("address_rank")
+    return cleanup.flag_by_count(rows, ["listing_id"])
 
 
 def listing_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -79,10 +79,8 @@ def state_workbook_export(
 ) -> DataFrame:
     """Publish the state report in ``<output>/workbooks``, and return what reads back."""
     listings = load(spark, data_dir, "listings").select("state", *_SOURCE_ORDER, *FIELDS)
-    report = cleanup.report(listings, load(spark, data_dir, "zip_places"), _SOURCE_ORDER)
-    workbooks = _publish(
-        materialize(report), output_folder(spark, output), _SOURCE_ORDER, None, rows_per_workbook
-    )
+    rows = cleanup.located(listings, load(spark, data_dir, "zip_places"))
+    workbooks = _publish(rows, output_folder(spark, output), _SOURCE_ORDER, None, rows_per_workbook)
     return workbooks.read(WORKBOOK_HEADINGS)
 
 

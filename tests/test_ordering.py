@@ -62,7 +62,8 @@ def test_lag_and_lead(spark, rows, at_both_sizes):
         ]
     result = ordered(frame(spark, SCHEMA, rows), ["team"], ["moment"])
     assert_same_rows(result.lag(F.col("id"), "before"), expected)
-    assert_same_rows(result.number_and_lead("place", F.col("id"), "after"), expected)
+    around = result.with_neighbours("place", F.col("id"), "earlier", "after")
+    assert_same_rows(around.drop("earlier"), expected)
 
 
 def test_rank(spark, rows, at_both_sizes):

@@ -3,10 +3,17 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from mainstreet.operators.similarity import similar_names, similar_sets
+from mainstreet.operators.similarity import (
+    candidate_names,
+    similar_names,
+    similar_sets,
+    with_rare_first_trigrams,
+)
 from mainstreet.plans.businesses import similar_business_names
+from mainstreet.runtime import materialize
 from tests.by_hand import grouped, zip_of
 from tests.helpers import frame, rows_of, tuples_of
 
@@ -81,3 +88,34 @@ def test_similar_business_names(spark, data_dir, by_hand, as_if_large):
         if zip_of(row["address"])
     ]
     check_names(rows_of(similar_business_names(spark, data_dir)), names, ["state", "zip_code"], 0.8)
+
+
+def common_word_names(count: int) -> list[str]:
+    chance = random.Random(13)
+    words = ["".join(chance.choices("abcdefghiklmnoprstu", k=3 + n % 6)) for n in range(60)]
+    return sorted({" ".join(chance.sample(words, 4)) for _ in range(count)})
+
+
+def test_doubling_a_crowd_of_common_words_about_doubles_the_comparisons(spark):
+    def comparisons(count: int) -> int:
+        names = frame(spark, "zip int, name string", [(1, n) for n in common_word_names(count)])
+        items = materialize(with_rare_first_trigrams(materialize(names)))
+        return candidate_names(items, items, ["zip"], 0.8).count()
+
+    assert comparisons(10_000) < 2.2 * comparisons(5_000)
+
+
+def test_few_names_are_missed_in_a_crowd_of_common_words(spark, as_if_large):
+    names = common_word_names(8_000)
+    grams = [{name[i : i + 3] for i in range(len(name) - 2)} for name in names]
+    slots = {gram: slot for slot, gram in enumerate(set().union(*grams))}
+    has = np.zeros((len(names), len(slots)), np.float32)
+    for row, own in zip(has, grams, strict=True):
+        row[[slots[gram] for gram in own]] = 1
+    sizes = has.sum(axis=1)
+    partners = (9 * (has @ has.T) >= 4 * (sizes[:, None] + sizes)).sum(axis=1) - 1
+    qualifying = {name for name, count in zip(names, partners, strict=True) if count}
+
+    table = frame(spark, "zip int, name string", [(1, name) for name in names])
+    found = {name for (name,) in tuples_of(similar_names(table, ["zip"], 0.8), "name")}
+    assert found <= qualifying and len(found) >= 0.98 * len(qualifying) > 100
