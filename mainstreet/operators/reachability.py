@@ -14,8 +14,10 @@ from mainstreet import arrow
 from mainstreet.operators.skew import first_per_key, salted_join
 from mainstreet.runtime import materialize
 
-# A graph is searched inside one task only if its starts times its rows stay within this.
+# A task gets a graph of at most this many rows, and so many starts that their product is about
+# this. A graph with more starts is copied to several tasks, but not to more than that.
 MAX_STEPS_IN_TASK = 1_000_000
+MAX_COPIES = 1_000
 
 _MAX_UNION_WIDTH = 8
 _FOUND = pa.schema(
@@ -31,29 +33,38 @@ def nearest_marks(
     ``edges`` are (graph, source, target), ``starts`` are distinct (graph, node), and ``marks`` are
     (graph, node, mark). Among equally near nodes the smallest is given.
 
-    Graphs are measured first. The small ones are searched to any depth after one shuffle. The
-    large ones are searched by joins, one hop at a time, from their starts or backward from their
-    marks, whichever are fewer.
+    Graphs are measured first. Those that fit a task are searched to any depth after one shuffle,
+    with their starts shared among copies if there are many. The others are searched by joins, one
+    hop at a time, from their starts or backward from their marks, whichever are fewer.
     """
     edges = edges.toDF("graph", "node", "target")
     starts = starts.toDF("graph", "node")
     marks = marks.toDF("graph", "node", "mark")
     rows = edges.unionByName(marks, True).unionByName(starts, True)
-    start_count = F.count_if(F.coalesce("target", "mark").isNull())
-    large = materialize(
+    is_start = F.coalesce("target", "mark").isNull()
+    size, start_count = F.count("*"), F.greatest(F.count_if(is_start), F.lit(1))
+    costly = materialize(
         rows.groupBy("graph")
         .agg(
-            (F.count("*").cast("double") * F.greatest(start_count, F.lit(1))).alias("steps"),
+            size.alias("size"),
+            F.ceil(size / max_steps * start_count).alias("copies"),
             (F.approx_count_distinct("mark") < start_count).alias("backward"),
         )
-        .where(F.col("steps") > max_steps)
+        .where(F.col("copies") > 1)
     )
+    copies = F.coalesce("copies", F.lit(1))
+    fits = (F.coalesce("size", F.lit(0)) <= max_steps) & (copies <= MAX_COPIES)
+    own_copy, all_copies = F.array(F.pmod(F.hash("node"), copies)), F.sequence(F.lit(0), copies - 1)
     found = (
-        rows.join(large, "graph", "left_anti")
-        .repartition("graph")
-        .sortWithinPartitions("graph")
+        salted_join(rows, costly, ["graph"], "left", salt_by=["node"])
+        .where(fits)
+        .select(*rows.columns, F.explode(F.when(is_start, own_copy).otherwise(all_copies)))
+        .toDF(*rows.columns, "copy")
+        .repartition("graph", "copy")
+        .sortWithinPartitions("graph", "copy")
         .mapInArrow(_search_small_graphs, "start string, mark string, hops int, node string")
     )
+    large = costly.where(~fits)
     for (backward,) in large.select("backward").distinct().collect():
         graphs = large.where(F.col("backward") == backward)
         parts = (part.join(graphs, "graph", "left_semi") for part in (edges, starts, marks))
@@ -62,13 +73,13 @@ def nearest_marks(
 
 
 def _search_small_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    graphs = groupby(arrow.to_rows(batches), itemgetter(0))
+    graphs = groupby(arrow.to_rows(batches), itemgetter(0, -1))
     return arrow.to_batches((row for _, rows in graphs for row in _search_one_graph(rows)), _FOUND)
 
 
 def _search_one_graph(rows: Iterable[tuple]) -> Iterator[tuple[str, str, int, str]]:
     targets, marks, starts = defaultdict(list), defaultdict(list), []
-    for _, node, target, mark in rows:
+    for _, node, target, mark, _ in rows:
         if target is not None:
             targets[node].append(target)
         elif mark is not None:

@@ -19,7 +19,7 @@ def distances(edges: list[tuple], start: str) -> dict[str, int]:
     return hops
 
 
-@pytest.mark.parametrize("max_steps", [1_000_000, 12], ids=["in tasks", "large graphs by joins"])
+@pytest.mark.parametrize("max_steps", [1_000_000, 120, 12], ids=["whole", "copied", "by joins"])
 def test_nearest_marks(spark, max_steps):
     chance = random.Random(6)
 
@@ -73,3 +73,15 @@ def test_components(spark, max_remaining):
     labels = rows_of(components(frame(spark, "a string, b string", edges), max_remaining))
     found = [sorted(row["node"] for row in rows) for rows in grouped(labels, "component").values()]
     assert sorted(found) == sorted(map(sorted, expected))
+
+
+def test_a_long_chain_with_many_starts_takes_a_fixed_number_of_jobs(spark):
+    spark.sparkContext.setJobGroup("long chain", "")
+    links = [("g", f"p{page}", f"p{page + 1}") for page in range(2_000)]
+    result = nearest_marks(
+        frame(spark, "graph string, source string, target string", links),
+        frame(spark, "graph string, node string", [("g", f"p{page}") for page in range(500)]),
+        frame(spark, "graph string, node string, mark string", [("g", "p2000", "m")]),
+    )
+    assert tuples_of(result, "hops") == [(hops,) for hops in range(1_501, 2_001)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 15
