@@ -5,7 +5,7 @@ numbering and joining to Spark.
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from mainstreet.functions.markup import Page, resolve
 
 _TEXTS = pa.list_(pa.string())
+_ANCHOR = pa.struct({"href": pa.string(), "link": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -118,10 +119,44 @@ def body_text(html: Column | str) -> Column:
     return _page_column(Page.body_text, pa.string(), html)
 
 
-def anchors(html: Column | str, url: Column) -> Column:
-    """Every anchor's ``href`` as written and its absolute ``link``."""
+def links(html: Column | str, url: Column) -> Column:
+    """Every anchor's absolute link."""
+    return _page_column(_links, _TEXTS, html, url)
 
-    def read_anchors(page: Page) -> list[tuple]:
-        return [(href, resolve(page.url, href)) for href in page.hrefs()]
 
-    return _page_column(read_anchors, _pairs("href", "link"), html, url)
+def first_anchor(html: Column | str, url: Column, spellings: Sequence[str]) -> Column:
+    """The first ``href`` that holds one of the ``spellings``, and its absolute ``link``."""
+
+    def read_first_anchor(page: Page) -> tuple | None:
+        return _first_anchor(page, spellings)
+
+    return _page_column(read_first_anchor, _ANCHOR, html, url)
+
+
+def text_and_first_anchor(html: Column | str, url: Column, spellings: Sequence[str]) -> Column:
+    """The ``body_text`` and, as ``anchor``, the ``first_anchor``, from one reading of the page."""
+
+    def read_text_and_anchor(page: Page) -> tuple:
+        return page.body_text(), _first_anchor(page, spellings)
+
+    both = pa.struct({"body_text": pa.string(), "anchor": _ANCHOR})
+    return _page_column(read_text_and_anchor, both, html, url)
+
+
+def text_and_links(html: Column | str, url: Column) -> Column:
+    """The ``body_text`` and the ``links``, from one reading of the page."""
+
+    def read_text_and_links(page: Page) -> tuple:
+        return page.body_text(), _links(page)
+
+    both = pa.struct({"body_text": pa.string(), "links": _TEXTS})
+    return _page_column(read_text_and_links, both, html, url)
+
+
+def _links(page: Page) -> list[str]:
+    return [resolve(page.url, href) for href in page.hrefs()]
+
+
+def _first_anchor(page: Page, spellings: Sequence[str]) -> tuple | None:
+    matching = (href for href in page.hrefs() if any(part in href for part in spellings))
+    return next(((href, resolve(page.url, href)) for href in matching), None)

@@ -17,6 +17,7 @@ from mainstreet.functions.contacts import address_key, phone_key
 from mainstreet.functions.text import categories, jaccard, null_if_empty
 from mainstreet.operators.businesses import HARVEST_ORDER
 from mainstreet.operators.cleanup import usable
+from mainstreet.operators.components import components
 from mainstreet.operators.ordering import ordered
 from mainstreet.operators.skew import last_per_key, salted_join
 from mainstreet.runtime import materialize, spread
@@ -30,6 +31,9 @@ LEVELS = {
     "categories": ("same", "similar", "different"),
 }
 
+# Each profile is compared with this many before it by name.
+NEIGHBOURS = 24
+
 _OCCUPANT = ["address_key", "profile_url"]
 _BY_NAME = ["name", "profile_url"]
 _OUTCOMES = [(trait, level) for trait, levels in LEVELS.items() for level in levels]
@@ -62,17 +66,16 @@ def occupants(listings: DataFrame) -> DataFrame:
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Pairs of ``occupants`` of one address, with how each trait agrees.
 
-    A mail drop has too many profiles to pair them all, so the pairs only have to connect them.
-    Profiles that share a clue are each paired with the first that has it. Besides, each profile
-    is paired with the one before it by name, so that none goes without a score.
+    One rule holds for every address. Each profile is paired with the ``NEIGHBOURS`` before it by
+    name, which at an ordinary address makes all pairs. Profiles that share a clue are also each
+    paired with the first that has it, which connects a mail drop's duplicates in linear work.
     """
     sizes = profiles.groupBy("address_key").agg(F.count("*").alias("occupants"))
     shared = sizes.where(F.col("occupants") > 1)
     sharing = materialize(salted_join(profiles, shared, ["address_key"], salt_by=["profile_url"]))
-    by_name = ordered(sharing, ["address_key"], _BY_NAME).lag(F.col("profile_url"), "other_url")
     pairs = materialize(
         _paired_by_clue(sharing)
-        .union(by_name.select(*_OCCUPANT, "other_url"))
+        .union(_paired_by_name(sharing))
         .where(F.col("profile_url") != F.col("other_url"))
         .distinct()
         .join(sharing, _OCCUPANT)
@@ -87,6 +90,16 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _paired_by_name(profiles: DataFrame) -> DataFrame:
+    by_name = ordered(profiles, ["address_key"], _BY_NAME).number("place")
+    placed = materialize(by_name.select(*_OCCUPANT, "place"))
+    place = F.col("place")
+    earlier = F.explode(F.sequence(F.greatest(place - NEIGHBOURS, F.lit(0)), place))
+    others = placed.withColumnRenamed("profile_url", "other_url")
+    pairs = placed.withColumn("place", earlier).join(others, ["address_key", "place"])
+    return pairs.select(*_OCCUPANT, "other_url")
+
+
 def _paired_by_clue(profiles: DataFrame) -> DataFrame:
     key = ["clue", "address_key"]
     clue = F.explode(_clues()).alias("clue")
@@ -181,6 +194,30 @@ class MatchModel:
         return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
 
 
+def for_review(scored: DataFrame) -> DataFrame:
+    """The matched pairs and each profile's likeliest pair, with the matched ones' ``business_id``.
+
+    That is the smallest profile which matches connect at the address. It also tells that two
+    profiles are one business where only a third was compared with both.
+    """
+    pair, ends = ["address_key", "profile_a", "profile_b"], ("profile_a", "profile_b")
+    likeliest = (
+        scored.withColumn("profile_url", F.explode(F.array(*ends)))
+        .groupBy(*_OCCUPANT)
+        .agg(F.max(F.struct("match_probability", *ends)).alias("best"))
+        .select("address_key", "best.profile_a", "best.profile_b")
+    )
+    matched = materialize(scored.where("is_same_business"))
+    nodes = [F.concat("address_key", F.lit("\0"), end).alias(end) for end in ends]
+    labels = components(matched.select(*nodes))
+    smallest = F.substring_index(F.min("node"), "\0", -1).alias("business_id")
+    names = labels.groupBy("component").agg(smallest)
+    ids = salted_join(labels, names, ["component"], salt_by=["node"])
+    grouped = salted_join(matched.withColumn("node", nodes[0]), ids, ["node"], salt_by=ends)
+    unmatched = scored.where("not is_same_business").join(likeliest, pair, "left_semi")
+    return grouped.select(*scored.columns, "business_id").unionByName(unmatched, True)
+
+
 def train(candidates: DataFrame, strangers: DataFrame) -> MatchModel:
     """Fit the model to ``candidate_pairs`` and ``random_pairs``."""
     counts, outcomes, _ = _patterns(strangers, F.lit(0))

@@ -11,7 +11,7 @@ from mainstreet.functions import pages, urls
 from mainstreet.functions.delimited import value_under
 from mainstreet.functions.pages import Selectors
 from mainstreet.operators.pages import current_pages, landing_url, with_one_kind_per_url
-from mainstreet.runtime import materialize
+from mainstreet.runtime import is_small, materialize
 
 
 class Directory:
@@ -63,7 +63,13 @@ class Directory:
         self, kind: str, reader: Callable[..., Column], wanted: DataFrame | None = None
     ) -> DataFrame:
         found = reader("html", landing_url(), self._selectors)
-        return current_pages(self._by_kind.where(F.col("kind") == kind), wanted, found=found)
+        is_kind = F.col("kind") == kind
+        if is_small(self._fetches):
+            fetches = self._by_kind
+        else:
+            checked = self._fetches.where(is_kind).select("url") if wanted is None else wanted
+            fetches = with_one_kind_per_url(self._fetches, checked)
+        return current_pages(fetches.where(is_kind), wanted, found=found)
 
 
 def detail(css_class: Column | str) -> Column:

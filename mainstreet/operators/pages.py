@@ -1,7 +1,8 @@
 """From a log of fetch attempts to one current page per URL.
 
 HTML is by far the widest column. It is read where it is scanned, and only what was read from it
-is shuffled to pick each URL's current fetch.
+is shuffled to pick each URL's current fetch. The one exception is picking more pages than can be
+broadcast, since moving a page costs far less than parsing it.
 """
 
 from functools import reduce
@@ -29,8 +30,15 @@ def with_html(fetches: DataFrame) -> DataFrame:
 
 
 def pays_to_pick(wanted: DataFrame | None, fetches: DataFrame) -> bool:
-    """Whether a log is large, and the URLs wanted from it are few enough to broadcast."""
-    return wanted is not None and not is_small(fetches) and wanted.count() <= MAX_BROADCAST_URLS
+    """Whether only some URLs are wanted, from a log that is too large to simply read whole."""
+    return wanted is not None and not is_small(fetches)
+
+
+def picked(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The fetches whose URL has the hash of one in ``wanted``, a table of one column."""
+    hashes = wanted.dropna().select(F.xxhash64(*wanted.columns).alias("_wanted"))
+    hashes = F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_URLS else hashes.distinct()
+    return fetches.join(hashes, F.xxhash64("url") == F.col("_wanted"), "left_semi")
 
 
 def current_pages(fetches: DataFrame, wanted: DataFrame | None = None, **read: Column) -> DataFrame:
@@ -41,24 +49,23 @@ def current_pages(fetches: DataFrame, wanted: DataFrame | None = None, **read: C
     """
     fetched = spread(with_html(fetches), "url")
     if pays_to_pick(wanted, fetches):
-        hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
-        fetched = fetched.join(
-            F.broadcast(hashes), F.xxhash64("url") == F.col("_wanted"), "left_semi"
-        )
+        fetched = picked(fetched, wanted)
     columns = (column.alias(name) for name, column in read.items())
     pages = fetched.select("url", *FETCH_ORDER, *columns)
     return last_per_key(pages, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
 
 
-def with_one_kind_per_url(fetches: DataFrame) -> DataFrame:
+def with_one_kind_per_url(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Drop fetches whose ``kind`` is not that of their URL's current page.
 
     After this a filter on ``kind`` may come before the choice of the current page, and so reach
-    the scan. A log in which no URL has two kinds, the usual case, is returned as it is.
+    the scan. A log in which no URL has two kinds, the usual case, is returned as it is. With
+    ``wanted`` only those URLs are checked.
     """
     kind = F.xxhash64("kind")
     mixed = (
-        fetches.groupBy(F.xxhash64("url").alias("_url"))
+        (fetches if wanted is None else picked(fetches, wanted))
+        .groupBy(F.xxhash64("url").alias("_url"))
         .agg((F.min(kind) != F.max(kind)).alias("is_mixed"))
         .where("is_mixed")
     )

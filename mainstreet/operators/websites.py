@@ -15,15 +15,6 @@ from mainstreet.runtime import materialize
 CONTACT_SPELLINGS = ("contact", "Contact", "CONTACT")
 
 
-def _anchors() -> Column:
-    return pages.anchors("html", landing_url())
-
-
-def _contact_anchor() -> Column:
-    pattern = "|".join(CONTACT_SPELLINGS)
-    return F.get(F.filter(_anchors(), lambda anchor: anchor["href"].rlike(pattern)), 0)
-
-
 def _emails() -> Column:
     return emails_in(pages.body_text("html"))
 
@@ -35,7 +26,7 @@ def body_texts(fetches: DataFrame) -> DataFrame:
 def links(fetches: DataFrame) -> DataFrame:
     """Every anchor's absolute ``link``, and whether it stays on the page's host."""
     return (
-        current_pages(fetches, links=_anchors()["link"], site=host(landing_url()))
+        current_pages(fetches, links=pages.links("html", landing_url()), site=host(landing_url()))
         .select("url", "site", F.posexplode("links").alias("link_pos", "link"))
         .withColumn("is_internal", F.coalesce(host("link") == F.col("site"), F.lit(False)))
         .drop("site")
@@ -44,7 +35,8 @@ def links(fetches: DataFrame) -> DataFrame:
 
 def contact_anchors(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Each page with the ``href`` and ``contact_url`` of its first contact link, if it has one."""
-    found = current_pages(fetches, wanted, contact=_contact_anchor())
+    contact = pages.first_anchor("html", landing_url(), CONTACT_SPELLINGS)
+    found = current_pages(fetches, wanted, contact=contact)
     return found.select("url", "contact.href", F.col("contact.link").alias("contact_url"))
 
 
@@ -74,18 +66,20 @@ def site_emails(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFram
     """For every page, taken as a business's ``external_link``: the e-mails that a visit finds.
 
     ``site_emails`` holds those of the page and of its ``contact_url``. A page is not read again
-    for each business that links to it. If only a few links of a large log are ``wanted``, just
-    their pages are read, and then their contact pages.
+    for each business that links to it. Of a large log just the ``wanted`` pages are read, and then
+    their contact pages.
     """
-    body = pages.body_text("html")
+    page = pages.text_and_first_anchor("html", landing_url(), CONTACT_SPELLINGS)
+    body = page["body_text"]
     read = {
         "has_body": body.isNotNull(),
         "emails": F.array_distinct(emails_in(body)),
-        "contact_url": _contact_anchor()["link"],
+        "contact_url": page["anchor"]["link"],
     }
     if pays_to_pick(wanted, fetches):
         found = materialize(current_pages(fetches, wanted, **read))
-        targets = current_pages(fetches, found.select("contact_url"), emails=read["emails"])
+        contacts = found.select("contact_url")
+        targets = current_pages(fetches, contacts, emails=F.array_distinct(_emails()))
     else:
         found = targets = materialize(current_pages(fetches, **read))
     contact_pages = targets.select(
@@ -133,12 +127,13 @@ def email_sightings(fetches: DataFrame) -> DataFrame:
 
 def crawl_emails(external_links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each address that a link's own site shows, at the fewest ``hops`` from that link."""
+    page = pages.text_and_links("html", landing_url())
     found = materialize(
         current_pages(
             fetches,
             landing_host=F.coalesce(host(landing_url()), F.lit("")),
-            links=F.array_distinct(_anchors()["link"]),
-            emails=F.array_distinct(_emails()),
+            links=F.array_distinct(page["links"]),
+            emails=F.array_distinct(emails_in(page["body_text"])),
         )
     )
     starts = found.join(external_links.toDF("url").distinct(), "url").select("landing_host", "url")

@@ -56,13 +56,14 @@ def duplicate_match_scores(
     """How likely two profiles at one address are the same business rather than neighbours.
 
     The model learns without labels from how names, phones, websites and categories agree. What
-    it learnt is written to ``<output>/match_weights``.
+    it learnt is written to ``<output>/match_weights``. The result has every pair that it calls one
+    business, with the ``business_id`` that such pairs chain to, and each profile's likeliest pair.
     """
     profiles = materialize(matching.occupants(load(spark, data_dir, "listings")))
     pairs = materialize(matching.candidate_pairs(profiles))
     model = matching.train(pairs, matching.random_pairs(profiles))
     save(model.to_table(spark), f"{output_folder(spark, output)}/match_weights")
-    return model.score(pairs)
+    return matching.for_review(model.score(pairs))
 
 
 def website_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +82,6 @@ def contact_list(spark: SparkSession, data_dir: str, *, output: str | None = Non
 
 def email_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of a business's stored e-mails its website has kept or lost, and which it has added."""
-    sites = websites.site_emails(load(spark, data_dir, "website_pages"))
-    return businesses.email_changes(load(spark, data_dir, "listings"), sites)
+    listings, fetches = load(spark, data_dir, "listings"), load(spark, data_dir, "website_pages")
+    sites = websites.site_emails(fetches, listings.select("external_link"))
+    return businesses.email_changes(listings, sites)

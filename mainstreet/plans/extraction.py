@@ -81,8 +81,8 @@ def page_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listing, the e-mails on its website and on the contact page that this links to."""
-    sites = websites.site_emails(load(spark, data_dir, "website_pages"))
-    listings = load(spark, data_dir, "listings")
+    listings, fetches = load(spark, data_dir, "listings"), load(spark, data_dir, "website_pages")
+    sites = websites.site_emails(fetches, listings.select("external_link"))
     return websites.with_site_emails(listings, sites, salt_by=["listing_id"]).select(
         "listing_id",
         "contact_url",

@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from mainstreet.models import segments
+from mainstreet.models import matching, segments
 from mainstreet.models.store import ModelStore
 from mainstreet.plans import stated_in_sql
 from mainstreet.plans.businesses import duplicate_match_scores
@@ -121,3 +122,23 @@ def test_match_scores_recover_planted_duplicates(spark, tmp_path, as_if_large):
     assert all(0 <= pair["match_probability"] <= 1 for pair in pairs)
     assert any("p-1" in (pair["profile_a"], pair["profile_b"]) for pair in pairs)
     assert len(pairs) < 4 * len(rows)
+
+
+def test_every_pair_at_an_ordinary_address_is_scored_and_every_match_returned(spark, tmp_path):
+    rows = planted_duplicates(random.Random(11))
+    twins = {"address": "9 Oak St", "business_name": "Twin Shop", "phone_number": "5555550000"}
+    rows += [listing(-number, **twins) for number in range(1, 21)]
+    data = write_tables(tmp_path, listings=rows)
+    profiles = matching.occupants(load(spark, data, "listings"))
+    ordinary = {
+        pair
+        for sharing in grouped(rows_of(profiles), "address_key").values()
+        if len(sharing) <= 20
+        for pair in combinations(sorted(row["profile_url"] for row in sharing), 2)
+    }
+    assert ordinary <= set(tuples_of(matching.candidate_pairs(profiles), "profile_a", "profile_b"))
+
+    result = duplicate_match_scores(spark, data, output=data).where("profile_a like 'p-%'")
+    assert tuples_of(result, "is_same_business", "business_id") == [(True, "p-1")] * 190
+    weights = {row[:2]: row[2] for row in tuples_of(saved(spark, tmp_path / "match_weights"))}
+    assert weights["phone", "same"] > 0 > weights["phone", "different"]
