@@ -29,6 +29,12 @@ def daily_reach(cards: DataFrame) -> DataFrame:
     return with_profile(cards).groupBy(day, "state", "industry").agg(sketch.alias("sketch"))
 
 
+def merge_daily_reach(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``daily_reach`` of the cards behind both. A card that is in both counts once."""
+    both = new.unionByName(stored).groupBy("day", "state", "industry")
+    return both.agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def reach(sketches: DataFrame) -> DataFrame:
     """Distinct profiles per state and industry (level 2), per state (1) and in all (0)."""
     return (

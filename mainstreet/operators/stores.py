@@ -1,6 +1,6 @@
 """Stored tables that take in one batch at a time: pages, current listings and the report."""
 
-from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ class PageStore:
     """One row per URL, with its newest page and the status of its newest attempt."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergeTable(spark, folder, pages.merge_store_entries)
+        self.table = MergeTable(spark, folder, pages.merge_store_entries, key=["url"])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -28,7 +28,8 @@ class PageStore:
         entries = pages.merge_store_entries(pages.store_entries(fetches))
         if self.table.exists():
             page = F.struct(*pages.FETCH_ORDER)
-            stored = self.read().select("url", page, "last_attempt").toDF("url", "page", "attempt")
+            known = self.table.read(among=fetches.select("url"))
+            stored = known.select("url", page, "last_attempt").toDF("url", "page", "attempt")
             is_newer = (page > F.col("page")) | (F.col("last_attempt") > F.col("attempt"))
             entries = (
                 entries.join(stored, "url", "left")
@@ -45,6 +46,7 @@ class ListingStore:
         merge = businesses.merge_current_records
         self.current = MergeTable(spark, f"{folder}/current_listings", merge, ["state"])
         self.unusable = MergeTable(spark, f"{folder}/unusable_listings")
+        self._merged_ids = MergeTable(spark, f"{folder}/merged_ids", partition_by=["week"])
         no_listings = spark.createDataFrame([], SCHEMAS["listings"])
         self.current.create(businesses.as_current_records(no_listings).schema)
 
@@ -54,35 +56,39 @@ class ListingStore:
     def merge(self, listings: DataFrame) -> None:
         """Merge ``listings`` as one batch per UTC week of ``loaded_at``, oldest first.
 
-        A batch is named by its week and its last moment, and only listings loaded after that
-        count the next time. So a replay adds nothing, and a week merged early can be completed.
+        A listing counts unless a finished batch of its week had its ``listing_id``. So a replay
+        adds nothing, and a week merged early can be completed, whenever the rest was loaded.
         """
-        weeks = listings.groupBy(utc_week("loaded_at")).agg(F.unix_micros(F.max("loaded_at")))
-        for monday, last_moment in sorted(weeks.collect()):
-            add = partial(_add_week, listings, str(monday), last_moment)
-            concurrently(
-                listings.sparkSession,
-                partial(add, self.current, _newest_records),
-                partial(add, self.unusable, lambda rows: rows.where(~cleanup.is_usable())),
-            )
-
+        for (monday,) in sorted(listings.select(utc_week("loaded_at")).distinct().collect()):
+            start, end = (instant(str(monday + timedelta(days))) for days in (0, 7))
+            loaded = F.col("loaded_at")
+            self._merge_week(listings.where((start <= loaded) & (loaded < end)), monday)
+
+    def _merge_week(self, listings: DataFrame, monday: date) -> None:
+        """Note the batch's ids first. They count for a table only once it has that batch too."""
+        good = self._unmerged(cleanup.usable(listings), self.current, monday)
+        bad = self._unmerged(listings.where(~cleanup.is_usable()), self.unusable, monday)
+        ids = good.select("listing_id").union(bad.select("listing_id"))
+        if _batches_of(self.current, monday) and ids.isEmpty():
+            return
+        batch = f"{monday}_{self._merged_ids.log.count()}"
+        self._merged_ids.add(ids.withColumns({"batch": F.lit(batch), "week": F.lit(monday)}), batch)
+        newest = businesses.merge_current_records(businesses.as_current_records(good))
+        concurrently(
+            listings.sparkSession,
+            partial(self.current.add, newest, batch),
+            partial(self.unusable.add, bad, batch),
+        )
 
-def _newest_records(listings: DataFrame) -> DataFrame:
-    return businesses.merge_current_records(businesses.as_current_records(listings))
+    def _unmerged(self, listings: DataFrame, table: MergeTable, monday: date) -> DataFrame:
+        if not (finished := _batches_of(table, monday)):
+            return listings
+        is_merged = (F.col("week") == monday) & F.col("batch").isin(finished)
+        return listings.join(self._merged_ids.read().where(is_merged), "listing_id", "left_anti")
 
 
-def _add_week(
-    listings: DataFrame,
-    monday: str,
-    last_moment: int,
-    table: MergeTable,
-    prepare: Callable[[DataFrame], DataFrame],
-) -> None:
-    merged_until = (batch.partition("_") for batch in table.log.batches())
-    after = [int(moment) + 1 for week, _, moment in merged_until if week == monday]
-    start = F.timestamp_micros(F.lit(max(after))) if after else instant(monday)
-    new = listings.where(F.col("loaded_at").between(start, F.timestamp_micros(F.lit(last_moment))))
-    table.add(prepare(new), f"{monday}_{last_moment}")
+def _batches_of(table: MergeTable, monday: date) -> list[str]:
+    return [batch for batch in table.log.batches() if batch.startswith(f"{monday}_")]
 
 
 class ReportStore:

@@ -53,10 +53,13 @@ def approx_profile_reach(
     """Estimate the distinct businesses reached per state and industry, per state, and in all.
 
     The estimates are merged from the daily sketches in ``<output>/reach_sketches``. A run
-    replaces the days that it has cards for, so older cards need not be kept.
+    merges its cards into the days that they belong to, so older cards need not be kept.
     """
     table = SnapshotTable(spark, f"{output_folder(spark, output)}/reach_sketches", ["day"])
-    table.replace_partitions(sketches.daily_reach(load(spark, data_dir, "search_cards")))
+    daily = sketches.daily_reach(load(spark, data_dir, "search_cards"))
+    if table.exists():
+        daily = sketches.merge_daily_reach(daily, table.read_partitions_of(daily))
+    table.replace_partitions(daily)
     return sketches.reach(table.read())
 
 

@@ -64,14 +64,16 @@ def targeted_harvest(
 ) -> DataFrame:
     """Harvest only the chosen states and industries, without a workbook.
 
-    Each choice of industries gets its own folder, such as ``<output>/transportation_logistics``.
+    Each choice gets its own folder, such as ``<output>/ca_transportation_logistics``.
     """
     terms = searches.choose_industries(dimensions.industries(spark, data_dir), industries)
-    name = "_".join(re.sub(r"\W+", "-", term.name.lower()) for term in terms)
+    codes = sorted({state.lower() for state in states})
+    chosen = [*codes, *(term.name.lower() for term in terms)]
+    name = "_".join(re.sub(r"\W+", "-", part) for part in chosen)
     store = HarvestFolder(spark, f"{output_folder(spark, output)}/{name}")
     directory = Directory(load(spark, data_dir, "directory_pages"))
     cities = materialize(searches.listed_cities(directory.city_links(), site_root))
-    wanted = spark.range(1).select(F.explode(F.lit([s.lower() for s in states])).alias("state"))
+    wanted = spark.range(1).select(F.explode(F.lit(codes)).alias("state"))
     plan = searches.plan(cities, wanted, terms, site_root)
     return _harvest_unfinished(data_dir, directory, plan, store)
 
@@ -199,11 +201,13 @@ def category_full_harvest(
 def _harvest_unfinished(
     data_dir: str, directory: Directory, plan: DataFrame, store: HarvestFolder, waves: int = 1
 ) -> DataFrame:
-    """Harvest the cities of ``plan`` that are not finished, and return all stored records."""
-    pending = materialize(store.unfinished(plan))
-    if not (store.finished_cities.exists() and pending.isEmpty()):
+    """Harvest the unfinished cities of ``plan``, and return the stored records of its states."""
+    plan = materialize(plan)
+    pending = materialize(store.unfinished(plan)) if store.finished_cities.exists() else plan
+    if pending is plan or not pending.isEmpty():
         _harvest(data_dir, directory, searches.in_waves(pending, waves), store)
-    return store.records.read().select(*harvest.RECORD_COLUMNS)
+    states = plan.select("state").distinct()
+    return store.records.read().join(states, "state", "left_semi").select(*harvest.RECORD_COLUMNS)
 
 
 def _harvest(

@@ -31,8 +31,8 @@ def workbook_scan(
 ) -> DataFrame:
     """Read XLSX keyword workbooks into rows that keep their file and position.
 
-    ``workbooks`` is their folder; by default the ``keyword_workbooks`` table is unpacked into
-    one. Files that cannot be read are listed in ``<output>/unreadable_workbooks``.
+    ``workbooks`` is one file or a folder; by default the ``keyword_workbooks`` table is unpacked.
+    Files that cannot be read are listed in ``<output>/unreadable_workbooks``.
     """
     rows, unreadable = _read_workbooks(spark, data_dir, workbooks)
     save(unreadable, f"{output_folder(spark, output)}/unreadable_workbooks")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mainstreet import storage
 from mainstreet.fields import FIELDS, PLACE_FIELDS
@@ -21,8 +22,8 @@ from mainstreet.runtime import (
     task_count,
 )
 from mainstreet.sources import dimensions
-from mainstreet.sources.city_files import watch_city_files
-from mainstreet.sources.files import unpack
+from mainstreet.sources.city_files import name_patterns, watch_city_files
+from mainstreet.sources.files import copy_hidden_files, unpack
 from mainstreet.sources.tables import load
 from mainstreet.streaming import cards, fetches, listings
 from mainstreet.streaming.live import LiveTable, watch
@@ -41,6 +42,7 @@ __all__ = [
 
 BATCHES = 3
 
+_DELIVERED = "_DELIVERED"
 # The column that gives each table's order of arrival.
 _ARRIVAL = {
     "search_cards": "logged_at",
@@ -133,17 +135,22 @@ def stream_city_files(
     ``city_files`` archive table is unpacked in order of modification.
     """
     folder = f"{output_folder(spark, output)}/stream_city_files"
-    inbox = city_folder or f"{folder}/inbox"
-    storage.make_folder(storage.qualify(spark, inbox))
-    arriving = watch_city_files(spark, inbox, dimensions.all_states(spark, data_dir))
+    inbox, copies = city_folder or f"{folder}/inbox", f"{folder}/hidden_files"
+    states = dimensions.all_states(spark, data_dir)
+    arriving = watch_city_files(spark, inbox, states, copies)
     live = listings.clean_records(arriving, inbox, load(spark, data_dir, "zip_places"), folder)
+
+    def catch_up() -> None:
+        copy_hidden_files(spark, inbox, name_patterns(states), copies)
+        live.catch_up()
+
     with session_settings(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
         if city_folder:
-            live.catch_up()
+            catch_up()
         else:
             for files in in_batches(archived_results(spark, data_dir), "modified_at", batches):
                 unpack(files, "file_name", inbox)
-                live.catch_up()
+                catch_up()
     return live.read().select("state", "file_name", "row_pos", *FIELDS, *PLACE_FIELDS)
 
 
@@ -155,16 +162,29 @@ def _backfill(
     folder: str,
     batches: int,
 ) -> DataFrame:
-    """Run ``job``, which takes one stream per table and a folder, over the stored ``tables``."""
+    """Run ``job``, which takes one stream per table and a folder, over the stored ``tables``.
+
+    A delivery is named by its table's content and its place, so a rerun skips the finished ones.
+    """
     stored = {table: load(spark, data_dir, table) for table in tables}
     deliveries = {table: in_batches(stored[table], _ARRIVAL[table], batches) for table in tables}
+    editions = {table: _edition(rows) for table, rows in stored.items()}
     live = job(*(watch(spark, f"{folder}/inbox/{table}", table) for table in tables), folder)
     # A stream keeps one state store per shuffle partition, and Spark cannot coalesce those.
     partitions = max(map(task_count, stored.values()))
     with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         for batch in range(batches):
             for table, parts in deliveries.items():
-                rows = spread(parts[batch], _ARRIVAL[table])
-                rows.write.mode("append").parquet(f"{folder}/inbox/{table}")
+                delivery = f"{folder}/inbox/{table}/{editions[table]}-{batch}-of-{batches}"
+                if not storage.is_file(f"{delivery}/{_DELIVERED}"):
+                    spread(parts[batch], _ARRIVAL[table]).write.mode("append").parquet(delivery)
+                    with storage.create(f"{delivery}/{_DELIVERED}"):
+                        pass
             live.catch_up()
     return live.read()
+
+
+def _edition(rows: DataFrame) -> str:
+    """A name that changes when a log, whose first column is its id, gains or loses rows."""
+    checksum = F.sum(F.xxhash64(rows.columns[0]).cast("decimal(38, 0)"))
+    return rows.agg(F.hex(F.xxhash64(F.count("*"), checksum))).first()[0]

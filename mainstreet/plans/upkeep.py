@@ -39,7 +39,7 @@ def listing_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
     """Merge each week's loaded listings into the newest good record per state and profile.
 
     The table is ``<output>/current_listings``, and unusable rows go to
-    ``<output>/unusable_listings``. A rerun merges only what has been loaded since.
+    ``<output>/unusable_listings``. A rerun merges only the listings that are new.
     """
     store = ListingStore(spark, output_folder(spark, output))
     store.merge(load(spark, data_dir, "listings"))

@@ -17,7 +17,7 @@ from mainstreet.functions.text import null_if_empty, replaced
 from mainstreet.operators.ragged import map_as_columns
 from mainstreet.runtime import materialize, task_count
 from mainstreet.sources.csv_pieces import read_in_pieces
-from mainstreet.sources.files import WITHOUT_CHECKSUM_FILES, read_files
+from mainstreet.sources.files import WITHOUT_CHECKSUM_FILES, read_files, watch_files
 from mainstreet.storage import EMPTY_PARTITION
 
 # A city without rows is saved as a bare line end.
@@ -58,21 +58,23 @@ def read_city_records(
     ``cells``, and ``problem``, which is null unless the record is malformed. Each file's header
     is a row too, at ``HEADER_POS``.
     """
-    return to_records(_city_texts(spark, folder, states, watch=False), folder)
+    return to_records(_city_texts(read_files(spark, folder, name_patterns(states)), states), folder)
 
 
-def watch_city_files(spark: SparkSession, folder: str, states: Sequence[str]) -> DataFrame:
-    """The city files that appear in ``folder``, as a stream whose batches ``to_records`` takes."""
-    files = _city_texts(spark, folder, states, watch=True)
+def watch_city_files(
+    spark: SparkSession, folder: str, states: Sequence[str], copies: str
+) -> DataFrame:
+    """``watch_files`` for city files, as a stream whose batches ``to_records`` takes."""
+    files = _city_texts(watch_files(spark, folder, name_patterns(states), copies), states)
     unread = files.where(~_fits_one_task()).drop("content")
     return files.where(_fits_one_task()).unionByName(unread, allowMissingColumns=True)
 
 
-def _city_texts(
-    spark: SparkSession, folder: str, states: Sequence[str] | None, watch: bool
-) -> DataFrame:
-    names = ["*.csv"] if states is None else ["part-*.csv", *(f"*_{code}.csv" for code in states)]
-    files = read_files(spark, folder, names, watch)
+def name_patterns(states: Sequence[str] | None) -> list[str]:
+    return ["*.csv"] if states is None else ["part-*.csv", *(f"*_{code}.csv" for code in states)]
+
+
+def _city_texts(files: DataFrame, states: Sequence[str] | None) -> DataFrame:
     path = F.col("file_path")
     city = F.when(path.contains("/"), _folder_parts(path)).otherwise(name_parts(path))
     wanted = city.isNotNull() if states is None else city["state"].isin(*states)

@@ -5,12 +5,13 @@ table. Nothing is changed in place or deleted. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,9 @@ from mainstreet import storage
 
 # The partition column that tells a row's batch. Later batches sort higher.
 VERSION = "commit_version"
+KEY_BUCKETS = 16
+
+_BUCKET = "key_bucket"
 
 
 class Commit(NamedTuple):
@@ -33,6 +37,16 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = storage.qualify(spark, folder)
+        self._listed: list[str] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Answer from one listing of the log. Its only writer may commit meanwhile."""
+        outer, self._listed = self._listed, self._names()
+        try:
+            yield
+        finally:
+            self._listed = outer
 
     def head(self) -> Commit:
         if not (names := self._names()):
@@ -54,9 +68,11 @@ class CommitLog:
         return f"{self.count():08d}-{uuid4().hex[:8]}"
 
     def commit(self, batch: str, state: Commit) -> None:
-        name = f"{self.count():08d}-{quote(batch, '')}.json"
+        names = self._names()
+        name = f"{len(names):08d}-{quote(batch, '')}.json"
         with storage.create(f"{self.folder}/_commits/{name}") as stream:
             stream.write(json.dumps(state._asdict(), indent=1).encode())
+        names.append(name)
 
     def superseded(self) -> list[str]:
         """The subfolders that nothing in force lies in. Between runs they can be discarded."""
@@ -65,8 +81,10 @@ class CommitLog:
         return [f"{self.folder}/{name}" for name in sorted(folders - in_force)]
 
     def _names(self) -> list[str]:
-        records = storage.entries(f"{self.folder}/_commits")
-        return sorted(record.base_name for record in records if record.extension == "json")
+        if self._listed is not None:
+            return self._listed
+        records = storage.names(f"{self.folder}/_commits")
+        return sorted(name for name, _ in records if name.endswith(".json"))
 
 
 class _Table:
@@ -147,6 +165,9 @@ class MergeTable(_Table):
     which also carry ``VERSION``. Merging some batches early must not change the outcome, because
     the newest folders are combined whenever ``FAN_IN`` of them hold equally many batches. That
     keeps the folders few, and rewrites a row only a logarithmic number of times.
+
+    A table with a ``key`` is partitioned by a hash of it, so that looking up a few keys opens only
+    their partitions.
     """
 
     FAN_IN = 16
@@ -157,33 +178,52 @@ class MergeTable(_Table):
         folder: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: Sequence[str] = (),
+        key: Sequence[str] = (),
     ):
-        super().__init__(spark, folder, partition_by)
+        super().__init__(spark, folder, [*partition_by, *([_BUCKET] if key else [])])
         self._merge = merge
+        self._key = key
+
+    def create(self, schema: StructType) -> None:
+        super().create(StructType([*schema]).add(_BUCKET, "integer") if self._key else schema)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table. With ``among``, a table of keys, other keys may be left out unmerged."""
-        rows = self._scan(self.log.head().paths)
+        with self.log.listed_once():
+            rows = self._scan(self.log.head().paths)
         if among is not None:
+            if self._key:
+                touched = among.select(self._bucket()).distinct().collect()
+                rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
             key = F.xxhash64(*among.columns)
             wanted = among.distinct().select(key.alias("_wanted"))
             rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
         return self._merged(rows)
 
     def last_batch(self) -> DataFrame:
-        return self._scan(self.log.head().paths[-1:]).drop(VERSION)
+        with self.log.listed_once():
+            return self._scan(self.log.head().paths[-1:]).drop(VERSION, _BUCKET)
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Commit ``rows``, unless a batch of this name is already in the table."""
-        if self.log.has(batch):
-            return
-        paths, _, sizes = self.log.head()
-        newest = slice(-self.FAN_IN, None)
-        while len(sizes) >= self.FAN_IN and len(set(sizes[newest])) == 1:
-            paths[newest] = [self._write(self._merged(self._scan(paths[newest])))]
-            sizes[newest] = [sum(sizes[newest])]
-        added = Commit([*paths, self._write(rows)], rows.schema.jsonValue(), [*sizes, 1])
-        self.log.commit(batch, added)
+        with self.log.listed_once():
+            if self.log.has(batch):
+                return
+            paths, _, sizes = self.log.head()
+            newest = slice(-self.FAN_IN, None)
+            while len(sizes) >= self.FAN_IN and len(set(sizes[newest])) == 1:
+                combined = self._merged(self._scan(paths[newest]))
+                paths[newest] = [self._write(self._with_bucket(combined))]
+                sizes[newest] = [sum(sizes[newest])]
+            rows = self._with_bucket(rows)
+            added = Commit([*paths, self._write(rows)], rows.schema.jsonValue(), [*sizes, 1])
+            self.log.commit(batch, added)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(KEY_BUCKETS)).cast("int")
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()) if self._key else rows
 
     def _write(self, rows: DataFrame) -> str:
         if self._partition_by:
@@ -192,4 +232,5 @@ class MergeTable(_Table):
         return super()._write(rows)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
+        rows = rows.drop(_BUCKET)
         return self._merge(rows).select(*rows.drop(VERSION).columns)

@@ -1,16 +1,16 @@
 """Folders of whole files as DataFrames, and archive tables as folders."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet import arrow, storage
-from mainstreet.runtime import run_for_effect, spread
+from mainstreet.runtime import materialize, run_for_effect, shuffle_partitions, spread
 
 # A file stream ignores files older than its `maxFileAge`, which is a week unless set.
 FOREVER = "36500d"
@@ -22,82 +22,151 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
+# A folder with more entries than this is listed by tasks.
+MAX_DIRECT_LISTING = 10_000
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
+_COPY_PREFIX = "copy-"
 
 
-def read_files(
-    spark: SparkSession, folder: str, names: Sequence[str] = ("*",), watch: bool = False
-) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, names: Sequence[str] = ("*",)) -> DataFrame:
     """``file_path`` (relative), ``size_bytes`` and ``content`` of the files below ``folder``.
 
-    Only non-empty files that match one of the patterns in ``names`` are read. With ``watch`` the
-    result is a stream that takes each file once, however old it is, and that passes over names
-    starting with ``_`` or ``.`` as files still being written.
+    Only non-empty files that match one of the patterns in ``names`` are read.
+    """
+    folder = storage.qualify(spark, folder)
+    files, hidden = _scan(spark.read, folder, names), _hidden_files(spark, folder, names)
+    return files if hidden is None else files.union(with_contents(hidden, folder))
+
+
+def watch_files(spark: SparkSession, folder: str, names: Sequence[str], copies: str) -> DataFrame:
+    """``read_files`` as a stream that takes each file once, however old it is.
+
+    Spark passes over names that start with ``_`` or ``.``. The stream gets such files, under their
+    own names, once ``copy_hidden_files`` has put them into the folder ``copies``.
     """
+
+    def watch(path: str) -> DataFrame:
+        storage.make_folder(path := storage.qualify(spark, path))
+        return _scan(spark.readStream.option("maxFileAge", FOREVER), path, names)
+
+    own_name = F.substr("file_path", F.lit(len(_COPY_PREFIX) + 1))
+    return watch(folder).union(watch(copies).withColumn("file_path", own_name))
+
+
+def copy_hidden_files(spark: SparkSession, folder: str, names: Sequence[str], copies: str) -> None:
+    """Copy the new files that Spark takes for hidden to names that ``watch_files`` sees."""
     folder = storage.qualify(spark, folder)
-    reader = spark.readStream.option("maxFileAge", FOREVER) if watch else spark.read
+    if (hidden := _hidden_files(spark, folder, names)) is not None:
+        known = list_files(spark, copies).select(F.col("file_path").alias("copy"))
+        named = hidden.withColumn("copy", F.concat(F.lit(_COPY_PREFIX), "file_path"))
+        unpack(with_contents(named.join(known, "copy", "left_anti"), folder), "copy", copies)
+
+
+def _scan(reader, folder: str, names: Sequence[str]) -> DataFrame:
     glob = "{" + ",".join(names) + "}"
     files = reader.options(**WITHOUT_CHECKSUM_FILES).load(
         folder, "binaryFile", _BINARY_FILES, pathGlobFilter=glob, recursiveFileLookup=True
     )
     file_system = "^[^/]*(//[^/]*)?"
     start = len(re.sub(file_system, "", folder)) + 2
-    files = files.select(
+    return files.select(
         F.substr(F.regexp_replace("path", file_system, ""), F.lit(start)).alias("file_path"),
         F.col("length").alias("size_bytes"),
         "content",
     )
-    return files if watch else _with_hidden_files(files, folder, names)
 
 
-def _with_hidden_files(files: DataFrame, folder: str, names: Sequence[str]) -> DataFrame:
-    """Add the files directly in ``folder`` that Spark skips for their first character."""
-    hidden = [
-        entry
-        for entry in storage.entries(folder)
-        if entry.size
-        and entry.base_name.startswith(("_", "."))
-        and any(fnmatchcase(entry.base_name, pattern) for pattern in names)
-    ]
-    if not hidden:
-        return files
+def _hidden_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame | None:
+    """The files directly in ``folder`` that Spark skips for their first character, if any."""
+
+    def is_hidden(path: str) -> bool:
+        is_skipped = path.startswith(("_", ".")) and "/" not in path
+        return is_skipped and any(fnmatchcase(path, pattern) for pattern in names)
+
+    @F.arrow_udf("boolean")
+    def are_hidden(paths: pa.Array) -> pa.Array:
+        return pa.array(map(is_hidden, paths.to_pylist()), pa.bool_())
+
+    if not any(is_hidden(name) for name, _ in storage.names(folder)):
+        return None
+    return list_files(spark, folder).where(are_hidden("file_path") & (F.col("size_bytes") > 0))
 
-    @F.arrow_udf("binary")
-    def read_contents(paths: pa.Array) -> pa.Array:
-        opened = (storage.open_file(f"{folder}/{path}") for path in paths.to_pylist())
-        return pa.array([file.readall() for file in opened], pa.binary())
 
-    listed = files.sparkSession.createDataFrame(_describe(hidden, folder))
-    return files.union(listed.withColumn("content", read_contents("file_path")))
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each ``file_path`` below ``folder``."""
 
+    @F.arrow_udf("binary")
+    def read_contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for path in paths.to_pylist():
+                with storage.open_file(f"{folder}/{path}") as file:
+                    yield pa.array([file.readall()], pa.binary())
 
-def _describe(entries: Sequence[fs.FileInfo], folder: str) -> pa.Table:
-    """The paths of ``entries`` relative to ``folder``, and their sizes, null for a subfolder."""
-    start = len(storage.locate(folder)[1]) + 1
-    paths = pa.array([entry.path[start:] for entry in entries], pa.string())
-    sizes = pa.array([entry.size for entry in entries], pa.int64())
-    return pa.table({"file_path": paths, "size_bytes": sizes})
+    return files.withColumn("content", read_contents("file_path"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``size_bytes`` of every file below ``folder``, empty ones included.
 
-    Each subfolder is listed by a task of its own, and no file is opened.
+    A large tree is listed level by level. Tasks stream the names out of its folders, and the names
+    are then dealt to all tasks, which look up the sizes. No file is opened.
     """
     folder = storage.qualify(spark, folder)
+    first = list(islice(_walk(folder), MAX_DIRECT_LISTING + 1))
+    if len(first) <= MAX_DIRECT_LISTING:
+        return described(spark, folder, [path for path, is_folder in first if not is_folder])
+
+    def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (entry for (path,) in arrow.to_rows(batches) for entry in _children(folder, path))
+        return arrow.to_batches(found, _ENTRIES)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_sizes(folder, batch["file_path"].to_pylist()) for batch in batches)
+
+    tasks, schema = shuffle_partitions(spark), "file_path string, is_folder boolean"
+    listed = level = spark.createDataFrame([("", True)], schema)
+    while not (folders := level.where("is_folder").select("file_path")).isEmpty():
+        level = materialize(folders.repartition(tasks).mapInArrow(list_names, schema))
+        listed = listed.union(level)
+    files = listed.where("not is_folder").repartition(tasks)
+    return files.mapInArrow(measure, "file_path string, size_bytes bigint").dropna()
+
+
+def described(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """``list_files`` for a few known ``paths`` below ``folder``."""
+    return spark.createDataFrame(pa.table(_sizes(folder, paths))).dropna()
+
+
+def _children(folder: str, path: str) -> Iterable[tuple[str, bool]]:
+    prefix = path and f"{path}/"
+    return ((prefix + name, is_folder) for name, is_folder in storage.names(f"{folder}/{path}"))
+
+
+def _walk(folder: str, path: str = "") -> Iterator[tuple[str, bool]]:
+    for child, is_folder in _children(folder, path):
+        yield child, is_folder
+        if is_folder:
+            yield from _walk(folder, child)
+
+
+def _sizes(folder: str, paths: Sequence[str]) -> pa.RecordBatch:
+    sizes = pa.array(storage.sizes(folder, paths), pa.int64())
+    return pa.record_batch({"file_path": pa.array(paths, pa.string()), "size_bytes": sizes})
+
+
+def move_files(moves: DataFrame, source: str, target: str) -> None:
+    """Move files from one folder to another. ``moves`` has their paths relative to each."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for old, new in arrow.to_rows(batches):
+            # An earlier attempt of this task may have moved the file already.
+            if storage.is_file(path := storage.inside(source, old)):
+                storage.move(path, storage.inside(target, new))
+        yield from ()
 
-    def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch
-            for name in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-                below = storage.entries(f"{folder}/{name}", recursive=True)
-                yield from _describe(below, folder).to_batches()
-
-    entries = storage.entries(folder)
-    top = spark.createDataFrame(_describe(entries, folder))
-    if all(entry.is_file for entry in entries):
-        return top
-    return top.mapInArrow(list_subfolders, top.schema).where(F.col("size_bytes").isNotNull())
+    run_for_effect(moves.mapInArrow(move, "path string"))
 
 
 def unpack(archive: DataFrame, path: Column | str, folder: str) -> str:

@@ -1,11 +1,16 @@
 """The output folder of a harvest, which a stopped harvest can continue."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mainstreet import storage
 from mainstreet.fields import CITY_KEY, PROFILE_KEY, VISIT_ORDER
 from mainstreet.sources.city_files import write_city_files
-from mainstreet.sources.commits import MergeTable
+from mainstreet.sources.commits import Commit, CommitLog, MergeTable
+from mainstreet.sources.files import list_files, move_files
+
+# Two city links, such as ``nj/alpha`` and ``NJ/alpha``, may share a city file but not a search.
+_SEARCHED_CITY = [*CITY_KEY, "searched_as"]
 
 
 class HarvestFolder:
@@ -13,7 +18,8 @@ class HarvestFolder:
 
     New records are committed to ``records`` first. The city files and the ``visited`` set follow
     from that commit, so ``recover`` can repeat them after a stop without losing or doubling a
-    row. A city enters ``finished_cities`` last.
+    row. A batch adds its own files to a city and leaves the others alone. A city link enters
+    ``finished_cities`` last.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -22,26 +28,42 @@ class HarvestFolder:
         self.records = MergeTable(spark, f"{folder}/records")
         self.visited = MergeTable(spark, f"{folder}/visited")
         self.finished_cities = MergeTable(spark, f"{folder}/finished_cities")
+        self._staged = CommitLog(spark, f"{folder}/staged_cities")
 
     def unfinished(self, searches: DataFrame) -> DataFrame:
         if not self.finished_cities.exists():
             return searches
-        return searches.join(self.finished_cities.read(), CITY_KEY, "left_anti")
+        left = _with_place(searches).join(self.finished_cities.read(), _SEARCHED_CITY, "left_anti")
+        return left.select(*searches.columns)
 
     def save(self, records: DataFrame, searches: DataFrame) -> None:
         """Add the ``records`` that ``searches`` found, and mark the searched cities finished."""
         batch = f"harvest-{self.records.log.count() + 1}"
         self.records.add(records, batch)
         self.recover()
-        self.finished_cities.add(searches.select(*CITY_KEY).distinct(), batch)
+        self.finished_cities.add(_with_place(searches).select(*_SEARCHED_CITY).distinct(), batch)
 
     def recover(self) -> None:
         """Bring the city files and the visited set up to the last committed records."""
-        batches = self.records.log.count()
-        batch = f"harvest-{batches}"
-        if batches == 0 or self.visited.log.has(batch):
+        number = self.records.log.count()
+        batch = f"harvest-{number}"
+        if number == 0 or self.visited.log.has(batch):
             return
         added = self.records.last_batch()
-        cities = added if batches == 1 else self.records.read(among=added.select(*CITY_KEY))
-        write_city_files(cities, self.city_files, VISIT_ORDER, "profile_url", "extras")
+        if not self._staged.has(batch):
+            version = self._staged.new_version()
+            folder = f"{self._staged.folder}/{version}"
+            write_city_files(added, folder, VISIT_ORDER, "profile_url", "extras")
+            self._staged.commit(batch, Commit([version]))
+
+        # A batch is staged only once, so whatever is still there is what the cities lack.
+        staged = f"{self._staged.folder}/{self._staged.head().paths[0]}"
+        named = F.regexp_replace("file_path", "/part-(?=[^/]*$)", f"/part-batch{number:06d}-")
+        storage.make_folder(self.city_files)
+        moves = list_files(added.sparkSession, staged).select("file_path", named.alias("named"))
+        move_files(moves.where(F.col("file_path").endswith(".csv")), staged, self.city_files)
         self.visited.add(added.select(*PROFILE_KEY), batch)
+
+
+def _with_place(searches: DataFrame) -> DataFrame:
+    return searches.withColumn("searched_as", F.substring_index("search_url", "&where=", -1))

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from zipfile import LargeZipFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,14 +13,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mainstreet import arrow, storage
 from mainstreet.functions import urls
 from mainstreet.functions.text import replaced
-from mainstreet.runtime import materialize, run_for_effect, task_count
+from mainstreet.operators.ragged import MAX_SHEET_COLUMNS
+from mainstreet.runtime import materialize, task_count
 from mainstreet.sources import xlsx
 from mainstreet.sources.commits import Commit, CommitLog
-from mainstreet.sources.files import list_files, read_files
+from mainstreet.sources.files import described, list_files, read_files, with_contents
 
-# What the XLSX format can hold: data rows under a header, columns, and characters in a cell.
+# What the XLSX format can hold: data rows under a header, and characters in a cell.
 MAX_SHEET_ROWS = 1_048_575
-MAX_SHEET_COLUMNS = 16_384
 MAX_CELL_LENGTH = 32_767
 
 # Column name -> heading in a keyword workbook.
@@ -31,6 +32,7 @@ KEYWORD_HEADINGS = {
 }
 
 _SUFFIX = "_final"
+_STAGED = ".staged"
 _FORBIDDEN_IN_XML = r"\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}"
 # Text that a cell takes as it is: nothing to escape, remove or cut, and no spacing to preserve.
 _PLAIN_TEXT = rf"\A(?! )[^{_FORBIDDEN_IN_XML}\t\r\n&<>_]{{0,{MAX_CELL_LENGTH}}}+(?<! )\z"
@@ -40,7 +42,7 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
     """The data rows of each file's first sheet, with a column for each of the ``headings``.
 
     Further columns are ``file_name``, ``row_pos`` (0 for the row under the header),
-    ``yellow_cells`` and ``error``. A file that cannot be read gives one row, with the error.
+    ``yellow_cells`` and ``error``. A file that cannot be read ends in a row with the error.
     """
     schema = pa.schema(
         {"file_name": pa.string(), "error": pa.string(), "row_pos": pa.int64()}
@@ -49,19 +51,18 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
     )
 
     def data_rows(name: str, content: bytes) -> Iterator[tuple]:
+        columns = [None] * len(headings)
         try:
-            rows = xlsx.first_sheet(content)
+            for number, texts, yellow in xlsx.first_sheet(content):
+                if number == 1:
+                    letters = {heading: column for column, heading in reversed(texts.items())}
+                    columns = [letters.get(heading) for heading in headings.values()]
+                elif number > 1:
+                    yield name, None, number - 2, yellow, *map(texts.get, columns)
         except MemoryError:
             raise
         except Exception as error:
             yield name, f"{type(error).__name__}: {error}", *[None] * (len(schema) - 2)
-            return
-        header = next((texts for number, texts, _ in rows if number == 1), {})
-        letters = {heading: column for column, heading in reversed(header.items())}
-        columns = [letters.get(heading) for heading in headings.values()]
-        for number, texts, yellow in rows:
-            if number > 1:
-                yield name, None, number - 2, yellow, *map(texts.get, columns)
 
     def read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for book in arrow.to_rows(batches) for row in data_rows(*book))
@@ -73,12 +74,20 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
     return books.mapInArrow(read_sheets, from_arrow_schema(schema))
 
 
-def read_keyword_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The non-empty keyword rows of all workbooks in ``folder``, and its unreadable files."""
-    sheets = materialize(sheet_rows(read_files(spark, folder), KEYWORD_HEADINGS))
-    rows = sheets.select("file_name", "row_pos", *KEYWORD_HEADINGS)
+def read_keyword_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The non-empty keyword rows of a workbook or a folder of them, and the unreadable files."""
+    path = storage.qualify(spark, path)
+    if storage.is_file(path):
+        folder, _, name = path.rpartition("/")
+        listed = described(spark, folder, [name])
+        files = with_contents(listed.where(F.col("size_bytes") > 0), folder)
+    else:
+        listed, files = list_files(spark, path), read_files(spark, path)
+    sheets = materialize(sheet_rows(files, KEYWORD_HEADINGS))
     failed = sheets.where(F.col("error").isNotNull()).select("file_name", "error")
-    empty = list_files(spark, folder).where(F.col("size_bytes") == 0)
+    rows = sheets.join(failed, "file_name", "left_anti")
+    rows = rows.select("file_name", "row_pos", *KEYWORD_HEADINGS)
+    empty = listed.where(F.col("size_bytes") == 0)
     return (
         rows.dropna(how="all", subset=list(KEYWORD_HEADINGS)),
         failed.union(empty.select("file_path", F.lit("the file is empty"))),
@@ -88,9 +97,10 @@ def read_keyword_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame,
 class StateWorkbooks:
     """A folder of ``<state>_final.xlsx`` workbooks, continued in ``<state>_final_2.xlsx`` and on.
 
-    Every run writes into a new ``release-...`` subfolder, which counts only once it is complete.
-    It then supersedes all earlier workbooks of the states it covers, so the current workbooks
-    are never partial or a mix of two runs.
+    A run writes all its workbooks to a staging folder, and only then moves each onto its fixed
+    path, so no workbook is ever partial. A record in ``_commits`` names the workbooks that runs
+    have written. Those that a run supersedes without a successor are kept under the name
+    ``<name>.superseded-<number>``. Other files in the folder are never touched.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -99,7 +109,8 @@ class StateWorkbooks:
 
     def current(self) -> list[str]:
         """The paths of the workbooks now in force."""
-        return [f"{self._log.folder}/{path}" for path in self._log.head().paths]
+        paths = (f"{self._log.folder}/{name}" for name in self._log.head().paths)
+        return list(filter(storage.is_file, paths))
 
     def publish(
         self,
@@ -112,23 +123,28 @@ class StateWorkbooks:
     ) -> None:
         """Write ``rows``, which ``sheet_pos`` numbers from 0 within each ``state``.
 
-        ``headers`` and ``cells`` are arrays of text. The release replaces the states in
+        ``headers`` and ``cells`` are arrays of text. The run replaces the states in
         ``covers``, also those left without rows; by default it replaces all. Spark renders the
         rows, and one task per workbook streams them into the file.
         """
         if not 0 < rows_per_workbook <= MAX_SHEET_ROWS:
             raise ValueError(f"a sheet holds from 1 to {MAX_SHEET_ROWS} data rows")
-        release = f"release-{self._log.new_version()}"
-        folder = f"{self._log.folder}/{release}"
-        with storage.create_folder(folder):
-            _write_workbooks(_rendered(rows, headers, cells, highlight, rows_per_workbook), folder)
-
-        written = [file.base_name for file in storage.entries(folder) if file.extension == "xlsx"]
-        replaced_states = {*(covers or ()), *map(_state_of, written)}
-        earlier = [] if covers is None else self._log.head().paths
-        kept = [path for path in earlier if _state_of(path) not in replaced_states]
-        fresh = [f"{release}/{name}" for name in sorted(written)]
-        self._log.commit("release", Commit(kept + fresh))
+        folder = self._log.folder
+        with storage.staging_folder(folder) as staging:
+            rendered = _rendered(rows, headers, cells, highlight, rows_per_workbook)
+            written = _write_workbooks(rendered, staging)
+            earlier = set(self._log.head().paths) - written
+            # Should the run stop among the moves, the next one knows of both sets of files.
+            self._log.commit("staged", Commit(sorted(earlier | written)))
+            for name in written:
+                storage.move(f"{staging}/{name}{_STAGED}", f"{folder}/{name}")
+
+        states = {*(covers or ()), *map(_state_of, written)}
+        surplus = {name for name in earlier if covers is None or _state_of(name) in states}
+        number = self._log.count()
+        for path in filter(storage.is_file, (storage.inside(folder, name) for name in surplus)):
+            storage.move(path, f"{path}.superseded-{number}")
+        self._log.commit("published", Commit(sorted((earlier - surplus) | written)))
 
     def read(self, headings: dict[str, str]) -> DataFrame:
         """The current rows: ``state``, ``sheet_pos``, the ``headings`` and ``is_yellow``."""
@@ -148,8 +164,7 @@ class StateWorkbooks:
             .withColumn("state", F.regexp_extract("file_name", pattern, 1))
             .withColumn("end", F.sum("rows").over(Window.partitionBy("state").orderBy(part)))
         )
-        # One row for each path that was listed above.
-        return rows.join(F.broadcast(starts), "file_name").select(
+        return rows.join(starts, "file_name").select(
             "state",
             (F.col("end") - F.col("rows") + F.col("row_pos")).alias("sheet_pos"),
             *headings,
@@ -180,21 +195,32 @@ def _rendered(
     )
 
 
-def _write_workbooks(rendered: DataFrame, folder: str) -> None:
+def _write_workbooks(rendered: DataFrame, folder: str, zip64: bool = False) -> set[str]:
+    """Stage the workbooks and return their names. The rare ones over 2 GB are written twice."""
+
+    def write_file(name: str, rows: Iterator[tuple]) -> tuple[str, bool]:
+        try:
+            with storage.create(storage.inside(folder, name + _STAGED)) as stream:
+                xlsx.pack_sheet(stream, map(itemgetter(1), rows), zip64)
+        except LargeZipFile:
+            return name, False
+        return name, True
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (name, size), rows in groupby(arrow.to_rows(batches), itemgetter(0, 1)):
-            with storage.create(storage.inside(folder, name)) as stream:
-                xlsx.pack_sheet(stream, map(itemgetter(2), rows), size)
-        yield from ()
+        books = groupby(arrow.to_rows(batches), itemgetter(0))
+        return arrow.to_batches((write_file(*book) for book in books), schema)
 
-    size = F.sum(F.length("xml")).over(Window.partitionBy("file_name"))
-    run_for_effect(
+    schema = pa.schema({"file_name": pa.string(), "fits": pa.bool_()})
+    outcomes = (
         rendered.repartition(task_count(rendered), "file_name")
-        .withColumn("size", size)
         .sortWithinPartitions("file_name", "sheet_pos")
-        .select("file_name", "size", "xml")
-        .mapInArrow(write_files, "file_name string")
+        .select("file_name", "xml")
+        .mapInArrow(write_files, from_arrow_schema(schema))
+        .collect()
     )
+    if huge := [name for name, fits in outcomes if not fits]:
+        _write_workbooks(rendered.where(F.col("file_name").isin(huge)), folder, zip64=True)
+    return {name for name, _ in outcomes}
 
 
 def _row_xml(number: Column, cells: Column, style: Column) -> Column:

@@ -4,14 +4,18 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
 from string import digits
 from typing import BinaryIO
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 YELLOW = "FFFF00"
 YELLOW_STYLE = 1
 
+_CHUNK_BYTES = 1 << 16
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -64,22 +68,30 @@ _FIXED_PARTS = {
 }
 
 
-def pack_sheet(stream: BinaryIO, rows: Iterable[bytes], size: int) -> None:
-    """Stream ready-made ``<row>`` elements, ``size`` bytes in all, into a workbook."""
-    # Not every spreadsheet program reads ZIP64, so it is used only where it has to be.
-    is_huge = 1.05 * size > zipfile.ZIP64_LIMIT
+def pack_sheet(stream: BinaryIO, rows: Iterable[bytes], zip64: bool) -> None:
+    """Stream ready-made ``<row>`` elements into a workbook.
+
+    Without ``zip64``, which not every spreadsheet program reads, too many raise ``LargeZipFile``.
+    """
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book:
         for name, xml in _FIXED_PARTS.items():
             book.writestr(name, _DECLARATION + xml)
-        part = book.open("xl/worksheets/sheet1.xml", "w", force_zip64=is_huge)
+        part = book.open("xl/worksheets/sheet1.xml", "w", force_zip64=zip64)
         with io.BufferedWriter(part, 1 << 20) as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            sheet.writelines(rows)
+            size = sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            for row in rows:
+                size += len(row)
+                if not zip64 and 1.05 * size > zipfile.ZIP64_LIMIT:
+                    raise zipfile.LargeZipFile
+                sheet.write(row)
             sheet.write(b"</sheetData></worksheet>")
 
 
-def first_sheet(content: bytes) -> list[tuple[int, dict[str, str | None], int]]:
-    """The first sheet's rows: row number, texts by column letter, and count of yellow cells."""
+def first_sheet(content: bytes) -> Iterator[tuple[int, dict[str, str | None], int]]:
+    """The first sheet's rows: row number, texts by column letter, and count of yellow cells.
+
+    Rows are given while the sheet is parsed, so damage may come to light after some of them.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         workbook_part = _related(book, "")["officeDocument"]
         parts = _related(book, workbook_part)
@@ -93,17 +105,54 @@ def first_sheet(content: bytes) -> list[tuple[int, dict[str, str | None], int]]:
         if "styles" in parts:
             yellow = _yellow_styles(ElementTree.fromstring(book.read(parts["styles"])))
 
-        rows, number = {}, 0
-        row_tag, merge_tag = space + "row", space + "mergeCell"
-        for _, element in ElementTree.iterparse(book.open(sheet_part)):
-            if element.tag == row_tag:
-                number = int(element.get("r", number + 1))
-                filled = len([cell for cell in element if cell.get("s") in yellow])
-                rows[number] = (number, _cell_texts(element, space, shared), filled)
-                element.clear()
-            elif element.tag == merge_tag:
-                _blank_merged_tail(rows, element.get("ref"))
-    return list(rows.values())
+        waiting, merged, number = sorted(_merged_areas(book, sheet_part), reverse=True), [], 0
+        for row in _row_elements(_chunks(book, sheet_part)):
+            number, texts = int(row.get("r", number + 1)), _cell_texts(row, space, shared)
+            while waiting and waiting[-1][0] <= number:
+                merged.append(waiting.pop())
+            merged = [area for area in merged if number <= area[1]]
+            for area in merged:
+                _blank_merged_tail(texts, number, *area)
+            yield number, texts, len([cell for cell in row if cell.get("s") in yellow])
+
+
+def _chunks(book: zipfile.ZipFile, part: str) -> Iterator[bytes]:
+    with book.open(part) as stream:
+        yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
+
+
+def _row_elements(chunks: Iterable[bytes]) -> Iterator[ElementTree.Element]:
+    """Each row of a sheet, which leaves the tree as soon as it is complete."""
+    builder = ElementTree.TreeBuilder()
+    holder, parser = builder.start("holder", {}), ElementTree.XMLParser(target=builder)
+    for chunk in chunks:
+        parser.feed(chunk)
+        rows = next(holder.iterfind("*/{*}sheetData"), [])
+        yield from rows[:-1]
+        del rows[:-1]
+    parser.close()
+    yield from holder.iterfind("*/{*}sheetData/*")
+
+
+def _merged_areas(book: zipfile.ZipFile, part: str) -> list[tuple[int, int, str, str]]:
+    """The top, bottom, left and right of each merged area. A sheet lists them after its rows."""
+    areas, tail = [], b""
+
+    def note(tag: str, attributes: dict[str, str]) -> None:
+        if tag.rpartition(":")[2] == "mergeCell":
+            corners = re.findall("([A-Z]+)([0-9]+)", attributes["ref"])
+            (left, top), (right, bottom) = corners[0], corners[-1]
+            areas.append((int(top), int(bottom), left, right))
+
+    # Searching bytes is far quicker than parsing. Dropping zero bytes covers UTF-16.
+    for chunk in _chunks(book, part):
+        if b"mergeCell" in (tail := tail[-16:] + chunk.replace(b"\0", b"")):
+            parser = expat.ParserCreate()
+            parser.StartElementHandler = note
+            with book.open(part) as stream:
+                parser.ParseFile(stream)
+            break
+    return areas
 
 
 def _related(book: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -153,12 +202,10 @@ def _next_column(letters: str) -> str:
     return letters[:-1] + chr(ord(letters[-1]) + 1) if letters else "A"
 
 
-def _blank_merged_tail(rows: dict[int, tuple], area: str) -> None:
-    corners = re.findall("([A-Z]+)([0-9]+)", area)
-    (left, top), (right, bottom) = corners[0], corners[-1]
-    for number in filter(rows.__contains__, range(int(top), int(bottom) + 1)):
-        texts = rows[number][1]
-        for column in texts:
-            is_inside = (len(left), left) <= (len(column), column) <= (len(right), right)
-            if is_inside and (column, number) != (left, int(top)):
-                texts[column] = None
+def _blank_merged_tail(
+    texts: dict[str, str | None], number: int, top: int, bottom: int, left: str, right: str
+) -> None:
+    for column in texts:
+        is_inside = (len(left), left) <= (len(column), column) <= (len(right), right)
+        if is_inside and top <= number <= bottom and (column, number) != (left, top):
+            texts[column] = None

@@ -1,7 +1,7 @@
 """File access for what Spark has no writer for: workbooks, unpacked files and commit records."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from uuid import uuid4
 
@@ -47,10 +47,40 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, f"{root.rstrip('/')}/{path}"
 
 
-def entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+def entries(folder: str) -> list[fs.FileInfo]:
     """The files and folders in ``folder``; none if it does not exist."""
     system, path = locate(folder)
-    return system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+
+def names(folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name in ``folder`` and whether it is a folder; none if ``folder`` does not exist.
+
+    A mounted disk is read lazily. For other stores Arrow offers only a folder's whole listing.
+    """
+    if not folder.startswith("file:"):
+        yield from ((entry.base_name, not entry.is_file) for entry in entries(folder))
+        return
+    with suppress(FileNotFoundError), os.scandir(locate(folder)[1]) as found:
+        yield from ((entry.name, entry.is_dir()) for entry in found)
+
+
+def sizes(folder: str, paths: Sequence[str]) -> list[int | None]:
+    """The size of each file below ``folder``; None for a folder or a missing file."""
+    system, root = locate(folder)
+    return [entry.size for entry in system.get_file_info([f"{root}/{path}" for path in paths])]
+
+
+def is_file(uri: str) -> bool:
+    system, path = locate(uri)
+    return system.get_file_info(path).is_file
+
+
+def move(source: str, target: str) -> None:
+    """Give a file another path in the same store, in place of any file that has it."""
+    make_folder(target.rpartition("/")[0])
+    system, path = locate(source)
+    system.move(path, locate(target)[1])
 
 
 def make_folder(folder: str) -> None:
@@ -82,14 +112,13 @@ def create(uri: str) -> Iterator[pa.NativeFile]:
 
 
 @contextmanager
-def create_folder(uri: str) -> Iterator[None]:
-    """Make a new folder for tasks to ``create`` files in, then clear the drafts of lost tasks."""
-    system, path = locate(uri)
-    if system.get_file_info(path).type != fs.FileType.NotFound:
-        raise FileExistsError(uri)
+def staging_folder(parent: str) -> Iterator[str]:
+    """A new hidden folder for files to be moved out of. It goes, with what is left, at the end."""
+    folder = f"{parent}/{_DRAFT_PREFIX}{uuid4().hex}"
+    system, path = locate(folder)
     system.create_dir(path)
-    yield
-    for entry in entries(uri):
-        if entry.base_name.startswith(_DRAFT_PREFIX):
-            with suppress(FileNotFoundError):
-                system.delete_file(entry.path)
+    try:
+        yield folder
+    finally:
+        with suppress(OSError):
+            system.delete_dir(path)

@@ -16,6 +16,7 @@ from mainstreet.operators.skew import first_per_key
 from mainstreet.sources.commits import VERSION, MergeTable
 from mainstreet.streaming.live import LiveTable, latest_batch_wins, once_each
 
+_DAY = 24 * 3_600_000_000
 _MATCHES = (
     "card_id bigint, profile_url string, seen_at timestamp, fetch_id bigint, fetched_at timestamp"
 )
@@ -55,7 +56,8 @@ def search_sessions(
             F.max("industry_pos").alias("last_industry_pos"),
         )
     )
-    slots = MergeTable(spark, f"{folder}/slots", latest_batch_wins([*CITY_KEY, "slot"]))
+    latest_slots = latest_batch_wins([*CITY_KEY, "slot"])
+    slots = MergeTable(spark, f"{folder}/slots", latest_slots, key=CITY_KEY)
     sessions = MergeTable(spark, f"{folder}/sessions", _latest_sessions)
     sessions.create(_join_slots(slot_counts, gap_minutes).schema)
 
@@ -95,7 +97,7 @@ def card_fetch_matches(
 
     A stream-to-stream join would pair every card of a sponsored profile with every fetch of it,
     in one task. Instead both streams are logged as events on one timeline per URL, and each batch
-    looks up the next fetch for the cards near its own events.
+    looks up the next fetch for the cards near its own events, in only those days' partitions.
     """
     spark = cards.sparkSession
     reach = round(within_hours * 3_600_000_000)
@@ -105,18 +107,25 @@ def card_fetch_matches(
     fetched = with_html(fetches).select(
         F.col("url").alias("profile_url"), F.unix_micros("fetched_at").alias("at"), "fetch_id"
     )
-    events = MergeTable(spark, f"{folder}/events", lambda rows: rows.drop(VERSION).distinct())
+    events = MergeTable(
+        spark, f"{folder}/events", lambda rows: rows.drop(VERSION).distinct(), partition_by=["day"]
+    )
     matches = MergeTable(spark, f"{folder}/matches", _earliest_match)
     matches.create(StructType.fromDDL(_MATCHES))
 
     def rematch(new: DataFrame, batch: str) -> None:
-        first, last = new.agg(F.min("at"), F.max("at")).first()
-        if first is not None:
+        spans = new.groupBy("day").agg(F.min("at"), F.max("at")).dropna().collect()
+        days = {
+            day
+            for _, first, last in spans
+            for day in range((first - reach) // _DAY, (last + reach) // _DAY + 1)
+        }
+        if days:
             nearby = events.read(among=new.select("profile_url"))
-            nearby = nearby.where(F.col("at").between(first - reach, last + reach))
-            matches.add(_next_fetch(nearby, reach), batch)
+            matches.add(_next_fetch(nearby.where(F.col("day").isin(sorted(days))), reach), batch)
 
-    both = seen.unionByName(fetched, allowMissingColumns=True)
+    day = F.floor(F.col("at") / _DAY).cast("int")
+    both = seen.unionByName(fetched, allowMissingColumns=True).withColumn("day", day)
     return LiveTable(both, folder, events, derive=rematch, result=matches)
 
 

@@ -38,7 +38,7 @@ def shared_addresses(listings: DataFrame, folder: str) -> LiveTable:
     """A standing alert for each address with two or more businesses, and since when it has."""
     spark = listings.sparkSession
     arrivals = usable(listings).select(*_ADDRESS, "profile_url", "harvested_at")
-    occupants = MergeTable(spark, f"{folder}/occupants", _first_arrivals)
+    occupants = MergeTable(spark, f"{folder}/occupants", _first_arrivals, key=_ADDRESS)
     alerts = MergeTable(spark, f"{folder}/alerts", latest_batch_wins(_ADDRESS))
     alerts.create(_alerts(arrivals).schema)
 

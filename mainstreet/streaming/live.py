@@ -15,10 +15,11 @@ from mainstreet.sources.tables import SCHEMAS
 
 
 def watch(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream with the schema of ``table``."""
+    """The Parquet files that arrive below ``inbox``, as a stream with the schema of ``table``."""
     inbox = storage.qualify(spark, inbox)
     storage.make_folder(inbox)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", FOREVER).parquet(inbox)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", FOREVER)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def once_each(rows: DataFrame, key: str, event_time: str, max_delay: str | None) -> DataFrame:
@@ -71,9 +72,10 @@ class LiveTable:
 
     def _commit(self, rows: DataFrame, number: int) -> None:
         batch = f"batch-{number}"
-        if self.sink.log.has(batch):
-            # Spark's own state advances only if the batch is computed, even when it is stored.
-            run_for_effect(rows)
-        self.sink.add(self.condense(rows) if self.condense else rows, batch)
-        if self.derive:
-            self.derive(self.sink.last_batch(), batch)
+        with self.sink.log.listed_once():
+            if self.sink.log.has(batch):
+                # Spark's own state advances only if the batch is computed, even when it is stored.
+                run_for_effect(rows)
+            self.sink.add(self.condense(rows) if self.condense else rows, batch)
+            if self.derive:
+                self.derive(self.sink.last_batch(), batch)

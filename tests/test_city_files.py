@@ -91,16 +91,25 @@ def test_a_written_file_can_be_corrected_by_hand(spark, tmp_path):
     assert tuples_of(read_back(spark, tmp_path), "business_name") == [("Shop One",)]
 
 
-def test_extra_fields_get_columns_and_none_is_lost(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("mainstreet.operators.ragged.MAX_COLUMNS", 4)
-    extras = {"": "1", "Industry": "2", "a.b c": "3", "teaser": "4", "zebra": "5"}
-    rows = frame(spark, "listings", [listing(1)]).withColumn(
+def with_extras(spark, extras: dict[str, str]):
+    return frame(spark, "listings", [listing(1)]).withColumn(
         "extras", F.from_json(F.lit(json.dumps(extras)), "map<string, string>")
     )
+
+
+def test_every_extra_field_gets_a_column_if_its_name_allows(spark, tmp_path):
+    named = {"a.b c": "3", "teaser": "4"} | {f"class-{n}": str(n) for n in range(150)}
+    rows = with_extras(spark, named | {"": "1", "Industry": "2"})
     city_files.write_city_files(rows, str(tmp_path), ["row_pos"], "extras")
     (row,) = csv_rows(tmp_path)
-    assert (row["a.b c"], row["teaser"]) == ("3", "4")
-    assert json.loads(row["other fields"]) == {"": "1", "Industry": "2", "zebra": "5"}
+    assert row.items() >= named.items()
+    assert json.loads(row["other fields"]) == {"": "1", "Industry": "2"}
+
+
+def test_more_fields_than_a_sheet_has_columns_are_refused(spark, tmp_path):
+    rows = with_extras(spark, {str(number): "x" for number in range(16_385)})
+    with pytest.raises(ValueError, match="different fields"):
+        city_files.write_city_files(rows, str(tmp_path), ["row_pos"], "extras")
 
 
 def test_files_with_different_headers_align_as_in_pandas(spark, tmp_path):
@@ -133,7 +142,9 @@ def test_malformed_records_are_quarantined_and_keep_their_number(spark, tmp_path
     ]
 
 
-def test_unpacked_files_are_listed_with_their_sizes(spark, tmp_path):
+@pytest.mark.parametrize("most_direct", [10, 1], ids=["directly", "by tasks"])
+def test_unpacked_files_are_listed_with_their_sizes(spark, tmp_path, monkeypatch, most_direct):
+    monkeypatch.setattr("mainstreet.sources.files.MAX_DIRECT_LISTING", most_direct)
     files = [("top.csv", "é"), ("a/b/_empty", ""), ("a/x y.gz", "abc")]
     folder = unpack(frame(spark, "path string, content string", files), "path", str(tmp_path))
     sizes = dict(tuples_of(list_files(spark, folder)))

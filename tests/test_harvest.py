@@ -6,6 +6,7 @@ import pytest
 
 from mainstreet.plans import harvests, reports
 from mainstreet.plans.extraction import zip_dimension
+from mainstreet.sources.city_files import write_city_files
 from mainstreet.sources.harvest_folder import HarvestFolder
 from mainstreet.sources.workbooks import StateWorkbooks
 from tests.by_hand import HEADERS, ROOT, ByHand, grouped
@@ -13,6 +14,7 @@ from tests.handmade_workbooks import content_of, inline, workbook
 from tests.helpers import (
     assert_same_rows,
     fetch,
+    frame,
     listing,
     saved,
     stopped_before_commit,
@@ -85,8 +87,9 @@ def test_a_restarted_harvest_completes_the_missing_cities(spark, tiny_site, tmp_
     ]
 
 
-def test_a_resume_stopped_between_its_writes_loses_and_doubles_nothing(spark, tiny_site, tmp_path):
-    with stopped_before_commit("visited", after=1):
+@pytest.mark.parametrize("stop", [("visited", 1), ("staged_cities", 0)])
+def test_a_stopped_resume_loses_and_doubles_nothing(spark, tiny_site, tmp_path, stop):
+    with stopped_before_commit(*stop):
         harvests.harvest_resume(spark, tiny_site, output=str(tmp_path))
     assert harvests.harvest_resume(spark, tiny_site, output=str(tmp_path)).isEmpty()
     assert names_by_city(tmp_path) == {"alpha": ["a"], "new_beta": ["c", ""]}
@@ -160,3 +163,50 @@ def test_a_state_report_rerun_replaces_only_its_states(spark, tmp_path, at_both_
     files = sorted(path for path in report.inputFiles() if "state=nj" in path)
     addresses = [row.address for path in files for row in spark.read.parquet(path).collect()]
     assert addresses == sorted(addresses)
+
+
+def test_a_resume_appends_to_city_files_that_it_did_not_write(spark, tiny_site, tmp_path):
+    earlier = frame(spark, "listings", [listing(1, search_city="alpha", business_name="b")])
+    write_city_files(earlier, str(tmp_path / "cities"), ["row_pos"])
+    harvests.harvest_resume(spark, tiny_site, output=str(tmp_path))
+    assert names_by_city(tmp_path) == {"alpha": ["b", "a"], "new_beta": ["c", ""]}
+
+
+def site_with(folder: Path, business_by_link: dict[str, str]) -> str:
+    """A made-up directory in which each city link leads to one business."""
+    cities = "".join(f'<li><a href="/{link}">' for link in business_by_link)
+    pages = [("home", ROOT, f'<div class="cities-container"><ul>{cities}')]
+    for link, name in business_by_link.items():
+        url = "{}results?term=Retail&where={},%20{}".format(ROOT, *reversed(link.split("/")))
+        card = f'<div class="list-container"><div class="card"><a href="/{name}">'
+        profile = f'<div class="business-details"><p class="business-name">{name}'
+        pages += [("results", url, card), ("profile", ROOT + name, profile)]
+    sheet = (
+        f"<row>{inline('A1', 'Country')}{inline('B1', 'State')}</row>"
+        f"<row>{inline('A2', 'United States')}{inline('B2', 'New Jersey')}</row>"
+    )
+    return write_tables(
+        folder,
+        keyword_workbooks=[("keywords.xlsx", workbook(sheet))],
+        directory_pages=[fetch(n, *page, kind=kind) for n, (kind, *page) in enumerate(pages)],
+        website_pages=[],
+    )
+
+
+def test_a_restart_tells_two_links_to_one_city_apart(spark, tmp_path):
+    site = site_with(tmp_path / "in", {"nj/alpha": "a", "nj/beta": "b", "NJ/alpha": "c"})
+    with stopped_before_commit("records", after=1):
+        harvests.directory_harvest(spark, site, output=str(tmp_path), waves=3)
+    records = harvests.directory_harvest(spark, site, output=str(tmp_path))
+    assert tuples_of(records, "business_name") == [("a",), ("b",), ("c",)]
+    assert names_by_city(tmp_path) == {"alpha": ["a", "c"], "beta": ["b"]}
+
+
+def test_targeted_harvests_of_different_states_do_not_mix(spark, tmp_path):
+    site = site_with(tmp_path / "in", {"ca/alpha": "ca", "nj/beta": "nj"})
+    for state in ("ca", "nj"):
+        options = {"output": str(tmp_path), "states": [state], "industries": ["Retail"]}
+        records = harvests.targeted_harvest(spark, site, **options)
+        assert tuples_of(records, "state", "business_name") == [(state, state)]
+        written = csv_rows(tmp_path / f"{state}_retail" / "cities")
+        assert [row["business name"] for row in written] == [state]

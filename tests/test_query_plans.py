@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from mainstreet.functions.pages import body_text
 from mainstreet.operators import cleanup, websites
+from mainstreet.operators.pages import current_pages
 from mainstreet.operators.stores import ListingStore, PageStore
-from mainstreet.plans import extraction, quality
+from mainstreet.plans import extraction, quality, streams, upkeep
 from mainstreet.runtime import session_settings
+from mainstreet.sources.commits import MergeTable
 from mainstreet.sources.tables import load
-from tests.helpers import final_plan
+from tests.helpers import fetch, final_plan, frame, tuples_of
 
 
 @pytest.fixture(autouse=True)
@@ -68,3 +71,57 @@ def test_the_page_store_is_listed_without_reading_html(spark, small_dir, tmp_pat
     store.merge(load(spark, small_dir, "website_pages"))
     (columns,) = columns_read(final_plan(store.read().drop("html")))
     assert "html" not in columns
+
+
+def python_steps(rows) -> list[str]:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"ArrowEvalPython \[(.*)", plan)
+
+
+@pytest.mark.parametrize("job", [extraction.harvest_emails, extraction.site_email_crawl])
+def test_each_scan_of_websites_reads_a_page_once(spark, small_dir, job, monkeypatch, at_both_sizes):
+    scans = []
+
+    def noted(*arguments, **read):
+        scans.append(current_pages(*arguments, **read))
+        return scans[-1]
+
+    monkeypatch.setattr(websites, "current_pages", noted)
+    job(spark, small_dir)
+    assert scans
+    for scan in scans:
+        (step,) = python_steps(scan)
+        assert step.count("html#") == 1
+
+
+@pytest.mark.parametrize("most_broadcast", [10, 1])
+def test_only_wanted_pages_are_parsed(spark, monkeypatch, as_if_large, most_broadcast):
+    monkeypatch.setattr("mainstreet.operators.pages.MAX_BROADCAST_URLS", most_broadcast)
+    fetches = frame(spark, "website_pages", [fetch(1, url, "<body>") for url in "abcd"])
+    wanted = frame(spark, "url string", [("a",), ("c",), ("c",), (None,)])
+    found = current_pages(fetches, wanted, text=body_text("html"))
+    assert tuples_of(found, "url") == [("a",), ("c",)]
+    assert "LeftSemi" in final_plan(found).partition("ArrowEvalPython")[2]
+
+
+@pytest.mark.parametrize(
+    "job, column",
+    [
+        (streams.stream_shared_addresses, "key_bucket"),
+        (streams.stream_search_sessions, "key_bucket"),
+        (streams.stream_card_fetch_match, "day"),
+        (upkeep.page_store_upsert, "key_bucket"),
+    ],
+)
+def test_a_batch_opens_only_its_part_of_the_history(spark, small_dir, monkeypatch, job, column):
+    add, filters = MergeTable.add, []
+
+    def noted(table, rows, batch):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        # A scan of one path reads the batch itself.
+        filters.extend(re.findall(r"\([2-9] paths\).*PartitionFilters: \[([^]]*)", plan))
+        add(table, rows, batch)
+
+    monkeypatch.setattr(MergeTable, "add", noted)
+    job(spark, small_dir, batches=3)
+    assert filters and all(column in found for found in filters)

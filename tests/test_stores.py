@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from mainstreet.operators.stores import ListingStore, PageStore, ReportStore
 from mainstreet.plans import stated_in_sql
+from mainstreet.plans.coverage import approx_profile_reach
 from mainstreet.plans.upkeep import listing_upsert, zip_dimension_merge
 from mainstreet.sources.commits import MergeTable, save
 from mainstreet.streaming.live import latest_batch_wins
 from tests.helpers import (
     assert_same_rows,
     at,
+    card,
     fetch,
     frame,
     listing,
@@ -125,3 +127,25 @@ def test_a_failed_zip_page_never_empties_its_state(spark, tmp_path):
             ("tx", "07001", "Old", None),
         ]
     assert tuples_of(changes, "state", "action") == [("nj", "same"), ("ny", "kept"), ("tx", "kept")]
+
+
+def test_listings_merged_in_two_runs_equal_those_merged_in_one(spark, tmp_path):
+    first = [listing(1, loaded_at=at(9)), listing(5, address=None, loaded_at=at(9))]
+    second = [listing(2, loaded_at=at(9)), listing(3), listing(4, profile_url="p1")]
+    second += [listing(6, address=None), first[0]]
+    for run, rows in enumerate([first, second]):
+        data = write_tables(tmp_path / str(run), listings=rows)
+        in_two = listing_upsert(spark, data, output=str(tmp_path))
+    at_once = listing_upsert(spark, write_tables(tmp_path / "all", listings=first + second[:-1]))
+    assert tuples_of(in_two) == tuples_of(at_once)
+    assert tuples_of(in_two, "listing_id", "harvests") == [(2, 1), (3, 1), (4, 2)]
+    unusable = ListingStore(spark, str(tmp_path)).unusable.read()
+    assert tuples_of(unusable, "listing_id") == [(5,), (6,)]
+
+
+def test_late_cards_add_to_a_stored_day_s_reach(spark, tmp_path):
+    runs = [[card(n, f"p{n}") for n in range(100)], [card(100, "late"), card(101, "new", 30)]]
+    for run, cards in enumerate([*runs, runs[1]]):
+        data = write_tables(tmp_path / str(run), search_cards=cards)
+        reach = approx_profile_reach(spark, data, output=str(tmp_path))
+    assert tuples_of(reach, "profiles_estimate") == [(102,)] * 3

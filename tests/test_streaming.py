@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from mainstreet.plans.streams import stream_city_files
+from mainstreet.plans.city_files import city_file_scan
+from mainstreet.plans.streams import stream_city_files, stream_first_sightings
 from mainstreet.sources.commits import MergeTable
 from mainstreet.streaming import cards, fetches, listings
 from mainstreet.streaming.live import watch
@@ -156,3 +157,25 @@ def test_each_city_file_counts_once_however_old_or_large(spark, tmp_path, monkey
     assert tuples_of(rows, "business_name", "city") == [("First", "Town"), ("Second", "Town")]
     quarantine = MergeTable(spark, f"{data}/stream_city_files/quarantine").read()
     assert tuples_of(quarantine, "file_name", "row_pos") == [("b_nj.csv", 1)]
+
+
+def test_the_stream_reads_the_same_files_as_a_scan(spark, tmp_path):
+    data = write_tables(tmp_path, zip_places=[("nj", "07001", "Town", "County")])
+    (folder := tmp_path / "results").mkdir()
+    options = {"output": data, "city_folder": str(folder)}
+    for names in (["_x_nj.csv", "a_nj.csv"], [".y_nj.csv"]):
+        for name in names:
+            (folder / name).write_text("business name,address\nShop,NJ 07001\n")
+        streamed = stream_city_files(spark, data, **options)
+    scanned = tuples_of(city_file_scan(spark, data, **options), "file_name")
+    assert tuples_of(streamed, "file_name") == scanned and len(scanned) == 3
+
+
+def test_a_rerun_delivers_only_a_table_that_has_changed(spark, tmp_path):
+    delivered = []
+    for count in (9, 9, 10):
+        data = write_tables(tmp_path, search_cards=[card(n, f"p{n}", n) for n in range(count)])
+        assert stream_first_sightings(spark, data, output=data, batches=2).count() == count
+        inbox = f"{data}/stream_first_sightings/inbox"
+        delivered.append(spark.read.parquet(inbox, recursiveFileLookup=True).count())
+    assert delivered == [9, 9, 19]

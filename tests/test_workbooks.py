@@ -2,6 +2,7 @@
 
 import io
 import os
+import tracemalloc
 import zipfile
 from pathlib import Path
 from xml.dom import minidom
@@ -54,7 +55,10 @@ def publish(spark, folder, by_state, **options) -> StateWorkbooks:
 
 
 def names(workbooks: StateWorkbooks) -> list[str]:
-    return sorted(Path(path).name for path in workbooks.current())
+    """The current workbooks, which must be all that lie in or below their folder."""
+    paths = [Path(path.removeprefix("file:")) for path in workbooks.current()]
+    assert sorted(paths[0].parent.rglob("*_final*.xlsx")) == sorted(paths)
+    return sorted(path.name for path in paths)
 
 
 def test_values_order_and_fill_read_back_across_numbered_workbooks(spark, tmp_path):
@@ -83,11 +87,14 @@ def test_an_independent_reader_understands_a_wide_workbook(spark, tmp_path):
 
 
 def test_a_rerun_supersedes_the_states_it_covers(spark, tmp_path):
+    (tmp_path / "nj_notes.xlsx").write_text("not the job's")
     publish(spark, tmp_path, {"nj": "abc", "ny": "d", "tx": "e"}, rows_per_workbook=2)
     workbooks = publish(spark, tmp_path, {"nj": "f"}, covers=["nj", "ny"])
     assert names(workbooks) == ["nj_final.xlsx", "tx_final.xlsx"]
     assert tuples_of(workbooks.read({"value": "value"}), "value") == [("e",), ("f",)]
     assert publish(spark, tmp_path, {}).read({"value": "value"}).isEmpty()
+    assert [file.name for file in tmp_path.rglob("*.xlsx")] == ["nj_notes.xlsx"]
+    assert len(list(tmp_path.glob("*.superseded-*"))) == 4
 
 
 def test_a_stopped_run_leaves_the_earlier_workbooks_in_force(spark, tmp_path):
@@ -95,25 +102,61 @@ def test_a_stopped_run_leaves_the_earlier_workbooks_in_force(spark, tmp_path):
     with stopped_before_commit(tmp_path.name):
         publish(spark, tmp_path, {"nj": "b", "ny": "c"})
     assert tuples_of(workbooks.read({"value": "value"}), "state", "value") == [("nj", "a")]
+    assert sorted(file.name for file in tmp_path.iterdir()) == ["_commits", "nj_final.xlsx"]
 
 
 def test_a_worker_that_dies_while_writing_leaves_no_partial_workbook(spark, tmp_path, monkeypatch):
     pack_sheet = xlsx.pack_sheet
 
-    def die_on_the_first_attempt(stream, rows, size):
+    def die_on_the_first_attempt(stream, rows, zip64):
         if TaskContext.get().attemptNumber() == 0:
             stream.write(b"half a workbook")
             (tmp_path / "died").touch()
             os._exit(1)
-        pack_sheet(stream, rows, size)
+        pack_sheet(stream, rows, zip64)
 
     monkeypatch.setattr(xlsx, "pack_sheet", die_on_the_first_attempt)
     workbooks = publish(spark, tmp_path, {"nj": "ab"})
     assert (tmp_path / "died").exists()
-    assert [file.name for file in tmp_path.glob("release-*/*")] == ["nj_final.xlsx"]
+    assert sorted(file.name for file in tmp_path.iterdir()) == ["_commits", "died", "nj_final.xlsx"]
     assert tuples_of(workbooks.read({"value": "value"}), "value") == [("a",), ("b",)]
 
 
 def test_more_rows_than_a_sheet_holds_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="data rows"):
         publish(spark, tmp_path, {}, rows_per_workbook=1_048_576)
+
+
+def test_a_sheet_too_large_for_a_plain_zip_is_written_again(spark, tmp_path, monkeypatch):
+    pack_sheet = xlsx.pack_sheet
+
+    def with_a_low_limit(stream, rows, zip64):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(zipfile, "ZIP64_LIMIT", 20_000)
+            pack_sheet(stream, rows, zip64)
+
+    monkeypatch.setattr(xlsx, "pack_sheet", with_a_low_limit)
+    workbooks = publish(spark, tmp_path, {"nj": ["x" * 900] * 50, "ny": "a"})
+    assert workbooks.read({"value": "value"}).count() == 51
+
+
+def test_one_workbook_can_be_read_by_its_path(spark, tmp_path):
+    content = workbook(f"<row>{inline('A1', 'City')}</row><row>{inline('A2', 'Waco')}</row>")
+    for name in ("_key[words].xlsx", "other.xlsx"):
+        (tmp_path / name).write_bytes(content)
+    found, unreadable = read_keyword_workbooks(spark, str(tmp_path / "_key[words].xlsx"))
+    assert tuples_of(found, "file_name", "city") == [("_key[words].xlsx", "Waco")]
+    assert unreadable.isEmpty()
+
+
+def test_reading_a_sheet_takes_no_more_memory_for_more_rows():
+    def peak(rows: int) -> int:
+        content = workbook(f"<row>{inline('A', 'some text') * 3}</row>" * rows)
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in xlsx.first_sheet(content)) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(20_000) < 1.5 * peak(2_000)
