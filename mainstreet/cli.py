@@ -62,6 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
                     default=parameter.default,
+                    # Without it a job would write to scratch space, which ends with the process.
+                    required=parameter.name == "output",
                     help=None if parameter.default is None else "default: %(default)s",
                     **_parsing(parameter.annotation),
                 )

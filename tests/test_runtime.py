@@ -36,15 +36,14 @@ def test_a_file_that_fails_halfway_leaves_nothing_behind(tmp_path):
     assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("a", "old")]
 
 
-def test_a_new_folder_keeps_only_finished_files(tmp_path):
-    with storage.create_folder(folder := f"file:{tmp_path}/new"):
+def test_a_staging_folder_leaves_only_what_is_moved_out_of_it(tmp_path):
+    with storage.staging_folder(f"file:{tmp_path}") as folder:
         lost_task = storage.create(f"{folder}/a")
         lost_task.__enter__().write(b"half")
         with storage.create(f"{folder}/a") as retry:
             retry.write(b"whole")
-    assert [(file.name, file.read_text()) for file in tmp_path.glob("new/*")] == [("a", "whole")]
-    with pytest.raises(FileExistsError), storage.create_folder(folder):
-        pass
+        storage.move(f"{folder}/a", f"file:{tmp_path}/a")
+    assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("a", "whole")]
 
 
 def test_smallness_is_judged_by_inputs_of_known_size(spark):
@@ -70,9 +69,11 @@ def test_concurrent_steps_return_in_order_and_raise(spark):
 
 def test_command_line_options_come_from_a_job_s_parameters():
     parse = build_parser().parse_args
-    options = parse("state_cleanup_report in --states ca tx --rows-per-workbook 5".split())
-    assert (options.states, options.rows_per_workbook, options.output) == (["ca", "tx"], 5, None)
-    assert parse(["state_cleanup_keep_extras", "in", "--drop", '{"nj": []}']).drop == {"nj": []}
+    line = "state_cleanup_report in --states ca tx --rows-per-workbook 5 --output o"
+    options = parse(line.split())
+    assert (options.states, options.rows_per_workbook, options.output) == (["ca", "tx"], 5, "o")
+    options = parse(["state_cleanup_keep_extras", "in", "--drop", '{"nj": []}', "--output", "o"])
+    assert options.drop == {"nj": []}
     assert all(name in build_parser().format_help() for name in jobs())
 
 
@@ -81,3 +82,9 @@ def test_the_command_line_runs_a_job(spark, tmp_path):
     main(["zip_audit", data, "--prefix", "0", "--result", f"{data}/result"], spark)
     result = spark.read.parquet(f"{data}/result")
     assert tuples_of(result, "listing_id", "reason") == [(2, "prefix")]
+
+
+def test_a_job_that_writes_needs_an_output_on_the_command_line(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["state_workbook_export", "in"])
+    assert "--output" in capsys.readouterr().err
