@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from mainstreet import arrow
 from mainstreet.operators.skew import salted_join
-from mainstreet.runtime import materialize
+from mainstreet.runtime import Scratch, materialize
 
 # The graph is contracted by joins until no more edges than this are left.
 MAX_REMAINING_EDGES = 200_000
@@ -23,7 +23,8 @@ def components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> Da
     itself and its neighbours with the smallest hash, which shrinks any graph by a constant
     factor per pass, long chains included. The last few edges are settled in one task.
     """
-    edges = materialize(_simple(edges))
+    with Scratch() as held:
+        edges = materialize(_simple(edges))
     merges = []
     while edges.count() > max_remaining:
         both_ways = edges.union(edges.select("other", "node"))
@@ -34,7 +35,10 @@ def components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> Da
         one_end = salted_join(edges, merged, ["node"], salt_by=["other"])
         other_ends = merged.toDF("other", "other_component")
         both_ends = salted_join(one_end, other_ends, ["other"], salt_by=["node"])
-        edges = materialize(_simple(both_ends.select("component", "other_component")))
+        spent = held
+        with Scratch() as held:
+            edges = materialize(_simple(both_ends.select("component", "other_component")))
+        spent.free()
         merges.append(merged)
 
     schema = edges.toDF("node", "component").schema

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -34,6 +35,7 @@ _SMALLEST_SPLIT = 4 << 20
 _SMALLEST_SHARE = 32 << 10
 
 _run_folders: dict[str, str] = {}
+_noted_folders: ContextVar[list[str]] = ContextVar("noted_folders")
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -87,7 +89,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         shared = tempfile.gettempdir()
     if shared not in _run_folders:
         _run_folders[shared] = _make_run_folder(storage.qualify(spark, shared))
-    return f"{_run_folders[shared]}/{label}-{uuid4().hex[:12]}"
+    folder = f"{_run_folders[shared]}/{label}-{uuid4().hex[:12]}"
+    _noted_folders.get([]).append(folder)
+    return folder
+
+
+class Scratch:
+    """Notes the scratch folders taken inside a ``with`` block, so that they can be freed early."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        self._token = _noted_folders.set(self._folders)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _noted_folders.reset(self._token)
+        _noted_folders.get([]).extend(self._folders)
+
+    def free(self) -> None:
+        """Remove the folders. Tables that were read from them must no longer be used."""
+        for system, path in map(storage.locate, self._folders):
+            with suppress(OSError):
+                system.delete_dir(path)
 
 
 def _make_run_folder(shared: str) -> str:

@@ -6,7 +6,13 @@ import pytest
 
 from mainstreet import storage
 from mainstreet.cli import build_parser, jobs, main
-from mainstreet.runtime import concurrently, is_small, scratch_folder, session_settings
+from mainstreet.runtime import (
+    Scratch,
+    concurrently,
+    is_small,
+    scratch_folder,
+    session_settings,
+)
 from tests.helpers import listing, tuples_of, write_tables
 
 
@@ -88,3 +94,13 @@ def test_a_job_that_writes_needs_an_output_on_the_command_line(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["state_workbook_export", "in"])
     assert "--output" in capsys.readouterr().err
+
+
+def test_only_the_scratch_folders_taken_in_a_block_are_freed_with_it(tmp_path):
+    session = cluster_session(tmp_path.as_uri())
+    storage.make_folder(scratch_folder(session, "before"))
+    with Scratch() as outer, Scratch():
+        storage.make_folder(scratch_folder(session, "inside"))
+    storage.make_folder(scratch_folder(session, "after"))
+    outer.free()
+    assert sorted(path.name.split("-")[0] for path in tmp_path.glob("*/*")) == ["after", "before"]
