@@ -72,11 +72,10 @@ def arrange(
     """Where to cut documents that lie end to end, and the window of each piece.
 
     At first only documents longer than a window are cut, into full windows and a rest. If the
-    rests need more spare windows than one, or than ``max_padding`` of all, the longest pieces lose
-    tails of graded sizes, with which differencing can even out finely, and all are placed anew.
+    rests need more windows than their tokens fill, and over ``max_padding`` is left empty, the
+    longest pieces lose tails of graded sizes. With those differencing evens out more finely.
     """
     edges = arrays.bounds_of(arrays.chopped(doc_tokens, capacity)[2])
-    fewest = -(-edges[-1] // capacity)
     while True:
         sizes = np.diff(edges)
         loose, full = np.flatnonzero(sizes < capacity), np.flatnonzero(sizes == capacity)
@@ -84,12 +83,12 @@ def arrange(
         windows[full] = np.arange(len(full))
         windows[loose] = len(full) + fit(sizes[loose], capacity)
         count = windows.max() + 1
-        if count - fewest <= max(1, max_padding * count - 1):
+        empty = count * capacity - edges[-1]
+        if empty < capacity or empty <= max_padding * count * capacity:
             return edges, windows
         shared = count - len(full)
         longest = loose[np.argsort(-sizes[loose], kind="stable")[:shared]]
-        room = (count * capacity - edges[-1]) / shared
-        tails = np.linspace(1, 2 * room, shared).astype(np.int64)
+        tails = np.linspace(1, 2 * empty / shared, shared).astype(np.int64)
         edges = np.union1d(edges, edges[longest + 1] - np.clip(tails, 1, sizes[longest] // 2))
 
 

@@ -94,12 +94,12 @@ def test_the_window_count_rises_until_all_fits():
 @given(
     st.lists(st.integers(1, 300), min_size=1, max_size=150), st.integers(1, 130), st.integers(1, 9)
 )
-def test_any_lengths_are_arranged_with_at_most_one_spare_window(lengths, capacity, copies):
+def test_any_lengths_are_arranged_in_the_fewest_windows(lengths, capacity, copies):
     lengths = np.array(lengths * copies)
     edges, windows = packing.arrange(lengths, capacity, max_padding=0)
     assert set(np.cumsum(lengths)) <= set(edges)
     assert np.bincount(windows, np.diff(edges)).max() <= capacity
-    assert windows.max() <= -(-lengths.sum() // capacity)
+    assert windows.max() + 1 == -(-lengths.sum() // capacity)
 
 
 def test_every_token_lies_in_one_piece_of_a_well_filled_sequence(spark):
