@@ -21,7 +21,7 @@ from mainstreet.llm.pii import mask_personal_data
 from mainstreet.llm.quality import score_quality
 from mainstreet.llm.simhash import drop_near_duplicates
 from mainstreet.llm.suffix_dedup import remove_repeated_bytes
-from mainstreet.runtime import build_session
+from mainstreet.runtime import Scratch, build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +66,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result as Parquet."""
-    docs = read_documents(spark, sf_dir)
+    docs, spent = read_documents(spark, sf_dir), Scratch()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with spent:
+            result = stage(spark, docs, sf_dir)
+        with Scratch() as held:
+            docs = stored(result)
+        spent.free()
+        spent = held
     return docs
 
 
