@@ -91,18 +91,23 @@ def category_associations(listings: DataFrame, min_businesses: int) -> DataFrame
         )
         .where(F.col("holders") >= min_businesses)
     )
-    pairing = marked.where(~is_broadest).join(common, "category", "left_semi")
+    others = marked.where(~is_broadest)
+    pairing = salted_join(others, common.select("category"), ["category"], salt_by=["profile_url"])
+    pairing = materialize(pairing.select("profile_url", "category"))
     a, b = (pairing.select("profile_url", F.col("category").alias(f"category_{s}")) for s in "ab")
     together = F.col("count") + F.size(F.array_intersect("broadest_a", "broadest_b"))
     confidence = together / F.col("holders_a")
-    return (
+    pairs = materialize(
         salted_join(a, b, ["profile_url"], salt_by=["category_a"])
         .where(F.col("category_a") != F.col("category_b"))
         .groupBy("category_a", "category_b")
         .count()
-        .join(common.toDF("category_a", "holders_a", "broadest_a"), "category_a")
-        .join(common.toDF("category_b", "holders_b", "broadest_b"), "category_b")
-        .where(together >= min_businesses)
+    )
+    for own, other in ("ab", "ba"):
+        lookup = common.toDF(*(f"{name}_{own}" for name in common.columns))
+        pairs = salted_join(pairs, lookup, [f"category_{own}"], salt_by=[f"category_{other}"])
+    return (
+        pairs.where(together >= min_businesses)
         .select(
             "category_a",
             "category_b",

@@ -55,8 +55,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         salted_join(members, holders.where(F.col("sets") > 1), ["block", "member"], salt_by=["set"])
     )
     candidates = materialize(_candidate_sets(shareable, sizes, threshold))
+    of_others = shareable.withColumnRenamed("set", "other")
     return (
-        candidates.join(shareable.withColumnRenamed("set", "other"), ["block", "other"])
+        salted_join(of_others, candidates, ["block", "other"], salt_by=["member"])
         .join(shareable, ["block", "set", "member"], "left_semi")
         .groupBy("block", "set", "other", "both_sizes")
         .agg(F.count("*").alias("shared"))
@@ -75,10 +76,10 @@ def _candidate_sets(shareable: DataFrame, sizes: DataFrame, threshold: float) ->
     """Each ``set`` with every ``other``, no larger, that shares one of its early members."""
     # Numbered from the common end, `left` is how many members there are from this one on.
     size, left = F.col("size"), F.col("left")
+    sized = materialize(salted_join(shareable, sizes, ["block", "set"], salt_by=["member"]))
     prefixes = materialize(
-        ordered(shareable, ["block", "set"], [-F.col("sets"), "member"])
+        ordered(sized, ["block", "set"], [-F.col("sets"), "member"])
         .number("left", start=1)
-        .join(sizes, ["block", "set"])
         .where(left >= _least_overlap(size, threshold))
         .select("block", "member", "set", "size", "left")
     )

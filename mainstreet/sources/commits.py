@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mainstreet import storage
+from mainstreet.operators.skew import salted_join
 
 # The partition column that tells a row's batch. Later batches sort higher.
 VERSION = "commit_version"
@@ -195,9 +196,10 @@ class MergeTable(_Table):
             if self._key:
                 touched = among.select(self._bucket()).distinct().collect()
                 rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
-            key = F.xxhash64(*among.columns)
-            wanted = among.distinct().select(key.alias("_wanted"))
-            rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
+            key = F.xxhash64(*among.columns).alias("_among")
+            placed = rows.select("*", key, F.col("_metadata.row_index").alias("_place"))
+            wanted = among.select(key).distinct()
+            rows = salted_join(placed, wanted, ["_among"], salt_by=["_place"]).select(rows.columns)
         return self._merged(rows)
 
     def last_batch(self) -> DataFrame:

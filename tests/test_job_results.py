@@ -1,11 +1,15 @@
 """Every job with an exact answer, compared in full with SQL or with a plain Python version."""
 
+from functools import partial
+
 import pytest
 
 from mainstreet.cli import jobs
+from mainstreet.operators.components import components
 from mainstreet.plans import stated_in_sql
 from tests.by_hand import ByHand
 from tests.helpers import assert_same_rows, run_sql
+from tests.result_columns import assert_columns
 
 JOBS = jobs()
 SQL = stated_in_sql()
@@ -20,10 +24,24 @@ def rough_tables_count_as_large(request):
 @pytest.mark.parametrize("name", [name for name in JOBS if name in SQL])
 def test_job_agrees_with_its_sql(spark, data_dir, name):
     result, expected = JOBS[name](spark, data_dir), run_sql(SQL[name], data_dir)
+    assert_columns(name, result)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(ByHand, name)])
 def test_job_agrees_with_plain_python(spark, data_dir, by_hand, name):
-    assert_same_rows(JOBS[name](spark, data_dir), getattr(by_hand, name)())
+    result = JOBS[name](spark, data_dir)
+    assert_columns(name, result)
+    assert_same_rows(result, getattr(by_hand, name)())
+
+
+@pytest.mark.parametrize("name", [n for n in JOBS if n not in SQL and not hasattr(ByHand, n)])
+def test_job_without_one_exact_answer_has_its_columns(spark, data_dir, small_dir, name):
+    assert_columns(name, JOBS[name](spark, small_dir))
+
+
+def test_clusters_are_the_same_when_the_graph_is_contracted(spark, data_dir, by_hand, monkeypatch):
+    contracting = partial(components, max_remaining=20)
+    monkeypatch.setattr("mainstreet.operators.businesses.components", contracting)
+    assert_same_rows(JOBS["business_clusters"](spark, data_dir), by_hand.business_clusters())

@@ -126,7 +126,9 @@ def test_resolve_against_unusual_bases():
     assert resolve("not a url", "../g") == "../g"
 
 
-@pytest.mark.parametrize("parent, child", [("div", "div"), ("ul", "li"), ("tr", "td"), ("div", "p")])
+@pytest.mark.parametrize(
+    "parent, child", [("div", "div"), ("ul", "li"), ("tr", "td"), ("div", "p")]
+)
 def test_end_tags_count_after_any_number_of_unclosed_ones(parent, child):
     def page(unclosed: int) -> str:
         items = "".join(f"<{child} class=b>{'<span>' * unclosed}{n}</{child}>" for n in range(3))

@@ -106,7 +106,9 @@ def test_doubling_a_crowd_of_common_words_about_doubles_the_comparisons(spark):
 
 
 def test_few_names_are_missed_in_a_crowd_of_common_words(spark, as_if_large):
-    names = common_word_names(8_000)
+    whole = common_word_names(6_000)
+    # A name that is cut short has no trigram of its own, and lies near the threshold.
+    names = sorted({*whole, *(name[:-4] for name in whole[::15])})
     grams = [{name[i : i + 3] for i in range(len(name) - 2)} for name in names]
     slots = {gram: slot for slot, gram in enumerate(set().union(*grams))}
     has = np.zeros((len(names), len(slots)), np.float32)
