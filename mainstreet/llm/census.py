@@ -5,7 +5,7 @@ that repeat within it, then sends one occurrence of each key to the key's bucket
 arrays per bucket. However hot a key is, its bucket sees it once per block.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,79 +34,88 @@ class Census:
     returned: tuple[str, ...]
     order: tuple[str, ...] = ()
 
-    def take(
-        self,
-        blocks: Blocks,
-        list_occurrences: Callable[..., tuple[np.ndarray, Occurrences]],
-        expected: int,
-        notes: DataFrame | None = None,
-    ) -> DataFrame:
-        """The wanted occurrences, as rows of ``block`` and an array for each returned field.
-
-        ``list_occurrences`` gets a block, and the notes on it if there are ``notes``. It returns
-        a 64-bit hash of each occurrence's key, and their fields, in corpus order.
-        """
-        spark = blocks.spark
-        buckets = group_count(spark, expected, OCCURRENCES_PER_BUCKET)
-
-        def report(block: pa.Table, *own_notes: pa.Table) -> pa.Table:
-            hashes, found = list_occurrences(block, *own_notes)
-            return self._report(block["block"][0].as_py(), hashes, found, buckets)
-
-        schema = f"bucket int, settled boolean, {self._schema(self.fields)}"
-        return stored(
-            blocks.scan(report, schema, notes)
-            .repartition(tasks_for(spark, buckets), "bucket")
-            .groupBy("bucket")
-            .applyInArrow(lambda reports: self._answer(reports), self._schema(self.returned))
-        )
-
-    def _schema(self, names) -> str:
-        return ", ".join(["block int", *(f"{name} array<{self.fields[name]}>" for name in names)])
-
-    def _report(self, block: int, hashes: np.ndarray, found: Occurrences, buckets: int) -> pa.Table:
-        first, wanted = self._compare([hashes, *(found[name] for name in self.key)], found)
-        sent, settled = np.flatnonzero(first), np.flatnonzero(wanted)
-        bucket = (mixed(hashes[sent]) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        by_bucket = np.argsort(bucket, kind="stable")
-        bucket, chosen = bucket[by_bucket], np.concatenate([sent[by_bucket], settled])
-        starts = np.flatnonzero(is_new(bucket))
-        bounds = np.concatenate([starts, [len(sent), len(chosen)]])
-        return pa.table(
-            {
-                "bucket": np.append(bucket[starts], block % buckets).astype(np.int32),
-                "settled": np.arange(len(starts) + 1) == len(starts),
-                "block": np.full(len(starts) + 1, block, np.int32),
-            }
-            | {name: lists(found[name][chosen], bounds) for name in self.fields}
-        )
-
-    def _answer(self, reports: pa.Table) -> pa.Table:
-        settled = reports["settled"].to_numpy()
-        asked = reports.filter(~settled).sort_by("block")
-        columns = {name: asked[name].combine_chunks() for name in self.fields}
-        found = {name: column.flatten().to_numpy() for name, column in columns.items()}
-        _, wanted = self._compare([found[name] for name in self.key], found)
-        block = np.repeat(asked["block"].to_numpy(), columns[self.key[0]].value_lengths())[wanted]
-        bounds = np.append(np.flatnonzero(is_new(block)), len(block))
-        answers = pa.table(
-            {"block": block[bounds[:-1]]}
-            | {name: lists(found[name][wanted], bounds) for name in self.returned}
-        )
-        known = reports.filter(settled).select(answers.column_names).cast(answers.schema)
-        return pa.concat_tables([answers, known]).combine_chunks()
-
-    def _compare(self, keys: list[np.ndarray], found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
-        """Which occurrences are the first of their key, and which are wanted."""
-        by_hash = np.argsort(keys[0])
-        clashing = np.sort(by_hash[_has_company(is_new(keys[0][by_hash]))])
-        columns = [*keys, *(found[name] for name in self.order)]
-        ranked = clashing[np.lexsort([column[clashing] for column in reversed(columns)])]
-        leads = is_new(*(key[ranked] for key in keys))
-        first, wanted = np.ones(len(by_hash), bool), np.zeros(len(by_hash), bool)
-        first[ranked] = leads
-        wanted[ranked] = ~leads if self.order else _has_company(leads)
-        return first, wanted
+
+def take_census(
+    census: Census,
+    blocks: Blocks,
+    list_occurrences: Callable[..., tuple[np.ndarray, Occurrences]],
+    expected: int,
+    notes: DataFrame | None = None,
+) -> DataFrame:
+    """The wanted occurrences, as rows of ``block`` and an array for each returned field.
+
+    ``list_occurrences`` gets a block, and the notes on it if there are ``notes``. It returns
+    a 64-bit hash of each occurrence's key, and their fields, in corpus order.
+    """
+    spark = blocks.spark
+    buckets = group_count(spark, expected, OCCURRENCES_PER_BUCKET)
+
+    def report(block: pa.Table, *own_notes: pa.Table) -> pa.Table:
+        hashes, found = list_occurrences(block, *own_notes)
+        return _report(census, block["block"][0].as_py(), hashes, found, buckets)
+
+    schema = f"bucket int, settled boolean, {_schema(census, census.fields)}"
+    return stored(
+        blocks.scan(report, schema, notes)
+        .repartition(tasks_for(spark, buckets), "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda reports: _answer(census, reports), _schema(census, census.returned))
+    )
+
+
+def _schema(census: Census, names: Iterable[str]) -> str:
+    return ", ".join(["block int", *(f"{name} array<{census.fields[name]}>" for name in names)])
+
+
+def _report(
+    census: Census, block: int, hashes: np.ndarray, found: Occurrences, buckets: int
+) -> pa.Table:
+    first, wanted = _compare(census, [hashes, *(found[name] for name in census.key)], found)
+    sent, settled = np.flatnonzero(first), np.flatnonzero(wanted)
+    bucket = (mixed(hashes[sent]) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    by_bucket = np.argsort(bucket, kind="stable")
+    bucket, chosen = bucket[by_bucket], np.concatenate([sent[by_bucket], settled])
+    starts = np.flatnonzero(is_new(bucket))
+    bounds = np.concatenate([starts, [len(sent), len(chosen)]])
+    return pa.table(
+        {
+            "bucket": np.append(bucket[starts], block % buckets).astype(np.int32),
+            "settled": np.arange(len(starts) + 1) == len(starts),
+            "block": np.full(len(starts) + 1, block, np.int32),
+        }
+        | {name: lists(found[name][chosen], bounds) for name in census.fields}
+    )
+
+
+def _answer(census: Census, reports: pa.Table) -> pa.Table:
+    settled = reports["settled"].to_numpy()
+    asked = reports.filter(~settled).sort_by("block")
+    columns = {name: asked[name].combine_chunks() for name in census.fields}
+    found = {name: column.flatten().to_numpy() for name, column in columns.items()}
+    _, wanted = _compare(census, [found[name] for name in census.key], found)
+    block = np.repeat(asked["block"].to_numpy(), columns[census.key[0]].value_lengths())[wanted]
+    bounds = np.append(np.flatnonzero(is_new(block)), len(block))
+    answers = pa.table(
+        {"block": block[bounds[:-1]]}
+        | {name: lists(found[name][wanted], bounds) for name in census.returned}
+    )
+    known = reports.filter(settled).select(answers.column_names).cast(answers.schema)
+    return pa.concat_tables([answers, known]).combine_chunks()
+
+
+def _compare(
+    census: Census, keys: list[np.ndarray], found: Occurrences
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences are the first of their key, and which are wanted."""
+    by_hash = np.argsort(keys[0])
+    clashing = np.sort(by_hash[_has_company(is_new(keys[0][by_hash]))])
+    columns = [*keys, *(found[name] for name in census.order)]
+    ranked = clashing[np.lexsort([column[clashing] for column in reversed(columns)])]
+    leads = is_new(*(key[ranked] for key in keys))
+    first, wanted = np.ones(len(by_hash), bool), np.zeros(len(by_hash), bool)
+    first[ranked] = leads
+    wanted[ranked] = ~leads if census.order else _has_company(leads)
+    return first, wanted
 
 
 def _has_company(leads: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mainstreet.llm import arrays
 from mainstreet.llm.arrays import Texts
 from mainstreet.llm.blocks import BLOCK_BYTES, Blocks
-from mainstreet.llm.census import Census
+from mainstreet.llm.census import Census, take_census
 
 # Below the last level a clash of names only lets a candidate live one level longer, so 32 bits
 # within a bucket are enough. The last level decides, and compares 96.
@@ -57,7 +57,7 @@ def remove_repeated_words(
     for length in level_lengths(window, shortest):
         is_last = length == window
         census, listing = (_SEEN_BEFORE, _full_names) if is_last else (_REPEATED, _short_names)
-        survivors = census.take(blocks, partial(listing, length), count, survivors)
+        survivors = take_census(census, blocks, partial(listing, length), count, survivors)
         count = survivors.agg(F.sum(F.size("start"))).first()[0]
         if not count:
             break

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mainstreet.llm import arrays
 from mainstreet.llm.arrays import Texts
 from mainstreet.llm.blocks import BLOCK_BYTES, Blocks
-from mainstreet.llm.census import Census
+from mainstreet.llm.census import Census, take_census
 from mainstreet.llm.frames import apply_to_shards, group_count, split_crowded, stored
 from mainstreet.llm.run_length_index import RunLengthIndex
 
@@ -72,7 +72,7 @@ def remove_repeated_bytes(
     first, *longer = sorted(widths)
     blocks = Blocks(documents, block_bytes)
     expected = 2 * blocks.size // (length - first + 2)
-    shared = _SHARED_ANCHORS.take(blocks, partial(_list_anchors, length, first), expected)
+    shared = take_census(_SHARED_ANCHORS, blocks, partial(_list_anchors, length, first), expected)
 
     ready = [_earliest(blocks.scan(partial(_shared_phrases, length), _PHRASES, shared))]
     for width in longer:
