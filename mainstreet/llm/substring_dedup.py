@@ -7,6 +7,7 @@ windows of that length, so further levels could not remove another word.
 """
 
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,8 @@ from mainstreet.llm.blocks import BLOCK_BYTES, Blocks
 from mainstreet.llm.census import Census, take_census
 
 # Below the last level a clash of names only lets a candidate live one level longer, so 32 bits
-# within a bucket are enough. The last level decides, and compares 96.
-_REPEATED = Census({"name": "int", "start": "int"}, key=("name",), returned=("start",))
+# and no place are enough. The last level decides, and compares 96.
+_REPEATED = Census({"name": "int"}, key=("name",), returned=("name",))
 _SEEN_BEFORE = Census(
     {"name": "bigint", "half": "int", "doc_id": "bigint", "tie": "int", "start": "int"},
     key=("name", "half"),
@@ -58,10 +59,10 @@ def remove_repeated_words(
         is_last = length == window
         census, listing = (_SEEN_BEFORE, _full_names) if is_last else (_REPEATED, _short_names)
         survivors = take_census(census, blocks, partial(listing, length), count, survivors)
-        count = survivors.agg(F.sum(F.size("start"))).first()[0]
+        count = survivors.agg(F.sum(F.size(*census.returned))).first()[0]
         if not count:
             break
-    return blocks.annotate(partial(_remove, window), _ADDED, survivors)
+    return blocks.annotate(partial(_remove, window), _ADDED, survivors.toDF("block", "start"))
 
 
 def level_lengths(window: int, shortest: int) -> list[int]:
@@ -94,17 +95,19 @@ def _candidates(
     half, count = (length + 1) // 2, len(words.starts)
     last_starts = np.maximum(words.bounds[1:] - length + 1, words.bounds[:-1])
     starts = np.flatnonzero(arrays.covered(words.bounds[:-1], last_starts, count))
+    halves = arrays.span_hashes(words.texts.data, words.starts, words.ends)
+    for shorter, longer in pairwise(level_lengths(half, 1)):
+        halves = arrays.widened(halves, shorter, longer)
     if survivors is not None:
-        alive = np.zeros(count, bool)
-        alive[pc.list_flatten(survivors["start"]).to_numpy()] = True
+        repeated = pc.list_flatten(survivors["name"])
+        alive = pc.is_in(halves.astype(np.int32), repeated).to_numpy(zero_copy_only=False)
         starts = starts[alive[starts] & alive[starts + length - half]]
-    halves = arrays.widened(arrays.span_hashes(words.texts.data, words.starts, words.ends), 1, half)
     return starts, arrays.paired(halves[starts], halves[starts + length - half]), halves[starts]
 
 
 def _short_names(length: int, block: pa.Table, survivors: pa.Table | None = None):
-    starts, names, _ = _candidates(_Words.of(block), length, survivors)
-    return names, {"name": names.astype(np.int32), "start": starts.astype(np.int32)}
+    _, names, _ = _candidates(_Words.of(block), length, survivors)
+    return names, {"name": names.astype(np.int32)}
 
 
 def _full_names(length: int, block: pa.Table, survivors: pa.Table | None = None):
