@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from mainstreet.llm.arrays import bounds_of, ranges
+from mainstreet.llm.arrays import bounds_of, is_new, ranges
 
+_TOKENS_PER_BATCH = 1 << 14
 _SEQUENCES_PER_UPDATE = 64
 _LEARNING_RATE = 0.5
 
@@ -84,15 +85,26 @@ class Crf:
 
     def viterbi(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The likeliest tags of each sequence, none of which may be empty."""
+        lengths, tags = np.diff(bounds), np.empty(features.shape[1], np.int64)
+        # A batch takes as many steps as its longest sequence, so like lengths go together.
+        by_length = np.argsort(lengths)
+        opens_batch = is_new(np.cumsum(lengths[by_length]) // _TOKENS_PER_BATCH)
+        for batch in np.split(by_length, np.flatnonzero(opens_batch))[1:]:
+            tokens = ranges(bounds[batch], lengths[batch])
+            scores = self._scores(features.take(tokens, axis=1))
+            tags[tokens] = self._best_paths(scores, bounds_of(lengths[batch]))
+        return tags
+
+    def _best_paths(self, token_scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         steps, best = _steps(bounds), []
         for tokens in steps:
-            scores = np.ascontiguousarray(self._scores(features[:, tokens]).T)
+            scores = np.ascontiguousarray(token_scores.take(tokens, axis=0).T)
             if best:
                 scores += (best[-1][:, None, : len(tokens)] + self.moves[:-1, :, None]).max(axis=0)
             else:
                 scores += self.moves[-1][:, None]
             best.append(scores)
-        tags, following = np.empty(features.shape[1], np.int64), np.empty(0, np.int64)
+        tags, following = np.empty(len(token_scores), np.int64), np.empty(0, np.int64)
         for tokens, scores in zip(reversed(steps), reversed(best), strict=True):
             scores[:, : len(following)] += self.moves[:-1].take(following, axis=1)
             tags[tokens] = following = scores.argmax(axis=0)

@@ -22,7 +22,6 @@ _MIN_COUNT = 12
 # Long lines are decoded in stretches of about this many tokens, cut between plain words. Only a
 # line without plain words is cut elsewhere.
 _STRETCH, _LONGEST_STRETCH = 48, 1_024
-_TOKENS_PER_BATCH = 1 << 15
 
 _BLANK, _BREAK, _SIGN, _DIGIT, _LOWER, _UPPER = range(6)
 # Shapes: none (beyond the line), each ASCII sign, any other sign, digits by their number, and
@@ -149,15 +148,8 @@ class Tagger:
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, in code points."""
         tokens = _Tokens(texts)
-        features, bounds = tokens.features(self.vocabulary), tokens.stretches()
-        tags = np.zeros(len(tokens.starts) + 1, np.int64)
-        opens_batch = arrays.is_new(bounds[:-1] // _TOKENS_PER_BATCH)
-        cuts = np.append(np.flatnonzero(opens_batch), len(bounds))
-        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-            batch = bounds[first : last + 1]
-            part = slice(batch[0], batch[-1])
-            tags[part] = self.field.viterbi(features[:, part], batch - batch[0])
-
+        decoded = self.field.viterbi(tokens.features(self.vocabulary), tokens.stretches())
+        tags = np.append(decoded, 0)
         firsts = np.flatnonzero(tags % 2 == 1)
         stops = np.flatnonzero((tags == 0) | (tags % 2 == 1))
         starts = tokens.starts[firsts]
