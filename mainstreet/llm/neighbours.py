@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainstreet.llm import arrays
 from mainstreet.llm.arrays import Texts
 from mainstreet.llm.frames import group_count, stored, tasks_for
 

@@ -93,7 +93,8 @@ _FORMS = {
     "name": ("{Word} {Word}", "{Word} {Word}", "{Word}", "{Word} {Word}-{Word}"),
     "address": (
         "# {Word} Street", "9999 {Word} Avenue", "# {Word} {Word} Road", "# {Word} Lane",
-        "# {Word} Drive", "# {Word} Boulevard", "{Word} Straße #", "# rue {Word}", "Calle {Word} #",
+        "# {Word} Drive", "# {Word} Boulevard", "{Word} Straße #", "# rue {Word}",
+        "Calle {Word} #",
     ),
     "ssn": ("999-99-9999",),
     "iban": ("AA99 9999 9999 9999 9999 99", "AA99 AAAA 9999 9999 9999 99", "AA" + "9" * 20),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from mainstreet.functions.text import jaccard
 from mainstreet.llm.frames import let, text_or_empty, with_fields
 
-# What a symbol is. Words are cut every 16 characters, and in scripts without spaces every one.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+# Scripts without spaces: Thai and Lao, the Japanese syllabaries, and the CJK ideographs.
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+# What a symbol is. Words are cut every 16 characters, and in those scripts every one.
 WORDS = rf"[^\s{_UNSPACED}]{{1,16}}|\S"
 CHARACTERS = "(?s)."
 
