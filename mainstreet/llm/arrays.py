@@ -56,6 +56,9 @@ def slices(columns: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.
         cuts = np.append(np.flatnonzero(is_new(before // size)), len(column))
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             yield column[start:end]
+    # Workers are reused, and would otherwise hold on to the memory of their largest batch.
+    column = None
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -55,11 +55,12 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def frugal_writes(spark: SparkSession) -> AbstractContextManager:
-    """Compress scratch tables well, and free a write's shuffle files as soon as it is done."""
+    """Compress scratch tables well, keep Arrow batches small, and free shuffle files at once."""
     return session_settings(
         spark,
         {
             "spark.sql.parquet.compression.codec": "zstd",
+            "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
             "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         },
     )

@@ -71,10 +71,10 @@ def drop_near_duplicates(
     Among rows that share that id a hash of the text decides, and repeats of it count once.
     """
     grouped = _with_keepers(documents, shingle, max_distance, LEAVES_PER_TRIE)
-    key = frames.unused_name()
-    keepers = grouped.where("keeper.identity = identity").select(F.col("identity").alias(key))
-    rows = documents.withColumn(key, _identity()).dropDuplicates([key])
-    return rows.join(frames.stored(keepers.distinct()), key, "left_semi").drop(key)
+    key = {frames.unused_name(): _identity()[part] for part in ("id", "text")}
+    keepers = grouped.where("keeper.identity = identity").select("identity.*").toDF(*key)
+    rows = documents.withColumns(key).dropDuplicates(list(key))
+    return rows.join(frames.stored(keepers.distinct()), list(key)).drop(*key)
 
 
 def hamming_links(
