@@ -42,10 +42,11 @@ class Labeller(NamedTuple):
         return (GOOD * is_usual + BAD * ~is_tolerable) * (measures["words"] >= self.min_words)
 
 
+# Every fault needs several labellers that see it. One or two alone would pass for unreliable.
 LABELLERS = (
-    Labeller("plain", (0.55, 1), (0.3, 1), 8),
+    Labeller("plain", (0.55, 1), (0.3, 1), 20),
     Labeller("with_symbol", (0, 0.05), (0, 0.25), 3),
-    Labeller("without_letter", (0, 0.1), (0, 0.3), 8),
+    Labeller("without_letter", (0, 0.1), (0, 0.3), 20),
     Labeller("capitals", (0, 0.1), (0, 0.4), 3),
     Labeller("punctuated", (0, 0.3), (0, 0.45), 12),
     Labeller("doubled_sign", (0, 0.03), (0, 0.2), 3),
@@ -53,6 +54,9 @@ LABELLERS = (
     Labeller("stop_word", (0.1, 0.7), (0.03, 0.85), 30),
     Labeller("word_length", (3, 10), (2, 30), 8),
     Labeller("echo", (0, 0.08), (0, 0.3), 6),
+    Labeller("second_echo", (0, 0.03), (0, 0.2), 6),
+    Labeller("same_length", (0, 0.3), (0, 0.55), 20),
+    Labeller("variety", (0.85, 1), (0.72, 1), 20),
     Labeller("top_word", (0, 0.15), (0, 0.3), 20),
     Labeller("repeated_trigram", (0, 0.25), (0, 0.7), 12),
 )

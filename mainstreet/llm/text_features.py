@@ -55,7 +55,7 @@ class Words:
         self._stutters &= texts.data[ends - 1] == texts.data[ends - 2]
 
     def measures(self) -> dict[str, np.ndarray]:
-        """Per text: its number of words, their mean length, and the share that is of each sort."""
+        """Per text: its number of words, their mean length and variety, and shares of them."""
         stop_words = Texts.of(pa.array(_STOP_WORDS))
         stops = arrays.span_hashes(stop_words.data, stop_words.bounds[:-1], stop_words.bounds[1:])
         letters = self._holds & (_LOWER | _UPPER)
@@ -70,6 +70,8 @@ class Words:
             "sentence_end": self._last == _STOP,
             "stop_word": _among(self._hashes, np.sort(stops)),
             "echo": self._echoes,
+            "second_echo": self._echoes & np.roll(self._echoes, 1),
+            "same_length": ~arrays.is_new(self._owners, self._lengths),
             "repeated_trigram": self._repeats,
         }
         divisor = np.maximum(self.counts, 1)
@@ -77,7 +79,10 @@ class Words:
             name: np.bincount(self._owners, values, len(divisor)) / divisor
             for name, values in totals.items()
         }
-        return shares | {"words": self.counts, "top_word": self._top_word_counts() / divisor}
+        distinct, top = self._word_counts()
+        # Unlike the plain share of distinct words, this hardly falls with a text's length.
+        variety = np.log1p(distinct) / np.log1p(divisor)
+        return shares | {"words": self.counts, "top_word": top / divisor, "variety": variety}
 
     def hashed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix as text, slot and value: the root of each feature's share of the words.
@@ -116,12 +121,13 @@ class Words:
         repeats[order[again]] = repeats[order[again - 1]] = True
         return repeats
 
-    def _top_word_counts(self) -> np.ndarray:
+    def _word_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per text: how many distinct words it has, and how often its commonest occurs."""
         keys = self._owners << 40 | (self._hashes >> np.uint64(24)).astype(np.int64)
         keys, counts = np.unique(keys, return_counts=True)
         top = np.zeros(len(self.counts), np.int64)
         np.maximum.at(top, keys >> 40, counts)
-        return top
+        return np.bincount(keys >> 40, minlength=len(top)), top
 
 
 def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:

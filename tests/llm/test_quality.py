@@ -19,6 +19,7 @@ def junk(chance: random.Random) -> str:
             " ".join(word.upper() + "!!!" for word in words),
             " > ".join(word for word in words if len(word) > 3),
             " ".join(words[:2] * 60),
+            " ".join(word for word in words[:25] for _ in range(20)),
         ]
     )
 
@@ -59,8 +60,8 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
 
 def test_decisions_agree_with_hand_labels_that_training_never_sees(spark, data_root):
     documents, labels = (
-        spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels")
+        spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels")
     )
     rows = tuples_of(score_quality(documents).join(labels, "doc_id"), "quality", "keep")
     for quality in (0, 1):
-        assert np.mean([keep == quality for label, keep in rows if label == quality]) > 0.95
+        assert np.mean([keep == quality for label, keep in rows if label == quality]) > 0.98
