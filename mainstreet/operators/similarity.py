@@ -23,10 +23,10 @@ _SLACK = 1e-9
 # sharing a counter costs only some speed.
 _TRIGRAM_COUNTERS = 1 << 15
 
-# In a block with more names than this, a signature is common if more names than that both hold
-# it and ask for it. Joining on any other gives a bounded number of rows per name.
+# In a block with more names than this, a signature is common if more than a few names hold it and
+# more than a few ask for it. Joining on any other gives a bounded number of rows per name.
 CROWDED_BLOCK = 1_000
-COMMON_SIGNATURE = 8
+FEW_HOLDERS, FEW_ASKERS = 2, 8
 # Names are sorted in this many orders, each by some of their MinHash values.
 _ORDERS, _MINHASHES, _MINHASHES_PER_ORDER = 32, 96, 16
 
@@ -103,7 +103,7 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
     partner is enough, so every name is first compared with its neighbour in an order that puts
     near copies side by side. Only the names still alone go on to the prefix search, which misses
     nothing, except that in a crowded block it leaves the common signatures to MinHash. That keeps
-    the work linear, and misses a few in a thousand of the names that have no rare trigrams.
+    the work linear, and may miss a few of the names that have no rare trigrams.
     """
     key = [*block, "name"]
     distinct = spread(names.select(*key).where(F.length("name") >= 3), *key).distinct()
@@ -163,8 +163,8 @@ def candidate_names(
     )
     holders = _signatures(crowded_items, block, threshold)
     many_hold, many_ask = (
-        rows.groupBy(*signature).count().where(F.col("count") > COMMON_SIGNATURE).drop("count")
-        for rows in (holders, asking(crowded_probes))
+        rows.groupBy(*signature).count().where(F.col("count") > few).drop("count")
+        for rows, few in ((holders, FEW_HOLDERS), (asking(crowded_probes), FEW_ASKERS))
     )
     common = materialize(many_hold.join(many_ask, signature))
 
