@@ -47,6 +47,16 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
 
+def line_of(values: Column | str) -> Column:
+    """A record with its line feed, quoted only where it must be. Null is an empty cell."""
+
+    def written(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), replaced(value, '"', '""'), F.lit('"'))
+        return F.when(value.rlike('[",\r\n]'), quoted).otherwise(value)
+
+    return F.concat(F.array_join(F.transform(values, written), ",", ""), F.lit("\n"))
+
+
 def ends_inside_quotes(record: Column) -> Column:
     return ~record.rlike(rf"\A{CLOSED_RECORD}\z")
 

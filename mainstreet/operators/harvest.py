@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from mainstreet.fields import DETAIL_CLASSES, FIELDS, PROFILE_KEY, VISIT_ORDER
 from mainstreet.functions.contacts import email_list_text
 from mainstreet.operators.directory import Directory, detail, other_details, record_columns
+from mainstreet.operators.pages import last_statuses
 from mainstreet.operators.sightings import unvisited
 from mainstreet.operators.skew import first_per_key, salted_join
-from mainstreet.operators.websites import site_emails, with_site_emails
+from mainstreet.operators.websites import site_emails, site_visits, with_site_emails
 from mainstreet.runtime import materialize
 
 RECORD_COLUMNS = [*PROFILE_KEY, "search_city", *FIELDS]
@@ -48,6 +49,42 @@ def with_emails(businesses: DataFrame, website_fetches: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(
+    businesses: DataFrame, directory_fetches: DataFrame, website_fetches: DataFrame
+) -> DataFrame:
+    """For each row of ``read_profiles``: the step at which e-mails were found or the trail ended.
+
+    ``last_url`` is the page of that step, and ``last_status`` the answer to its latest fetch.
+    """
+    kept = [*PROFILE_KEY, "search_city"]
+    businesses = materialize(businesses.select(*kept, "has_details", "external_link"))
+    sites = site_visits(website_fetches, businesses.select("external_link").dropna())
+    steps = [
+        ("no_profile", "profile_url", F.col("has_details").isNull()),
+        ("no_details", "profile_url", ~F.col("has_details")),
+        ("no_website", "profile_url", F.col("external_link").isNull()),
+        ("website_missing", "external_link", F.col("has_body").isNull()),
+        ("found_on_website", "external_link", F.size("emails") > 0),
+        ("no_contact_link", "external_link", F.col("contact_url").isNull()),
+        ("contact_missing", "contact_url", F.col("contact_emails").isNull()),
+        ("found_on_contact", "contact_url", F.size("contact_emails") > 0),
+        ("no_emails", "contact_url", F.lit(True)),
+    ]
+    ends = (
+        F.when(applies, F.struct(F.lit(name), F.col(url).alias("url"), F.lit(url == "profile_url")))
+        for name, url, applies in steps
+    )
+    end = F.coalesce(*ends).cast("struct<outcome: string, url: string, is_profile: boolean>")
+    trails = salted_join(businesses, sites, ["external_link"], "left", salt_by=PROFILE_KEY)
+    ended = materialize(trails.withColumn("end", end).select(*kept, "end.*"))
+    on_directory = last_statuses(directory_fetches).withColumn("is_profile", F.lit(True))
+    on_websites = last_statuses(website_fetches).withColumn("is_profile", F.lit(False))
+    statuses = on_directory.union(on_websites)
+    return salted_join(ended, statuses, ["url", "is_profile"], "left", salt_by=PROFILE_KEY).select(
+        *kept, "outcome", F.col("url").alias("last_url"), "last_status"
+    )
+
+
 def follow_cards(
     rows: DataFrame,
     url_column: str,

@@ -102,6 +102,12 @@ def missing_pages(fetches: DataFrame, **urls_by_stage: DataFrame) -> DataFrame:
     )
 
 
+def last_statuses(fetches: DataFrame) -> DataFrame:
+    """Each ``url`` with the ``last_status`` of its latest attempt, failed or not."""
+    latest = F.max_by("status", F.struct(*FETCH_ORDER))
+    return fetches.groupBy("url").agg(latest.alias("last_status"))
+
+
 def store_entries(fetches: DataFrame) -> DataFrame:
     """Each fetch as a row of the page store; a failed one has only its ``last_`` columns."""
     page = {

@@ -62,12 +62,12 @@ def page_emails(fetches: DataFrame) -> DataFrame:
     )
 
 
-def site_emails(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """For every page, taken as a business's ``external_link``: the e-mails that a visit finds.
+def site_visits(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """For every page, taken as a business's ``external_link``: what a visit finds.
 
-    ``site_emails`` holds those of the page and of its ``contact_url``. A page is not read again
-    for each business that links to it. Of a large log just the ``wanted`` pages are read, and then
-    their contact pages.
+    ``emails`` are those of the page, and ``contact_emails`` those of its ``contact_url``, or null
+    if that has no page. A page is not read again for each business that links to it. Of a large
+    log just the ``wanted`` pages are read, and then their contact pages.
     """
     page = pages.text_and_first_anchor("html", landing_url(), CONTACT_SPELLINGS)
     body = page["body_text"]
@@ -83,14 +83,16 @@ def site_emails(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFram
     else:
         found = targets = materialize(current_pages(fetches, **read))
     contact_pages = targets.select(
-        F.col("url").alias("contact_url"), F.col("emails").alias("contact_emails")
-    )
-    return salted_join(found, contact_pages, ["contact_url"], "left", salt_by=["url"]).select(
-        F.col("url").alias("external_link"),
-        "has_body",
-        "contact_url",
-        email_union("emails", "contact_emails").alias("site_emails"),
+        F.col("url").alias("contact_url"), F.coalesce("emails", F.array()).alias("contact_emails")
     )
+    visits = salted_join(found, contact_pages, ["contact_url"], "left", salt_by=["url"])
+    return visits.withColumnRenamed("url", "external_link")
+
+
+def site_emails(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``site_visits`` with the e-mails of both pages together in ``site_emails``."""
+    both = email_union("emails", "contact_emails").alias("site_emails")
+    return site_visits(fetches, wanted).select("external_link", "has_body", "contact_url", both)
 
 
 def with_site_emails(businesses: DataFrame, sites: DataFrame, salt_by: list[str]) -> DataFrame:

@@ -24,6 +24,7 @@ __all__ = [
     "targeted_harvest",
     "harvest_resume",
     "fetch_frontier",
+    "harvest_outcomes",
     "keyword_sample_harvest",
     "category_sample_harvest",
     "category_full_harvest",
@@ -135,6 +136,28 @@ def fetch_frontier(
     return save(on_directory.union(on_websites), f"{folder}/frontier", "stage")
 
 
+def harvest_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    workbooks: str | None = None,
+    site_root: str = SITE_ROOT,
+    country: str = COUNTRY,
+) -> DataFrame:
+    """Explain a harvest's blank records and missing e-mails, business by business.
+
+    The trail ends on the profile (``no_profile``, ``no_details``, ``no_website``), on the website
+    (``website_missing``, ``found_on_website``, ``no_contact_link``) or on its contact page
+    (``contact_missing``, ``found_on_contact``, ``no_emails``).
+    """
+    directory_fetches = load(spark, data_dir, "directory_pages")
+    directory = Directory(directory_fetches)
+    plan = plan_searches(spark, data_dir, directory, None, workbooks, site_root, country)
+    visits = harvest.profiles_to_visit(materialize(plan), directory)
+    businesses = harvest.read_profiles(visits, directory)
+    return harvest.outcomes(businesses, directory_fetches, load(spark, data_dir, "website_pages"))
+
+
 def keyword_sample_harvest(
     spark: SparkSession,
     data_dir: str,

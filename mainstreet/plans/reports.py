@@ -2,21 +2,30 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.fields import FIELDS, HEADERS, PLACE_FIELDS, PROFILE_KEY
-from mainstreet.operators import cleanup, zip_codes
+from mainstreet.fields import CITY_KEY, FIELDS, HEADERS, PLACE_FIELDS, PROFILE_KEY, VISIT_ORDER
+from mainstreet.operators import cleanup, harvest, zip_codes
+from mainstreet.operators.directory import Directory
 from mainstreet.operators.stores import ReportStore
 from mainstreet.plans.city_files import unpacked_results
 from mainstreet.plans.defaults import COUNTRY, REPORT_STATES, SITE_ROOT, ZIP_ROOT
 from mainstreet.plans.harvests import directory_harvest
+from mainstreet.plans.planning import plan_searches
 from mainstreet.runtime import concurrently, materialize, output_folder
 from mainstreet.sources import city_files, dimensions
 from mainstreet.sources.commits import save
 from mainstreet.sources.harvest_folder import HarvestFolder
+from mainstreet.sources.results_folder import ResultsFolder, stage_city_files
 from mainstreet.sources.tables import load
-from mainstreet.sources.workbooks import MAX_SHEET_ROWS, StateWorkbooks
+from mainstreet.sources.workbooks import (
+    MAX_SHEET_ROWS,
+    StateWorkbooks,
+    read_state_sheets,
+    sheet_totals,
+    stage_workbooks,
+)
 
 __all__ = [
     "state_report",
@@ -26,6 +35,7 @@ __all__ = [
     "state_cleanup_report",
     "state_cleanup_keep_extras",
     "harvest_to_report",
+    "results_folder_publish",
 ]
 
 # The advert columns that each state's full-width workbook leaves out.
@@ -170,6 +180,55 @@ def harvest_to_report(
     return report.select(*PROFILE_KEY, "search_city", *WORKBOOK_HEADINGS, *_FLAGS)
 
 
+def results_folder_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    workbooks: str | None = None,
+    states: Sequence[str] = REPORT_STATES,
+    site_root: str = SITE_ROOT,
+    country: str = COUNTRY,
+    zip_root: str = ZIP_ROOT,
+    rows_per_workbook: int = MAX_SHEET_ROWS,
+) -> DataFrame:
+    """Hand a harvest over as one flat folder, and return what each file holds when read back.
+
+    ``output`` gets ``<city>_<state>.csv`` for every searched city, also those without rows, and
+    ``<state>_final.xlsx`` for each of the ``states`` that has report rows. A rerun harvests anew
+    and replaces the files in place.
+    """
+    directory = Directory(load(spark, data_dir, "directory_pages"))
+
+    def run_harvest() -> tuple[DataFrame, DataFrame]:
+        plan = plan_searches(spark, data_dir, directory, None, workbooks, site_root, country)
+        visits = harvest.profiles_to_visit(plan := materialize(plan), directory)
+        businesses = materialize(harvest.read_profiles(visits, directory))
+        found = harvest.with_emails(businesses, load(spark, data_dir, "website_pages"))
+        return plan.select(*CITY_KEY).distinct(), materialize(found)
+
+    (cities, records), places = concurrently(
+        spark, run_harvest, lambda: _read_places(spark, data_dir, states, zip_root)
+    )
+    order = ["search_city", *VISIT_ORDER]
+    listings = records.select("state", *order, *city_files.as_read_back(FIELDS))
+    report = cleanup.in_sheet_order(cleanup.located(listings, places), order)
+    results = ResultsFolder(spark, output_folder(spark, output))
+    with results.publishing() as staging:
+        _, names = concurrently(
+            spark,
+            lambda: stage_city_files(cities, records, staging),
+            lambda: stage_workbooks(report, staging, *_sheet_layout(), rows_per_workbook),
+        )
+
+    paths = [f"{results.path}/{name}" for name in sorted(names)]
+    of_reports = sheet_totals(read_state_sheets(spark, paths, WORKBOOK_HEADINGS))
+    totals = results.city_totals(cities).unionByName(of_reports, allowMissingColumns=True)
+    kind = F.when(F.col("search_city").isNull(), "report").otherwise("city").alias("kind")
+    counts = ["data_rows", "rows_with_emails", "yellow_rows"]
+    return materialize(totals.select("file_name", kind, *CITY_KEY, *counts))
+
+
 def _read_inputs(
     spark: SparkSession,
     data_dir: str,
@@ -186,12 +245,22 @@ def _read_inputs(
         save(city_files.malformed(records), f"{folder}/quarantine")
         return records
 
-    def read_places() -> DataFrame:
-        codes = dimensions.state_codes(spark, data_dir).where(F.col("state").isin(*states))
-        fetches = load(spark, data_dir, "zip_pages")
-        return materialize(zip_codes.from_pages(codes, fetches, zip_root))
+    return concurrently(
+        spark, read_records, lambda: _read_places(spark, data_dir, states, zip_root)
+    )
+
+
+def _read_places(
+    spark: SparkSession, data_dir: str, states: Sequence[str], zip_root: str
+) -> DataFrame:
+    codes = dimensions.state_codes(spark, data_dir).where(F.col("state").isin(*states))
+    return materialize(zip_codes.from_pages(codes, load(spark, data_dir, "zip_pages"), zip_root))
+
 
-    return concurrently(spark, read_records, read_places)
+def _sheet_layout() -> tuple[Column, Column, Column]:
+    """The headers, cells and highlight of a state workbook."""
+    headers = F.lit(list(WORKBOOK_HEADINGS.values()))
+    return headers, F.array(*WORKBOOK_HEADINGS), F.col("is_duplicate")
 
 
 def _publish(
@@ -202,12 +271,6 @@ def _publish(
     rows_per_workbook: int = MAX_SHEET_ROWS,
 ) -> StateWorkbooks:
     workbooks = StateWorkbooks(report.sparkSession, f"{folder}/workbooks")
-    workbooks.publish(
-        cleanup.in_sheet_order(report, source_order),
-        headers=F.lit(list(WORKBOOK_HEADINGS.values())),
-        cells=F.array(*WORKBOOK_HEADINGS),
-        highlight=F.col("is_duplicate"),
-        covers=covers,
-        rows_per_workbook=rows_per_workbook,
-    )
+    rows = cleanup.in_sheet_order(report, source_order)
+    workbooks.publish(rows, *_sheet_layout(), covers, rows_per_workbook)
     return workbooks

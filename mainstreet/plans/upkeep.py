@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.functions.times import instant
-from mainstreet.operators import businesses, zip_codes
+from mainstreet.operators import businesses, turnover, zip_codes
 from mainstreet.operators.stores import ListingStore, PageStore, ReportStore
 from mainstreet.plans.defaults import LATEST_WEEK, ZIP_ROOT
 from mainstreet.runtime import materialize, output_folder
@@ -17,6 +17,7 @@ __all__ = [
     "page_store_upsert",
     "listing_upsert",
     "listing_history",
+    "harvest_turnover",
     "zip_dimension_merge",
     "report_incremental_refresh",
 ]
@@ -55,6 +56,15 @@ def listing_history(spark: SparkSession, data_dir: str, *, output: str | None =
     return save(versions, f"{output_folder(spark, output)}/listing_history")
 
 
+def harvest_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare weekly harvests: which businesses are new, which are gone and which are back.
+
+    A city that a week skips loses no businesses, and turning up under another city of the state
+    is no absence. Weeks start on Monday, in UTC, and unusable listings count too.
+    """
+    return turnover.weekly_changes(load(spark, data_dir, "listings"))
+
+
 def zip_dimension_merge(
     spark: SparkSession, data_dir: str, *, output: str | None = None, zip_root: str = ZIP_ROOT
 ) -> DataFrame:

@@ -127,6 +127,11 @@ def cell(header: Column | str, null_tokens: Sequence[str] = NULL_TOKENS) -> Colu
     return F.when(~value.isin(*null_tokens), value)
 
 
+def as_read_back(names: Sequence[str]) -> list[Column]:
+    """The named columns as a city file would give them back, with null for a null token."""
+    return [F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)).alias(name) for name in names]
+
+
 def to_listings(
     records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, **more: Column
 ) -> DataFrame:

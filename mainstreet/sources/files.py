@@ -3,14 +3,15 @@
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet import arrow, storage
-from mainstreet.runtime import materialize, run_for_effect, shuffle_partitions, spread
+from mainstreet.runtime import materialize, run_for_effect, shuffle_partitions, spread, task_count
 
 # A file stream ignores files older than its `maxFileAge`, which is a week unless set.
 FOREVER = "36500d"
@@ -28,6 +29,7 @@ MAX_DIRECT_LISTING = 10_000
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
 _COPY_PREFIX = "copy-"
+_WRITE_BUFFER = 1 << 16
 
 
 def read_files(spark: SparkSession, folder: str, names: Sequence[str] = ("*",)) -> DataFrame:
@@ -169,6 +171,27 @@ def move_files(moves: DataFrame, source: str, target: str) -> None:
     run_for_effect(moves.mapInArrow(move, "path string"))
 
 
+def write_lines(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Write the ``line`` texts of each ``file_name``, in ``order``, as one file in ``folder``.
+
+    A file is streamed by one task from a sort that can spill, so it need not fit in memory.
+    """
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in groupby(arrow.to_rows(batches), itemgetter(0)):
+            with storage.create(storage.inside(folder, name)) as file:
+                with pa.BufferedOutputStream(file, _WRITE_BUFFER) as stream:
+                    stream.writelines(map(itemgetter(1), rows))
+        yield from ()
+
+    run_for_effect(
+        lines.repartition(task_count(lines), "file_name")
+        .sortWithinPartitions("file_name", *order)
+        .select("file_name", F.col("line").cast("binary"))
+        .mapInArrow(write_files, "path string")
+    )
+
+
 def unpack(archive: DataFrame, path: Column | str, folder: str) -> str:
     """Write each row's ``content`` to its relative ``path`` below ``folder``, and return that."""
     folder = storage.qualify(archive.sparkSession, folder)

@@ -32,7 +32,7 @@ KEYWORD_HEADINGS = {
 }
 
 _SUFFIX = "_final"
-_STAGED = ".staged"
+_NAME_PARTS = rf"(?s)(.*){_SUFFIX}_?([0-9]*)\.xlsx"
 _FORBIDDEN_IN_XML = r"\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}"
 # Text that a cell takes as it is: nothing to escape, remove or cut, and no spacing to preserve.
 _PLAIN_TEXT = rf"\A(?! )[^{_FORBIDDEN_IN_XML}\t\r\n&<>_]{{0,{MAX_CELL_LENGTH}}}+(?<! )\z"
@@ -121,23 +121,19 @@ class StateWorkbooks:
         covers: Sequence[str] | None = None,
         rows_per_workbook: int = MAX_SHEET_ROWS,
     ) -> None:
-        """Write ``rows``, which ``sheet_pos`` numbers from 0 within each ``state``.
+        """Write ``rows`` as ``stage_workbooks`` does, and put the workbooks in force.
 
-        ``headers`` and ``cells`` are arrays of text. The run replaces the states in
-        ``covers``, also those left without rows; by default it replaces all. Spark renders the
-        rows, and one task per workbook streams them into the file.
+        The run replaces the states in ``covers``, also those left without rows; by default it
+        replaces all.
         """
-        if not 0 < rows_per_workbook <= MAX_SHEET_ROWS:
-            raise ValueError(f"a sheet holds from 1 to {MAX_SHEET_ROWS} data rows")
         folder = self._log.folder
         with storage.staging_folder(folder) as staging:
-            rendered = _rendered(rows, headers, cells, highlight, rows_per_workbook)
-            written = _write_workbooks(rendered, staging)
+            written = stage_workbooks(rows, staging, headers, cells, highlight, rows_per_workbook)
             earlier = set(self._log.head().paths) - written
             # Should the run stop among the moves, the next one knows of both sets of files.
             self._log.commit("staged", Commit(sorted(earlier | written)))
             for name in written:
-                storage.move(f"{staging}/{name}{_STAGED}", f"{folder}/{name}")
+                storage.move(f"{staging}/{name}{storage.STAGED}", f"{folder}/{name}")
 
         states = {*(covers or ()), *map(_state_of, written)}
         surplus = {name for name in earlier if covers is None or _state_of(name) in states}
@@ -148,28 +144,56 @@ class StateWorkbooks:
 
     def read(self, headings: dict[str, str]) -> DataFrame:
         """The current rows: ``state``, ``sheet_pos``, the ``headings`` and ``is_yellow``."""
-        if paths := self.current():
-            files = self._spark.read.format("binaryFile").load(paths)
-        else:
-            files = self._spark.createDataFrame([], "path string, content binary")
-        rows = materialize(
-            sheet_rows(files.withColumn("file_path", urls.file_name("path")), headings)
-        )
-        pattern = rf"(?s)(.*){_SUFFIX}_?([0-9]*)\.xlsx"
-        part = F.regexp_extract("file_name", pattern, 2).try_cast("int")
-        starts = (
-            rows.groupBy("file_name")
-            .agg(F.count("*").alias("rows"), F.max("error").alias("error"))
-            .where(F.assert_true(F.col("error").isNull(), F.col("file_name")).isNull())
-            .withColumn("state", F.regexp_extract("file_name", pattern, 1))
-            .withColumn("end", F.sum("rows").over(Window.partitionBy("state").orderBy(part)))
-        )
+        rows = materialize(read_state_sheets(self._spark, self.current(), headings))
+        part = F.regexp_extract("file_name", _NAME_PARTS, 2).try_cast("int")
+        end = F.sum("data_rows").over(Window.partitionBy("state").orderBy(part))
+        starts = sheet_totals(rows).withColumn("start", end - F.col("data_rows"))
         return rows.join(starts, "file_name").select(
-            "state",
-            (F.col("end") - F.col("rows") + F.col("row_pos")).alias("sheet_pos"),
-            *headings,
-            (F.col("yellow_cells") >= len(headings)).alias("is_yellow"),
+            "state", (F.col("start") + F.col("row_pos")).alias("sheet_pos"), *headings, "is_yellow"
+        )
+
+
+def stage_workbooks(
+    rows: DataFrame,
+    staging: str,
+    headers: Column,
+    cells: Column,
+    highlight: Column,
+    rows_per_workbook: int = MAX_SHEET_ROWS,
+) -> set[str]:
+    """Write ``rows``, which ``sheet_pos`` numbers from 0 in each ``state``, and return the names.
+
+    ``headers`` and ``cells`` are arrays of text. Spark renders the rows, and one task per workbook
+    streams them into the file.
+    """
+    if not 0 < rows_per_workbook <= MAX_SHEET_ROWS:
+        raise ValueError(f"a sheet holds from 1 to {MAX_SHEET_ROWS} data rows")
+    return _write_workbooks(_rendered(rows, headers, cells, highlight, rows_per_workbook), staging)
+
+
+def read_state_sheets(spark: SparkSession, paths: list[str], headings: dict[str, str]) -> DataFrame:
+    """The ``sheet_rows`` of state workbooks, with ``is_yellow``."""
+    if paths:
+        files = spark.read.format("binaryFile").load(paths)
+    else:
+        files = spark.createDataFrame([], "path string, content binary")
+    rows = sheet_rows(files.withColumn("file_path", urls.file_name("path")), headings)
+    return rows.withColumn("is_yellow", F.col("yellow_cells") >= len(headings))
+
+
+def sheet_totals(rows: DataFrame) -> DataFrame:
+    """Each workbook's ``state``, ``data_rows`` and ``yellow_rows``. A broken one is an error."""
+    return (
+        rows.groupBy("file_name")
+        .agg(
+            F.count("*").alias("data_rows"),
+            F.count_if("is_yellow").alias("yellow_rows"),
+            F.max("error").alias("error"),
         )
+        .where(F.assert_true(F.col("error").isNull(), F.col("file_name")).isNull())
+        .withColumn("state", F.regexp_extract("file_name", _NAME_PARTS, 1))
+        .drop("error")
+    )
 
 
 def _state_of(path: str) -> str:
@@ -200,7 +224,7 @@ def _write_workbooks(rendered: DataFrame, folder: str, zip64: bool = False) -> s
 
     def write_file(name: str, rows: Iterator[tuple]) -> tuple[str, bool]:
         try:
-            with storage.create(storage.inside(folder, name + _STAGED)) as stream:
+            with storage.create(storage.inside(folder, name + storage.STAGED)) as stream:
                 xlsx.pack_sheet(stream, map(itemgetter(1), rows), zip64)
         except LargeZipFile:
             return name, False

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # How Spark names the partition folder of an empty text.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# What a complete file's name ends in while it waits in a staging folder.
+STAGED = ".staged"
+
 _DRAFT_PREFIX = ".draft-"
 
 

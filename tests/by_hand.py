@@ -365,6 +365,33 @@ class ByHand:
                     attempts = len(grouped(tries[url], "fetch_id"))
                     yield dict(stage=stage, url=url, attempts=attempts, last_attempt_at=last)
 
+    def trail_end(self, profile_url):
+        record = self.profile(profile_url).record()
+        if self.profile(profile_url) is NO_PAGE:
+            return "no_profile", "directory_pages", profile_url
+        if (link := record["external_link"]) is None:
+            outcome = "no_website" if record["has_details"] else "no_details"
+            return outcome, "directory_pages", profile_url
+        for step, url in (("website", link), ("contact", self.website(link).contact()[1])):
+            if url is None:
+                return "no_contact_link", "website_pages", link
+            if self.website(url) is NO_PAGE:
+                return f"{step}_missing", "website_pages", url
+            if self.website(url).emails:
+                return f"found_on_{step}", "website_pages", url
+        return "no_emails", "website_pages", url
+
+    def harvest_outcomes(self):
+        statuses = {
+            (table, row["url"]): row["status"]
+            for table in ("directory_pages", "website_pages")
+            for row in sorted(self.table(table), key=lambda r: (r["fetched_at"], r["fetch_id"]))
+        }
+        for row in self.directory_harvest():
+            outcome, table, url = self.trail_end(row["profile_url"])
+            assert outcome.startswith("found") == (row["emails"] != "[]")
+            yield dict(row, outcome=outcome, last_url=url, last_status=statuses.get((table, url)))
+
     def sample(self, row, url):
         for card in self.cards(url)[:5]:
             fields = dict(self.profile(card["profile_url"]).details())
@@ -457,6 +484,18 @@ class ByHand:
             kept = sorted(set(row["others"]) - set(drop[row["state"]]))
             yield dict(row, extras="|".join(f"{key}={row['others'][key]}" for key in kept) or None)
 
+    def results_folder_publish(self):
+        unset = dict(search_city=None, rows_with_emails=None, yellow_rows=None)
+        by_city = grouped(self.directory_harvest(), "state", "search_city")
+        for state, city in grouped(self.search_plan(), "state", "search_city"):
+            rows = by_city[state, city]
+            file = dict(unset, file_name=f"{city}_{state}.csv", kind="city", state=state)
+            with_emails = sum(row["emails"] != "[]" for row in rows)
+            yield dict(file, search_city=city, data_rows=len(rows), rows_with_emails=with_emails)
+        for state, rows in grouped(self.harvest_to_report(), "state").items():
+            file = dict(unset, file_name=f"{state}_final.xlsx", kind="report", state=state)
+            yield dict(file, data_rows=len(rows), yellow_rows=sum(r["is_duplicate"] for r in rows))
+
     def harvest_to_report(self):
         fields = [name.replace(" ", "_") for name in HEADERS]
         records = (

@@ -44,6 +44,7 @@ COLUMNS = {
         "additional_info emails business_hours"
     ),
     "fetch_frontier": "stage url attempts:bigint last_attempt_at:timestamp",
+    "harvest_outcomes": "state profile_url search_city outcome last_url last_status:int",
     "keyword_sample_harvest": (
         "source_file city_row:bigint industry_row:bigint card_pos:int state city industry "
         "profile_url business_name address external_link phone_number business_hours"
@@ -98,6 +99,10 @@ COLUMNS = {
         "additional_info emails business_hours zip_code city county is_duplicate:boolean "
         "address_rank:bigint"
     ),
+    "results_folder_publish": (
+        "file_name kind state search_city data_rows:bigint rows_with_emails:bigint "
+        "yellow_rows:bigint"
+    ),
     "zip_audit": "listing_id:bigint state address zip_code reason",
     "missing_zip_count": "state usable_rows:bigint missing_zips:bigint missing_share:double",
     "cleanup_funnel": (
@@ -176,6 +181,9 @@ COLUMNS = {
         "state profile_url version:int business_name address phone_number external_link "
         "valid_from:timestamp valid_to:timestamp"
     ),
+    "harvest_turnover": (
+        "state profile_url week_start:date change listing_id:bigint search_city business_name"
+    ),
     "zip_dimension_merge": "state zip_code old_rows:bigint new_rows:bigint action",
     "report_incremental_refresh": (
         "listing_id:bigint state address city county is_duplicate:boolean change"

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from mainstreet.operators.turnover import weekly_changes
 from mainstreet.plans import harvests, reports
 from mainstreet.plans.extraction import zip_dimension
 from mainstreet.sources.city_files import write_city_files
@@ -12,7 +13,9 @@ from mainstreet.sources.workbooks import StateWorkbooks
 from tests.by_hand import HEADERS, ROOT, ByHand, grouped
 from tests.handmade_workbooks import content_of, inline, workbook
 from tests.helpers import (
+    Stop,
     assert_same_rows,
+    at,
     fetch,
     frame,
     listing,
@@ -21,7 +24,7 @@ from tests.helpers import (
     tuples_of,
     write_tables,
 )
-from tests.plain_readers import csv_rows, workbook_cells
+from tests.plain_readers import csv_records, csv_rows, workbook_cells
 
 
 @pytest.fixture(scope="module")
@@ -210,3 +213,63 @@ def test_targeted_harvests_of_different_states_do_not_mix(spark, tmp_path):
         assert tuples_of(records, "state", "business_name") == [(state, state)]
         written = csv_rows(tmp_path / f"{state}_retail" / "cities")
         assert [row["business name"] for row in written] == [state]
+
+
+def test_a_results_folder_is_flat_and_a_rerun_replaces_only_its_files(spark, tiny_site, tmp_path):
+    def publish(**options):
+        return reports.results_folder_publish(spark, tiny_site, output=str(tmp_path), **options)
+
+    (tmp_path / "mine_nj.csv").write_text("address\nNJ 07001\n")
+    assert tuples_of(publish(rows_per_workbook=2)) == [
+        ("alpha_nj.csv", "city", "nj", "alpha", 2, 0, None),
+        ("gamma_nj.csv", "city", "nj", "gamma", 0, 0, None),
+        ("new_beta_nj.csv", "city", "nj", "new_beta", 2, 0, None),
+        ("nj_final.xlsx", "report", "nj", None, 2, None, 1),
+        ("nj_final_2.xlsx", "report", "nj", None, 1, None, 1),
+    ]
+    header, *rows = csv_records((tmp_path / "alpha_nj.csv").read_text())
+    assert header == [*HEADERS, "teaser"] and [row[1] for row in rows] == ["b", "a"]
+    assert (tmp_path / "gamma_nj.csv").read_bytes() == b"\n"
+
+    (tmp_path / "alpha_nj.csv").write_text("spoilt")
+    names = {name for (name,) in tuples_of(publish(), "file_name")}
+    assert csv_records((tmp_path / "alpha_nj.csv").read_text()) == [header, *rows]
+    sheet = workbook_cells((tmp_path / "nj_final.xlsx").read_bytes())
+    assert [cells["B"] for cells in sheet.values()] == ["business name", "c", "b", "a"]
+    others = {path.name.partition("-")[0] for path in tmp_path.iterdir()} - names
+    assert others == {".published", "mine_nj.csv", "nj_final_2.xlsx.superseded"}
+    assert (tmp_path / "mine_nj.csv").read_text() == "address\nNJ 07001\n"
+
+
+def test_a_stopped_publication_leaves_the_folder_as_it_was(spark, tiny_site, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    (tmp_path / "alpha_nj.csv").write_text("earlier")
+    monkeypatch.setattr(reports, "stage_workbooks", stop)
+    with pytest.raises(Stop):
+        reports.results_folder_publish(spark, tiny_site, output=str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["earlier"]
+
+
+def test_a_business_is_gone_only_once_its_city_is_harvested_without_it(spark, at_both_sizes):
+    city_by_week = {"stays": "a.aaaa", "returns": "a...a.", "moves": "a.b...", "skipped": "aca.aa"}
+    sightings = [
+        dict(profile_url=name, search_city=city, harvested_at=at(7 * 24 * week))
+        for name, cities in city_by_week.items()
+        for week, city in enumerate(cities)
+        if city != "."
+    ]
+    rows = frame(spark, "listings", [listing(n, **seen) for n, seen in enumerate(sightings)])
+    changes = tuples_of(weekly_changes(rows), "profile_url", "week_start", "change")
+    assert [(name, (day - at().date()).days // 7, change) for name, day, change in changes] == [
+        ("moves", 0, "new"),
+        ("returns", 0, "new"),
+        ("returns", 2, "gone"),
+        ("returns", 4, "back"),
+        ("returns", 5, "gone"),
+        ("skipped", 0, "new"),
+        ("skipped", 3, "gone"),
+        ("skipped", 4, "back"),
+        ("stays", 0, "new"),
+    ]
