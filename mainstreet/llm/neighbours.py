@@ -4,8 +4,8 @@ A vector's offset from the centre is rotated into more dimensions, and only the
 with two correction scalars. They give an unbiased estimate of its inner product with a query, and
 a bound on the error. A vector is measured exactly only if that bound lets it be among the nearest.
 
-Codes and queries are dealt into blocks, and each pair of blocks is one unit of work, so neither
-side has to fit in memory or is broadcast.
+A task holds one bounded block of queries and streams a share of the codes past it, so neither side
+has to fit in memory or is broadcast. The nearest found so far tighten the test as it goes.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.llm.arrays import Texts
-from mainstreet.llm.frames import group_count, stored, tasks_for
+from mainstreet.llm.frames import stored
+from mainstreet.runtime import task_count
 
-# Vector components in a block of codes or of queries, and estimates held at a time.
-COMPONENTS_PER_BLOCK = 1 << 20
+# Rotated components in a block of queries, and estimates held at a time.
+COMPONENTS_PER_BLOCK = 1 << 24
 _ESTIMATES_PER_STEP = 1 << 21
 
-_CODES = "vec_id bigint, embedding array<double>, code binary, radius double, alignment double"
+_CODE = "code binary, radius double, alignment double"
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,15 @@ class BitCodeIndex:
     @classmethod
     def build(cls, vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> "BitCodeIndex":
         """Index every ``usable`` row of ``vec_id`` and ``embedding``. Centres are means of all."""
-        vectors = usable(vectors)
-        components = vectors.select(F.size("embedding").alias("length"), F.posexplode("embedding"))
+        length = F.size("embedding").alias("length")
+        components = vectors.where(_is_usable()).select(length, F.posexplode("embedding"))
         means = components.groupBy("length", "pos").agg(F.avg("col").cast("float").alias("mean"))
         ordered = F.array_sort(F.collect_list(F.struct("pos", "mean")))["mean"]
         centres = means.groupBy("length").agg(ordered).collect()
         quantizer = Quantizer({length: np.array(mean) for length, mean in centres}, min_bits, seed)
-        return cls(stored(vectors.mapInArrow(partial(_encode, quantizer), _CODES)), quantizer)
+        vectors = usable(vectors)
+        schema = f"vec_id bigint, embedding {dict(vectors.dtypes)['embedding']}, {_CODE}"
+        return cls(stored(vectors.mapInArrow(partial(_encode, quantizer), schema)), quantizer)
 
     def search(
         self,
@@ -81,24 +84,24 @@ class BitCodeIndex:
         wide. A query with fewer candidates than ``k`` gets them all, and one without gets no row.
         """
         queries = stored(usable(queries))
-        spark = queries.sparkSession
-        code_blocks = group_count(spark, _components(self.codes), block_components)
-        query_blocks = _components(queries) // block_components + 1
-        tasks = tasks_for(spark, code_blocks * query_blocks)
-
-        def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-            return (
-                rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-                .repartition(tasks, "code_block", "query_block")
-                .groupBy("code_block", "query_block")
-            )
-
-        codes = tiled(self.codes, "code_block", code_blocks, "query_block", query_blocks)
-        asked = tiled(queries, "query_block", query_blocks, "code_block", code_blocks)
-        search = partial(_search_tile, self.quantizer, k, confidence)
-        found = codes.cogroup(asked).applyInArrow(
-            lambda left, right: search(left, right), "query_id bigint, vec_id bigint, score double"
+        rotated = F.greatest(F.size("embedding"), F.lit(self.quantizer.min_bits))
+        blocks = (queries.agg(F.sum(rotated)).first()[0] or 0) // block_components + 1
+        shares = -(-task_count(self.codes) // blocks)
+
+        def one_of(count: int) -> Column:
+            return F.pmod(F.hash("vec_id"), F.lit(count))
+
+        def all_of(count: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+        asked = queries.withColumns({"block": one_of(blocks), "share": all_of(shares)})
+        codes = self.codes.withColumns({"block": all_of(blocks), "share": one_of(shares)})
+        search = partial(_search_share, self.quantizer, k, confidence)
+        found = (
+            codes.unionByName(asked, allowMissingColumns=True)
+            .repartitionById(blocks * shares, F.col("block") * shares + F.col("share"))
+            .sortWithinPartitions(F.col("code").isNotNull(), "vec_id")
+            .mapInArrow(search, "query_id bigint, vec_id bigint, score double")
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -110,29 +113,30 @@ def usable(vectors: DataFrame) -> DataFrame:
 
     Of the rows that share an id, that with the smallest vector counts. Other columns are ignored.
     """
+    # Single precision is kept, which halves what is stored and shuffled. Tasks widen it.
+    is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    smallest = F.min("embedding").cast("array<float>" if is_single else "array<double>")
+    by_id = vectors.where(_is_usable()).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+    return by_id.agg(smallest.alias("embedding"))
 
+
+def _is_usable() -> Column:
     def is_finite(value: Column) -> Column:
         return value.isNotNull() & (F.abs(value) < float("inf"))
 
-    vector = F.col("embedding")
-    is_usable = F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0)
-    rows = vectors.where(F.col("vec_id").isNotNull() & is_usable)
-    by_id = rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return by_id.agg(F.min(vector).cast("array<double>").alias("embedding"))
-
-
-def _components(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.size("embedding"))).first()[0] or 0
+    is_nonzero = F.exists("embedding", lambda value: value != 0)
+    return F.col("vec_id").isNotNull() & F.forall("embedding", is_finite) & is_nonzero
 
 
 def _by_length(rows: pa.Table) -> dict[int, tuple[pa.Table, np.ndarray]]:
     """For each length of vector, its rows and their vectors as a matrix."""
     lengths = rows["embedding"].combine_chunks().value_lengths().to_numpy()
     parts = {int(length): rows.filter(lengths == length) for length in np.unique(lengths)}
-    return {
-        length: (part, part["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length))
-        for length, part in parts.items()
-    }
+    return {length: (part, _components(part).reshape(-1, length)) for length, part in parts.items()}
+
+
+def _components(rows: pa.Table) -> np.ndarray:
+    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
 
 
 def _encode(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,24 +155,53 @@ def _encode(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield from pa.table(given | added).to_batches()
 
 
-def _search_tile(
-    quantizer: Quantizer, k: int, confidence: float, codes: pa.Table, queries: pa.Table
-) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    indexed = _by_length(codes)
-    for length, (asked, targets) in _by_length(queries).items():
-        if length not in indexed:
+def _search_share(
+    quantizer: Quantizer, k: int, confidence: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The batches hold the queries, which have no code, and then the codes by ascending id."""
+    asked, searches = [], None
+    for batch in batches:
+        first_code = batch["code"].null_count
+        if first_code:
+            asked.append(batch[:first_code])
+        if first_code == len(batch):
             continue
-        rows, vectors = indexed[length]
-        ids, query_ids = rows["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        bounds = lower_bounds(rows, *quantizer.rotated(targets), confidence)
-        for query_id, target, lower in zip(query_ids, targets, bounds, strict=True):
-            others = np.flatnonzero(ids != query_id)
-            chosen, distances = _rerank(vectors, target, others, lower[others], k)
-            best = np.lexsort([ids[chosen], distances])[:k]
-            found.append((np.full(len(best), query_id), ids[chosen[best]], distances[best]))
-    columns = map(np.concatenate, zip(*found, strict=True))
-    return pa.table(list(columns), ["query_id", "vec_id", "score"])
+        if searches is None:
+            queries = _by_length(pa.Table.from_batches(asked, batch.schema))
+            searches = {length: _Nearest(quantizer, k, *part) for length, part in queries.items()}
+        for length, part in _by_length(pa.table(batch[first_code:])).items():
+            if length in searches:
+                searches[length].meet(*part, confidence)
+    yield from (search.found() for search in (searches or {}).values())
+
+
+class _Nearest:
+    """For queries of one length, the ``k`` nearest among the vectors that they have met."""
+
+    def __init__(self, quantizer: Quantizer, k: int, queries: pa.Table, targets: np.ndarray):
+        self._k, self._query_ids, self._targets = k, queries["vec_id"].to_numpy(), targets
+        self._rotated = quantizer.rotated(targets)
+        self._ids = np.zeros((len(targets), k), np.int64)
+        # An empty place sorts after every distance, and no bound reaches it.
+        self._distances = np.full((len(targets), k), np.nan)
+
+    def meet(self, rows: pa.Table, vectors: np.ndarray, confidence: float) -> None:
+        """Ids ascend from call to call, so a row that could only tie need not be measured."""
+        ids = rows["vec_id"].to_numpy()
+        for query, lower in enumerate(lower_bounds(rows, *self._rotated, confidence)):
+            is_out = np.maximum(lower, 0) >= self._distances[query, -1] ** 2
+            others = np.flatnonzero(~is_out & (ids != self._query_ids[query]))
+            if len(others):
+                chosen, exact = _rerank(vectors, self._targets[query], others, lower, self._k)
+                known = np.append(self._ids[query], ids[chosen])
+                distances = np.append(self._distances[query], exact)
+                best = np.lexsort([known, distances])[: self._k]
+                self._ids[query], self._distances[query] = known[best], distances[best]
+
+    def found(self) -> pa.RecordBatch:
+        filled = np.nonzero(~np.isnan(self._distances))
+        columns = [self._query_ids[filled[0]], self._ids[filled], self._distances[filled]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def lower_bounds(
@@ -196,8 +229,8 @@ def _rerank(
         return np.sqrt(((vectors[chosen] - target) ** 2).sum(axis=1))
 
     if len(rows) > 4 * k:
-        promising = np.argpartition(lower, 4 * k)[: 4 * k]
-        is_open = lower <= np.sort(measure(rows[promising]))[k - 1] ** 2
+        promising = np.argpartition(lower[rows], 4 * k)[: 4 * k]
+        is_open = lower[rows] <= np.sort(measure(rows[promising]))[k - 1] ** 2
         is_open[promising] = True
         rows = rows[is_open]
     return rows, measure(rows)

@@ -5,6 +5,7 @@ import pytest
 
 from mainstreet.llm.jobs import nearest_vectors
 from mainstreet.llm.neighbours import BitCodeIndex, lower_bounds
+from mainstreet.runtime import session_settings
 from tests.helpers import frame, rows_of, tuples_of
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -35,6 +36,17 @@ def test_recall_over_many_blocks(spark, spread):
     assert recall(vectors, tuples_of(found)) >= 0.97
 
 
+def test_codes_stream_past_several_blocks_of_queries_and_copies_tie_by_id(spark):
+    points = np.random.default_rng(3).normal(size=(3_000, 32)).astype(np.float32)
+    points[::3] = points[0]
+    table = frame(spark, "vec_id bigint, embedding array<float>", enumerate(points))
+    index = BitCodeIndex.build(table)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = tuples_of(index.search(table.where("vec_id % 100 = 0"), block_components=3_000))
+    assert recall(dict(enumerate(points.astype(np.float64))), found) >= 0.97
+    assert [vec_id for query, _, vec_id, _ in found if query == 300] == list(range(0, 30, 3))
+
+
 def test_recall_on_the_sample_table(spark, data_root):
     rows = rows_of(spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet"))
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in rows}
