@@ -100,8 +100,7 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[str, str | None], in
         space = first.tag.removesuffix("sheet")
         shared, yellow = [], set()
         if "sharedStrings" in parts:
-            items = ElementTree.fromstring(book.read(parts["sharedStrings"]))
-            shared = [_rich_text(item, space) for item in items]
+            shared = list(_shared_strings(book, parts["sharedStrings"], space))
         if "styles" in parts:
             yellow = _yellow_styles(ElementTree.fromstring(book.read(parts["styles"])))
 
@@ -116,6 +115,17 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[str, str | None], in
             yield number, texts, len([cell for cell in row if cell.get("s") in yellow])
 
 
+def _shared_strings(book: zipfile.ZipFile, part: str, space: str) -> Iterator[str]:
+    """The texts that cells refer to by number. Their markup is dropped as it is read."""
+    with book.open(part) as stream:
+        events = ElementTree.iterparse(stream, ("start", "end"))
+        _, root = next(events)
+        for event, element in events:
+            if event == "end" and element.tag == f"{space}si":
+                yield _rich_text(element, space)
+                root.clear()
+
+
 def _chunks(book: zipfile.ZipFile, part: str) -> Iterator[bytes]:
     with book.open(part) as stream:
         yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
