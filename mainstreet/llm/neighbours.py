@@ -22,8 +22,8 @@ from mainstreet.llm.frames import stored
 from mainstreet.runtime import task_count
 
 # Rotated components in a block of queries, and estimates held at a time.
-COMPONENTS_PER_BLOCK = 1 << 24
-_ESTIMATES_PER_STEP = 1 << 21
+COMPONENTS_PER_BLOCK = 1 << 23
+_ESTIMATES_PER_STEP = 1 << 18
 
 _CODE = "code binary, radius double, alignment double"
 
