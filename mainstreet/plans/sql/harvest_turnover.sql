@@ -16,7 +16,8 @@ WITH dated AS (
         USING (state, search_city, week_start)
 )
 SELECT state, profile_url, week_start,
-       CASE WHEN was_present IS NULL THEN 'new' WHEN is_present THEN 'back' ELSE 'gone' END AS change,
+       CASE WHEN was_present IS NULL THEN 'new' WHEN is_present THEN 'back' ELSE 'gone' END
+           AS change,
        listing_id, search_city, business_name
 FROM looked_for
 WHERE is_present IS DISTINCT FROM was_present
