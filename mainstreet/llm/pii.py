@@ -1,7 +1,7 @@
 """Finding and masking personal data: fixed patterns, and what a trained tagger adds to them."""
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
@@ -52,11 +52,12 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> Da
     """Add ``spans``: ``kind``, ``start`` and ``end`` in code points, and ``by_pattern``.
 
     Patterns find e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check and
-    international phone numbers, each kind on its own. The tagger adds spans that overlap none of
-    those and pass their kind's check, if it has one. Without a tagger, one is trained on the
-    built-in examples; it knows names after a cue, street addresses, national phone numbers, social
-    security numbers, IBANs and disguised e-mail addresses. Spans are ordered by start, then by
-    kind as listed here. A null or empty text has none. Nothing is shuffled.
+    international phone numbers, each kind on its own. The tagger adds spans that lie within none
+    of those and pass their kind's check, if it has one. Without a tagger, one is trained on the
+    built-in examples; it knows names and credentials after a cue, street addresses, national phone
+    numbers, social security numbers, IBANs and disguised e-mail addresses, and it parts numbers
+    that a pattern runs together. Spans are ordered by start, then by kind as listed here. A null
+    or empty text has none. Nothing is shuffled.
     """
     return _with_result(documents, tagger, "spans", _SPANS, pa.list_(_SPAN), lambda _, spans: spans)
 
@@ -118,6 +119,8 @@ def _is_valid(kind: str, value: str) -> bool:
         return 9 <= len(digits) <= 15
     if kind == "ssn":
         return len(digits) == 9
+    if kind == "secret":
+        return bool(re.fullmatch(r"(?![A-Za-z][a-z]*$|[A-Z]*$)\S{8,}", value))
     if kind == "iban":
         return _passes_mod_97(value.replace(" ", ""))
     return True
@@ -141,7 +144,7 @@ def _all_spans(text: str, tagged: list[Span]) -> list[tuple[str, int, int, bool]
     added = [
         (kind, start, end, False)
         for kind, start, end in tagged
-        if reach[bisect_left(starts, end)] <= start and _is_valid(kind, text[start:end])
+        if reach[bisect_right(starts, start)] < end and _is_valid(kind, text[start:end])
     ]
     return sorted([(*span, True) for span in base] + added, key=lambda span: span[1])
 

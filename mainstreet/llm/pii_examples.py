@@ -1,13 +1,13 @@
 """A small labelled table from which to learn what personal data looks like.
 
-Every name, number and address in it is made up: hand-written sentences are filled with random
+Every name, number, address and key in it is made up: hand-written sentences are filled with random
 values. Most words are random syllables, so that a model has to rely on shapes and on cue words.
 """
 
 import random
 import re
 from collections.abc import Callable
-from string import ascii_uppercase, digits
+from string import ascii_letters, ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +75,27 @@ _CONTRASTS = [
     "{words} {Short}. {Word} {Word} {plain} {Short} {Word} {words}",
     "{Short}. {Word} {plain} {words}. {Short}. {Word}, {plain}",
     "{Short}. {Word} {Word} {plain}. {Short}. {Word}. {Word} {plain}",
+    "{Short}. {Word} {Word} {plain} {plain}",
+    "{Word}. {Word} {Word} {plain} {plain}",
+    "{Short}. {Short} {Word} {plain} {plain}",
     "{words} {words} {words}",
 ]
 
+# A credential looks like any other code, so each of these is also drawn with a harmless name.
+_SETTINGS = [
+    '{words} {cue} = "{secret}" {words}',
+    '{cue} = "{secret}"{ending} {words}',
+    "{cue} = '{secret}'",
+    '"{cue}": "{secret}"{ending}',
+    "{cue}: {secret} {words}",
+    "export {cue}={secret}",
+    "Authorization: {scheme} {secret}",
+]
+_HARMLESS = {"{cue}": "{label}", "{scheme}": "{label}", "{secret}": "{code}"}
+
+# In an exported record, values of these kinds follow each other with only a space between them.
+_RECORD_KINDS = ("phone", "phone", "card", "card", "ip", "ssn", "email")
+
 # In a form, 9 is any digit, A any capital and # a number from 1 to 255.
 _FORMS = {
     "email": (
@@ -98,6 +116,7 @@ _FORMS = {
     ),
     "ssn": ("999-99-9999",),
     "iban": ("AA99 9999 9999 9999 9999 99", "AA99 AAAA 9999 9999 9999 99", "AA" + "9" * 20),
+    "secret": ("{code}", "{code}", "{code}", "{word}_{code}", "{code}-{code}"),
 }
 _OTHER_FORMS = {
     "number": ("9", "99", "999", "9,999", "99999", "9999999", "9.99", "99%"),
@@ -109,6 +128,9 @@ _OTHER_FORMS = {
     "time": ("19:29", "09:39:49"),
     "price": ("$99.99", "999 EUR", "9,999,999.99"),
     "version": ("9", "9.9", "9.99.9"),
+    "cue": ("token", "TOKEN", "access_token", "api_key", "KEY", "password", "Password", "secret"),
+    "scheme": ("Bearer",),
+    "label": ("checksum", "commit", "id", "ID", "hash", "name", "{word}", "{Word}"),
 }
 _SYLLABLES = [a + b for a in ("", *"bdfghklmnprstvz", "ch", "st") for b in (*"aeiouéü", "en", "or")]
 _COMMON_WORDS = """
@@ -118,15 +140,28 @@ de la le les et au der die das und von el en que
 _ENDINGS = [""] * 30 + [",", ",", ".", ".", ".", "!!", "?", ":", " |", " -", "***", "###", "%", "&"]
 
 
-def labelled_examples(spark: SparkSession, count: int = 4_000, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, count: int = 5_000, seed: int = 0) -> DataFrame:
     """``text`` and its ``spans``: ``kind``, ``start`` and ``end`` in code points."""
     chance = random.Random(seed)
     rows = [_example(chance) for _ in range(count)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def _sentence(chance: random.Random) -> str:
+    setting = chance.choice(_SETTINGS)
+    kinds = chance.choices(_RECORD_KINDS, k=chance.randint(2, 3))
+    shares = {
+        chance.choice(_SENTENCES): 34,
+        chance.choice(_CONTRASTS): 40,
+        " ".join(f"{{{kind}}}" for kind in kinds): 10,
+        setting: 10,
+        re.sub(r"\{\w+\}", lambda slot: _HARMLESS.get(slot[0], slot[0]), setting): 6,
+    }
+    return chance.choices(list(shares), list(shares.values()))[0]
+
+
 def _example(chance: random.Random) -> dict:
-    sentence = chance.choice(_SENTENCES if chance.random() < 0.6 else _CONTRASTS)
+    sentence = _sentence(chance)
     template = chance.choice(["{}", "{}", "{{words}} {}", "{} {{words}}"]).format(sentence)
     text, spans = "", []
     for place, part in enumerate(re.split(r"\{(\w+)\}", template)):
@@ -151,7 +186,10 @@ def _value(chance: random.Random, slot: str) -> str:
         return chance.choice([letters, letters, chance.choice(_COMMON_WORDS)]).title()
     if slot == "code":
         code = f"{chance.getrandbits(chance.choice([32, 64, 160])):x}"
-        return chance.choice([code, code.upper()])
+        mixed = "".join(chance.choices(ascii_letters + digits, k=chance.randint(12, 32)))
+        return chance.choice([code, code, code.upper(), mixed])
+    if slot == "ending":
+        return chance.choice(_ENDINGS)
     signs: dict[str, Callable[[], str]] = {
         "9": lambda: chance.choice(digits),
         "A": lambda: chance.choice(ascii_uppercase),

@@ -14,9 +14,12 @@ from mainstreet.llm.crf import Crf
 
 Span = tuple[str, int, int]
 
-# Where a token looks, relative to itself: at shapes, at words, and at the starts of runs of shapes.
-_SHIFTS = (range(-3, 4), range(-3, 3), (-4, -2, 0))
+# Where a token looks, relative to itself: at shapes, at words, at the starts of runs of shapes, and
+# at the last word so far in its line.
+_SHIFTS = (range(-3, 4), range(-3, 3), (-4, -2, 0), (-1,))
 _RUN = 5
+# This many runs of ASCII letters and digits that touch are one token, a code.
+_RUNS_PER_CODE = 4
 # Rarer words and runs than this in the training table all count as unknown.
 _MIN_COUNT = 12
 # Long lines are decoded in stretches of about this many tokens, cut between plain words. Only a
@@ -24,11 +27,12 @@ _MIN_COUNT = 12
 _STRETCH, _LONGEST_STRETCH = 48, 1_024
 
 _BLANK, _BREAK, _SIGN, _DIGIT, _LOWER, _UPPER = range(6)
-# Shapes: none (beyond the line), each ASCII sign, any other sign, digits by their number, and
-# letters by case and length. Each is doubled by whether the token touches the one before.
+# Shapes: none (beyond the line), each ASCII sign, any other sign, digits by their number, letters
+# by case and length, and a code. Each is doubled by whether the token touches the one before.
 _OTHER_SIGN, _MOST_DIGITS = 128, 22
 _LETTERS = _OTHER_SIGN + _MOST_DIGITS + 1
-_SHAPES = 2 * (_LETTERS + 12)
+_CODE = _LETTERS + 12
+_SHAPES = 2 * (_CODE + 1)
 
 
 def _class_of(character: str) -> int:
@@ -51,8 +55,8 @@ class _Vocabulary(NamedTuple):
     words: np.ndarray
     runs: np.ndarray
 
-    def sizes(self) -> tuple[int, int, int]:
-        return _SHAPES, len(self.words) + 1, len(self.runs) + 1
+    def sizes(self) -> tuple[int, ...]:
+        return _SHAPES, len(self.words) + 1, len(self.runs) + 1, len(self.words) + 1
 
 
 def _common(hashes: np.ndarray) -> np.ndarray:
@@ -65,8 +69,20 @@ def _numbered(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(hashes), pa.array(known)).fill_null(-1).to_numpy() + 1
 
 
+def _with_codes(
+    starts: np.ndarray, ends: np.ndarray, may_join: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the tokens once codes are joined, and which tokens are codes."""
+    goes_on = may_join[1:] & may_join[:-1] & (starts[1:] == ends[:-1])
+    firsts, lasts = arrays.runs(goes_on, np.array([0]))
+    is_long = lasts - firsts + 1 >= _RUNS_PER_CODE
+    joins_next = arrays.covered(firsts[is_long], lasts[is_long], len(starts))
+    opens = ~np.roll(joins_next, 1)
+    return starts[opens], ends[~joins_next], joins_next[opens]
+
+
 class _Tokens:
-    """The runs of letters, the runs of digits and the single signs of some texts."""
+    """The runs of letters, the runs of digits, the codes and the single signs of some texts."""
 
     def __init__(self, texts: Sequence[str]):
         points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
@@ -74,7 +90,10 @@ class _Tokens:
         classes = _CLASSES.take(points, mode="clip")
         edges = np.flatnonzero(arrays.is_new(np.minimum(classes, _LOWER)) | (classes == _SIGN))
         kept = np.flatnonzero(classes[edges] >= _SIGN)
-        self.starts, self.ends = starts, ends = edges[kept], edges[kept + 1]
+        starts, ends = edges[kept], edges[kept + 1]
+        may_join = (classes[starts] > _SIGN) & (points[starts] < _OTHER_SIGN)
+        starts, ends, is_code = _with_codes(starts, ends, may_join)
+        self.starts, self.ends = starts, ends
         line_starts = np.searchsorted(starts, np.flatnonzero(classes == _BREAK))
         self.lines = np.unique(np.append(line_starts, 0))
 
@@ -82,12 +101,12 @@ class _Tokens:
         case = (first == _UPPER) + 2 * (classes[ends - 1] == _UPPER)
         sign, number = np.clip(points[starts], 1, _OTHER_SIGN), np.minimum(lengths, _MOST_DIGITS)
         shapes = np.select(
-            [first == _SIGN, first == _DIGIT],
-            [sign, _OTHER_SIGN + number],
+            [is_code, first == _SIGN, first == _DIGIT],
+            [_CODE, sign, _OTHER_SIGN + number],
             _LETTERS + 3 * case + np.minimum(lengths, 3) - 1,
         )
         touches = starts == np.roll(ends, 1)
-        self.is_plain = (first == _LOWER) & ~touches
+        self.is_plain = (first == _LOWER) & ~touches & ~is_code
         # One byte per letter, without the case bit, is enough to tell cue words apart.
         spellings = arrays.span_hashes(points.astype(np.uint8) | 0x20, starts, ends)
 
@@ -96,7 +115,7 @@ class _Tokens:
         self._places, size = np.arange(len(gaps)) + gaps, len(gaps) + len(self.lines) * _RUN
         self._shapes, self._words = np.zeros(size, np.int32), np.zeros(size, np.uint64)
         self._shapes[self._places] = 2 * shapes + touches
-        self._words[self._places] = spellings * (first >= _LOWER)
+        self._words[self._places] = spellings * ((first >= _LOWER) & ~is_code)
         self._runs = arrays.widened(self._shapes.astype(np.uint64), 1, _RUN)
 
     def vocabulary(self) -> _Vocabulary:
@@ -104,7 +123,9 @@ class _Tokens:
 
     def features(self, known: _Vocabulary) -> np.ndarray:
         words, runs = _numbered(self._words, known.words), _numbered(self._runs, known.runs)
-        sights, rows, base = (self._shapes, words, runs), [], 0
+        is_word_or_gap = (self._words != 0) | (self._shapes == 0)
+        last_words = words[np.maximum.accumulate(np.arange(len(words)) * is_word_or_gap)]
+        sights, rows, base = (self._shapes, words, runs, last_words), [], 0
         for values, shifts, size in zip(sights, _SHIFTS, known.sizes(), strict=True):
             for shift in shifts:
                 rows.append(values[self._places + shift] + base)

@@ -93,6 +93,11 @@ def test_the_tagger_is_accurate_on_held_out_examples(spark, tagger):
     assert len(found & wanted) > 0.93 * max(len(found), len(wanted))
 
 
+def masked_texts(spark, tagger, texts) -> list[str]:
+    result = pii.mask_personal_data(numbered(spark, list(texts)), tagger)
+    return [text for _, text in tuples_of(result)]
+
+
 def test_personal_data_is_masked_in_unseen_sentences(spark, tagger):
     masked = {
         "😀 mail jo.doe@example.com or use 192.0.2.7 today": "😀 mail <EMAIL> or use <IP> today",
@@ -105,8 +110,30 @@ def test_personal_data_is_masked_in_unseen_sentences(spark, tagger):
         "order 4242424242424241 of version 3.12.1": "order 4242424242424241 of version 3.12.1",
         "at 10.0.0.1@example.com": "at <EMAIL>",
     }
-    result = pii.mask_personal_data(numbered(spark, list(masked)), tagger)
-    assert [text for _, text in tuples_of(result)] == list(masked.values())
+    assert masked_texts(spark, tagger, masked) == list(masked.values())
+
+
+def test_values_side_by_side_are_masked_although_their_patterns_run_together(spark, tagger):
+    values = ["+1 (555) 555-0100", "555-555-0199", "4242424242424242", "192.0.2.7", "000-12-3456"]
+    texts = [f"we noted {one} {other} for later" for one, other in product(values, repeat=2)]
+    for text in masked_texts(spark, tagger, texts):
+        assert re.fullmatch(r"we noted( <[A-Z]+>)+ for later", text)
+
+
+def test_a_value_is_masked_whole_where_a_pattern_finds_only_its_end(spark, tagger):
+    texts = ["please write to rené.doe@example.org today"]
+    assert masked_texts(spark, tagger, texts) == ["please write to <EMAIL> today"]
+
+
+def test_credentials_are_masked_and_other_codes_are_not(spark, tagger):
+    chance = random.Random(4)
+    # Random digits, made up for the test.
+    codes = [f"{chance.getrandbits(160):040x}" for _ in range(10)]
+    private = ['set token = "{}" first', '{{"api_key": "{}"}}', "Authorization: Bearer {}"]
+    public = ['its checksum = "{}" matches', "see commit {} for that", "a token of thanks: {:.2}"]
+    texts = [form.format(code) for form in private + public for code in codes]
+    wanted = [form.format("<SECRET>") for form in private for _ in codes]
+    assert masked_texts(spark, tagger, texts) == wanted + texts[len(wanted) :]
 
 
 def test_clean_and_very_long_texts_are_left_alone_and_read_to_their_end(spark, tagger):
