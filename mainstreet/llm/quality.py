@@ -146,7 +146,7 @@ def train_quality_model(
     texts = texts.where(F.col("text").rlike(r"\S")).withColumn("key", F.xxhash64("text"))
     voted = stored(texts.select("key", F.arrow_udf(vote, "array<tinyint>")("text").alias("votes")))
     tally = voted.groupBy("votes").count().toArrow()
-    patterns = np.array(tally["votes"].to_pylist(), np.int8).reshape(-1, len(labellers))
+    patterns = tally["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(labellers))
     order = np.lexsort(patterns.T)
     label_model = LabelModel.fit(patterns[order], tally["count"].to_numpy()[order])
 
