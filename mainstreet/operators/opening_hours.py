@@ -52,22 +52,30 @@ _PLAIN_NOTATION = {
     r" ?(,|&|/|\band\b) ?": ",",
     **{rf"(?<!['’])\b{short}\b{_THEN_HOURS}": day for day, short in _SHORT_DAYS.items()},
     r"[, (]*\b(except|excluding|but not)( for)?( on)? ": " except ",
-    f" except (public |bank )?holidays{_CLAUSE_END}": "",
+    f"( except|closed( on)?) (public |bank )?holidays{_CLAUSE_END}": "",
     rf"({_DAYS}) except ({_DAYS})[:,) ]*({_SPAN}(?:,{_SPAN})*+)": "$1 $3;closed $2;",
     f"(?<=[0-9m]) except ({_DAYS}){_CLAUSE_END}": ";closed $1",
     f"({_SPAN}[:, ]*(?:on )?{_DAYS}) except ({_DAYS}){_CLAUSE_END}": "$1;closed $2",
-    # With any other exception or denial, no part of the text can be trusted.
-    r"^.*\b(except|not|never)\b.*": "",
 }
 
+# What may not be left over once each clause is replaced by "@". It would change what the clauses
+# mean: an exception, a closure or span without days, a day that is not weekly, or a season.
+_QUALIFIERS = (
+    r"\b(except|not|never|closed)\b",
+    _SPAN,
+    r"\b(first|second|third|fourth|last|[1-4](st|nd|rd|th)|every other|alternate) @",
+    r"@ (morning|afternoon|evening|night)s?\b",
+    r"\b(spring|summer|autumn|fall|winter|season(al)?)\b",
+)
+
 
 def schedule(listings: DataFrame) -> DataFrame:
     """One row per listing, weekday (1 is Monday) and span of time that its hours mention.
 
     ``status`` is ``open``, or ``closed`` for a day named as closed, which overrides any span.
     ``opens`` and ``closes`` are ``HH:MM``, and ``closes_next_day`` marks a span past midnight.
-    Hours with nothing readable give one row with the status ``unknown``, and days that the text
-    does not mention give none.
+    Hours with nothing readable, or with a condition that a weekly schedule cannot hold, give one
+    row with the status ``unknown``. Days that the text does not mention give none.
     """
     with_hours = listings.select("listing_id", "business_hours").dropna()
     texts = spread(with_hours.select("business_hours"), "business_hours").distinct()
@@ -79,9 +87,12 @@ def _parse(texts: DataFrame) -> DataFrame:
     text = F.lower("business_hours")
     for pattern, replacement in _PLAIN_NOTATION.items():
         text = F.regexp_replace(text, pattern, replacement)
+    is_qualified = F.regexp_replace("plain", _CLAUSE, "@").rlike("|".join(_QUALIFIERS))
+    clauses = F.when(~is_qualified, F.regexp_extract_all("plain", F.lit(_CLAUSE), 0))
     closures = F.array_join(F.filter("clauses", lambda clause: clause.contains("closed")), ";")
     spans = (
-        texts.withColumn("clauses", F.regexp_extract_all(text, F.lit(_CLAUSE), 0))
+        texts.withColumn("plain", text)
+        .select("business_hours", clauses.alias("clauses"))
         .select("*", _days(closures).alias("closed_days"))
         .select("*", F.explode_outer("clauses").alias("clause"))
         .select("*", F.explode_outer(F.regexp_extract_all("clause", F.lit(_SPAN), 0)).alias("span"))

@@ -62,6 +62,13 @@ def test_common_ways_of_writing_hours(spark):
         "M-F 9am-5pm": {"09:00-17:00": "12345"},
         "Tu, Th 9-5; Sa closed": {"09:00-17:00": "24", "closed": "6"},
         "M-S 9-5": {"unknown": ""},
+        "Mon-Fri 9am-5pm, closed on public holidays": {"09:00-17:00": "12345"},
+        "Mon-Fri 9am-5pm (closed for lunch 12-1)": {"unknown": ""},
+        "Mon-Sat 9am-5pm, closed Mon 12pm-1pm": {"unknown": ""},
+        "Mon-Sat 9-5, closed Wed afternoon": {"unknown": ""},
+        "Mon-Fri 9am-5pm; first Saturday 9am-12pm": {"unknown": ""},
+        "Temporarily closed. Mon-Fri 9am-5pm": {"unknown": ""},
+        "Summer: Mon-Fri 8am-6pm; Winter: Mon-Fri 9am-4pm": {"unknown": ""},
         "Ring ahead": {"unknown": ""},
         "Monthly sunset tours, 2019-2024": {"unknown": ""},
         "": {"unknown": ""},
