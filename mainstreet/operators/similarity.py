@@ -30,6 +30,7 @@ FEW_HOLDERS, FEW_ASKERS = 2, 8
 # Names are sorted in this many orders, each by some of their MinHash values.
 _ORDERS, _MINHASHES, _MINHASHES_PER_ORDER = 32, 96, 16
 
+_SIGNATURE = ["pair", "is_early"]
 _OWN, _OTHER = ("name", "size", "bits"), ("similar_name", "other_size", "other_bits")
 
 
@@ -100,10 +101,10 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
     """Each distinct ``name`` that is like another in its block, with one such ``similar_name``.
 
     Names are compared by their sets of trigrams, and every reported similarity is exact. One
-    partner is enough, so every name is first compared with its neighbour in an order that puts
-    near copies side by side. Only the names still alone go on to the prefix search, which misses
-    nothing, except that in a crowded block it leaves the common signatures to MinHash. That keeps
-    the work linear, and may miss a few of the names that have no rare trigrams.
+    partner is enough, so a name leaves the search as soon as it has one. It first meets its
+    neighbour in an order that puts near copies side by side, then its ``candidate_names``, and last
+    every holder of its common signatures, so no name with a partner is missed. Only that last step
+    can grow with the square of a crowd: when many names share their words and yet match none.
     """
     key = [*block, "name"]
     distinct = spread(names.select(*key).where(F.length("name") >= 3), *key).distinct()
@@ -116,12 +117,22 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
         .drop("previous")
     )
     is_match = F.col("similarity") >= threshold
-    candidates = candidate_names(neighbours.where(~is_match), items, block, threshold)
-    searched = _plausible(candidates, block, threshold).withColumn(
-        "similarity", jaccard(trigrams("name"), trigrams("similar_name"))
-    )
-    best = last_per_key(searched, key, ["similarity", "similar_name"])
-    return best.unionByName(neighbours.select(*best.columns)).where(is_match)
+
+    def best_matches(pairs: DataFrame) -> DataFrame:
+        compared = _plausible(pairs, block, threshold).withColumn(
+            "similarity", jaccard(trigrams("name"), trigrams("similar_name"))
+        )
+        return last_per_key(compared, key, ["similarity", "similar_name"]).where(is_match)
+
+    alone = neighbours.where(~is_match)
+    common = _common_signatures(alone, items, block, threshold)
+    found = best_matches(candidate_names(alone, items, block, threshold, common))
+    if not common.isEmpty():
+        found = materialize(found)
+        still_alone = alone.join(found, key, "left_anti")
+        remaining = _sharing_common(still_alone, items, block, threshold, common)
+        found = found.unionByName(best_matches(remaining))
+    return found.unionByName(neighbours.where(is_match).select(*found.columns))
 
 
 def with_rare_first_trigrams(names: DataFrame) -> DataFrame:
@@ -146,40 +157,78 @@ def with_rare_first_trigrams(names: DataFrame) -> DataFrame:
 
 
 def candidate_names(
-    probes: DataFrame, items: DataFrame, block: Sequence[str], threshold: float
+    probes: DataFrame,
+    items: DataFrame,
+    block: Sequence[str],
+    threshold: float,
+    common: DataFrame | None = None,
 ) -> DataFrame:
-    """Pairs of a probe and an item to compare; in a crowded block, a bounded number per name."""
-    signature = ["pair", "is_early"]
-    # The shared pair is early in the shorter name, so two late signatures need not meet. Those
-    # are the ones that a whole chain of stores would have in common.
-    meets = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_early"))))
-
-    def asking(names: DataFrame) -> DataFrame:
-        return _signatures(names, block, threshold).withColumn("is_early", meets)
+    """Pairs of a probe and an item to compare first; in a crowded block, a bounded number per name.
 
-    crowds = items.groupBy(*block).count().where(F.col("count") > CROWDED_BLOCK)
-    crowded_items, crowded_probes = (
-        names.join(crowds, list(block), "left_semi") for names in (items, probes)
-    )
-    holders = _signatures(crowded_items, block, threshold)
-    many_hold, many_ask = (
-        rows.groupBy(*signature).count().where(F.col("count") > few).drop("count")
-        for rows, few in ((holders, FEW_HOLDERS), (asking(crowded_probes), FEW_ASKERS))
-    )
-    common = materialize(many_hold.join(many_ask, signature))
-
-    others = _signatures(items, block, threshold).join(common, signature, "left_anti")
-    others = others.withColumnsRenamed(dict(zip(_OWN, _OTHER, strict=True)))
-    sharing = asking(probes).join(common, signature, "left_anti")
-    pairs = sharing.join(others.hint("merge"), [*signature, *block]).select(*block, *_OWN, *_OTHER)
+    Of the pairs that share only ``common`` signatures, these are just the MinHash neighbours.
+    """
+    if common is None:
+        common = _common_signatures(probes, items, block, threshold)
+    holding, asking = _signatures(items, block, threshold), _asking(probes, block, threshold)
+    others = _as_others(holding.join(common, _SIGNATURE, "left_anti"))
+    sharing = asking.join(common, _SIGNATURE, "left_anti")
+    pairs = sharing.join(others.hint("merge"), [*_SIGNATURE, *block]).select(*block, *_OWN, *_OTHER)
     if common.isEmpty():
         return pairs
-    involved = holders.unionByName(asking(crowded_probes)).join(common, signature, "left_semi")
+    askers, holders = _askers_and_holders(probes, items, block, threshold, common)
+    involved = holders.unionByName(askers)
     names = items.join(involved.select(*block, "name").distinct(), [*block, "name"])
     adjacent = _minhash_neighbours(names, block).join(probes, [*block, "name"], "left_semi")
     return pairs.unionByName(adjacent)
 
 
+def _common_signatures(
+    probes: DataFrame, items: DataFrame, block: Sequence[str], threshold: float
+) -> DataFrame:
+    """The signatures of crowded blocks that many items hold and many probes ask for."""
+    crowds = items.groupBy(*block).count().where(F.col("count") > CROWDED_BLOCK)
+    holding = _signatures(items.join(crowds, list(block), "left_semi"), block, threshold)
+    asking = _asking(probes.join(crowds, list(block), "left_semi"), block, threshold)
+    many_hold, many_ask = (
+        rows.groupBy(*_SIGNATURE, *block).count().where(F.col("count") > few).drop("count")
+        for rows, few in ((holding, FEW_HOLDERS), (asking, FEW_ASKERS))
+    )
+    return materialize(many_hold.join(many_ask, [*_SIGNATURE, *block]))
+
+
+def _askers_and_holders(
+    probes: DataFrame, items: DataFrame, block: Sequence[str], threshold: float, common: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``common`` signatures that each probe asks for, and those that each item holds."""
+    crowds = common.select(*block).distinct()
+    asking = _asking(probes.join(crowds, list(block), "left_semi"), block, threshold)
+    holding = _signatures(items.join(crowds, list(block), "left_semi"), block, threshold)
+    askers, holders = (rows.join(common, _SIGNATURE, "left_semi") for rows in (asking, holding))
+    return askers, holders
+
+
+def _sharing_common(
+    probes: DataFrame, items: DataFrame, block: Sequence[str], threshold: float, common: DataFrame
+) -> DataFrame:
+    """Every pair of a probe and an item that meet on a ``common`` signature."""
+    askers, holders = map(materialize, _askers_and_holders(probes, items, block, threshold, common))
+    return salted_join(
+        spread(askers, "name"), _as_others(holders), [*_SIGNATURE, *block], salt_by=["name"]
+    )
+
+
+def _asking(probes: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
+    """The signatures under which a probe's matches can be found."""
+    # The shared pair is early in the shorter name, so two late signatures need not meet. Those
+    # are the ones that a whole chain of stores would have in common.
+    meets = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_early"))))
+    return _signatures(probes, block, threshold).withColumn("is_early", meets)
+
+
+def _as_others(names: DataFrame) -> DataFrame:
+    return names.withColumnsRenamed(dict(zip(_OWN, _OTHER, strict=True)))
+
+
 def _minhash_neighbours(names: DataFrame, block: Sequence[str]) -> DataFrame:
     """Each name with those next to it in each order. The more alike, the likelier two are."""
 

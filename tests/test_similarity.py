@@ -105,7 +105,7 @@ def test_doubling_a_crowd_of_common_words_about_doubles_the_comparisons(spark):
     assert comparisons(10_000) < 2.2 * comparisons(5_000)
 
 
-def test_few_names_are_missed_in_a_crowd_of_common_words(spark, as_if_large):
+def test_no_name_is_missed_in_a_crowd_of_common_words(spark, as_if_large):
     whole = common_word_names(6_000)
     # A name that is cut short has no trigram of its own, and lies near the threshold.
     names = sorted({*whole, *(name[:-4] for name in whole[::15])})
@@ -120,4 +120,11 @@ def test_few_names_are_missed_in_a_crowd_of_common_words(spark, as_if_large):
 
     table = frame(spark, "zip int, name string", [(1, name) for name in names])
     found = {name for (name,) in tuples_of(similar_names(table, ["zip"], 0.8), "name")}
-    assert found <= qualifying and len(found) >= 0.98 * len(qualifying) > 100
+    assert found == qualifying and len(qualifying) > 102
+
+
+def test_no_name_is_missed_in_a_crowd_without_rare_trigrams(spark, at_both_sizes):
+    chance = random.Random(14)
+    names = [{"zip": "1", "name": "".join(chance.choices("abcd", k=22))} for _ in range(1_500)]
+    result = similar_names(frame(spark, "zip string, name string", names), ["zip"], 0.55)
+    check_names(rows_of(result), names, ["zip"], 0.55)
