@@ -12,6 +12,8 @@ import numpy as np
 from mainstreet.llm.arrays import bounds_of, is_new, ranges
 
 _TOKENS_PER_BATCH = 1 << 14
+# A longer sequence is decoded alone, where its running scores keep their precision.
+_LONGEST_IN_BATCH = 1_024
 _SEQUENCES_PER_UPDATE = 64
 _LEARNING_RATE = 0.5
 
@@ -86,8 +88,11 @@ class Crf:
     def viterbi(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The likeliest tags of each sequence, none of which may be empty."""
         lengths, tags = np.diff(bounds), np.empty(features.shape[1], np.int64)
+        is_long = lengths > _LONGEST_IN_BATCH
+        for start, end in zip(bounds[:-1][is_long], bounds[1:][is_long], strict=True):
+            tags[start:end] = self._best_long_path(features[:, start:end])
         # A batch takes as many steps as its longest sequence, so like lengths go together.
-        by_length = np.argsort(lengths)
+        by_length = np.argsort(lengths)[: np.count_nonzero(~is_long)]
         opens_batch = is_new(np.cumsum(lengths[by_length]) // _TOKENS_PER_BATCH)
         for batch in np.split(by_length, np.flatnonzero(opens_batch))[1:]:
             tokens = ranges(bounds[batch], lengths[batch])
@@ -110,6 +115,23 @@ class Crf:
             tags[tokens] = following = scores.argmax(axis=0)
         return tags
 
+    def _best_long_path(self, features: np.ndarray) -> np.ndarray:
+        """One sequence of any length, summed in double precision. Only back pointers are kept."""
+        length, each = features.shape[1], np.arange(self.moves.shape[1])
+        came_from = np.empty((length, len(each)), np.min_scalar_type(len(each)))
+        into, arriving = self.moves[:-1].T.astype(np.float64, order="C"), self.moves[-1]
+        for first in range(0, length, _TOKENS_PER_BATCH):
+            token_scores = self._scores(features[:, first : first + _TOKENS_PER_BATCH])
+            for token, scores in enumerate(token_scores.astype(np.float64), first):
+                best = arriving + scores
+                onward = into + best
+                came_from[token] = sources = onward.argmax(axis=1)
+                arriving = onward[each, sources]
+        tags = np.full(length, best.argmax())
+        for token in reversed(range(length - 1)):
+            tags[token] = came_from[token, tags[token + 1]]
+        return tags
+
     def _scores(self, features: np.ndarray) -> np.ndarray:
         scores = self.weights.take(features[0], axis=0)
         for template in features[1:]:

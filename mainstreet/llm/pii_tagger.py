@@ -22,9 +22,9 @@ _RUN = 5
 _RUNS_PER_CODE = 4
 # Rarer words and runs than this in the training table all count as unknown.
 _MIN_COUNT = 12
-# Long lines are decoded in stretches of about this many tokens, cut between plain words. Only a
-# line without plain words is cut elsewhere.
-_STRETCH, _LONGEST_STRETCH = 48, 1_024
+# Long lines are decoded in stretches of about this many tokens, cut between plain words. A line
+# without plain words is decoded whole, because any other cut could fall inside a value.
+_STRETCH = 48
 
 _BLANK, _BREAK, _SIGN, _DIGIT, _LOWER, _UPPER = range(6)
 # Shapes: none (beyond the line), each ASCII sign, any other sign, digits by their number, letters
@@ -137,8 +137,7 @@ class _Tokens:
         calm = np.flatnonzero(self.is_plain[1:] & self.is_plain[:-1]) + 1
         lines = np.searchsorted(self.lines, calm, "right") - 1
         laps = (calm - self.lines[lines]) // _STRETCH
-        bounds = np.union1d(self.lines, calm[arrays.is_new(lines, laps) & (laps > 0)])
-        return arrays.bounds_of(arrays.chopped(np.diff(bounds), _LONGEST_STRETCH)[2])
+        return np.union1d(self.lines, calm[arrays.is_new(lines, laps) & (laps > 0)])
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mainstreet.llm import pii
+from mainstreet.llm import crf, pii
 from mainstreet.llm.crf import Crf
 from mainstreet.llm.pii_examples import labelled_examples
 from tests.helpers import frame, rows_of, tuples_of
@@ -148,6 +148,28 @@ def test_clean_and_very_long_texts_are_left_alone_and_read_to_their_end(spark, t
     ]
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [("ssn", "000-12-3456"), ("phone", "555-555-0199"), ("iban", "GB82 WEST 1234 5698 7654 32")],
+)
+def test_a_value_is_masked_anywhere_in_a_long_line_without_plain_words(spark, tagger, kind, value):
+    # Records made up for the test. Each comma is a token, so the value slides over token 1,024.
+    lines = ["," * commas + f" {kind.upper()}: {{}} ," for commas in range(1_008, 1_028)]
+    masked = masked_texts(spark, tagger, [line.format(value) for line in lines])
+    assert masked == [line.format(f"<{kind.upper()}>") for line in lines]
+
+
+def test_long_sequences_are_decoded_as_short_ones_are(monkeypatch):
+    chance = np.random.default_rng(2)
+    field = Crf(chance.normal(size=(6, 3)), chance.normal(size=(4, 3)))
+    field.moves[[0, -1], 2] = -np.inf
+    bounds = np.array([0, 5, 20_000, 20_003, 22_000])
+    features = chance.integers(6, size=(2, bounds[-1]))
+    one_by_one = field.viterbi(features, bounds)
+    monkeypatch.setattr(crf, "_LONGEST_IN_BATCH", bounds[-1])
+    assert one_by_one.tolist() == field.viterbi(features, bounds).tolist()
+
+
 def test_a_tagger_learns_the_kinds_of_its_table(spark):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     badge = {"kind": "badge", "start": 6, "end": 11}
