@@ -1,8 +1,9 @@
 """Reading keyword workbooks, and publishing and reading the highlighted state workbooks."""
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby
 from operator import itemgetter
+from typing import Any
 from zipfile import LargeZipFile
 
 import pyarrow as pa
@@ -44,6 +45,14 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
     Further columns are ``file_name``, ``row_pos`` (0 for the row under the header),
     ``yellow_cells`` and ``error``. A file that cannot be read ends in a row with the error.
     """
+    # Spark packs the largest files into the same scan task. Reading one costs far more than
+    # moving it, so they are dealt out anew.
+    books = files.select("file_path", "content").repartition(task_count(files))
+    return _parsed(books, headings, bytes)
+
+
+def _parsed(books: DataFrame, headings: dict[str, str], load: Callable[[Any], bytes]) -> DataFrame:
+    """``sheet_rows`` for rows of a file's name and what ``load`` turns into its content."""
     schema = pa.schema(
         {"file_name": pa.string(), "error": pa.string(), "row_pos": pa.int64()}
         | {"yellow_cells": pa.int32()}
@@ -65,12 +74,9 @@ def sheet_rows(files: DataFrame, headings: dict[str, str]) -> DataFrame:
             yield name, f"{type(error).__name__}: {error}", *[None] * (len(schema) - 2)
 
     def read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for book in arrow.to_rows(batches) for row in data_rows(*book))
-        return arrow.to_batches(rows, schema)
+        sheets = (data_rows(name, load(source)) for name, source in arrow.to_rows(batches))
+        return arrow.to_batches(chain.from_iterable(sheets), schema)
 
-    # Spark packs the largest files into the same scan task. Reading one costs far more than
-    # moving it, so they are dealt out anew.
-    books = files.select("file_path", "content").repartition(task_count(files))
     return books.mapInArrow(read_sheets, from_arrow_schema(schema))
 
 
@@ -163,21 +169,25 @@ def stage_workbooks(
 ) -> set[str]:
     """Write ``rows``, which ``sheet_pos`` numbers from 0 in each ``state``, and return the names.
 
-    ``headers`` and ``cells`` are arrays of text. Spark renders the rows, and one task per workbook
-    streams them into the file.
+    ``headers`` and ``cells`` are arrays of text. Only the values are shuffled, and no task gets
+    more rows than the largest workbook has. It adds their markup and streams them into the file.
     """
     if not 0 < rows_per_workbook <= MAX_SHEET_ROWS:
         raise ValueError(f"a sheet holds from 1 to {MAX_SHEET_ROWS} data rows")
-    return _write_workbooks(_rendered(rows, headers, cells, highlight, rows_per_workbook), staging)
+    placed = materialize(_placed(rows, headers, cells, highlight, rows_per_workbook))
+    return _write_workbooks(placed, staging)
 
 
 def read_state_sheets(spark: SparkSession, paths: list[str], headings: dict[str, str]) -> DataFrame:
-    """The ``sheet_rows`` of state workbooks, with ``is_yellow``."""
-    if paths:
-        files = spark.read.format("binaryFile").load(paths)
-    else:
-        files = spark.createDataFrame([], "path string, content binary")
-    rows = sheet_rows(files.withColumn("file_path", urls.file_name("path")), headings)
+    """The ``sheet_rows`` of state workbooks, with ``is_yellow``. Each task opens its own files."""
+
+    def load(path: str) -> bytes:
+        with storage.open_file(path) as file:
+            return file.read()
+
+    shares, tasks = _shares(spark, {path: storage.size(path) for path in paths}, "path")
+    books = shares.repartitionById(tasks, "task").select(urls.file_name("path"), "path")
+    rows = _parsed(books.toDF("file_name", "path"), headings, load)
     return rows.withColumn("is_yellow", F.col("yellow_cells") >= len(headings))
 
 
@@ -200,26 +210,48 @@ def _state_of(path: str) -> str:
     return path.rpartition("/")[2].rpartition(_SUFFIX)[0]
 
 
-def _rendered(
+def _shares(spark: SparkSession, sizes: dict[str, int], key: str) -> tuple[DataFrame, int]:
+    """Each file's ``task``, and the number of tasks. None gets more than the largest file's size.
+
+    Hashing the names instead would put several full workbooks into the same task.
+    """
+    names = sorted(sizes, key=lambda name: (-sizes[name], name))
+    tasks, task, filled = [], 0, 0
+    for name in names:
+        if (filled := filled + sizes[name]) > sizes[names[0]]:
+            task, filled = task + 1, sizes[name]
+        tasks.append(task)
+    shares = pa.table([names, tasks], schema=pa.schema({key: pa.string(), "task": pa.int32()}))
+    return spark.createDataFrame(shares), task + 1
+
+
+def _placed(
     rows: DataFrame, headers: Column, cells: Column, highlight: Column, rows_per_workbook: int
 ) -> DataFrame:
-    """Each row's ``file_name``, ``sheet_pos`` and ``xml``. A file's first row brings the header."""
+    """Each row's ``file_name`` and its ``number`` there. A file's first row brings the headers."""
     part = F.floor(F.col("sheet_pos") / rows_per_workbook) + 1
     numbered = F.when(part > 1, F.concat(F.lit("_"), part.cast("string"))).otherwise("")
-    name = F.concat("state", F.lit(_SUFFIX), numbered, F.lit(".xlsx"))
-    number = (F.col("sheet_pos") % rows_per_workbook + 2).cast("string")
-    style = F.when(highlight, f' s="{xlsx.YELLOW_STYLE}"').otherwise("")
-    header = _row_xml(F.lit("1"), headers, style=F.lit(""))
-    xml = F.concat(
-        F.when(F.col("_number") == "2", header).otherwise(""),
-        _row_xml(F.col("_number"), cells, F.col("_style")),
+    number = F.col("sheet_pos") % rows_per_workbook + 2
+    return rows.select(
+        F.concat("state", F.lit(_SUFFIX), numbered, F.lit(".xlsx")).alias("file_name"),
+        number.alias("number"),
+        F.when(number == 2, F.transform(headers, _content)).alias("headers"),
+        F.transform(cells, _content).alias("cells"),
+        highlight.alias("is_yellow"),
     )
-    return rows.withColumns({"_number": number, "_style": style}).select(
-        name.alias("file_name"), "sheet_pos", xml.cast("binary").alias("xml")
+
+
+def _rendered() -> Column:
+    """The XML of a ``_placed`` row."""
+    style = F.when(F.col("is_yellow"), f' s="{xlsx.YELLOW_STYLE}"').otherwise("")
+    header = _row_xml(F.lit("1"), F.col("headers"), style=F.lit(""))
+    return F.concat(
+        F.when(F.col("number") == 2, header).otherwise(""),
+        _row_xml(F.col("number").cast("string"), F.col("cells"), style),
     )
 
 
-def _write_workbooks(rendered: DataFrame, folder: str, zip64: bool = False) -> set[str]:
+def _write_workbooks(placed: DataFrame, folder: str, zip64: bool = False) -> set[str]:
     """Stage the workbooks and return their names. The rare ones over 2 GB are written twice."""
 
     def write_file(name: str, rows: Iterator[tuple]) -> tuple[str, bool]:
@@ -235,27 +267,33 @@ def _write_workbooks(rendered: DataFrame, folder: str, zip64: bool = False) -> s
         return arrow.to_batches((write_file(*book) for book in books), schema)
 
     schema = pa.schema({"file_name": pa.string(), "fits": pa.bool_()})
+    sizes = dict(placed.groupBy("file_name").count().collect())
+    shares, tasks = _shares(placed.sparkSession, sizes, "file_name")
     outcomes = (
-        rendered.repartition(task_count(rendered), "file_name")
-        .sortWithinPartitions("file_name", "sheet_pos")
-        .select("file_name", "xml")
+        placed.join(F.broadcast(shares), "file_name")
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("file_name", "number")
+        .select("file_name", _rendered().cast("binary").alias("xml"))
         .mapInArrow(write_files, from_arrow_schema(schema))
         .collect()
     )
     if huge := [name for name, fits in outcomes if not fits]:
-        _write_workbooks(rendered.where(F.col("file_name").isin(huge)), folder, zip64=True)
+        _write_workbooks(placed.where(F.col("file_name").isin(huge)), folder, zip64=True)
     return {name for name, _ in outcomes}
 
 
+def _content(text: Column) -> Column:
+    """What stands between a cell's ``<t`` and ``</t>``; null for an empty cell."""
+    careful = F.concat(F.lit(' xml:space="preserve">'), _escaped(text))
+    return F.when(text.rlike(_PLAIN_TEXT), F.concat(F.lit(">"), text)).otherwise(careful)
+
+
 def _row_xml(number: Column, cells: Column, style: Column) -> Column:
     """A sheet row of inline strings, so that nothing is taken for a number or a formula."""
 
-    def cell_xml(text: Column, index: Column) -> Column:
+    def cell_xml(content: Column, index: Column) -> Column:
         start = F.concat(F.lit('<c r="'), _letters(index), number, F.lit('"'), style)
-        plain = F.concat(F.lit("<t>"), text)
-        careful = F.concat(F.lit('<t xml:space="preserve">'), _escaped(text))
-        content = F.when(text.rlike(_PLAIN_TEXT), plain).otherwise(careful)
-        rest = F.concat(F.lit(' t="inlineStr"><is>'), content, F.lit("</t></is></c>"))
+        rest = F.concat(F.lit(' t="inlineStr"><is><t'), content, F.lit("</t></is></c>"))
         return F.concat(start, F.coalesce(rest, F.lit("/>")))
 
     body = F.array_join(F.transform(cells, cell_xml), "")

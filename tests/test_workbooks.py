@@ -160,3 +160,18 @@ def test_reading_a_sheet_takes_no_more_memory_for_more_rows():
             tracemalloc.stop()
 
     assert peak(20_000) < 1.5 * peak(2_000)
+
+
+@pytest.mark.parametrize("step", ["pack_sheet", "first_sheet"])
+def test_no_task_takes_two_full_workbooks(spark, tmp_path, monkeypatch, as_if_large, step):
+    original, notes = getattr(xlsx, step), tmp_path / "tasks"
+
+    def noted(*arguments):
+        (notes / str(TaskContext.get().partitionId())).touch()
+        return original(*arguments)
+
+    notes.mkdir()
+    monkeypatch.setattr(xlsx, step, noted)
+    workbooks = publish(spark, tmp_path / "books", {"nj": "x" * 24}, rows_per_workbook=2)
+    assert tuples_of(workbooks.read({"value": "value"}), "sheet_pos") == [(n,) for n in range(24)]
+    assert len(list(notes.iterdir())) == 12
