@@ -133,7 +133,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         level = materialize(folders.repartition(tasks).mapInArrow(list_names, schema))
         listed = listed.union(level)
     files = listed.where("not is_folder").repartition(tasks)
-    return files.mapInArrow(measure, "file_path string, size_bytes bigint").dropna()
+    # Unless it is stored, each Python step that follows needs one more worker in every task.
+    return materialize(files.mapInArrow(measure, "file_path string, size_bytes bigint").dropna())
 
 
 def described(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from mainstreet.operators.pages import current_pages
 from mainstreet.operators.stores import ListingStore, PageStore
 from mainstreet.plans import extraction, quality, streams, upkeep
 from mainstreet.runtime import session_settings
+from mainstreet.sources import files
 from mainstreet.sources.commits import MergeTable
 from mainstreet.sources.tables import load
 from tests.helpers import fetch, final_plan, frame, tuples_of
@@ -125,3 +126,17 @@ def test_a_batch_opens_only_its_part_of_the_history(spark, small_dir, monkeypatc
     monkeypatch.setattr(MergeTable, "add", noted)
     job(spark, small_dir, batches=3)
     assert filters and all(column in found for found in filters)
+
+
+def test_moving_the_files_of_a_large_folder_takes_one_worker_per_task(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(files, "MAX_DIRECT_LISTING", 1)
+    monkeypatch.setattr(files, "run_for_effect", lambda rows: plans.append(final_plan(rows)))
+    (source := tmp_path / "from").mkdir()
+    for name in "abc":
+        (source / name).touch()
+    listed = files.list_files(spark, str(source))
+    moves = listed.selectExpr("file_path", "file_path as named")
+    files.move_files(moves, f"file:{source}", f"file:{tmp_path}/to")
+    assert sorted(file.name for file in tmp_path.glob("to/*")) == ["a", "b", "c"]
+    assert [plan.count("MapInArrow") for plan in plans] == [1]
