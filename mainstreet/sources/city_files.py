@@ -5,6 +5,8 @@ Two layouts are read alike: flat files named ``<city>_<state>.csv``, and the fol
 several files.
 """
 
+import csv
+import io
 import json
 from collections.abc import Mapping, Sequence
 
@@ -17,7 +19,7 @@ from mainstreet.functions.text import null_if_empty, replaced
 from mainstreet.operators.ragged import map_as_columns
 from mainstreet.runtime import materialize, task_count
 from mainstreet.sources.csv_pieces import read_in_pieces
-from mainstreet.sources.files import WITHOUT_CHECKSUM_FILES, read_files, watch_files
+from mainstreet.sources.files import read_files, watch_files, write_parts
 from mainstreet.storage import EMPTY_PARTITION
 
 # A city without rows is saved as a bare line end.
@@ -27,6 +29,13 @@ HEADER_POS = -1
 PIECE_BYTES = 32 << 20
 ROWS_PER_FILE = 50_000
 
+_CSV_OPTIONS = {
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def name_parts(file_name: Column) -> Column:
     """The ``search_city`` and ``state`` of a name like ``los_angeles_ca.csv``, else null."""
@@ -205,20 +214,12 @@ def write_csv(
     if "extras" in columns:
         taken = [*partition_by, *(HEADERS.get(name, name) for name in columns)]
         written += map_as_columns(rows, "extras", taken)
-    (
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.select(*written).columns)
+    line = F.concat(F.to_csv(F.struct(*written), _CSV_OPTIONS), F.lit("\n")).cast("binary")
+    lines = (
         rows.repartitionByRange(task_count(rows), *partition_by, *order)
         .sortWithinPartitions(*partition_by, *order)
-        .select(*partition_by, *written)
-        .write.partitionBy(*partition_by)
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
-        .options(**WITHOUT_CHECKSUM_FILES)
-        .csv(
-            folder,
-            mode="overwrite",
-            header=True,
-            escape='"',
-            emptyValue="",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        .select(*(F.col(name).cast("string") for name in partition_by), line.alias("line"))
     )
+    write_parts(lines, folder, header.getvalue().encode(), ".csv", ROWS_PER_FILE)

@@ -3,10 +3,12 @@
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
-from itertools import groupby, islice
+from itertools import chain, count, groupby, islice
 from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +25,28 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
-# A folder with more entries than this is listed by tasks.
+# A folder with more entries than this is listed and read by tasks.
 MAX_DIRECT_LISTING = 10_000
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
 _COPY_PREFIX = "copy-"
 _WRITE_BUFFER = 1 << 16
+# The characters that Spark escapes in a partition folder's name, and the paths that it skips.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_HIDDEN_PATH = r"(\A|/)(\.|_[^/=]*(/|\z))"
 
 
 def read_files(spark: SparkSession, folder: str, names: Sequence[str] = ("*",)) -> DataFrame:
     """``file_path`` (relative), ``size_bytes`` and ``content`` of the files below ``folder``.
 
-    Only non-empty files that match one of the patterns in ``names`` are read.
+    Only non-empty files that match one of the patterns in ``names`` are read. Spark's own scan
+    keeps every file's status on the driver, so a large tree is listed and read by tasks instead.
     """
     folder = storage.qualify(spark, folder)
+    if _few_files(folder) is None:
+        wanted = _listed_by_tasks(spark, folder).where(_is_wanted(names))
+        return with_contents(wanted.repartition(shuffle_partitions(spark)), folder)
     files, hidden = _scan(spark.read, folder, names), _hidden_files(spark, folder, names)
     return files if hidden is None else files.union(with_contents(hidden, folder))
 
@@ -80,6 +89,14 @@ def _scan(reader, folder: str, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _is_wanted(names: Sequence[str]) -> Column:
+    """Whether ``read_files`` takes a listed file. In ``names``, ``*`` stands for any text."""
+    path = F.col("file_path")
+    patterns = "|".join("[^/]*".join(map(re.escape, name.split("*"))) for name in names)
+    is_skipped = (path.contains("/") & path.rlike(_HIDDEN_PATH)) | path.endswith("._COPYING_")
+    return path.rlike(rf"(\A|/)({patterns})\z") & ~is_skipped & (F.col("size_bytes") > 0)
+
+
 def _hidden_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame | None:
     """The files directly in ``folder`` that Spark skips for their first character, if any."""
 
@@ -116,10 +133,19 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     are then dealt to all tasks, which look up the sizes. No file is opened.
     """
     folder = storage.qualify(spark, folder)
+    paths = _few_files(folder)
+    return _listed_by_tasks(spark, folder) if paths is None else described(spark, folder, paths)
+
+
+def _few_files(folder: str) -> list[str] | None:
+    """The files below ``folder``; None if there are too many entries to list directly."""
     first = list(islice(_walk(folder), MAX_DIRECT_LISTING + 1))
-    if len(first) <= MAX_DIRECT_LISTING:
-        return described(spark, folder, [path for path, is_folder in first if not is_folder])
+    if len(first) > MAX_DIRECT_LISTING:
+        return None
+    return [path for path, is_folder in first if not is_folder]
+
 
+def _listed_by_tasks(spark: SparkSession, folder: str) -> DataFrame:
     def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (entry for (path,) in arrow.to_rows(batches) for entry in _children(folder, path))
         return arrow.to_batches(found, _ENTRIES)
@@ -193,6 +219,72 @@ def write_lines(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
     )
 
 
+def write_parts(
+    lines: DataFrame, folder: str, header: bytes, suffix: str, lines_per_file: int
+) -> None:
+    """Write sorted ``lines`` as numbered files in a ``<column>=<value>`` folder per partition.
+
+    The last column is the line, as bytes, and the others are the partition's. Once all files are
+    complete, tasks move them onto their fixed paths. A written partition's earlier file that has
+    no successor is kept, hidden, as ``.<name>.superseded-<tag>``.
+
+    Spark's own writer would move the partitions one by one on the driver and, on a mounted disk,
+    start a process for every folder and file.
+    """
+    folder = storage.qualify(lines.sparkSession, folder)
+    with storage.staging_folder(folder) as staging:
+        staged = materialize(_stage_parts(lines, staging, header, lines_per_file))
+        partitions = staged.repartition(task_count(staged), "partition").groupBy("partition")
+        parts = partitions.agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        _publish_parts(parts, staging, folder, suffix)
+
+
+def _stage_parts(lines: DataFrame, staging: str, header: bytes, lines_per_file: int) -> DataFrame:
+    """Each staged file's ``partition`` folder and, as ``part``, a path that sorts in line order."""
+    columns = lines.columns[:-1]
+    schema = pa.schema({"partition": pa.string(), "part": pa.string()})
+
+    def write_files(rows: Iterator[tuple]) -> Iterator[tuple[str, str]]:
+        attempt, numbers = f"{TaskContext.get().partitionId():09d}-{uuid4().hex}", count()
+        for values, own in groupby(rows, lambda row: row[:-1]):
+            texts = map(itemgetter(-1), own)
+            for first in texts:
+                part = f"{attempt}/{next(numbers):09d}{storage.STAGED}"
+                with storage.create(f"{staging}/{part}") as file:
+                    with pa.BufferedOutputStream(file, _WRITE_BUFFER) as stream:
+                        stream.writelines(chain((header, first), islice(texts, lines_per_file - 1)))
+                yield "/".join(map(_partition_name, columns, values)), part
+
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return arrow.to_batches(write_files(arrow.to_rows(batches)), schema)
+
+    return lines.mapInArrow(stage, "partition string, part string")
+
+
+def _partition_name(column: str, value: str | None) -> str:
+    escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or storage.EMPTY_PARTITION)
+    return f"{column}={escaped}"
+
+
+def _publish_parts(parts: DataFrame, staging: str, folder: str, suffix: str) -> None:
+    tag = uuid4().hex[:8]
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for partition, staged in arrow.to_rows(batches):
+            target = storage.inside(folder, partition)
+            named = {f"part-{number:05d}{suffix}": part for number, part in enumerate(staged)}
+            for name, is_folder in list(storage.names(target)):
+                if name.endswith(suffix) and name not in named and not is_folder:
+                    storage.move(f"{target}/{name}", f"{target}/.{name}.superseded-{tag}")
+            for name, part in named.items():
+                # An earlier attempt of this task may have moved the file already.
+                if storage.is_file(path := f"{staging}/{part}"):
+                    storage.move(path, f"{target}/{name}")
+        yield from ()
+
+    run_for_effect(parts.mapInArrow(publish, "path string"))
+
+
 def unpack(archive: DataFrame, path: Column | str, folder: str) -> str:
     """Write each row's ``content`` to its relative ``path`` below ``folder``, and return that."""
     folder = storage.qualify(archive.sparkSession, folder)

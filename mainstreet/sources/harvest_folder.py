@@ -57,8 +57,10 @@ class HarvestFolder:
             self._staged.commit(batch, Commit([version]))
 
         # A batch is staged only once, so whatever is still there is what the cities lack.
-        staged = f"{self._staged.folder}/{self._staged.head().paths[0]}"
-        named = F.regexp_replace("file_path", "/part-(?=[^/]*$)", f"/part-batch{number:06d}-")
+        (version,) = self._staged.head().paths
+        staged = f"{self._staged.folder}/{version}"
+        prefix = f"/part-batch{number:06d}-{version}-"
+        named = F.regexp_replace("file_path", "/part-(?=[^/]*$)", prefix)
         storage.make_folder(self.city_files)
         moves = list_files(added.sparkSession, staged).select("file_path", named.alias("named"))
         move_files(moves.where(F.col("file_path").endswith(".csv")), staged, self.city_files)

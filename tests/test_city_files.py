@@ -156,3 +156,43 @@ def test_an_archived_path_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leaves its folder"):
         unpack(archive, "path", str(tmp_path / "inside"))
     assert not (tmp_path / "outside.csv").exists()
+
+
+def test_a_large_tree_is_read_alike_without_a_scan_that_lists_it(spark, tmp_path, monkeypatch):
+    city = "state=nj/search_city=a"
+    read = ["a_nj.csv", "_b_nj.csv", ".c_nj.csv", "odd: [x]*_nj.csv", f"{city}/part-1.csv"]
+    skipped = ["a_ny.csv", "a_nj.csv.old", f"{city}/_nj.csv", f"{city}/.x_nj.csv", f"{city}/x.csv"]
+    (tmp_path / city).mkdir(parents=True)
+    (tmp_path / "empty_nj.csv").touch()
+    for name in read + skipped:
+        (tmp_path / name).write_text(f"address\n{name}\n")
+    directly = tuples_of(city_files.read_city_records(spark, str(tmp_path), ["nj"]))
+    monkeypatch.setattr("mainstreet.sources.files.MAX_DIRECT_LISTING", 1)
+    records = city_files.read_city_records(spark, str(tmp_path), ["nj"])
+    assert tuples_of(records) == directly and {row[0] for row in directly} == set(read)
+    assert not any(path.endswith(".csv") for path in records.inputFiles())
+
+
+def test_city_files_have_fixed_names_and_the_bytes_that_spark_writes(spark, tmp_path):
+    texts = [" a ", 'b"', "c,\\", "d\r", "e\n", "#", "", "ñ%/:=?*[]^{'", "f\t"]
+    rows = frame(spark, "name string, a string, b int", [(text, text, None) for text in texts])
+    city_files.write_csv(rows, str(tmp_path / "ours"), ["name"], ["a"], ["b", "a"])
+    padded = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.select("name", "b", "a").write.partitionBy("name").csv(
+        str(tmp_path / "plain"), header=True, escape='"', emptyValue="", **padded
+    )
+    ours, plain = (
+        {file.parent.name: file.read_bytes() for file in tmp_path.glob(pattern)}
+        for pattern in ("ours/*/part-00000.csv", "plain/*/part-*.csv")
+    )
+    assert ours == plain and len(list(tmp_path.glob("ours/*"))) == len(texts)
+
+
+def test_a_city_that_shrinks_keeps_none_of_its_earlier_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(city_files, "ROWS_PER_FILE", 2)
+    for rows in ([listing(number) for number in range(50)], [listing(99)]):
+        city_files.write_city_files(frame(spark, "listings", rows), str(tmp_path), ["row_pos"])
+        written = [row["business name"] for row in csv_rows(tmp_path)]
+        assert written == [row["business_name"] for row in rows]
+        assert len(list(tmp_path.rglob("*.csv"))) >= len(rows) / 2
+    assert spark.read.csv(str(tmp_path), header=True).count() == 1
