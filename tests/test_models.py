@@ -11,9 +11,10 @@ from mainstreet.models.store import ModelStore
 from mainstreet.plans import stated_in_sql
 from mainstreet.plans.businesses import duplicate_match_scores
 from mainstreet.plans.market import business_segments, industry_classifier
+from mainstreet.runtime import materialize
 from mainstreet.sources.tables import load
 from tests.by_hand import grouped
-from tests.helpers import at, listing, rows_of, run_sql, saved, tuples_of, write_tables
+from tests.helpers import at, frame, listing, rows_of, run_sql, saved, tuples_of, write_tables
 
 
 def test_the_classifier_agrees_with_most_held_out_listings(spark, data_root, tmp_path):
@@ -142,3 +143,25 @@ def test_every_pair_at_an_ordinary_address_is_scored_and_every_match_returned(sp
     assert tuples_of(result, "is_same_business", "business_id") == [(True, "p-1")] * 190
     weights = {row[:2]: row[2] for row in tuples_of(saved(spark, tmp_path / "match_weights"))}
     assert weights["phone", "same"] > 0 > weights["phone", "different"]
+
+
+def test_a_crowd_is_paired_without_storing_its_pairs(spark, monkeypatch, as_if_large):
+    """The profiles are made up. Only the first and the last have a clue in common."""
+    size, stored = 1_100, []
+
+    def counted(rows):
+        rows = materialize(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(matching, "materialize", counted)
+    profiles = frame(
+        spark,
+        "address_key string, profile_url string, name string, phone string, website string, "
+        "categories array<string>",
+        [("1 mail drop", f"{n:04d}", None, str(n % (size - 1)), None, None) for n in range(size)],
+    )
+    near = [(a, b) for b in range(size) for a in range(max(b - matching.NEIGHBOURS, 0), b)]
+    pairs = tuples_of(matching.candidate_pairs(profiles), "profile_a", "profile_b")
+    assert [(int(a), int(b)) for a, b in pairs] == sorted([*near, (0, size - 1)])
+    assert max(stored) <= size
