@@ -108,7 +108,7 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
     """
     key = [*block, "name"]
     distinct = spread(names.select(*key).where(F.length("name") >= 3), *key).distinct()
-    items = materialize(with_rare_first_trigrams(distinct))
+    items = materialize(with_rare_first_trigrams(materialize(distinct)))
     neighbours = materialize(
         ordered(items, block, [F.array_join(F.reverse("grams"), ""), "name"])
         .lag(F.struct("name", "grams"), "previous")
@@ -125,7 +125,9 @@ def similar_names(names: DataFrame, block: Sequence[str], threshold: float) -> D
         return last_per_key(compared, key, ["similarity", "similar_name"]).where(is_match)
 
     alone = neighbours.where(~is_match)
-    common = _common_signatures(alone, items, block, threshold)
+    # The MinHash orders spare only the names that they match, and cost each name more than meeting
+    # a whole ordinary block does. A signature with no more holders than that is joined at once.
+    common = _common_signatures(alone, items, block, threshold, few_holders=CROWDED_BLOCK)
     found = best_matches(candidate_names(alone, items, block, threshold, common))
     if not common.isEmpty():
         found = materialize(found)
@@ -183,17 +185,23 @@ def candidate_names(
 
 
 def _common_signatures(
-    probes: DataFrame, items: DataFrame, block: Sequence[str], threshold: float
+    probes: DataFrame,
+    items: DataFrame,
+    block: Sequence[str],
+    threshold: float,
+    few_holders: int = FEW_HOLDERS,
 ) -> DataFrame:
     """The signatures of crowded blocks that many items hold and many probes ask for."""
-    crowds = items.groupBy(*block).count().where(F.col("count") > CROWDED_BLOCK)
+
+    def frequent(rows: DataFrame, few: int) -> DataFrame:
+        counts = rows.groupBy(*_SIGNATURE, *block).count()
+        return materialize(counts.where(F.col("count") > few).drop("count"))
+
+    crowds = materialize(items.groupBy(*block).count().where(F.col("count") > CROWDED_BLOCK))
     holding = _signatures(items.join(crowds, list(block), "left_semi"), block, threshold)
-    asking = _asking(probes.join(crowds, list(block), "left_semi"), block, threshold)
-    many_hold, many_ask = (
-        rows.groupBy(*_SIGNATURE, *block).count().where(F.col("count") > few).drop("count")
-        for rows, few in ((holding, FEW_HOLDERS), (asking, FEW_ASKERS))
-    )
-    return materialize(many_hold.join(many_ask, [*_SIGNATURE, *block]))
+    many_hold = frequent(holding, few_holders)
+    asking = _asking(probes.join(many_hold, list(block), "left_semi"), block, threshold)
+    return frequent(asking.join(many_hold, [*_SIGNATURE, *block], "left_semi"), FEW_ASKERS)
 
 
 def _askers_and_holders(

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from mainstreet.operators import similarity as searches
 from mainstreet.operators.similarity import (
     candidate_names,
     similar_names,
@@ -128,3 +129,22 @@ def test_no_name_is_missed_in_a_crowd_without_rare_trigrams(spark, at_both_sizes
     names = [{"zip": "1", "name": "".join(chance.choices("abcd", k=22))} for _ in range(1_500)]
     result = similar_names(frame(spark, "zip string, name string", names), ["zip"], 0.55)
     check_names(rows_of(result), names, ["zip"], 0.55)
+
+
+@pytest.mark.parametrize("crowd, rounds", [(searches.CROWDED_BLOCK, 0), (20, 1)])
+def test_minhash_orders_are_kept_for_signatures_that_a_crowd_holds(
+    spark, monkeypatch, crowd, rounds
+):
+    neighbours, calls = searches._minhash_neighbours, []
+
+    def noted(*arguments):
+        calls.append(arguments)
+        return neighbours(*arguments)
+
+    monkeypatch.setattr(searches, "CROWDED_BLOCK", crowd)
+    monkeypatch.setattr(searches, "_minhash_neighbours", noted)
+    chance = random.Random(15)
+    names = [{"zip": "1", "name": "".join(chance.choices("abcd", k=14))} for _ in range(1_100)]
+    result = similar_names(frame(spark, "zip string, name string", names), ["zip"], 0.6)
+    check_names(rows_of(result), names, ["zip"], 0.6)
+    assert len(calls) == rounds
