@@ -1,10 +1,12 @@
 """Scratch space, safe file writing, session helpers and the command line."""
 
+import tracemalloc
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from mainstreet import storage
+from mainstreet import arrow, storage
 from mainstreet.cli import build_parser, jobs, main
 from mainstreet.runtime import (
     Scratch,
@@ -104,3 +106,14 @@ def test_only_the_scratch_folders_taken_in_a_block_are_freed_with_it(tmp_path):
     storage.make_folder(scratch_folder(session, "after"))
     outer.free()
     assert sorted(path.name.split("-")[0] for path in tmp_path.glob("*/*")) == ["after", "before"]
+
+
+def test_a_batch_is_not_turned_into_python_rows_all_at_once():
+    batch = pa.record_batch({"number": range(10_000), "line": [b"x" * 1_000] * 10_000})
+    tracemalloc.start()
+    try:
+        rows = zip(arrow.to_rows([batch.slice(0, 0), batch]), range(10_000), strict=True)
+        assert all(row == (number, b"x" * 1_000) for row, number in rows)
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes / 10
+    finally:
+        tracemalloc.stop()
