@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from mainstreet import arrow
 from mainstreet.functions.markup import Page, resolve
 
 _TEXTS = pa.list_(pa.string())
@@ -37,10 +38,14 @@ class Selectors:
 def _page_column(
     read: Callable[[Page], Any], result: pa.DataType, html: Column | str, url: Column | None = None
 ) -> Column:
-    def read_batch(*columns: pa.Array) -> pa.Array:
-        pages = zip(*(column.to_pylist() for column in columns), strict=True)
+    def read_slice(part: pa.RecordBatch) -> pa.Array:
+        pages = zip(*(column.to_pylist() for column in part.columns), strict=True)
         return pa.array([None if page[0] is None else read(Page(*page)) for page in pages], result)
 
+    def read_batch(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names=["html", "url"][: len(columns)])
+        return pa.chunked_array(map(read_slice, arrow.slices(batch)), result).combine_chunks()
+
     read_batch.__name__ = read.__name__
     return F.arrow_udf(read_batch, from_arrow_type(result))(html, *([] if url is None else [url]))
 

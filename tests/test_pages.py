@@ -1,6 +1,10 @@
 """Tables from fetched pages. The pages and their e-mail addresses are made up for the tests."""
 
-from mainstreet.functions.pages import Selectors
+import tracemalloc
+
+import pyarrow as pa
+
+from mainstreet.functions.pages import Selectors, body_text
 from mainstreet.operators import directory, websites
 from mainstreet.operators.directory import Directory
 from tests.helpers import fetch, frame, rows_of, tuples_of
@@ -99,3 +103,17 @@ def test_a_crawl_stays_on_the_host_that_its_start_lands_on(spark):
         ("http://track.example/1", "deep@x.example", 2, SITE + "b"),
         ("no host", "start@x.example", 0, "no host"),
     ]
+
+
+def test_only_a_few_pages_of_a_batch_are_held_as_python_text(monkeypatch):
+    monkeypatch.setattr("pyspark.sql.functions.arrow_udf", lambda function, _: function)
+    texts = [f"{number} {'x' * 5_000}" for number in range(2_000)]
+    batch = pa.array([*(f"<body>{text}" for text in texts), None])
+    tracemalloc.start()
+    try:
+        found = body_text(batch)
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes / 5
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [*texts, None]
+    assert body_text(batch[:0]).to_pylist() == []
