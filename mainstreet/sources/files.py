@@ -154,7 +154,8 @@ def _listed_by_tasks(spark: SparkSession, folder: str) -> DataFrame:
         return (_sizes(folder, batch["file_path"].to_pylist()) for batch in batches)
 
     tasks, schema = shuffle_partitions(spark), "file_path string, is_folder boolean"
-    listed = level = spark.createDataFrame([("", True)], schema)
+    # Rows given as a list would start a further pool of Python workers on every executor.
+    listed = level = spark.createDataFrame(pa.table([[""], [True]], schema=_ENTRIES))
     while not (folders := level.where("is_folder").select("file_path")).isEmpty():
         level = materialize(folders.repartition(tasks).mapInArrow(list_names, schema))
         listed = listed.union(level)
